@@ -1,0 +1,37 @@
+"""Makes the text, time and label expressions callable by name."""
+
+from pyspark.sql import SparkSession
+
+from postpulse.functions import clock, entities, labels, text
+
+_FUNCTIONS = (
+    (text.strip_links, "STRING"),
+    (text.strip_mentions, "STRING"),
+    (text.strip_hash_marks, "STRING"),
+    (text.strip_repost_marks, "STRING"),
+    (text.strip_symbols, "STRING"),
+    (text.strip_edges, "STRING"),
+    (text.clean_text, "STRING"),
+    (text.tokenize, "STRING"),
+    (entities.hashtags, "STRING"),
+    (entities.mentions, "STRING"),
+    (entities.link_hosts, "STRING"),
+    (clock.parse_created_at, "STRING"),
+    (clock.format_created_at, "TIMESTAMP"),
+    (clock.epoch_seconds, "TIMESTAMP"),
+    (labels.classify, "DOUBLE"),
+)
+
+
+def register_functions(spark: SparkSession) -> list[str]:
+    """Define the functions for this session and return their names.
+
+    Afterwards ``SELECT clean_text(text)`` and ``F.call_function("clean_text", column)`` work.
+    Spark inlines SQL functions, so they cost no more than the expressions themselves.
+    """
+    for function, argument_type in _FUNCTIONS:
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {function.__name__}(argument {argument_type}) "
+            f"RETURN {function('argument')}"
+        )
+    return [function.__name__ for function, _ in _FUNCTIONS]

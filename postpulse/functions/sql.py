@@ -1,0 +1,38 @@
+"""Small pieces of Spark SQL syntax that the other expressions are assembled from."""
+
+from collections.abc import Iterable
+
+
+def string_literal(value: str) -> str:
+    """Any text as a literal. Hexadecimal is immune to quotes, escapes and ``${...}``."""
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def string_array(values: Iterable[str]) -> str:
+    """Any texts, or none, as an array literal."""
+    return f"CAST(array({', '.join(map(string_literal, values))}) AS ARRAY<STRING>)"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and make it available to ``body`` as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def clamp(value: str, low: float, high: float) -> str:
+    """Limit a number, which must not be null, to a closed range."""
+    return f"greatest({low}D, least({high}D, {value}))"
+
+
+def nan_to_null(value: str) -> str:
+    """A number as a double, with NaN as null so that means and orderings skip it."""
+    return f"nanvl(CAST({value} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
+def tally(values: str) -> str:
+    """An array's different values, each with its count. Sorting keeps long arrays cheap."""
+    run_ends = """
+        filter(sequence(1, size(_sorted)), _n -> NOT get(_sorted, _n - 1) <=> get(_sorted, _n))"""
+    counted = """
+        transform(_ends, (_end, _run) -> named_struct(
+            'value', _sorted[_end - 1], 'count', _end - coalesce(get(_ends, _run - 1), 0L)))"""
+    return let("_sorted", f"sort_array({values})", let("_ends", run_ends, counted))

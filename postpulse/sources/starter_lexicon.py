@@ -1,0 +1,60 @@
+"""A small English lexicon to start with, until a fitting one is supplied or learned."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postpulse import schemas
+
+# Words by (polarity, subjectivity).
+_OPINION_WORDS = {
+    (1.0, 0.9): "amazing best brilliant excellent fantastic flawless outstanding perfect superb",
+    (0.75, 0.8): "adore awesome beautiful delighted great impressive love loved thrilled wonderful",
+    (0.5, 0.6): "better clever enjoy excited fun glad good happy helpful nice recommend useful",
+    (0.25, 0.4): "decent easy fast fine fresh interesting promising reliable smooth solid stable",
+    (-0.25, 0.4): "bland confusing costly delayed difficult dull late odd overrated slow weak",
+    (-0.5, 0.6): "annoying bad boring broken buggy fail failed poor sad unreliable worse wrong",
+    (-0.75, 0.8): "angry disappointed disappointing frustrating hate hated scam ugly useless",
+    (-1.0, 0.9): "appalling atrocious awful disaster disgusting dreadful horrible terrible worst",
+}
+
+# Words by the factor with which they scale the next one.
+_MODIFIERS = {
+    1.6: "absolutely extremely incredibly totally utterly",
+    1.3: "really so truly very",
+    0.7: "fairly rather somewhat",
+    0.4: "barely hardly slightly",
+}
+
+
+def _rows() -> list[tuple[str, float, float, float]]:
+    opinions = [
+        (word, polarity, subjectivity, 1.0)
+        for (polarity, subjectivity), words in _OPINION_WORDS.items()
+        for word in words.split()
+    ]
+    modifiers = [
+        (word, 0.0, 0.3, intensity)
+        for intensity, words in _MODIFIERS.items()
+        for word in words.split()
+    ]
+    return opinions + modifiers
+
+
+def starter_lexicon(spark: SparkSession) -> DataFrame:
+    """The built-in words as a lexicon table."""
+    return spark.createDataFrame(_rows(), schemas.LEXICON)
+
+
+def strongest_word_scorer() -> Callable[[str], tuple[float, float]]:
+    """An example of an outside scorer: a text scores like the strongest built-in word in it.
+
+    Like many real scorers it raises when a text has no words at all.
+    """
+    weights = {word: (polarity, subjectivity) for word, polarity, subjectivity, _ in _rows()}
+
+    def scorer(text: str) -> tuple[float, float]:
+        scores = (weights.get(word, (0.0, 0.0)) for word in text.lower().split())
+        return max(scores, key=lambda score: abs(score[0]))
+
+    return scorer
