@@ -1,6 +1,4 @@
-"""Scalar and aggregate expressions, all made of Spark's built-in functions.
+"""Scalar and aggregate expressions, from columns to a column, made of Spark's built-in functions.
 
-Each function takes Spark SQL text, usually a column name, and returns Spark SQL text. That one
-form serves ``selectExpr``, ``where``, SQL functions and saved ML pipelines alike, and it reaches
-the JVM in a single call however large the expression is.
+Like Spark's own functions they take a column or its name.
 """

@@ -1,8 +1,14 @@
 """Time expressions. Days and hours are UTC whatever the session's time zone is."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from postpulse.functions.expressions import ColumnOrName, as_column
+
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
 
 _YEAR_10000 = 253_402_300_800
 
@@ -10,53 +16,55 @@ _YEAR_10000 = 253_402_300_800
 _CREATED_AT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def parse_created_at(text: str) -> str:
+def parse_created_at(text: ColumnOrName) -> Column:
     """The instant that a ``created_at`` string names; null for any other or impossible text."""
-    return f"IF({text} RLIKE r'{_CREATED_AT}', try_cast({text} AS TIMESTAMP), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(_CREATED_AT), text.try_cast("timestamp_ltz"))
 
 
-def format_created_at(time: str) -> str:
+def format_created_at(time: ColumnOrName) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss+00:00``, or the word ``None`` if it is null."""
-    utc = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds({time}) * INTERVAL '1' SECOND"
-    return f"coalesce(concat(CAST({utc} AS STRING), '+00:00'), 'None')"
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(time))
+    utc_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970
+    return F.coalesce(F.concat(utc_clock.cast("string"), F.lit("+00:00")), F.lit("None"))
 
 
-def epoch_seconds(time: str = "current_timestamp()") -> str:
+def epoch_seconds(time: ColumnOrName) -> Column:
     """An instant as fractional seconds since 1970."""
-    return f"(unix_micros({time}) / 1e6)"
+    return F.unix_micros(time) / MICROS_PER_SECOND
 
 
-def ingest_time(seconds: str) -> str:
+def ingest_time(seconds: ColumnOrName) -> Column:
     """The whole second that an epoch value falls in; null outside the years 1970 to 9999."""
-    in_range = f"{seconds} >= 0 AND {seconds} < {_YEAR_10000}"
-    return f"IF({in_range}, timestamp_seconds(floor({seconds})), NULL)"
+    seconds = as_column(seconds)
+    return F.when((seconds >= 0) & (seconds < _YEAR_10000), F.timestamp_seconds(F.floor(seconds)))
 
 
-def micros_between(earlier: str, later: str) -> str:
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The exact number of microseconds from one instant to another."""
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def seconds_between(earlier: str, later: str) -> str:
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The seconds from one instant to another, fraction included."""
-    return f"({micros_between(earlier, later)} / 1e6)"
+    return micros_between(earlier, later) / MICROS_PER_SECOND
 
 
-def period_number(time: str, seconds: int) -> str:
+def period_number(time: ColumnOrName, seconds: int) -> Column:
     """Which period of this length, counted from 1970, an instant lies in."""
-    return f"floor(unix_seconds({time}) / {seconds})"
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def period_start(number: str, seconds: int) -> str:
+def period_start(number: ColumnOrName, seconds: int) -> Column:
     """The instant at which a numbered period begins."""
-    return f"timestamp_seconds(({number}) * {seconds}L)"
+    return F.timestamp_seconds(as_column(number).cast("long") * seconds)
 
 
-def utc_hour(time: str) -> str:
+def utc_hour(time: ColumnOrName) -> Column:
     """The beginning of an instant's hour."""
     return period_start(period_number(time, HOUR), HOUR)
 
 
-def utc_day(time: str) -> str:
+def utc_day(time: ColumnOrName) -> Column:
     """An instant's date."""
-    return f"date_from_unix_date(CAST({period_number(time, DAY)} AS INT))"
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))

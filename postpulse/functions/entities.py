@@ -1,68 +1,80 @@
 """The parts of a raw text that cleaning throws away: hashtags, mentions, links, repost marks."""
 
-from postpulse.functions.sql import let
-from postpulse.functions.text import LINK, WIDE_LETTER, WORD, strip_links
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import ColumnOrName, as_column, bind
+from postpulse.functions.text import LINK, WIDE_LETTER, WORD, may_have_link, strip_links
+
+REPOST_PREFIX = "RT @"
 REPOST_LENGTH = 140
 
-_REPOST_HEAD = rf"\ART @([{WORD}]+): "
+_REPOST_HEAD = rf"\A{REPOST_PREFIX}([{WORD}]+): "
 
 
-def _words_after(sign: str, text: str) -> str:
+def _words_after(sign: str, text: ColumnOrName) -> Column:
     pattern = f"{sign}(?<![{WORD}{WIDE_LETTER}]{sign})([{WORD}]+)"
-    found = f"regexp_extract_all({strip_links(text)}, r'{pattern}', 1)"
-    return f"IF(contains({text}, '{sign}'), transform({found}, _word -> lower(_word)), array())"
+    found = F.regexp_extract_all(strip_links(text), F.lit(pattern), 1)
+    return F.when(as_column(text).contains(sign), F.transform(found, F.lower)).otherwise(F.array())
 
 
-def hashtags(text: str) -> str:
+def hashtags(text: ColumnOrName) -> Column:
     """Every hashtag outside links, lower-cased and without its sign, repeats included."""
     return _words_after("#", text)
 
 
-def distinct_hashtags(text: str) -> str:
-    """The different hashtags of a text."""
-    return f"array_distinct({hashtags(text)})"
-
-
-def mentions(text: str) -> str:
+def mentions(text: ColumnOrName) -> Column:
     """Every name mentioned outside links, lower-cased. E-mail addresses mention nobody."""
     return _words_after("@", text)
 
 
-def link_hosts(text: str) -> str:
+def each_hashtag(text: ColumnOrName) -> Column:
+    """A generator of one ``hashtag`` row for each different hashtag of a text."""
+    return F.explode(F.array_distinct(hashtags(text))).alias("hashtag")
+
+
+def each_mention(text: ColumnOrName) -> Column:
+    """A generator of one ``name`` row for each different name that a text mentions."""
+    return F.explode(F.array_distinct(mentions(text))).alias("name")
+
+
+def link_hosts(text: ColumnOrName) -> Column:
     """The host of every link, lower-cased and without a leading ``www.``."""
-    links = f"regexp_extract_all({text}, r'(?=[hw]){LINK}', 0)"
-    address = "lower(regexp_extract(_link, '^(?:https?://)?+([^/?#:]*)', 1))"
-    hosts = rf"transform({links}, _link -> regexp_replace({address}, r'^www\.', ''))"
-    may_link = f"contains({text}, '://') OR contains({text}, 'www.')"
-    return f"IF({may_link}, array_remove({hosts}, ''), array())"
+
+    def host(link: Column) -> Column:
+        address = F.lower(F.regexp_extract(link, "^(?:https?://)?+([^/?#:]*)", 1))
+        return F.regexp_replace(address, r"^www\.", "")
+
+    hosts = F.array_remove(F.transform(F.regexp_extract_all(text, F.lit(LINK), 0), host), "")
+    return F.when(may_have_link(as_column(text)), hosts).otherwise(F.array())
 
 
-def is_repost(text: str) -> str:
+def is_repost(text: ColumnOrName) -> Column:
     """Whether a text starts like a repost; false for null."""
-    return f"coalesce(startswith({text}, 'RT @'), false)"
+    return F.coalesce(as_column(text).startswith(REPOST_PREFIX), F.lit(False))
 
 
-def names_repost_source(text: str) -> str:
+def names_repost_source(text: ColumnOrName) -> Column:
     """Whether a text starts with a complete ``RT @name: ``. The prefix test reaches the scan."""
-    return f"(startswith({text}, 'RT @') AND {text} RLIKE r'{_REPOST_HEAD}')"
+    text = as_column(text)
+    return text.startswith(REPOST_PREFIX) & text.rlike(_REPOST_HEAD)
 
 
-def repost_source(text: str) -> str:
+def repost_source(text: ColumnOrName) -> Column:
     """The lower-cased name in a repost's leading ``RT @name: ``."""
-    return f"lower(regexp_extract({text}, r'{_REPOST_HEAD}', 1))"
+    return F.lower(F.regexp_extract(text, _REPOST_HEAD, 1))
 
 
-def repost_body(text: str) -> str:
+def repost_body(text: ColumnOrName) -> Column:
     """All that follows a repost's leading ``RT @name: ``."""
-    return f"substring({text}, instr({text}, ': ') + 2)"
+    return F.substr(text, F.instr(text, ": ") + 2)
 
 
-def repost_form(username: str, text: str) -> str:
+def repost_form(username: ColumnOrName, text: ColumnOrName) -> Column:
     """The text that a repost of this post would have, cut the way the platform cuts it."""
-    cut = f"concat(left(_form, {REPOST_LENGTH - 1}), '\N{HORIZONTAL ELLIPSIS}')"
-    return let(
-        "_form",
-        f"concat('RT @', {username}, ': ', {text})",
-        f"IF(length(_form) > {REPOST_LENGTH}, {cut}, _form)",
-    )
+
+    def fit(form: Column) -> Column:
+        cut = F.concat(F.left(form, F.lit(REPOST_LENGTH - 1)), F.lit("\N{HORIZONTAL ELLIPSIS}"))
+        return F.when(F.length(form) > REPOST_LENGTH, cut).otherwise(form)
+
+    return bind(F.concat(F.lit(REPOST_PREFIX), username, F.lit(": "), text), fit)

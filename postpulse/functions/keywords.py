@@ -5,14 +5,36 @@ and every sign with a space turns that rule into plain containment: ``" artifici
 lies in the padded text exactly where the keyword matches, and so does ``"  # ai "``.
 """
 
-from postpulse.functions.text import WORD, any_character_but
+from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def fold_case(text: str) -> str:
+from postpulse.functions.expressions import ColumnOrName, bind
+from postpulse.functions.text import PLAIN, WIDE_LETTER, WORD
+
+_SIGN = f"[^{PLAIN}](?<![{WORD}{WIDE_LETTER}])"
+
+
+def fold_case(text: ColumnOrName) -> Column:
     """Lower-case one character at a time: dotted I stays one letter and both sigmas agree."""
-    return f"replace(lower(replace({text}, 'İ', 'i')), 'ς', 'σ')"
+    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    return F.replace(lowered, F.lit("ς"), F.lit("σ"))
 
 
-def pad_signs(text: str) -> str:
+def pad_signs(text: ColumnOrName) -> Column:
     """Put spaces around a text and around each character that is no word character or space."""
-    return f"concat(' ', regexp_replace({text}, r'{any_character_but(WORD)}', ' $0 '), ' ')"
+    return F.concat(F.lit(" "), F.regexp_replace(text, _SIGN, " $0 "), F.lit(" "))
+
+
+def has_keyword(text: ColumnOrName, keywords: Iterable[str]) -> Column:
+    """Whether a text holds any of a few keywords. An empty keyword matches nothing."""
+    wanted = F.array(*(fold_case(F.lit(keyword)) for keyword in keywords if keyword))
+
+    def holds_any(folded: Column) -> Column:
+        def is_held(keyword: Column) -> Column:
+            return folded.contains(keyword) & pad_signs(folded).contains(pad_signs(keyword))
+
+        return F.exists(wanted.cast("array<string>"), is_held)
+
+    return bind(fold_case(text), holds_any)

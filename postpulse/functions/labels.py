@@ -1,32 +1,47 @@
-"""Sentiment labels and the aggregates that nearly every report shares."""
+"""The three sentiment labels."""
 
-LABELS = ("Positive", "Neutral", "Negative")
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from postpulse.functions.expressions import ColumnOrName, as_column
+
+POSITIVE, NEUTRAL, NEGATIVE = LABELS = ("Positive", "Neutral", "Negative")
+NO_LABEL = "N/A"
 NEUTRAL_BAND = 0.1
 
+# The columns in which reports count each label.
 COUNT_COLUMNS = tuple(label.lower() for label in LABELS)
-POSTS = "count(*) AS posts"
-LABEL_COUNTS = tuple(f"count_if(sentiment = '{label}') AS {label.lower()}" for label in LABELS)
-SUMMED_LABEL_COUNTS = tuple(f"sum({name}) AS {name}" for name in COUNT_COLUMNS)
-AVG_POLARITY = "avg(polarity) AS avg_polarity"
-AVG_SUBJECTIVITY = "avg(subjectivity) AS avg_subjectivity"
-AUTHORS = "count(DISTINCT author_id) AS authors"
 
-# How many posts a group has, how they are labeled and which way they lean.
-MOOD = (POSTS, *LABEL_COUNTS, AVG_POLARITY)
 
-# The most frequent label, given the three counts. A tie goes to the gloomier one.
-DOMINANT_SENTIMENT = """
-    CASE WHEN positive + neutral + negative = 0 THEN 'N/A'
-         WHEN negative >= greatest(neutral, positive) THEN 'Negative'
-         WHEN neutral >= positive THEN 'Neutral'
-         ELSE 'Positive' END AS dominant_sentiment"""
+def classify(polarity: ColumnOrName, threshold: float | Column = NEUTRAL_BAND) -> Column:
+    """The label of a polarity. The band's own bounds, null and NaN are Neutral."""
+    polarity = as_column(polarity)
+    return (
+        F.when(F.isnan(polarity), NEUTRAL)
+        .when(polarity > threshold, POSITIVE)
+        .when(polarity < -threshold, NEGATIVE)
+        .otherwise(NEUTRAL)
+    )
 
 
-def classify(polarity: str, threshold: float | str = NEUTRAL_BAND) -> str:
-    """The label of a polarity. The band's own bounds, null and NaN are Neutral."""
-    bound = f"CAST({threshold} AS DOUBLE)"
-    return f"""
-        CASE WHEN isnan({polarity}) THEN 'Neutral'
-             WHEN {polarity} > {bound} THEN 'Positive'
-             WHEN {polarity} < -{bound} THEN 'Negative'
-             ELSE 'Neutral' END"""
+def all_labels() -> Column:
+    """The labels as an array, from the brightest to the gloomiest."""
+    return F.lit(list(LABELS))
+
+
+def dominant_sentiment() -> Column:
+    """The most frequent label of a row with the three counts. A tie goes to the gloomier one."""
+    most = F.greatest(*COUNT_COLUMNS)
+    return (
+        F.when(most == 0, NO_LABEL)
+        .when(most == F.col("negative"), NEGATIVE)
+        .when(most == F.col("neutral"), NEUTRAL)
+        .otherwise(POSITIVE)
+        .alias("dominant_sentiment")
+    )
+
+
+def each_label_count(count_name: str) -> Column:
+    """A generator that turns a row's three counts into a row per ``sentiment``."""
+    counts = F.map_from_arrays(all_labels(), F.array(*COUNT_COLUMNS))
+    return F.explode(counts).alias("sentiment", count_name)

@@ -1,27 +1,30 @@
 """The JSON wire format of messages and lines."""
 
-from postpulse.functions.sql import let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from postpulse.functions.expressions import ColumnOrName, as_column, bind
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def payload_text(payload: str) -> str:
+
+def payload_text(payload: ColumnOrName) -> Column:
     """UTF-8 bytes as text, with invalid bytes as U+FFFD."""
-    return f"make_valid_utf8(CAST({payload} AS STRING))"
+    return F.make_valid_utf8(as_column(payload).cast("string"))
 
 
-def parse_object(json_text: str, schema: str) -> str:
+def parse_object(json_text: ColumnOrName, schema: str) -> Column:
     """One JSON object as a struct; null if the text is anything else.
 
     A member of the wrong type becomes null while the others survive. Left to itself ``from_json``
     ignores whatever follows the object and cannot tell ``{}`` from garbage, so the text is parsed
     as the first of two array elements: only exactly one complete object gets through.
     """
-    wrapped = f"concat('[', {json_text}, ',null]')"
-    parsed = f"from_json({wrapped}, 'ARRAY<STRUCT<{schema}>>', {_STRICT_JSON})"
-    return let("_values", parsed, "IF(size(_values) = 2, _values[0], NULL)")
+    wrapped = F.concat(F.lit("["), json_text, F.lit(",null]"))
+    parsed = F.from_json(wrapped, f"ARRAY<STRUCT<{schema}>>", _STRICT_JSON)
+    return bind(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
 
 
-def encode_object(*columns: str) -> str:
+def encode_object(*columns: ColumnOrName) -> Column:
     """Columns as one line of JSON in which null members are spelled out."""
-    return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

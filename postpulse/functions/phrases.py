@@ -1,58 +1,73 @@
-"""The scoring rules: from a post's tokens and their lexicon entries to its opinion phrases.
+"""The scoring rules: from a post's tokens and the lexicon words among them to its two scores.
 
 The rules belong to the family described by Taboada et al., "Lexicon-Based Methods for Sentiment
 Analysis" (Computational Linguistics, 2011).
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from postpulse.functions.sql import clamp, string_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from postpulse.functions.expressions import ColumnOrName, bind, clamp
 
 NEGATORS = ("no", "not", "never")
 NEGATION_FACTOR = -0.5
 SCORE_DECIMALS = 6
 
 
-def phrases(tokens: str, entries: str, negators: Iterable[str] = NEGATORS) -> str:
+def phrases(
+    tokens: ColumnOrName, known: ColumnOrName, negators: Sequence[str] = NEGATORS
+) -> Column:
     """A post's phrases, each with ``word``, ``modified``, ``negated`` and its two scores.
 
-    ``entries`` holds the lexicon's weights for each token, null for unknown ones.
+    ``known`` lists, in order, each token that the lexicon has: where it is (``at``), the ``word``
+    and its weights (``entry``). Most tokens are unknown, and the rules never visit those.
 
     * Every known word heads a phrase, except a modifier (intensity other than 1) directly before
       another known word. Such a modifier scales the head that follows it: "very good".
     * A negator before the phrase flips and halves its polarity, also across one token of a single
       character: "not good", "not a very good".
     """
-    negating = string_array(negators)
-    heads = f"""
-        array_compact(transform({entries}, (_entry, _at) ->
-            IF(_entry IS NOT NULL AND (_entry.intensity = 1 OR get({entries}, _at + 1) IS NULL),
-               named_struct('at', _at, 'scale', coalesce(get({entries}, _at - 1).intensity, 1D)),
-               NULL)))"""
-    before = "_head.at - IF(_head.scale = 1, 1, 2)"
-    negated = f"""
-        array_contains({negating}, get({tokens}, {before}))
-        OR (length(get({tokens}, {before})) = 1
-            AND array_contains({negating}, get({tokens}, {before} - 1)))"""
-    in_context = f"""
-        transform({heads}, _head -> named_struct(
-            'at', _head.at, 'scale', _head.scale, 'negated', coalesce({negated}, false)))"""
-    polarity = clamp(f"{entries}[_head.at].polarity * _head.scale", -1, 1)
-    subjectivity = clamp(f"{entries}[_head.at].subjectivity * _head.scale", 0, 1)
-    return f"""
-        transform({in_context}, _head -> named_struct(
-            'word', {tokens}[_head.at],
-            'modified', _head.scale <> 1,
-            'negated', _head.negated,
-            'polarity', {polarity} * IF(_head.negated, {NEGATION_FACTOR}D, 1D),
-            'subjectivity', {subjectivity}))"""
-
-
-def mean_score(post_phrases: str, score: str) -> str:
-    """The mean ``polarity`` or ``subjectivity`` of a post's phrases, 0 if it has none.
-
-    It is rounded so that floating-point noise cannot push a post over the edge of a label.
+
+    def is_negator(at: Column) -> Column:
+        return F.get(tokens, at).isin(*negators)
+
+    def as_head(word: Column, number: Column) -> Column:
+        previous, following = F.get(known, number - 1), F.get(known, number + 1)
+        is_head = (word.entry.intensity == 1) | ~F.equal_null(following.at, word.at + 1)
+        scale = F.when(previous.at == word.at - 1, previous.entry.intensity).otherwise(1.0)
+        before = word.at - F.when(scale == 1, 1).otherwise(2)
+        is_bridged = (F.length(F.get(tokens, before)) == 1) & is_negator(before - 1)
+        negated = F.coalesce(is_negator(before) | is_bridged, F.lit(False))
+        head = F.struct(word.alias("known"), scale.alias("scale"), negated.alias("negated"))
+        return F.when(is_head, head)
+
+    def as_phrase(head: Column) -> Column:
+        weights = head.known.entry
+        negation = F.when(head.negated, NEGATION_FACTOR).otherwise(1.0)
+        return F.struct(
+            head.known.word.alias("word"),
+            (head.scale != 1).alias("modified"),
+            head.negated.alias("negated"),
+            (clamp(weights.polarity * head.scale, -1.0, 1.0) * negation).alias("polarity"),
+            clamp(weights.subjectivity * head.scale, 0.0, 1.0).alias("subjectivity"),
+        )
+
+    return F.transform(F.filter(F.transform(known, as_head), F.isnotnull), as_phrase)
+
+
+def mean_scores(post_phrases: ColumnOrName) -> Column:
+    """A struct of the mean ``polarity`` and ``subjectivity`` of some phrases, 0 without any.
+
+    The means are rounded so that floating-point noise cannot push a post over a label's edge.
     """
-    total = f"aggregate({post_phrases}, 0D, (_sum, _phrase) -> _sum + _phrase.{score})"
-    mean = f"round({total} / size({post_phrases}), {SCORE_DECIMALS})"
-    return f"IF(size({post_phrases}) > 0, {mean}, 0D)"
+
+    def mean(found: Column, score: str) -> Column:
+        total = F.aggregate(found, F.lit(0.0), lambda so_far, phrase: so_far + phrase[score])
+        rounded = F.round(total / F.size(found), SCORE_DECIMALS)
+        return F.when(F.size(found) > 0, rounded).otherwise(0.0).alias(score)
+
+    return bind(
+        post_phrases, lambda found: F.struct(mean(found, "polarity"), mean(found, "subjectivity"))
+    )

@@ -1,34 +1,39 @@
 """Mergeable summaries of sets, of bounded size whatever the size of the set."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from postpulse.functions.expressions import ColumnOrName
+
 # 2^14 registers or entries give a standard error of about 0.8%.
 _PRECISION = 14
 
 
-def _member(value: str) -> str:
+def _member(value: ColumnOrName) -> Column:
     # Sketches skip empty strings, which are values like any other here.
-    return f"IF({value} IS NULL, NULL, xxhash64({value}))"
+    return F.when(F.isnotnull(value), F.xxhash64(value))
 
 
-def distinct_sketch(value: str) -> str:
+def distinct_sketch(value: ColumnOrName) -> Column:
     """Aggregate the non-null values into a HyperLogLog sketch."""
-    return f"hll_sketch_agg({_member(value)}, {_PRECISION})"
+    return F.hll_sketch_agg(_member(value), _PRECISION)
 
 
-def estimate_distinct(value: str) -> str:
+def estimate_distinct(value: ColumnOrName) -> Column:
     """Aggregate into an estimate of the number of different non-null values."""
-    return f"hll_sketch_estimate({distinct_sketch(value)})"
+    return F.hll_sketch_estimate(distinct_sketch(value))
 
 
-def overlap_sketch(value: str) -> str:
+def overlap_sketch(value: ColumnOrName) -> Column:
     """Aggregate the non-null values into a Theta sketch, which can also be intersected."""
-    return f"theta_sketch_agg({_member(value)}, {_PRECISION})"
+    return F.theta_sketch_agg(_member(value), _PRECISION)
 
 
-def estimate_union(first: str, second: str) -> str:
+def estimate_union(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The estimated number of values in either of two Theta sketches."""
-    return f"theta_sketch_estimate(theta_union({first}, {second}, {_PRECISION}))"
+    return F.theta_sketch_estimate(F.theta_union(first, second, _PRECISION))
 
 
-def estimate_intersection(first: str, second: str) -> str:
+def estimate_intersection(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The estimated number of values in both of two Theta sketches."""
-    return f"theta_sketch_estimate(theta_intersection({first}, {second}))"
+    return F.theta_sketch_estimate(F.theta_intersection(first, second))

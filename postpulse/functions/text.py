@@ -1,15 +1,18 @@
 """Cleaning and tokenizing post texts."""
 
-from string import ascii_lowercase
+from string import ascii_letters, digits
 
-from postpulse.functions.sql import let, string_literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from postpulse.functions.expressions import ColumnOrName, as_column, bind
 
 # Character classes. Java's own \w and \s know only ASCII and would delete accented letters.
 WORD = r"\p{L}\p{N}_"
 SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 
 # What cleaning deletes before it turns to symbols, in the order in which it does so.
-LINK = rf"(?:https?://|www\.)[^{SPACE}]+"
+LINK = rf"(?=[hw])(?:https?://|www\.)[^{SPACE}]+"
 MENTION = rf"@[{WORD}]+"
 HASH_MARK = "#"
 REPOST_MARK = rf"RT[{SPACE}]+"
@@ -18,78 +21,82 @@ REPOST_MARK = rf"RT[{SPACE}]+"
 # This one is a letter, so adding it to a class that has WORD changes nothing else.
 WIDE_LETTER = "\U00010400"
 
-_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Java tests characters that are spelled out by table lookup, far faster than Unicode categories.
+PLAIN = f"{ascii_letters}{digits} "
 
+_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-def any_character_but(word_class: str) -> str:
-    """A pattern for one character that is neither a space nor in a class that includes ``WORD``.
 
-    Java rules out the commonest characters by table lookup before it consults Unicode categories.
-    """
-    return f"[^{ascii_lowercase} ](?<![{word_class}{WIDE_LETTER}])"
+def may_have_link(text: Column) -> Column:
+    """A cheap test that every text with a link passes."""
+    return text.contains("://") | text.contains("www.")
 
 
-def _delete(text: str, pattern: str, signs: tuple[str, ...]) -> str:
-    """Delete a pattern, running the regex only on texts that hold one of its tell-tale signs."""
-    may_match = " OR ".join(f"contains(_text, '{sign}')" for sign in signs)
-    return let("_text", text, f"IF({may_match}, regexp_replace(_text, r'{pattern}', ''), _text)")
+def _delete_if(may_match: Column, text: Column, pattern: str) -> Column:
+    return F.when(may_match, F.regexp_replace(text, pattern, "")).otherwise(text)
 
 
-def strip_links(text: str) -> str:
+def strip_links(text: ColumnOrName) -> Column:
     """Delete everything from ``http://``, ``https://`` or ``www.`` to the next white space."""
-    return _delete(text, f"(?=[hw]){LINK}", ("://", "www."))
+    return bind(text, lambda raw: _delete_if(may_have_link(raw), raw, LINK))
 
 
-def strip_mentions(text: str) -> str:
+def strip_mentions(text: ColumnOrName) -> Column:
     """Delete ``@`` and the word after it, also inside e-mail addresses."""
-    return _delete(text, MENTION, ("@",))
+    return bind(text, lambda raw: _delete_if(raw.contains("@"), raw, MENTION))
 
 
-def strip_hash_marks(text: str) -> str:
+def strip_hash_marks(text: ColumnOrName) -> Column:
     """Delete ``#`` but keep the hashtag's word."""
-    return f"replace({text}, '{HASH_MARK}', '')"
+    return F.replace(text, F.lit(HASH_MARK))
 
 
-def strip_repost_marks(text: str) -> str:
+def strip_repost_marks(text: ColumnOrName) -> Column:
     """Delete ``RT`` and the white space after it, even at the end of a word."""
-    return _delete(text, REPOST_MARK, ("RT",))
+    return bind(text, lambda raw: _delete_if(raw.contains("RT"), raw, REPOST_MARK))
 
 
-def strip_symbols(text: str) -> str:
+def strip_symbols(text: ColumnOrName) -> Column:
     """Delete everything but word characters and white space."""
-    return f"regexp_replace({text}, r'{any_character_but(WORD + SPACE)}', '')"
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"[{WORD}{SPACE}][{PLAIN}]*"), 0), "")
 
 
-def strip_edges(text: str) -> str:
+def strip_edges(text: ColumnOrName) -> Column:
     """Trim all kinds of white space from both ends."""
-    return f"btrim({text}, {string_literal(_SPACE_CHARACTERS)})"
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
-def _strip_markup(text: str) -> str:
-    return strip_symbols(strip_repost_marks(strip_hash_marks(strip_mentions(strip_links(text)))))
+def _strip_markup(text: ColumnOrName) -> Column:
+    return strip_repost_marks(strip_hash_marks(strip_mentions(strip_links(text))))
 
 
-def clean_text(text: str) -> str:
+def clean_text(text: ColumnOrName) -> Column:
     """Strip links, mentions, hash signs, repost marks and symbols. Case and inner spacing stay."""
-    return strip_edges(_strip_markup(text))
+    return strip_edges(strip_symbols(_strip_markup(text)))
+
 
+def split_words(text: ColumnOrName) -> Column:
+    """The lower-cased words of a text without its symbols; none for null.
 
-def split_words(cleaned_text: str) -> str:
-    """The lower-cased words of a text that is clean already; none for null."""
-    pieces = f"split(lower(coalesce({cleaned_text}, '')), r'[[^!-~]&&[{SPACE}]]')"
-    return f"array_remove({pieces}, '')"
+    One scan skips the symbols and yields an empty piece for each unusual kind of white space. What
+    is left to split on is the plain space, for which Spark needs no regex.
+    """
+    pattern = f"([{WORD} ][{PLAIN}]*)|[{SPACE}]"
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 1)
+    spaced = F.transform(pieces, lambda piece: F.when(piece == "", " ").otherwise(piece))
+    return F.array_remove(F.split(F.lower(F.array_join(spaced, "")), " "), "")
 
 
-def tokenize(text: str) -> str:
+def tokenize(text: ColumnOrName) -> Column:
     """The lower-cased words that are left of a raw text after cleaning; none for null."""
     return split_words(_strip_markup(text))
 
 
-def distinct_words(text: str) -> str:
+def distinct_words(text: ColumnOrName) -> Column:
     """The different tokens of a raw text."""
-    return f"array_distinct({tokenize(text)})"
+    return F.array_distinct(tokenize(text))
 
 
-def language_code(lang: str) -> str:
+def language_code(lang: ColumnOrName) -> Column:
     """A language code in lower case, or ``und`` (undetermined) if it is null or empty."""
-    return f"IF({lang} <> '', lower({lang}), 'und')"
+    return F.when(as_column(lang) != "", F.lower(lang)).otherwise("und")

@@ -1,64 +1,67 @@
 """Between post columns and the JSON that travels over the topic and the line feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions.clock import epoch_seconds, format_created_at, parse_created_at
+from postpulse.functions.expressions import ColumnOrName, or_zero
 from postpulse.functions.payloads import encode_object, parse_object, payload_text
 from postpulse.operators.frames import compute_once
 
-_POST = parse_object(payload_text("payload"), schemas.POST)
+SOUND = "ok"
 
 
-def to_posts(search_results: DataFrame, ingest_time: str = "fetched_at") -> DataFrame:
+def to_posts(search_results: DataFrame, ingest_time: ColumnOrName = "fetched_at") -> DataFrame:
     """Shape fetched posts into the six message fields, dropping everything else.
 
-    Pass ``current_timestamp()`` as ``ingest_time`` for a source that has no clock of its own.
+    Pass ``F.current_timestamp()`` as ``ingest_time`` for a source that has no clock of its own.
     """
-    return search_results.selectExpr(
-        "post_id AS id",
+    return search_results.select(
+        F.col("post_id").alias("id"),
         "text",
-        f"{format_created_at('created_at')} AS created_at",
+        format_created_at("created_at").alias("created_at"),
         "author_id",
         "lang",
-        f"{epoch_seconds(ingest_time)} AS timestamp",
+        epoch_seconds(ingest_time).alias("timestamp"),
     )
 
 
 def encode_messages(posts: DataFrame) -> DataFrame:
     """One UTF-8 JSON ``payload`` per post."""
-    return posts.selectExpr(f"CAST({encode_object(*schemas.POST_COLUMNS)} AS BINARY) AS payload")
+    return posts.select(encode_object(*schemas.POST_COLUMNS).cast("binary").alias("payload"))
 
 
 def encode_lines(posts: DataFrame) -> DataFrame:
     """One ``json_line`` per post, with only its text and time of writing."""
-    return posts.selectExpr(f"{encode_object('text', 'created_at')} AS json_line")
+    return posts.select(encode_object("text", "created_at").alias("json_line"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by the six post fields. An undecodable message keeps a row of nulls."""
-    return _decode(messages, "payload", _POST)
+    return messages.select("*", F.inline(F.array(_post_fields()))).drop("payload")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Replace ``json_line`` by ``text`` and ``created_at``, both null if it is undecodable."""
-    return _decode(lines, "json_line", parse_object("json_line", schemas.LINE))
-
-
-def _decode(rows: DataFrame, raw: str, parsed: str) -> DataFrame:
-    decoded = compute_once(rows, "_fields", parsed)
-    return decoded.selectExpr(f"* EXCEPT ({raw}, _fields)", "_fields.*")
+    fields = parse_object("json_line", schemas.LINE)
+    return lines.select("*", F.inline(F.array(fields))).drop("json_line")
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add the six post fields and a ``verdict``: ``ok``, or the first thing that is wrong."""
-    verdict = f"""
-        CASE WHEN coalesce(length(payload), 0) = 0 THEN 'empty'
-             WHEN _fields IS NULL THEN 'malformed'
-             WHEN _fields.text IS NULL THEN 'no_text'
-             WHEN _fields.id IS NULL THEN 'no_id'
-             WHEN {parse_created_at('_fields.created_at')} IS NULL THEN 'bad_created_at'
-             WHEN _fields.timestamp IS NULL THEN 'no_timestamp'
-             ELSE 'ok' END"""
-    judged = compute_once(compute_once(messages, "_fields", _POST), "verdict", verdict)
-    return judged.selectExpr("* EXCEPT (_fields)", "_fields.*")
+    verdict = (
+        F.when(or_zero(F.length("payload")) == 0, "empty")
+        .when(F.isnull("post"), "malformed")
+        .when(F.isnull("post.text"), "no_text")
+        .when(F.isnull("post.id"), "no_id")
+        .when(F.isnull(parse_created_at("post.created_at")), "bad_created_at")
+        .when(F.isnull("post.timestamp"), "no_timestamp")
+        .otherwise(SOUND)
+    )
+    judged = compute_once(compute_once(messages, "post", _post_fields()), "verdict", verdict)
+    return judged.select(*messages.columns, "post.*", "verdict")
+
+
+def _post_fields() -> Column:
+    return parse_object(payload_text("payload"), schemas.POST)

@@ -1,34 +1,23 @@
-"""Shorthands for applying SQL expressions to DataFrames."""
+"""Small steps that many operators share."""
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group and aggregate, with keys and aggregates given as SQL expressions."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
-
-
-def compute_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column whose expression is too costly to be evaluated twice.
 
     The optimizer copies an ordinary column's expression into every filter and lambda that uses
     it. It cannot look through a generator, while filters on other columns still reach the scan.
     """
-    return rows.withColumn(name, F.expr(f"explode(array({expression}))"))
-
-
-def where_present(rows: DataFrame, name: str) -> DataFrame:
-    """Keep the rows in which a computed column is not null, without computing it twice."""
-    return compute_once(rows, name, name).where(f"{name} IS NOT NULL")
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def dated(posts: DataFrame) -> DataFrame:
-    """Keep the posts whose time of writing is known."""
-    return where_present(posts, "event_time")
+    """Keep the posts whose time of writing is known, parsing that time only once."""
+    return compute_once(posts, "event_time", F.col("event_time")).where(F.isnotnull("event_time"))
 
 
 def combine(*tables: DataFrame) -> DataFrame:

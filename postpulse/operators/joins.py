@@ -2,25 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import summarize
+from postpulse.functions.expressions import or_zero
 from postpulse.session import BROADCAST_BYTES, ROWS_PER_JOIN_TASK
 
-# Any key beyond the busiest 10,000 holds less than 0.01% of the rows and needs no splitting.
+# Any key beyond the busiest 10,000 holds less than 0.01% of the rows and is joined unsplit.
 _MOST_HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+
+
+def measure_bytes(table: DataFrame) -> int:
+    """About how much memory a table's rows take, found by reading them all."""
+    size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
+    for name, data_type in table.dtypes:
+        if data_type.startswith(_VARIABLE_WIDTH):
+            size += or_zero(F.octet_length(F.col(name).cast("string")))
+    return table.agg(or_zero(F.sum(size))).first()[0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor."""
-    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
-    for name, data_type in table.dtypes:
-        if data_type.startswith(("string", "binary", "array", "map", "struct")):
-            sizes.append(f"coalesce(octet_length(CAST(`{name}` AS STRING)), 0)")
-    size = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-    return size <= BROADCAST_BYTES.of(table.sparkSession)
+    return measure_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def lookup(
@@ -37,29 +42,35 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Either side may be read more
     than once, so checkpoint one that is costly to compute.
     """
-    if fits_broadcast(table) if small is None else small:
+    if small is None:
+        small = fits_broadcast(table)
+    if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    return _salted_join(rows, table, keys, how)
+
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Deal each hot key's rows over as many lanes as it needs, and copy its partner to each.
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal each hot key's rows over as many lanes as it needs, and copy its partner to each."""
+    A row's lane follows from the partition that it comes from. That also spreads identical rows,
+    and a retried task picks the same lanes again.
+    """
     per_task = ROWS_PER_JOIN_TASK.of(rows.sparkSession)
-    hot_keys = F.broadcast(
-        summarize(rows, keys, f"ceil(count(*) / {per_task}) AS _lanes")
+    hot_keys = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / per_task).alias("_lanes"))
         .where("_lanes > 1")
         .orderBy(F.desc("_lanes"), *keys)
         .limit(_MOST_HOT_KEYS)
-        .selectExpr(f"struct({', '.join(keys)}) AS _hot_key", "_lanes")
+        .select(F.struct(*keys).alias("_hot_key"), "_lanes")
     )
-    # Structs compare null fields as equal, so rows without a key are dealt out as well.
-    is_hot = F.expr(f"struct({', '.join(keys)}) = _hot_key")
-    row_hash = f"xxhash64({', '.join(f'`{name}`' for name in rows.columns)})"
+    lanes = F.coalesce("_lanes", F.lit(1))
 
-    def with_lane(side: DataFrame, lane: str) -> DataFrame:
-        marked = side.join(hot_keys, is_hot, "left")
-        return marked.selectExpr("* EXCEPT (_hot_key, _lanes)", f"{lane} AS _lane")
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        # Structs compare null fields as equal, so rows without a key are dealt out as well.
+        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_lane", lane).drop("_hot_key", "_lanes")
 
-    dealt = with_lane(rows, f"pmod({row_hash}, coalesce(_lanes, 1))")
-    copied = with_lane(table, "explode(sequence(0L, coalesce(_lanes, 1) - 1))")
+    dealt = with_lane(rows, F.spark_partition_id() % lanes)
+    copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")

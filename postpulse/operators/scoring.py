@@ -1,17 +1,30 @@
 """Scoring and labeling posts against a lexicon, the same way for tables and streams."""
 
 from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import ColumnOrName, bind
 from postpulse.functions.labels import NEUTRAL_BAND, classify
-from postpulse.functions.phrases import NEGATORS, mean_score, phrases
+from postpulse.functions.phrases import NEGATORS, mean_scores, phrases
 from postpulse.functions.text import clean_text, split_words, tokenize
 from postpulse.operators.frames import compute_once
 from postpulse.operators.word_index import WordIndex
 from postpulse.schemas import SCORE_COLUMNS
 
-WEIGHTS = "struct(polarity, subjectivity, intensity)"
+WEIGHTS = ("polarity", "subjectivity", "intensity")
+
+# These expressions take hundreds of calls into the JVM to build, so each is built only once.
+_tokenize = cache(tokenize)
+_clean_text = cache(clean_text)
+_phrases = cache(phrases)
+
+
+@cache
+def _scores(negators: tuple[str, ...]) -> Column:
+    return mean_scores(_phrases("tokens", "known", negators))
 
 
 class Lexicon:
@@ -23,40 +36,51 @@ class Lexicon:
 
     def __init__(self, table: DataFrame, negators: Iterable[str] = NEGATORS):
         self.negators = tuple(negators)
-        self.index = WordIndex(table.selectExpr("word", f"{WEIGHTS} AS entry"))
+        self.index = WordIndex(table.select("word", F.struct(*WEIGHTS).alias("entry")))
+
+    def scores(self, text: ColumnOrName) -> Column:
+        """The ``polarity`` and ``subjectivity`` of any text column, as one struct."""
 
-    def with_entries(self, posts: DataFrame) -> DataFrame:
-        """Add ``entries``: the weights of each of a post's ``tokens``, null for unknown words."""
-        return self.index.attach(posts, "tokens", "entries")
+        def of_tokens(tokens: Column) -> Column:
+            known = self.index.known_words(tokens)
+            return mean_scores(bind(known, lambda words: phrases(tokens, words, self.negators)))
+
+        return bind(tokenize(text), of_tokens)
+
+    def with_known(self, posts: DataFrame) -> DataFrame:
+        """Add ``known``: those of a post's ``tokens`` that the lexicon has, with their weights."""
+        return self.index.with_known(posts, "tokens")
+
+    def with_phrases(self, posts: DataFrame) -> DataFrame:
+        """Add the ``phrases`` that make up the scores of each post's ``text``."""
+        found = _phrases("tokens", "known", self.negators)
+        return compute_once(self.with_known(with_tokens(posts)), "phrases", found)
 
 
 def with_tokens(posts: DataFrame) -> DataFrame:
     """Add ``tokens``, the cleaned and lower-cased words of ``text``."""
-    return compute_once(posts, "tokens", tokenize("text"))
+    return compute_once(posts, "tokens", _tokenize("text"))
 
 
-def with_phrases(posts: DataFrame, negators: Iterable[str] = NEGATORS) -> DataFrame:
-    """Add ``phrases`` to posts that have ``tokens`` and ``entries``."""
-    return compute_once(posts, "phrases", phrases("tokens", "entries", negators))
+def with_cleaned_text(posts: DataFrame) -> DataFrame:
+    """Add ``cleaned_text``: what a scorer gets to see of ``text``."""
+    return compute_once(posts, "cleaned_text", _clean_text("text"))
 
 
-def score_entries(
-    posts: DataFrame, negators: Iterable[str] = NEGATORS, threshold: float = NEUTRAL_BAND
+def score_known(
+    posts: DataFrame, negators: tuple[str, ...] = NEGATORS, threshold: float = NEUTRAL_BAND
 ) -> DataFrame:
-    """Replace ``entries`` by ``polarity``, ``subjectivity`` and ``sentiment``."""
-    scores = f"""inline(array(named_struct(
-        'polarity', {mean_score('phrases', 'polarity')},
-        'subjectivity', {mean_score('phrases', 'subjectivity')})))"""
+    """Replace the ``known`` words of posts with ``tokens`` by both scores and the label."""
     return (
-        with_phrases(posts, negators)
-        .selectExpr("* EXCEPT (entries, phrases)", scores)
-        .selectExpr("*", f"{classify('polarity', threshold)} AS sentiment")
+        posts.select("*", F.inline(F.array(_scores(negators))))
+        .withColumn("sentiment", classify("polarity", threshold))
+        .drop("known")
     )
 
 
 def score_tokens(posts: DataFrame, lexicon: Lexicon, threshold: float = NEUTRAL_BAND) -> DataFrame:
-    """Add the two scores and the label to posts that have ``tokens``."""
-    return score_entries(lexicon.with_entries(posts), lexicon.negators, threshold)
+    """Add both scores and the label to posts that have ``tokens``, replacing earlier ones."""
+    return score_known(lexicon.with_known(posts.drop(*SCORE_COLUMNS)), lexicon.negators, threshold)
 
 
 def score(posts: DataFrame, lexicon: Lexicon, threshold: float = NEUTRAL_BAND) -> DataFrame:
@@ -64,12 +88,10 @@ def score(posts: DataFrame, lexicon: Lexicon, threshold: float = NEUTRAL_BAND) -
 
     A post without text or without any known word scores 0 and is Neutral.
     """
-    tokenized = with_tokens(posts.drop(*SCORE_COLUMNS))
-    return score_tokens(tokenized, lexicon, threshold).drop("tokens")
+    return score_tokens(with_tokens(posts), lexicon, threshold).drop("tokens")
 
 
 def enrich(posts: DataFrame, lexicon: Lexicon, threshold: float = NEUTRAL_BAND) -> DataFrame:
     """Like ``score``, but also keep the ``cleaned_text`` that was scored."""
-    cleaned = compute_once(posts.drop(*SCORE_COLUMNS), "cleaned_text", clean_text("text"))
-    tokenized = compute_once(cleaned, "tokens", split_words("cleaned_text"))
+    tokenized = compute_once(with_cleaned_text(posts), "tokens", split_words("cleaned_text"))
     return score_tokens(tokenized, lexicon, threshold).drop("tokens")

@@ -2,12 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.keywords import fold_case, pad_signs
-from postpulse.functions.sql import let, string_literal
-from postpulse.operators.frames import compute_once, summarize
+from postpulse.functions.keywords import fold_case, has_keyword, pad_signs
+from postpulse.operators.frames import compute_once
 from postpulse.operators.word_index import WordIndex
 
 
@@ -21,11 +20,12 @@ def match_keywords(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:
 
     Case is ignored and only whole words count: ``#AI`` matches ``#ai,`` but not ``#AIR``.
     """
-    folded = (fold_case(string_literal(keyword)) for keyword in keywords if keyword)
-    wanted = f"CAST(array({', '.join(folded)}) AS ARRAY<STRING>)"
-    as_whole_word = f"contains({pad_signs('_folded')}, {pad_signs('_keyword')})"
-    matches = f"exists({wanted}, _keyword -> contains(_folded, _keyword) AND {as_whole_word})"
-    return posts.where(let("_folded", fold_case("text"), matches))
+    return posts.where(has_keyword("text", keywords))
+
+
+def matched_topics() -> Column:
+    """The different topics among a post's ``matches``."""
+    return F.array_distinct("matches.topic")
 
 
 class TopicRules:
@@ -37,45 +37,53 @@ class TopicRules:
     """
 
     def __init__(self, terms: DataFrame):
-        rules = terms.where("keyword <> ''").selectExpr(
+        rules = terms.where("keyword <> ''").select(
             "term_id",
             "topic",
-            "coalesce(lang, '') AS lang",
-            f"{pad_signs(fold_case('keyword'))} AS padded",
+            F.coalesce("lang", F.lit("")).alias("lang"),
+            pad_signs(fold_case("keyword")).alias("padded"),
         )
-        by_length = "transform(split(padded, ' '), word -> struct(length(word), word))"
-        self._index = WordIndex(
-            summarize(
-                rules.selectExpr("*", f"array_max({by_length}).word AS word"),
-                ["word"],
-                "collect_list(struct(term_id, topic, lang, padded)) AS entry",
-            )
+        by_length = F.transform(
+            F.split("padded", " "), lambda word: F.struct(F.length(word), word.alias("word"))
         )
+        filed = rules.groupBy(F.array_max(by_length).word.alias("word"))
+        self._index = WordIndex(filed.agg(F.collect_list(F.struct(*rules.columns)).alias("entry")))
 
     def with_matches(self, posts: DataFrame) -> DataFrame:
         """Add ``matches``, the rules that a post's ``text`` and ``lang`` satisfy."""
-        padded = compute_once(posts, "_padded", pad_signs(fold_case("coalesce(text, '')")))
-        candidates = self._index.attach(padded, "split(_padded, ' ')", "_rules")
-        matches = """
-            filter(flatten(array_distinct(array_compact(_rules))), _rule ->
-                (_rule.lang = '' OR _rule.lang = lang) AND contains(_padded, _rule.padded))"""
-        return compute_once(candidates, "matches", matches).drop("_padded", "_rules")
+
+        def is_satisfied(rule: Column) -> Column:
+            in_language = (rule.lang == "") | (rule.lang == F.col("lang"))
+            return in_language & F.contains("_padded", rule.padded)
+
+        padded = compute_once(posts, "_padded", pad_signs(fold_case(F.coalesce("text", F.lit("")))))
+        words = F.array_distinct(F.split("_padded", " "))
+        candidates = self._index.with_known(padded, words, "_filed")
+        matches = F.filter(F.flatten("_filed.entry"), is_satisfied)
+        return compute_once(candidates, "matches", matches).drop("_padded", "_filed")
+
+    def matching(self, posts: DataFrame) -> DataFrame:
+        """Keep the posts that satisfy any rule, with their ``matches``."""
+        return self.with_matches(posts).where(F.size("matches") > 0)
 
     def by_topic(self, posts: DataFrame) -> DataFrame:
         """One row per post and ``topic`` that it belongs to, however many rules match."""
-        return self.with_matches(posts).selectExpr(
-            "* EXCEPT (matches)", "explode(array_distinct(matches.topic)) AS topic"
-        )
+        return once_per_topic(self.with_matches(posts))
+
+
+def once_per_topic(matched_posts: DataFrame) -> DataFrame:
+    """Replace each post's ``matches`` by one row per ``topic`` among them."""
+    return matched_posts.withColumn("topic", F.explode(matched_topics())).drop("matches")
 
 
 def route_posts(search_results: DataFrame, rules: TopicRules) -> DataFrame:
     """One row per post and topic, with the number of matching rules and the first of them."""
-    matches = rules.with_matches(search_results).selectExpr("post_id", "inline(matches)")
-    # A set holds at most the rules of one topic, however often the post was fetched.
-    routed = summarize(matches, ["post_id", "topic"], "collect_set(term_id) AS terms")
-    return routed.selectExpr(
-        "post_id",
-        "topic",
-        "CAST(size(terms) AS BIGINT) AS matched_terms",
-        "array_min(terms) AS first_term_id",
+    return (
+        rules.with_matches(search_results)
+        .select("post_id", F.inline("matches"))
+        .groupBy("post_id", "topic")
+        .agg(
+            F.count_distinct("term_id").alias("matched_terms"),
+            F.min("term_id").alias("first_term_id"),
+        )
     )

@@ -1,23 +1,25 @@
 """Looking up every word of every row in a word table, such as a lexicon."""
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from postpulse.operators.frames import summarize
-from postpulse.operators.joins import lookup
-from postpulse.session import BROADCAST_BYTES, INLINE_WORDS
+from postpulse.functions.expressions import ColumnOrName
+from postpulse.operators.frames import compute_once
+from postpulse.operators.joins import lookup, measure_bytes
+from postpulse.session import INLINE_BYTES
 from postpulse.sources.workspace import materialize
 
-_WORDS_PER_BUCKET = 2
+_BUCKETS_PER_WORD = 2
 
 
 class WordIndex:
     """A table of unique ``word`` values, each with an ``entry`` of any type.
 
-    A table within the session's size limits is shipped inside the plan as a constant. Lookups then
+    A table that is measured to be small is shipped inside the plan as a constant. Lookups then
     need no shuffle and no state, so they work on streams too. Spark searches a map key by key,
     which is why the constant is an array of tiny maps indexed by the word's hash. A larger table
     stays distributed and is joined instead.
@@ -25,60 +27,51 @@ class WordIndex:
 
     def __init__(self, table: DataFrame):
         self._table = table
-        self._bucket_count = 0
-        self._buckets: Column | None = None
-        self._build_constant()
-
-    @property
-    def is_inline(self) -> bool:
-        """Whether lookups are a plain projection, and therefore possible on a stream."""
-        return self._buckets is not None
-
-    def attach(self, rows: DataFrame, words: str, output: str) -> DataFrame:
-        """Add an array with the entry of each element of the array ``words``, null if unknown."""
+        self.is_inline = measure_bytes(table) <= INLINE_BYTES.of(table.sparkSession)
         if self.is_inline:
-            entries = F.transform(F.expr(words), self._entry_of)
-            return rows.withColumn(output, F.explode(F.array(entries)))
-        if rows.isStreaming:
+            self._buckets, self._bucket_count = _hash_buckets(table)
+
+    def known_words(self, words: ColumnOrName) -> Column:
+        """Those of an array's words that the table has, in order, as (at, word, entry) structs."""
+        if not self.is_inline:
             raise ValueError(
-                f"the word table exceeds {INLINE_WORDS.key} or {BROADCAST_BYTES.key}; "
-                "raise them, or look words up inside foreachBatch"
+                f"the word table exceeds {INLINE_BYTES.key}, so it has to be joined; raise that "
+                "limit, or work on a batch DataFrame, for instance inside foreachBatch"
             )
-        return self._attach_by_join(rows, words, output)
 
-    def _build_constant(self) -> None:
-        spark = self._table.sparkSession
-        most_words = INLINE_WORDS.of(spark)
-        as_json = self._table.selectExpr("hash(word)", "word", "to_json(entry)")
-        members = [
-            (code, f"{json.dumps(word)}:{entry}")
-            for code, word, entry in as_json.take(most_words + 1)
-        ]
-        size = sum(len(member) for _, member in members)
-        if len(members) > most_words or size > BROADCAST_BYTES.of(spark):
-            return
-        self._bucket_count = len(members) // _WORDS_PER_BUCKET + 1
-        buckets: list[list[str]] = [[] for _ in range(self._bucket_count)]
-        for code, member in members:
-            buckets[code % self._bucket_count].append(member)
-        document = "[" + ",".join("{" + ",".join(bucket) + "}" for bucket in buckets) + "]"
-        bucket_type = MapType(StringType(), self._table.schema["entry"].dataType)
-        self._buckets = F.from_json(F.lit(document), ArrayType(bucket_type))
+        def look_up(word: Column, at: Column) -> Column:
+            bucket = F.get(self._buckets, F.pmod(F.hash(word), F.lit(self._bucket_count)))
+            entry = F.try_element_at(bucket, word)
+            return F.struct(at.alias("at"), word.alias("word"), entry.alias("entry"))
 
-    def _entry_of(self, word: Column) -> Column:
-        bucket = F.get(self._buckets, F.pmod(F.hash(word), F.lit(self._bucket_count)))
-        return F.try_element_at(bucket, word)
+        return F.filter(F.transform(words, look_up), lambda found: F.isnotnull(found.entry))
 
-    def _attach_by_join(self, rows: DataFrame, words: str, output: str) -> DataFrame:
+    def with_known(self, rows: DataFrame, words: ColumnOrName, name: str = "known") -> DataFrame:
+        """Add the ``known_words`` of an array as a column, whatever the size of the table."""
+        if self.is_inline or rows.isStreaming:
+            return compute_once(rows, name, self.known_words(words))
         # Row numbers are written down first, so that a retried task cannot assign them anew.
-        numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
-        occurrences = numbered.selectExpr("_row", f"posexplode({words}) AS (_at, word)")
-        found = summarize(
-            lookup(occurrences, self._table, ["word"]),
-            ["_row"],
-            "map_from_entries(collect_list(struct(_at, entry))) AS _found",
-        )
-        return numbered.join(found, "_row", "left").selectExpr(
-            "* EXCEPT (_row, _found)",
-            f"transform({words}, (_word, _at) -> try_element_at(_found, _at)) AS {output}",
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        occurrences = numbered.select("_row", F.posexplode(words).alias("at", "word"))
+        found = (
+            lookup(occurrences, self._table, ["word"])
+            .groupBy("_row")
+            .agg(F.sort_array(F.collect_list(F.struct("at", "word", "entry"))).alias("_found"))
         )
+        joined = numbered.join(found, "_row", "left")
+        return joined.withColumn(name, F.coalesce("_found", F.array())).drop("_row", "_found")
+
+
+def _hash_buckets(table: DataFrame) -> tuple[Column, int]:
+    """The table as a constant array of maps, and that array's length.
+
+    It travels as one JSON document, which the optimizer parses once per query.
+    """
+    words = table.select(F.hash("word"), "word", F.to_json("entry")).collect()
+    count = len(words) * _BUCKETS_PER_WORD + 1
+    buckets: dict[int, dict[str, object]] = defaultdict(dict)
+    for code, word, entry in words:
+        buckets[code % count][word] = json.loads(entry)
+    document = json.dumps([buckets.get(number) for number in range(count)], separators=(",", ":"))
+    bucket_type = MapType(StringType(), table.schema["entry"].dataType)
+    return F.from_json(F.lit(document), ArrayType(bucket_type)), count
