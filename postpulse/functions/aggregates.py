@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import ColumnOrName, as_column, or_zero
 from postpulse.functions.labels import LABELS
 
 
@@ -56,4 +57,10 @@ def mean_parts(score: str) -> tuple[Column, Column]:
 
 def mean_of_parts(score: str, name: str | None = None) -> Column:
     """The mean of all the rows behind some ``mean_parts``; null without any."""
-    return F.try_divide(F.sum(f"{score}_sum"), F.sum(f"{score}_count")).alias(name or f"avg_{score}")
+    total, rows = F.sum(f"{score}_sum"), F.sum(f"{score}_count")
+    return F.try_divide(total, rows).alias(name or f"avg_{score}")
+
+
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """The sum of a value over the rows that meet a condition; 0 without any."""
+    return or_zero(F.sum(F.when(condition, as_column(value))))

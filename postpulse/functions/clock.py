@@ -1,5 +1,7 @@
 """Time expressions. Days and hours are UTC whatever the session's time zone is."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,10 @@ def utc_hour(time: ColumnOrName) -> Column:
 def utc_day(time: ColumnOrName) -> Column:
     """An instant's date."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
+def on_day(time: ColumnOrName, day: date) -> Column:
+    """Whether an instant lies on a date, as a range by which a scan can skip the other days."""
+    number = F.unix_date(F.lit(day))
+    since, until = period_start(number, DAY), period_start(number + 1, DAY)
+    return (as_column(time) >= since) & (as_column(time) < until)

@@ -9,6 +9,9 @@ from postpulse.functions.text import LINK, WIDE_LETTER, WORD, may_have_link, str
 REPOST_PREFIX = "RT @"
 REPOST_LENGTH = 140
 
+# The Unicode blocks of pictographs and dingbats, without the five skin tones.
+EMOJI = r"[\x{2600}-\x{27BF}\x{1F300}-\x{1F3FA}\x{1F400}-\x{1FAFF}]"
+
 _REPOST_HEAD = rf"\A{REPOST_PREFIX}([{WORD}]+): "
 
 
@@ -49,6 +52,11 @@ def link_hosts(text: ColumnOrName) -> Column:
     return F.when(may_have_link(as_column(text)), hosts).otherwise(F.array())
 
 
+def emoji(text: ColumnOrName) -> Column:
+    """Every pictograph of a text, one code point each. Skin tones and joiners are left out."""
+    return F.regexp_extract_all(text, F.lit(EMOJI), 0)
+
+
 def is_repost(text: ColumnOrName) -> Column:
     """Whether a text starts like a repost; false for null."""
     return F.coalesce(as_column(text).startswith(REPOST_PREFIX), F.lit(False))

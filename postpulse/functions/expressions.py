@@ -23,6 +23,11 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     return F.greatest(F.lit(low), F.least(F.lit(high), value))
 
 
+def div(dividend: ColumnOrName, divisor: int) -> Column:
+    """The whole part of a quotient, exact even for numbers that a double cannot hold."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """A number as a double, with NaN as null so that means and orderings skip it.
 

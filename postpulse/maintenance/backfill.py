@@ -1,14 +1,13 @@
 """Scoring a retained message log in batch, one replaceable day at a time."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schemas
-from postpulse.functions.clock import utc_day
-from postpulse.functions.labels import AVG_POLARITY, AVG_SUBJECTIVITY
+from postpulse.functions import aggregates as agg
+from postpulse.functions.clock import on_day, utc_day
 from postpulse.operators.codec import decode_messages
-from postpulse.operators.frames import summarize
 from postpulse.operators.scoring import Lexicon, enrich
 from postpulse.sources.versions import VersionedTable
 
@@ -24,15 +23,13 @@ class ScoredDays:
 
     def backfill(self, messages: DataFrame, lexicon: Lexicon) -> None:
         """Score and store every day on which these messages arrived. Pass whole days."""
-        scored = enrich(decode_messages(messages), lexicon).selectExpr(
-            *schemas.column_names(schemas.SCORED_POST), f"{utc_day('broker_time')} AS ingest_date"
-        )
-        self._table.write(scored, self._table.next_version(), partition_by="ingest_date")
+        scored = enrich(decode_messages(messages), lexicon)
+        by_day = scored.withColumn("ingest_date", utc_day("broker_time"))
+        self._table.write(by_day, self._table.next_version(), partition_by="ingest_date")
 
     def redo(self, messages: DataFrame, lexicon: Lexicon, day: date) -> None:
-        """Score one day of the log again. The time range reaches the scan."""
-        start, end = (f"TIMESTAMP '{bound} 00:00:00Z'" for bound in (day, day + timedelta(days=1)))
-        self.backfill(messages.where(f"broker_time >= {start} AND broker_time < {end}"), lexicon)
+        """Score one day of the log again."""
+        self.backfill(messages.where(on_day("broker_time", day)), lexicon)
 
     def read(self) -> DataFrame:
         """The current rows of all days."""
@@ -40,11 +37,8 @@ class ScoredDays:
 
     def summary(self) -> DataFrame:
         """What is stored, per day and label."""
-        return summarize(
-            self.read(),
-            ["ingest_date", "sentiment"],
-            "count(*) AS messages",
-            "count(DISTINCT id) AS distinct_posts",
-            AVG_POLARITY,
-            AVG_SUBJECTIVITY,
+        return (
+            self.read()
+            .groupBy("ingest_date", "sentiment")
+            .agg(agg.count("messages"), agg.distinct("id", "distinct_posts"), *agg.mean_scores())
         )

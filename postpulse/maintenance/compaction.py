@@ -1,10 +1,12 @@
 """Rewriting the small files of an archive as a compressed table with one folder per day."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import ingest_time, utc_day
-from postpulse.operators.frames import summarize
+from postpulse.functions.expressions import or_zero
 from postpulse.sources.versions import VersionedTable
 
 
@@ -31,9 +33,9 @@ class CompactArchive:
             if found != expected:
                 raise CompactionError(f"expected {expected}, found {found}")
 
-        day = f"{utc_day(ingest_time('timestamp'))} AS ingest_date"
+        by_day = source.withColumn("ingest_date", utc_day(ingest_time("timestamp")))
         self._table.write(
-            source.selectExpr(*self._columns, day).hint("rebalance", "ingest_date"),
+            by_day.hint("rebalance", "ingest_date"),
             self._table.next_version(),
             partition_by="ingest_date",
             options={"compression": "zstd", "maxRecordsPerFile": rows_per_file},
@@ -46,26 +48,23 @@ class CompactArchive:
 
     def inventory(self) -> DataFrame:
         """Per ``ingest_date``, what the copy holds and in how many files."""
-        rows = self.read().selectExpr(
-            "ingest_date",
-            "id",
-            "coalesce(length(text), 0) AS text_chars",
-            "IF(ingest_date IS NULL, NULL, timestamp) AS timestamp",
-            "xxhash64(input_file_name()) AS file",
-        )
-        return summarize(
-            rows,
-            ["ingest_date"],
-            "count(*) AS stored_rows",
-            "count(DISTINCT id) AS distinct_posts",
-            "sum(text_chars) AS text_chars",
-            "min(timestamp) AS first_timestamp",
-            "max(timestamp) AS last_timestamp",
-            "count(DISTINCT file) AS data_files",
+        usable_time = F.when(F.isnotnull("ingest_date"), F.col("timestamp"))
+        return (
+            self.read()
+            .withColumn("file", F.xxhash64(F.input_file_name()))
+            .groupBy("ingest_date")
+            .agg(
+                agg.count("stored_rows"),
+                agg.distinct("id", "distinct_posts"),
+                F.sum(or_zero(F.length("text"))).alias("text_chars"),
+                F.min(usable_time).alias("first_timestamp"),
+                F.max(usable_time).alias("last_timestamp"),
+                agg.distinct("file", "data_files"),
+            )
         )
 
     def _fingerprint(self, rows: DataFrame) -> Row:
         """The row count and a sum of row hashes: blind to order, but not to a changed row."""
-        fields = ", ".join(f"{name} IS NULL, {name}" for name in self._columns)
-        checksum = f"sum(CAST(xxhash64({fields}) AS DECIMAL(38, 0))) AS checksum"
-        return rows.selectExpr("count(*) AS rows", checksum).first()
+        row_hash = F.xxhash64(*self._columns, *map(F.isnull, self._columns))
+        checksum = F.sum(row_hash.cast("decimal(38, 0)")).alias("checksum")
+        return rows.agg(agg.count("rows"), checksum).first()

@@ -1,8 +1,8 @@
 """One current row per post, merged from load after load of search results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postpulse.operators.frames import summarize
 from postpulse.schemas import column_names
 from postpulse.sources.versions import VersionedTable
 
@@ -12,8 +12,8 @@ _LATEST = """
 _SCHEMA = f"""
     post_id BIGINT, {_LATEST}, first_fetched_at TIMESTAMP, last_fetched_at TIMESTAMP, shard INT"""
 
-# The leading 14 bits of an id name its shard, so there are never more than 16,384 of them.
-_SHARD = "CAST(shiftright(post_id, 50) AS INT) AS shard"
+# The leading bits of an id name its shard, so there are never more than 16,384 shards.
+_SHARD_BITS = 14
 
 
 class CurrentPosts:
@@ -29,23 +29,26 @@ class CurrentPosts:
 
     def merge(self, search_results: DataFrame) -> None:
         """Insert new posts and update known ones. Readers see all of a load or none of it."""
-        load = search_results.selectExpr(
-            "* EXCEPT (public_metrics, fetched_at)",
+        load = search_results.select(
+            "*",
             "public_metrics.*",
-            "fetched_at AS first_fetched_at",
-            "fetched_at AS last_fetched_at",
-            _SHARD,
-        )
-        shards = load.selectExpr("collect_set(shard)").first()[0]
+            F.col("fetched_at").alias("first_fetched_at"),
+            F.col("fetched_at").alias("last_fetched_at"),
+            F.shiftright("post_id", 64 - _SHARD_BITS).cast("int").alias("shard"),
+        ).select(self._table.columns)
+        shards = load.agg(F.collect_set("shard")).first()[0]
         if not shards:
             return
-        merged = summarize(
-            load.unionByName(self._table.partitions("shard", shards)),
-            ["shard", "post_id"],
-            f"max_by(struct({', '.join(column_names(_LATEST))}), last_fetched_at) AS latest",
-            "min(first_fetched_at) AS first_fetched_at",
-            "max(last_fetched_at) AS last_fetched_at",
-        ).selectExpr("* EXCEPT (latest)", "latest.*")
+        merged = (
+            load.unionByName(self._table.partitions("shard", shards))
+            .groupBy("post_id", "shard")
+            .agg(
+                F.max_by(F.struct(*column_names(_LATEST)), "last_fetched_at").alias("latest"),
+                F.min("first_fetched_at").alias("first_fetched_at"),
+                F.max("last_fetched_at").alias("last_fetched_at"),
+            )
+            .select("*", "latest.*")
+        )
         self._table.write(merged, self._table.next_version(), partition_by="shard")
 
     def read(self) -> DataFrame:

@@ -1,13 +1,15 @@
 """A daily sentiment summary that is kept current load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import DAY, period_number, utc_day
-from postpulse.operators.frames import dated, summarize
+from postpulse.operators.frames import dated
 from postpulse.schemas import column_names
 from postpulse.sources.versions import VersionedTable
 
-_TOTALS = "posts BIGINT, late_posts BIGINT, scored BIGINT, polarity_sum DOUBLE"
+_TOTALS = "posts BIGINT, late_posts BIGINT, polarity_sum DOUBLE, polarity_count BIGINT"
 
 
 class DailySummary:
@@ -26,24 +28,18 @@ class DailySummary:
             if not self._table.has(load_number):
                 raise ValueError(f"load {load_number} comes after a load with a higher number")
             return False
-        day_end = f"({period_number('event_time', DAY)} + 1) * {DAY}"
-        additions = dated(posts).selectExpr(
-            f"{utc_day('event_time')} AS day",
-            "sentiment",
-            "1L AS posts",
-            f"IF(timestamp >= {day_end}, 1L, 0L) AS late_posts",
-            "IF(polarity IS NULL, 0L, 1L) AS scored",
-            "polarity AS polarity_sum",
-        )
-        merged = summarize(
-            additions.unionByName(self._table.snapshot()),
-            ["day", "sentiment"],
-            *(f"sum({name}) AS {name}" for name in column_names(_TOTALS)),
+        is_late = F.col("timestamp") >= (period_number("event_time", DAY) + 1) * DAY
+        merged = (
+            dated(posts)
+            .groupBy(utc_day("event_time").alias("day"), "sentiment")
+            .agg(agg.count(), F.count_if(is_late).alias("late_posts"), *agg.mean_parts("polarity"))
+            .unionByName(self._table.snapshot())
+            .groupBy("day", "sentiment")
+            .agg(*agg.sums(*column_names(_TOTALS)))
         )
         return self._table.write(merged, load_number)
 
     def read(self) -> DataFrame:
         """The summary. ``late_posts`` were stored after the end of the day of their writing."""
-        return self._table.snapshot().selectExpr(
-            "* EXCEPT (scored, polarity_sum)", "try_divide(polarity_sum, scored) AS avg_polarity"
-        )
+        mean = F.try_divide("polarity_sum", "polarity_count").alias("avg_polarity")
+        return self._table.snapshot().select("day", "sentiment", "posts", "late_posts", mean)

@@ -1,12 +1,14 @@
 """Separating sound messages from those that someone should look at."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.operators.codec import judge_messages
+from postpulse.operators.codec import SOUND, judge_messages
 from postpulse.sources.versions import VersionedTable
 
 _SCHEMA = f"{schemas.MESSAGE}, {schemas.POST}, verdict STRING, outcome STRING"
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
 
 class ValidatedMessages:
@@ -17,24 +19,25 @@ class ValidatedMessages:
 
     def add(self, messages: DataFrame, load_number: int) -> None:
         """Judge and store a load, unless its number is known. Fits ``foreachBatch`` as it is."""
-        sorted_out = judge_messages(messages).selectExpr(
-            "* EXCEPT (payload)",
-            "IF(verdict = 'ok', NULL, payload) AS payload",
-            "IF(verdict = 'ok', 'accepted', 'quarantined') AS outcome",
+        is_sound = F.col("verdict") == SOUND
+        sorted_out = (
+            judge_messages(messages)
+            .withColumn("payload", F.when(~is_sound, F.col("payload")))
+            .withColumn("outcome", F.when(is_sound, _ACCEPTED).otherwise(_QUARANTINED))
         )
         self._table.write(sorted_out, load_number, partition_by="outcome")
 
     def accepted(self) -> DataFrame:
         """The sound messages, decoded."""
-        return self._outcome("accepted").drop("payload", "verdict")
+        return self._outcome(_ACCEPTED).drop("payload", "verdict")
 
     def quarantined(self) -> DataFrame:
         """The others with their verdict, their untouched payload and what could be decoded."""
-        return self._outcome("quarantined")
+        return self._outcome(_QUARANTINED)
 
     def verdicts(self) -> DataFrame:
         """The position, id and verdict of every message in either output."""
         return self._table.appended().select(*schemas.POSITION_COLUMNS, "id", "verdict")
 
     def _outcome(self, name: str) -> DataFrame:
-        return self._table.appended().where(f"outcome = '{name}'").drop("outcome")
+        return self._table.appended().where(F.col("outcome") == name).drop("outcome")

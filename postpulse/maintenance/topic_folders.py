@@ -1,20 +1,20 @@
 """Routed posts, stored so that the follower of one topic reads nothing else."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from postpulse.functions.sql import string_literal
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SCHEMA = "post_id BIGINT, topic STRING, matched_terms BIGINT, first_term_id BIGINT, folder STRING"
+_LONGEST_NAME = 60
 
 
-def _folder_name(topic: str) -> str:
+def _folder_name(topic: Column) -> Column:
     """A name that any file system accepts. Topics that end up sharing one are told apart by row."""
-    return f"concat('topic-', left(url_encode({topic}), 60))"
+    return F.concat(F.lit("topic-"), F.left(F.url_encode(topic), F.lit(_LONGEST_NAME)))
 
 
 def write_routes(routes: DataFrame, path: str) -> None:
     """Write a new table with a folder per topic. A busy topic is spread over many tasks."""
-    filed = routes.selectExpr("*", f"{_folder_name('topic')} AS folder")
+    filed = routes.withColumn("folder", _folder_name(F.col("topic")))
     filed.hint("rebalance", "folder").write.parquet(path, partitionBy="folder")
 
 
@@ -22,6 +22,6 @@ def read_routes(spark: SparkSession, path: str, topic: str | None = None) -> Dat
     """The routed posts of all topics, or of one."""
     routes = spark.read.schema(_SCHEMA).parquet(path)
     if topic is not None:
-        wanted = string_literal(topic)
-        routes = routes.where(f"folder = {_folder_name(wanted)} AND topic = {wanted}")
+        in_folder = F.col("folder") == _folder_name(F.lit(topic))
+        routes = routes.where(in_folder & (F.col("topic") == topic))
     return routes.drop("folder")

@@ -1,26 +1,27 @@
 """A sentiment classifier learned from people's judgments, as an alternative to the lexicon.
 
-Naive Bayes needs a single pass over any amount of training data, and on posts this short it comes
-within a few points of models that need dozens.
+It is a naive Bayes model, which needs a single pass over any amount of training data.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postpulse.functions.labels import LABELS
-from postpulse.models.features import FEATURES, text_stages
+from postpulse.functions.labels import LABELS, NEUTRAL, all_labels
+from postpulse.models.features import FEATURES, TERMS, text_stages
+from postpulse.operators.frames import in_few_tasks
 
 _SMOOTHING = 0.5
 
 
 def train_classifier(judged_posts: DataFrame, path: str) -> None:
     """Learn ``hand_label`` from ``text`` and save the model with its text preparation."""
-    # One empty example per label keeps all three possible, whichever the judgments lack.
-    priors = judged_posts.sparkSession.sql(f"SELECT '', explode(array{LABELS})")
-    examples = judged_posts.select("text", "hand_label").union(priors)
-    numbered = examples.selectExpr("text", f"array_position(array{LABELS}, hand_label) - 1D AS label")
+    label = F.array_position(all_labels(), F.col("hand_label")) - 1
+    # One wordless example per label keeps all three possible, whichever the judgments lack.
+    priors = judged_posts.sparkSession.range(len(LABELS), numPartitions=1).select(F.lit(""), "id")
+    examples = judged_posts.select("text", label.alias("label")).union(priors)
     stages = text_stages()
     learner = NaiveBayes(
         featuresCol=FEATURES,
@@ -29,7 +30,7 @@ def train_classifier(judged_posts: DataFrame, path: str) -> None:
         predictionCol="",
         rawPredictionCol="",
     )
-    model = learner.fit(PipelineModel(stages).transform(numbered))
+    model = learner.fit(PipelineModel(stages).transform(in_few_tasks(examples)))
     PipelineModel([*stages, model]).save(path)
 
 
@@ -39,11 +40,12 @@ def load_classifier(path: str) -> PipelineModel:
 
 
 def predict_labels(posts: DataFrame, classifier: PipelineModel) -> DataFrame:
-    """Add the ``predicted`` label, Neutral for null text, and the model's ``confidence`` in it."""
+    """Add the ``predicted`` label, Neutral without words, and the model's ``confidence`` in it."""
     rated = classifier.transform(posts).withColumn("_chances", vector_to_array("_chances"))
-    likeliest = f"array{LABELS}[int(array_position(_chances, array_max(_chances))) - 1]"
-    return rated.selectExpr(
+    likeliest = F.array_position("_chances", F.array_max("_chances")).cast("int") - 1
+    choice = F.when(F.size(TERMS) == 0, LABELS.index(NEUTRAL)).otherwise(likeliest)
+    return rated.select(
         *posts.columns,
-        f"IF(text IS NULL, 'Neutral', {likeliest}) AS predicted",
-        f"IF(text IS NULL, _chances[{LABELS.index('Neutral')}], array_max(_chances)) AS confidence",
+        F.get(all_labels(), choice).alias("predicted"),
+        F.get("_chances", choice).alias("confidence"),
     )

@@ -4,8 +4,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer
 
 from postpulse.functions.phrases import NEGATORS
-from postpulse.functions.sql import let
-from postpulse.functions.text import tokenize
+from postpulse.functions.text import HASH_MARK, LINK, MENTION, REPOST_MARK, SPACE, WORD
 
 TERMS = "_terms"
 FEATURES = "_features"
@@ -14,6 +13,18 @@ FEATURES = "_features"
 _NEGATIONS = (*NEGATORS, "cant", "didnt", "doesnt", "dont", "isnt", "wasnt", "wont")
 
 
+def _terms_statement() -> str:
+    """Cleaning, tokenizing and marking negations as SQL, the form in which a model saves it."""
+    cleaned = "coalesce(text, '')"
+    for pattern in (LINK, MENTION, HASH_MARK, REPOST_MARK, f"[^{WORD}{SPACE}]"):
+        cleaned = f"regexp_replace({cleaned}, r'{pattern}', '')"
+    is_negated = " OR ".join(f"get(_tokens, at - {back}) IN {_NEGATIONS}" for back in (1, 2))
+    return f"""
+        SELECT *, transform(_tokens, (word, at) -> IF({is_negated}, 'not ' || word, word)) {TERMS}
+        FROM (SELECT *, regexp_extract_all(lower({cleaned}), r'[^{SPACE}]+', 0) AS _tokens
+              FROM __THIS__)"""
+
+
 def text_stages(feature_count: int = 2**17) -> list[Transformer]:
     """Stages from raw ``text`` to a vector that marks which terms it holds.
 
@@ -21,10 +32,7 @@ def text_stages(feature_count: int = 2**17) -> list[Transformer]:
     vocabulary to collect and a model's size does not depend on the data. The stages are plain Spark
     ones, and a saved model loads without this library.
     """
-    negated = " OR ".join(f"get(_tokens, _at - {back}) IN {_NEGATIONS}" for back in (1, 2))
-    marked = f"transform(_tokens, (_token, _at) -> IF({negated}, concat('not ', _token), _token))"
-    terms = let("_tokens", tokenize("text"), marked)
     return [
-        SQLTransformer(statement=f"SELECT *, {terms} AS {TERMS} FROM __THIS__"),
+        SQLTransformer(statement=_terms_statement()),
         HashingTF(inputCol=TERMS, outputCol=FEATURES, numFeatures=feature_count, binary=True),
     ]

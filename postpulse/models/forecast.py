@@ -1,12 +1,16 @@
 """Forecasting a day's hourly post counts per label from the days before it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import HOUR, ingest_time, period_number, period_start
-from postpulse.functions.labels import LABELS, POSTS
-from postpulse.operators.frames import combine, summarize
+from postpulse.functions.expressions import div, or_zero
+from postpulse.functions.labels import each_label_count
 from postpulse.sources.workspace import checkpoint
 
+_HOURS_PER_DAY = 24
+
 
 def forecast_last_day(posts: DataFrame) -> DataFrame:
     """The ``forecast`` and the ``actual`` count of each label and hour of the newest ingest day.
@@ -15,34 +19,48 @@ def forecast_last_day(posts: DataFrame) -> DataFrame:
     hour. The other is the median count of all posts at that hour times the label's usual share; it
     misses moods that follow the clock but is less noisy. Medians ignore surges and outages.
     """
-    hour = f"{period_number(ingest_time('timestamp'), HOUR)} AS hour"
-    counts = checkpoint(summarize(posts, [hour, "sentiment"], POSTS).where("hour IS NOT NULL"))
-    target = counts.selectExpr("coalesce(max(hour) DIV 24, 0)").first()[0]
-    history = f"FILTER (WHERE hour DIV 24 < {target})"
-    cells = _with_quiet_hours(counts).selectExpr("*", "sum(posts) OVER (PARTITION BY hour) AS total")
-    usual = summarize(
-        cells,
-        ["hour % 24 AS clock_hour", "sentiment"],
-        f"sum(IF(hour DIV 24 = {target}, posts, 0)) AS actual",
-        f"coalesce(median(posts) {history}, 0) AS own_median",
-        f"coalesce(median(total) {history}, 0) AS total_median",
-        f"sum(posts) {history} AS seen",
+    hours = _hourly_counts(posts)
+    target = hours.agg(or_zero(F.max("day"))).first()[0]
+    is_target = F.col("day") == target
+
+    def earlier(name: str) -> Column:
+        return F.when(~is_target, F.col(name))
+
+    usual = (
+        _with_quiet_hours(hours)
+        .select("*", each_label_count("labeled"))
+        .groupBy("clock_hour", "sentiment")
+        .agg(
+            agg.sum_if(is_target, "labeled").alias("actual"),
+            F.median(earlier("labeled")).alias("usually_labeled"),
+            F.median(earlier("posts")).alias("usually_posted"),
+            F.sum(earlier("labeled")).alias("ever_labeled"),
+            F.sum(earlier("posts")).alias("ever_posted"),
+        )
     )
-    share = "try_divide(sum(seen) OVER (PARTITION BY sentiment), sum(seen) OVER ())"
-    return usual.selectExpr(
-        f"{period_start(f'{target * 24} + clock_hour', HOUR)} AS hour_start",
+    label = Window.partitionBy("sentiment")
+    share = F.try_divide(F.sum("ever_labeled").over(label), F.sum("ever_posted").over(label))
+    forecast = (F.col("usually_labeled") + F.col("usually_posted") * share) / 2
+    return usual.select(
+        period_start(F.col("clock_hour") + target * _HOURS_PER_DAY, HOUR).alias("hour_start"),
         "sentiment",
         "actual",
-        f"(own_median + total_median * coalesce({share}, 0)) / 2 AS forecast",
+        or_zero(forecast).alias("forecast"),
     )
 
 
-def _with_quiet_hours(counts: DataFrame) -> DataFrame:
-    """Add zeros for every hour and label that a day with any posts lacks."""
-    grid = (
-        counts.selectExpr("hour DIV 24 AS day")
-        .distinct()
-        .selectExpr("explode(sequence(day * 24, day * 24 + 23)) AS hour")
-        .selectExpr("hour", f"explode(array{LABELS}) AS sentiment", "0L AS posts")
+def _hourly_counts(posts: DataFrame) -> DataFrame:
+    hour = period_number(ingest_time("timestamp"), HOUR)
+    day, clock_hour = div(hour, _HOURS_PER_DAY), hour % _HOURS_PER_DAY
+    return checkpoint(
+        posts.where(hour.isNotNull())
+        .groupBy(day.alias("day"), clock_hour.alias("clock_hour"))
+        .agg(agg.count(), *agg.label_counts())
     )
-    return summarize(combine(counts, grid), ["hour", "sentiment"], "sum(posts) AS posts")
+
+
+def _with_quiet_hours(hours: DataFrame) -> DataFrame:
+    """Add zeros for every hour that a day with any posts lacks."""
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_DAY - 1)))
+    grid = hours.select("day").distinct().withColumn("clock_hour", every_hour)
+    return grid.join(hours, grid.columns, "left").fillna(0)

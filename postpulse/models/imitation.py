@@ -3,9 +3,11 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postpulse.functions.sql import clamp
+from postpulse.functions.expressions import clamp
 from postpulse.models.features import FEATURES, text_stages
+from postpulse.operators.frames import in_few_tasks
 from postpulse.sources.workspace import cached
 
 # The penalty pulls a term's weight toward 0 about as hard as this many posts would.
@@ -16,9 +18,9 @@ def train_imitator(scored_posts: DataFrame, path: str, iterations: int = 12) ->
     """Fit a ridge regression of ``polarity`` on ``text`` and save it with its text preparation."""
     stages = text_stages()
     # An empty text scores 0 under any scorer, so there is always at least this example.
-    prior = scored_posts.sparkSession.sql("SELECT '', 0D")
-    examples = PipelineModel(stages).transform(scored_posts.select("text", "polarity").union(prior))
-    with cached(examples.select(FEATURES, "polarity")) as vectors:
+    prior = scored_posts.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0.0))
+    examples = in_few_tasks(scored_posts.select("text", "polarity").union(prior))
+    with cached(PipelineModel(stages).transform(examples).select(FEATURES, "polarity")) as vectors:
         learner = LinearRegression(
             featuresCol=FEATURES,
             labelCol="polarity",
@@ -35,5 +37,5 @@ def train_imitator(scored_posts: DataFrame, path: str, iterations: int = 12) ->
 
 def predict_polarity(posts: DataFrame, imitator: PipelineModel) -> DataFrame:
     """Add ``predicted_polarity``, from -1 to 1."""
-    estimate = f"{clamp('_estimate', -1, 1)} AS predicted_polarity"
-    return imitator.transform(posts).selectExpr(*posts.columns, estimate)
+    estimate = clamp("_estimate", -1.0, 1.0).alias("predicted_polarity")
+    return imitator.transform(posts).select(*posts.columns, estimate)

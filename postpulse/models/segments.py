@@ -1,18 +1,28 @@
 """Segments of authors, such as fans, critics and reporters, by their mean scores."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.labels import AVG_POLARITY, AVG_SUBJECTIVITY, POSTS
-from postpulse.operators.frames import summarize
-from postpulse.sources.workspace import checkpoint
+from postpulse.functions import aggregates as agg
+from postpulse.sources.workspace import checkpoint_and_measure
 
 _MOST_STARTS = 5
 _GOOD_UNEXPLAINED_SHARE = 0.35
 
 
+@dataclass(frozen=True)
+class _Clustering:
+    """A model, its clusters that have members from the gloomiest on, and the spread within them."""
+
+    model: KMeansModel
+    clusters: list[int]
+    unexplained: float
+
+
 def author_segments(posts: DataFrame, segments: int = 5) -> DataFrame:
     """Each author's mean scores and ``segment``, numbered from the gloomiest to the brightest.
 
@@ -20,25 +30,35 @@ def author_segments(posts: DataFrame, segments: int = 5) -> DataFrame:
     stays empty or the segments explain too little of the authors' spread.
     """
     scored = posts.dropna(subset=["author_id", "polarity", "subjectivity"])
-    authors = checkpoint(summarize(scored, ["author_id"], POSTS, AVG_POLARITY, AVG_SUBJECTIVITY))
-    spread = "count(*) * (var_pop(avg_polarity) + var_pop(avg_subjectivity)) AS spread"
-    total_spread = authors.selectExpr(spread).first().spread
-    if not total_spread:
-        return authors.selectExpr("*", "1 AS segment")
-
-    points = authors.withColumn("point", array_to_vector(F.array("avg_polarity", "avg_subjectivity")))
-    outcomes: list[tuple[int, float, list[Row], KMeansModel]] = []
+    profiles = scored.groupBy("author_id").agg(agg.count(), *agg.mean_scores())
+    authors, figures = checkpoint_and_measure(profiles, _spread())
+    if not figures["spread"]:
+        return authors.withColumn("segment", F.lit(1))
+
+    point = array_to_vector(F.array("avg_polarity", "avg_subjectivity"))
+    points = authors.withColumn("point", point)
+    good_enough = _GOOD_UNEXPLAINED_SHARE * figures["spread"]
+    trials: list[_Clustering] = []
     for seed in range(_MOST_STARTS):
-        model = KMeans(k=segments, seed=seed, featuresCol="point", tol=1e-3).fit(points)
-        found = summarize(
-            model.transform(points), ["prediction"], "avg(avg_polarity) AS mood", spread
-        ).collect()
-        unused, unexplained = segments - len(found), sum(row.spread for row in found)
-        outcomes.append((unused, unexplained, found, model))
-        if not unused and unexplained <= _GOOD_UNEXPLAINED_SHARE * total_spread:
+        trial = _cluster(points, segments, seed)
+        trials.append(trial)
+        if len(trial.clusters) == segments and trial.unexplained <= good_enough:
             break
 
-    _, _, found, model = min(outcomes, key=lambda outcome: outcome[:2])
-    by_mood = ", ".join(str(row.prediction) for row in sorted(found, key=lambda row: row.mood))
-    segment = f"int(array_position(array({by_mood}), prediction)) AS segment"
-    return model.transform(points).selectExpr(*authors.columns, segment)
+    best = max(trials, key=lambda trial: (len(trial.clusters), -trial.unexplained))
+    segment = F.array_position(F.lit(best.clusters), F.col("prediction")).cast("int")
+    return best.model.transform(points).select(*authors.columns, segment.alias("segment"))
+
+
+def _spread() -> Column:
+    """The sum of the squared distances from some authors to their mean."""
+    variance = F.var_pop("avg_polarity") + F.var_pop("avg_subjectivity")
+    return (F.count("*") * variance).alias("spread")
+
+
+def _cluster(points: DataFrame, segments: int, seed: int) -> _Clustering:
+    model = KMeans(k=segments, seed=seed, featuresCol="point", tol=1e-3).fit(points)
+    by_cluster = model.transform(points).groupBy("prediction")
+    found = by_cluster.agg(F.avg("avg_polarity").alias("mood"), _spread()).collect()
+    by_mood = [row.prediction for row in sorted(found, key=lambda row: row.mood)]
+    return _Clustering(model, by_mood, sum(row.spread for row in found))

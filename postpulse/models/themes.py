@@ -2,16 +2,18 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.labels import DOMINANT_SENTIMENT, MOOD, POSTS
+from postpulse.functions import aggregates as agg
+from postpulse.functions.labels import dominant_sentiment
 from postpulse.functions.text import distinct_words
-from postpulse.operators.frames import compute_once, summarize
+from postpulse.operators.frames import in_few_tasks
 from postpulse.operators.ordering import top, top_per_group
 from postpulse.operators.word_index import WordIndex
 from postpulse.sources.tables import no_rows
-from postpulse.sources.workspace import cached, checkpoint
+from postpulse.sources.workspace import cached, checkpoint, checkpoint_and_measure
 
 _SCHEMA = f"""
     theme INT, typical_words STRING, posts BIGINT, {schemas.LABEL_COUNTS}, avg_polarity DOUBLE,
@@ -32,52 +34,62 @@ def find_themes(
     A post is too short to mix themes, so each gets exactly one, by k-means under the cosine
     distance. Themes are numbered from the largest. Posts without any telling word have none.
     """
-    worded = checkpoint(
-        posts.selectExpr(f"{distinct_words('text')} AS words", "polarity", "sentiment")
+    worded, totals = checkpoint_and_measure(
+        posts.select(distinct_words("text").alias("words"), "polarity", "sentiment"), agg.count()
     )
-    post_count = worded.count()
-    vocabulary = checkpoint(_vocabulary(worded, post_count))
+    vocabulary = checkpoint(_vocabulary(worded, totals["posts"]))
     words = [row.word for row in vocabulary.collect()]
     if not words:
         return no_rows(posts.sparkSession, _SCHEMA)
 
-    looked_up = WordIndex(vocabulary.selectExpr("word", "struct(posts) AS entry")).attach(
-        worded, "words", "entries"
+    telling = (
+        WordIndex(vocabulary.select("word", F.struct("posts").alias("entry")))
+        .with_known(in_few_tasks(worded), "words")
+        .where(F.size("known") > 0)
+        .select(F.col("known.word").alias("words"), "polarity", "sentiment")
     )
-    telling = compute_once(
-        looked_up, "words", "filter(words, (_word, _at) -> entries[_at] IS NOT NULL)"
-    ).where("size(words) > 0")
     vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "features")
-    with cached(vectorizer.transform(telling.drop("entries"))) as vectors:
+    with cached(vectorizer.transform(telling)) as vectors:
         model = KMeans(k=themes, seed=seed, distanceMeasure="cosine", maxIter=15).fit(vectors)
         assigned = checkpoint(model.transform(vectors).drop("features"))
 
-    moods = summarize(assigned, ["prediction"], *MOOD)
-    return _typical_words(assigned, typical_words).join(moods, "prediction").selectExpr(
-        "row_number() OVER (ORDER BY posts DESC, typical_words) AS theme",
-        "* EXCEPT (prediction)",
-        f"posts / {post_count} AS share",
-        DOMINANT_SENTIMENT,
+    theme = F.row_number().over(Window.orderBy(F.desc("posts"), "typical_words"))
+    share = F.col("posts") / totals["posts"]
+    return (
+        _typical_words(assigned, typical_words)
+        .join(assigned.groupBy("prediction").agg(*agg.mood()), "prediction")
+        .drop("prediction")
+        .select(theme.alias("theme"), "*", share.alias("share"), dominant_sentiment())
     )
 
 
 def _vocabulary(worded: DataFrame, post_count: int) -> DataFrame:
     """The commonest words that are neither filler, nor stop words, nor numbers, nor one-offs."""
-    stop_words = {word.replace("'", "") for word in StopWordsRemover.loadDefaultStopWords("english")}
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = sorted({word.replace("'", "") for word in listed})
     most_posts = max(_FILLER_POSTS, int(_FILLER_SHARE * post_count))
-    candidates = summarize(worded.selectExpr("explode(words) AS word"), ["word"], POSTS).where(
-        rf"""posts BETWEEN {_LEAST_POSTS} AND {most_posts}
-             AND word RLIKE r'\p{{L}}\p{{L}}' AND word NOT IN {tuple(sorted(stop_words))}"""
+    candidates = (
+        worded.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(agg.count())
+        .where(F.col("posts").between(_LEAST_POSTS, most_posts))
+        .where(F.col("word").rlike(r"\p{L}\p{L}") & ~F.col("word").isin(stop_words))
     )
-    return top(candidates, ["posts", "word"], _VOCABULARY_SIZE)
+    return top(candidates, [F.desc("posts"), "word"], _VOCABULARY_SIZE)
 
 
 def _typical_words(assigned: DataFrame, limit: int) -> DataFrame:
     """Rank a theme's words by their posts in it, times the share of their posts that it has."""
-    uses = assigned.selectExpr("prediction", "explode(words) AS word")
-    rated = summarize(uses, ["prediction", "word"], POSTS).selectExpr(
-        "*", "posts / sum(posts) OVER (PARTITION BY word) * posts AS typicality"
+    own_share = F.col("posts") / F.sum("posts").over(Window.partitionBy("word"))
+    rated = (
+        assigned.select("prediction", F.explode("words").alias("word"))
+        .groupBy("prediction", "word")
+        .agg(agg.count())
+        .withColumn("typicality", F.col("posts") * own_share)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).word
+    return (
+        top_per_group(rated, ["prediction"], [F.desc("typicality"), "word"], limit)
+        .groupBy("prediction")
+        .agg(F.array_join(in_order, ", ").alias("typical_words"))
     )
-    leaders = top_per_group(rated, ["prediction"], "typicality DESC, word", limit)
-    in_order = "sort_array(collect_list(struct(position, word))).word"
-    return summarize(leaders, ["prediction"], f"array_join({in_order}, ', ') AS typical_words")

@@ -1,10 +1,11 @@
 """Word polarities learned from people's judgments, slang included."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postpulse.functions.labels import COUNT_COLUMNS, LABEL_COUNTS, POSTS
-from postpulse.functions.text import distinct_words
-from postpulse.operators.frames import summarize
+from postpulse.functions import aggregates as agg
+from postpulse.functions.labels import COUNT_COLUMNS
+from postpulse.reports.words import word_label_counts
 
 # Every word starts out with this many imaginary neutral posts, which keeps rare words modest.
 _PRIOR_POSTS = 2.0
@@ -16,24 +17,26 @@ def learn_weights(judged_posts: DataFrame, least_posts: int = 5) -> DataFrame:
     Posts are weighted so that the three labels count equally. Otherwise a mostly negative
     collection would make every everyday word negative.
     """
-    labeled = judged_posts.selectExpr("text", "hand_label AS sentiment")
-    totals = labeled.selectExpr(POSTS, *LABEL_COUNTS).first()
+    labeled = judged_posts.select("text", F.col("hand_label").alias("sentiment"))
+    totals = labeled.agg(agg.count(), *agg.label_counts()).first()
+    even_share = totals.posts / len(COUNT_COLUMNS)
     positive, neutral, negative = (
-        f"{name} * {totals.posts / len(COUNT_COLUMNS) / max(totals[name], 1)!r}D"
-        for name in COUNT_COLUMNS
+        F.col(name) * (even_share / max(totals[name], 1)) for name in COUNT_COLUMNS
     )
-    mean_label = f"({positive} - {negative}) / ({positive} + {neutral} + {negative} + {_PRIOR_POSTS})"
-    uses = labeled.selectExpr(f"explode({distinct_words('text')}) AS word", "sentiment")
-    words = summarize(uses, ["word"], POSTS, *LABEL_COUNTS).where(f"posts >= {least_posts}")
-    return words.selectExpr("word", "posts", f"{mean_label} AS learned_polarity")
+    mean_label = (positive - negative) / (positive + neutral + negative + _PRIOR_POSTS)
+    words = word_label_counts(labeled).where(F.col("posts") >= least_posts)
+    return words.select("word", "posts", mean_label.alias("learned_polarity"))
 
 
-def extend_lexicon(lexicon: DataFrame, weights: DataFrame, least_strength: float = 0.5) -> DataFrame:
+def extend_lexicon(
+    lexicon: DataFrame, weights: DataFrame, least_strength: float = 0.5
+) -> DataFrame:
     """A lexicon plus the learned words that it lacks and that clearly point one way."""
-    additions = weights.where(f"abs(learned_polarity) >= {least_strength}D").selectExpr(
+    strength = F.abs("learned_polarity")
+    additions = weights.where(strength >= least_strength).select(
         "word",
-        "learned_polarity AS polarity",
-        "abs(learned_polarity) AS subjectivity",
-        "1D AS intensity",
+        F.col("learned_polarity").alias("polarity"),
+        strength.alias("subjectivity"),
+        F.lit(1.0).alias("intensity"),
     )
     return lexicon.select(additions.columns).union(additions.join(lexicon, "word", "left_anti"))

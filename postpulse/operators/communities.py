@@ -5,65 +5,75 @@ each community becomes one node and the process repeats. Because a large communi
 chance, hubs do not swallow the graph as they do under plain label propagation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from postpulse.operators.frames import combine, summarize
+from postpulse.functions import aggregates as agg
+from postpulse.operators.frames import combine
 from postpulse.operators.graphs import both_directions
-from postpulse.operators.joins import fits_broadcast, lookup
+from postpulse.operators.joins import fits_broadcast, lookup, repeated_lookup
 from postpulse.sources.workspace import checkpoint, materialize
 
 
 def detect_communities(
     edges: DataFrame, levels: int = 3, sweeps: int = 4, resolution: float = 1.0
 ) -> DataFrame:
-    """The ``community`` of each ``id`` on a weighted edge. Direction is ignored.
+    """The ``community`` of each ``id`` on an edge with a ``weight``. Direction is ignored.
 
     A lower ``resolution`` gives fewer and larger communities. The result is repeatable.
     """
-    graph = materialize(summarize(both_directions(edges), ["src", "dst"], "sum(weight) AS weight"))
-    total_weight = graph.selectExpr("coalesce(sum(weight), 1)").first()[0]
-    small = fits_broadcast(summarize(graph, ["src"], "min(dst) AS dst", "sum(weight) AS weight"))
-    members = None
-    for level in range(levels):
-        groups = _move_nodes(graph, resolution / total_weight, sweeps, small)
-        members = groups if members is None else _relabel(members, "community", groups, small)
-        if level < levels - 1:
-            between_groups = _relabel(_relabel(graph, "src", groups, small), "dst", groups, small)
-            graph = materialize(summarize(between_groups, ["src", "dst"], "sum(weight) AS weight"))
-    return members
+    graph = _merge_parallel(both_directions(edges))
+    chance = resolution / (graph.agg(F.sum("weight")).first()[0] or 1)
+    small = fits_broadcast(graph.dropDuplicates(["src"]))
+    members = groups = _move_nodes(graph, chance, sweeps, small)
+    for _ in range(levels - 1):
+        for end in ("src", "dst"):
+            graph = _relabel(graph, end, groups, small)
+        graph = _merge_parallel(graph)
+        groups = _move_nodes(graph, chance, sweeps, small)
+        members = _relabel(members, "community", groups, small)
+    return members.select("id", "community")
+
+
+def _merge_parallel(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("src", "dst").agg(*agg.sums("weight")))
 
 
 def _relabel(rows: DataFrame, column: str, groups: DataFrame, small: bool) -> DataFrame:
-    mapping = groups.selectExpr(f"id AS {column}", "community AS _group")
-    relabeled = lookup(rows, mapping, [column], small=small)
-    return relabeled.selectExpr(f"* EXCEPT ({column}, _group)", f"_group AS {column}")
+    relabeled = lookup(rows, groups.toDF(column, "_group"), [column], small=small)
+    return relabeled.drop(column).withColumnRenamed("_group", column)
 
 
 def _move_nodes(graph: DataFrame, chance: float, sweeps: int, small: bool) -> DataFrame:
     """Start with every node on its own and let nodes move to where they add most modularity."""
-    nodes = checkpoint(summarize(graph, ["src AS id"], "src AS community", "sum(weight) AS degree"))
-    # A weightless loop shows each node its own community and degree among its neighbors'.
-    ties = combine(
-        graph.where("src <> dst"), nodes.selectExpr("id AS src", "id AS dst", "0L AS weight")
+    degrees = checkpoint(graph.groupBy("src").agg(F.sum("weight").alias("degree")))
+    nodes = degrees.selectExpr("src AS id", "degree", "src AS community")
+    # A weightless loop shows each node its own community among its neighbors'.
+    loops = degrees.selectExpr("src", "src AS dst", "0 AS weight", "degree")
+    ties = combine(lookup(graph.where("src <> dst"), degrees, ["src"], small=small), loops)
+    with repeated_lookup(checkpoint(ties), ["dst"], small) as tied_to:
+        for sweep in range(sweeps):
+            volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+            placed = lookup(nodes, volumes, ["community"], small=small)
+            neighbors = tied_to(placed.selectExpr("id AS dst", "community", "volume"))
+            nodes = checkpoint(_best_communities(neighbors, chance, _may_move(sweep)))
+    return nodes.select("id", "community")
+
+
+def _may_move(sweep: int) -> Column:
+    """Half of the nodes, then the other half. All at once, neighbors would keep trading places."""
+    draw, half = divmod(sweep, 2)
+    return F.pmod(F.hash("src", F.lit(draw)), F.lit(2)) == half
+
+
+def _best_communities(neighbors: DataFrame, chance: float, may_move: Column) -> DataFrame:
+    options = neighbors.groupBy("src", "degree", "community", "volume").agg(
+        *agg.sums("weight"), F.expr("any(src = dst) AS is_current")
+    )
+    gain = F.col("weight") - chance * F.col("degree") * F.expr("volume - IF(is_current, degree, 0)")
+    best = F.max_by("community", F.struct(gain, "is_current", "community"))
+    return (
+        options.where(F.col("is_current") | may_move)
+        .groupBy(F.col("src").alias("id"), "degree")
+        .agg(best.alias("community"))
     )
-    degrees = nodes.selectExpr("id AS src", "degree")
-    ties = checkpoint(lookup(ties, degrees, ["src"], small=small))
-    for sweep in range(sweeps):
-        volumes = summarize(nodes, ["community"], "sum(degree) AS volume")
-        neighbors = lookup(nodes, volumes, ["community"], small=small).selectExpr(
-            "id AS dst", "community", "volume"
-        )
-        options = summarize(
-            lookup(ties, neighbors, ["dst"], small=small),
-            ["src", "degree", "community", "volume"],
-            "sum(weight) AS weight",
-            "any(src = dst) AS is_current",
-        )
-        gain = f"weight - {chance!r}D * degree * (volume - IF(is_current, degree, 0))"
-        # Half of the nodes move at a time; all at once, neighbors would keep trading places.
-        may_move = f"pmod(hash(src, {sweep // 2}), 2) = {sweep % 2}"
-        best = f"max_by(community, struct({gain}, is_current, community)) AS community"
-        nodes = checkpoint(
-            summarize(options.where(f"is_current OR {may_move}"), ["src AS id", "degree"], best)
-        )
-    return nodes.drop("degree")

@@ -6,9 +6,10 @@ shuffle once per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from postpulse.operators.frames import summarize
+from postpulse.functions import aggregates as agg
 from postpulse.operators.ordering import top_per_group
 
 # The earliest delivery has the least ingest time; the other columns make the choice repeatable.
@@ -25,7 +26,7 @@ _DELIVERY_ORDER = (
 
 def first_deliveries(stored: DataFrame) -> DataFrame:
     """Each id's earliest row. Rows without an id cannot be told apart and all pass."""
-    order = ", ".join(f"{name} NULLS LAST" for name in _DELIVERY_ORDER if name in stored.columns)
+    order = [F.asc_nulls_last(name) for name in _DELIVERY_ORDER if name in stored.columns]
     earliest = top_per_group(stored.where("id IS NOT NULL"), ["id"], order, 1)
     return stored.where("id IS NULL").unionByName(earliest.drop("position"))
 
@@ -33,28 +34,26 @@ def first_deliveries(stored: DataFrame) -> DataFrame:
 def count_deliveries(stored: DataFrame) -> DataFrame:
     """Like ``first_deliveries``, with the number of ``deliveries`` that each row stands for."""
     ordering = [name for name in _DELIVERY_ORDER if name in stored.columns]
-    fields = [f"{name} IS NULL AS _no_{name}, {name}" for name in ordering]
-    fields += [name for name in stored.columns if name not in ordering]
-    counted = summarize(
-        stored.where("id IS NOT NULL"),
-        ["id"],
-        f"min(struct({', '.join(fields)})) AS earliest",
-        "count(*) AS deliveries",
+    nulls_last = [field for name in ordering for field in (F.isnull(name), name)]
+    others = [name for name in stored.columns if name not in ordering]
+    counted = (
+        stored.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.min(F.struct(*nulls_last, *others)).alias("earliest"), agg.count("deliveries"))
+        .select(*(f"earliest.{name}" for name in stored.columns), "deliveries")
     )
-    earliest = counted.selectExpr(*(f"earliest.{name}" for name in stored.columns), "deliveries")
-    return earliest.unionByName(stored.where("id IS NULL").selectExpr("*", "1L AS deliveries"))
+    return counted.unionByName(stored.where("id IS NULL").withColumn("deliveries", F.lit(1)))
 
 
 def latest_fetches(search_results: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``post_id`` and some columns of each post's most recent fetch."""
-    return _one_fetch("max_by", search_results, columns)
+    return _one_fetch(search_results, F.max_by(F.struct(*columns), "fetched_at"))
 
 
 def first_fetches(search_results: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``post_id`` and some columns of the fetch that first saw each post."""
-    return _one_fetch("min_by", search_results, columns)
+    return _one_fetch(search_results, F.min_by(F.struct(*columns), "fetched_at"))
 
 
-def _one_fetch(pick: str, search_results: DataFrame, columns: Sequence[str]) -> DataFrame:
-    chosen = f"{pick}(struct({', '.join(columns)}), fetched_at) AS chosen"
-    return summarize(search_results, ["post_id"], chosen).selectExpr("post_id", "chosen.*")
+def _one_fetch(search_results: DataFrame, choice: Column) -> DataFrame:
+    return search_results.groupBy("post_id").agg(choice.alias("fetch")).select("post_id", "fetch.*")

@@ -5,6 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.session import SHUFFLE_PARTITIONS
+
+_TASKS_PER_CORE = 2
+
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column whose expression is too costly to be evaluated twice.
@@ -23,3 +27,13 @@ def dated(posts: DataFrame) -> DataFrame:
 def combine(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, aligned by column name. Columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task work through many splits, with still enough tasks to keep all cores busy.
+
+    This is for steps in which every task builds a large summary that one task then has to merge.
+    """
+    spark = rows.sparkSession
+    for_all_cores = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    return rows.coalesce(max(for_all_cores, int(spark.conf.get(SHUFFLE_PARTITIONS))))

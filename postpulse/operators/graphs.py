@@ -1,25 +1,27 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Nodes are an ``id`` column and edges are distinct ``src``, ``dst`` pairs. Hubs are expected: every
-aggregation starts map-side and every join goes through ``lookup``.
+aggregation starts map-side and every join with the edges goes through ``lookup``.
 """
 
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postpulse.operators.frames import combine, summarize
-from postpulse.operators.joins import fits_broadcast, lookup
-from postpulse.sources.workspace import checkpoint, materialize
+from postpulse.functions import aggregates as agg
+from postpulse.functions.expressions import or_zero
+from postpulse.operators.frames import combine
+from postpulse.operators.joins import fits_broadcast, lookup, repeated_lookup
+from postpulse.sources.workspace import checkpoint, checkpoint_and_measure, materialize
 
-_RANK_STEPS_PER_CHECKPOINT = 5
 _LEVELS_PER_MERGE = 8
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse, with any further columns unchanged."""
     others = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
+    return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"), *others)
 
 
 def page_rank(
@@ -27,60 +29,56 @@ def page_rank(
 ) -> DataFrame:
     """Each node's ``in_degree`` and ``rank``, the latter within a relative ``tolerance``.
 
-    Ranks sum to 1, and a node without outgoing edges passes its rank to all nodes.
+    Ranks sum to 1, and a node without outgoing edges passes its rank to all nodes. The number of
+    steps is not fixed: they go on until the last change proves every single rank close enough.
     """
     edges = checkpoint(edges)
-    ends = combine(nodes, edges.selectExpr("stack(2, src, true, dst, false) AS (id, outgoing)"))
-    ranks = checkpoint(
-        summarize(
-            ends,
-            ["id"],
-            "count_if(outgoing) AS out_degree",
-            "count_if(NOT outgoing) AS in_degree",
-            "1D AS rank",
-            "0D AS previous",
+    dangling = agg.sum_if(F.col("out_degree") == 0, "rank").alias("dangling")
+    ranks, figures = checkpoint_and_measure(_degrees(nodes, edges), agg.count("nodes"), dangling)
+    node_count = max(figures["nodes"], 1)
+
+    # A change echoes along paths. If it is small beside the base that every node gets, so is its
+    # echo beside every rank. If it is small beside the node's own rank, it can grow by the mean
+    # length of the paths that feed a rank, which is at most the horizon. Each of the two parts gets
+    # a quarter of the tolerance, and scaling the ranks to their sum may double both.
+    horizon = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    change, allowance = F.abs(F.col("rank") - F.col("previous")), F.col("rank") / horizon
+
+    with repeated_lookup(edges, ["src"], fits_broadcast(ranks.select("id", "rank"))) as follow:
+        while True:
+            base = 1 - damping + damping * figures["dangling"] / node_count
+            shares = ranks.selectExpr("id AS src", "try_divide(rank, out_degree) AS share")
+            stepped = _gather(ranks, follow(shares), base, damping)
+            unrest = or_zero(F.max(change / (base + allowance))).alias("unrest")
+            ranks, figures = checkpoint_and_measure(stepped, dangling, unrest)
+            if figures["unrest"] <= tolerance / 4:
+                return ranks.select("id", "in_degree", (F.col("rank") / node_count).alias("rank"))
+
+
+def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, outgoing)")
+    return (
+        combine(nodes, ends)
+        .groupBy("id")
+        .agg(
+            F.count_if("outgoing").alias("out_degree"),
+            F.count_if(~F.col("outgoing")).alias("in_degree"),
+            F.lit(1.0).alias("rank"),
         )
     )
-    small = fits_broadcast(ranks.select("id", "rank"))
-    while True:
-        count, total, dangling, change = ranks.selectExpr(
-            "count(*)",
-            "coalesce(sum(rank), 1)",
-            "sum(IF(out_degree = 0, rank, 0))",
-            "max(abs(rank - previous) / rank)",
-        ).first()
-        if count == 0 or change <= _settled_change(count, damping, tolerance):
-            return ranks.selectExpr("id", "in_degree", f"rank / {total!r}D AS rank")
-        # What every node gets regardless of its edges only sets the scale of the solution, so it
-        # can stay fixed for several steps, which then run as a single job.
-        base = ((1 - damping) * total + damping * dangling) / count
-        ranks = checkpoint(_advance_ranks(ranks, edges, base, damping, small))
-
-
-def _advance_ranks(
-    ranks: DataFrame, edges: DataFrame, base: float, damping: float, small: bool
-) -> DataFrame:
-    start = ranks.selectExpr("id", "out_degree", "in_degree", "rank AS previous", "0D AS share")
-    for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-        shares = ranks.selectExpr("id AS src", "try_divide(rank, out_degree) AS share")
-        received = lookup(edges, shares, ["src"], small=small).selectExpr("dst AS id", "share")
-        ranks = summarize(
-            combine(start, received),
-            ["id"],
-            *(f"max({name}) AS {name}" for name in ("out_degree", "in_degree", "previous")),
-            f"{base!r}D + {damping!r}D * sum(share) AS rank",
-        )
-    return ranks
 
 
-def _settled_change(node_count: int, damping: float, tolerance: float) -> float:
-    """The relative change between two checkpoints below which all ranks are within tolerance.
-
-    A change keeps echoing along paths, and no node draws its rank from paths longer on average
-    than ``horizon``. Half of the tolerance is set aside for the final scaling.
-    """
-    horizon = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    return tolerance / 2 * _RANK_STEPS_PER_CHECKPOINT / horizon
+def _gather(ranks: DataFrame, sent: DataFrame, base: float, damping: float) -> DataFrame:
+    """New ranks from the shares sent along the edges, next to the ``previous`` ones."""
+    return (
+        combine(ranks, sent.selectExpr("dst AS id", "share"))
+        .groupBy("id")
+        .agg(
+            *agg.sums("out_degree", "in_degree"),
+            F.sum("rank").alias("previous"),
+            (base + damping * or_zero(F.sum("share"))).alias("rank"),
+        )
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -97,22 +95,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbors = _with_least_neighbor(checkpoint(_downward(larger_ones)), small)
         smaller_ones = neighbors.selectExpr("IF(dst = least, src, dst) AS src", "least AS dst")
         links = materialize(_downward(smaller_ones))
-    return links.selectExpr("src AS id", "dst AS component")
+    return links.toDF("id", "component")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    turned = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+    turned = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
     return turned.where("src <> dst").distinct()
 
 
 def _with_least_neighbor(edges: DataFrame, small: bool) -> DataFrame:
-    least = summarize(edges, ["src"], "least(src, min(dst)) AS least")
+    least = edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
     return lookup(edges, least, ["src"], small=small)
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other link."""
-    nodes = summarize(both_directions(links), ["src"], "count(*) AS links", "min(dst) AS least")
+    ends = both_directions(links).groupBy("src")
+    nodes = ends.agg(agg.count("links"), F.min("dst").alias("least"))
     return nodes.where("least < src AND links > 1").isEmpty()
 
 
@@ -121,14 +120,20 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     A breadth-first search without a depth limit. ``edges`` is read once per level.
     """
-    frontier = checkpoint(sources.selectExpr("id", "0 AS hops", "IF(false, id, NULL) AS via"))
+    start = sources.selectExpr("id", "0 AS hops", "nullif(id, id) AS via")
+    frontier, figures = checkpoint_and_measure(start, agg.count("nodes"))
+    # No frontier is larger than the edges; if they are large, each frontier is measured by itself.
     small = fits_broadcast(edges) or None
     levels = [frontier]
-    while not frontier.isEmpty():
+    while figures["nodes"]:
         senders = frontier.selectExpr("id AS src", "hops + 1 AS hops")
-        offers = lookup(edges, senders, ["src"], small=small)
-        reached = summarize(offers, ["dst AS id"], "min(hops) AS hops", "min(src) AS via")
-        frontier = checkpoint(reached.join(combine(*levels), "id", "left_anti"))
+        reached = (
+            lookup(edges, senders, ["src"], small=small)
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("hops").alias("hops"), F.min("src").alias("via"))
+            .join(combine(*levels), "id", "left_anti")
+        )
+        frontier, figures = checkpoint_and_measure(reached, agg.count("nodes"))
         if len(levels) == _LEVELS_PER_MERGE:
             levels = [materialize(combine(*levels))]
         levels.append(frontier)

@@ -1,15 +1,18 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import or_zero
 from postpulse.session import BROADCAST_BYTES, ROWS_PER_JOIN_TASK
+from postpulse.sources.workspace import cached, checkpoint
 
 # Any key beyond the busiest 10,000 holds less than 0.01% of the rows and is joined unsplit.
 _MOST_HOT_KEYS = 10_000
+_LANE = "_lane"
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
@@ -46,17 +49,40 @@ def lookup(
         small = fits_broadcast(table)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    hot_keys = _hot_keys(rows, keys)
+    dealt, copied = _deal(rows, keys, hot_keys), _copy(table, keys, hot_keys)
+    return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Deal each hot key's rows over as many lanes as it needs, and copy its partner to each.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on both sides; its pairs are then cut into tiles."""
+    hot_left, hot_right = _hot_keys(left, keys), _hot_keys(right, keys)
+    lanes = ["_left_lane", "_right_lane"]
+    left = _copy(_deal(left, keys, hot_left, lanes[0]), keys, hot_right, lanes[1])
+    right = _copy(_deal(right, keys, hot_right, lanes[1]), keys, hot_left, lanes[0])
+    return left.join(right, [*keys, *lanes]).drop(*lanes)
 
-    A row's lane follows from the partition that it comes from. That also spreads identical rows,
-    and a retried task picks the same lanes again.
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], small: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the same rows to one table after another, as ``lookup`` would.
+
+    The rows are salted, shuffled and sorted only once; after that only the tables move.
     """
+    if small:
+        yield lambda table: lookup(rows, table, keys, small=True)
+        return
+    hot_keys, lane = checkpoint(_hot_keys(rows, keys)), [*keys, _LANE]
+    with cached(_deal(rows, keys, hot_keys).repartition(*lane).sortWithinPartitions(lane)) as dealt:
+        yield lambda table: dealt.join(_copy(table, keys, hot_keys), lane).drop(_LANE)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than one task should join, with the lanes that they need."""
     per_task = ROWS_PER_JOIN_TASK.of(rows.sparkSession)
-    hot_keys = (
+    return (
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / per_task).alias("_lanes"))
         .where("_lanes > 1")
@@ -64,13 +90,24 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         .limit(_MOST_HOT_KEYS)
         .select(F.struct(*keys).alias("_hot_key"), "_lanes")
     )
-    lanes = F.coalesce("_lanes", F.lit(1))
 
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        # Structs compare null fields as equal, so rows without a key are dealt out as well.
-        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_lane", lane).drop("_hot_key", "_lanes")
 
-    dealt = with_lane(rows, F.spark_partition_id() % lanes)
-    copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+def _with_lanes(side: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    # Structs compare null fields as equal, so rows without a key are dealt out as well.
+    marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
+    return marked.drop("_hot_key").fillna({"_lanes": 1})
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, lane: str = _LANE) -> DataFrame:
+    """Deal each hot key's rows over its lanes.
+
+    Going by the rows' partition spreads even identical rows, and a retry picks the same lanes.
+    """
+    own_lane = F.pmod(F.spark_partition_id(), "_lanes")
+    return _with_lanes(rows, keys, hot).withColumn(lane, own_lane).drop("_lanes")
+
+
+def _copy(rows: DataFrame, keys: Sequence[str], hot: DataFrame, lane: str = _LANE) -> DataFrame:
+    """Copy each hot key's rows to all of its lanes."""
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    return _with_lanes(rows, keys, hot).withColumn(lane, every_lane).drop("_lanes")

@@ -1,61 +1,74 @@
 """Analysts' changes to the lexicon: checking them, merging them and scoring as of a moment."""
 
-from pyspark.sql import DataFrame
+import math
 
-from postpulse.operators.frames import compute_once, summarize
-from postpulse.operators.scoring import WEIGHTS, Lexicon, score_entries, with_tokens
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.operators.frames import combine, compute_once
+from postpulse.operators.scoring import WEIGHTS, score_known, with_tokens
 from postpulse.operators.word_index import WordIndex
 
-# NaN sorts above every number in Spark, so it fails each upper bound.
-_REJECTION = """
-    CASE WHEN coalesce(word, '') = '' THEN 'no_word'
-         WHEN edit_kind = 'drop' THEN NULL
-         WHEN NOT edit_kind <=> 'set' THEN 'unknown_kind'
-         WHEN (polarity BETWEEN -1 AND 1) IS NOT TRUE THEN 'bad_polarity'
-         WHEN (subjectivity BETWEEN 0 AND 1) IS NOT TRUE THEN 'bad_subjectivity'
-         WHEN (intensity > 0 AND intensity < double('Infinity')) IS NOT TRUE THEN 'bad_intensity'
-    END"""
+
+def _rejection() -> Column:
+    """Why an edit cannot be applied, or null. NaN sorts above every number and so fails a bound."""
+
+    def fails(test: Column) -> Column:
+        return ~F.equal_null(test, F.lit(True))
+
+    kind, intensity = F.col("edit_kind"), F.col("intensity")
+    return (
+        F.when(fails(F.col("word") != ""), "no_word")
+        .when(kind == "drop", None)
+        .when(fails(kind == "set"), "unknown_kind")
+        .when(fails(F.col("polarity").between(-1, 1)), "bad_polarity")
+        .when(fails(F.col("subjectivity").between(0, 1)), "bad_subjectivity")
+        .when(fails((intensity > 0) & (intensity < math.inf)), "bad_intensity")
+    )
 
 
 def rejected_edits(edits: DataFrame) -> DataFrame:
     """The edits that cannot be applied, untouched and with a ``reason``."""
-    return edits.selectExpr("*", f"{_REJECTION} AS reason").where("reason IS NOT NULL")
+    return edits.withColumn("reason", _rejection()).where("reason IS NOT NULL")
 
 
-def _changes(edits: DataFrame) -> DataFrame:
-    """Valid edits as ``word`` and a ``change`` that sorts by precedence; a drop has no weights."""
-    return edits.where(f"{_REJECTION} IS NULL").selectExpr(
-        "lower(word) AS word",
-        f"""named_struct(
-            'since', unix_micros(edited_at),
-            'edit_id', edit_id,
-            'weights', IF(edit_kind = 'set', {WEIGHTS}, NULL)) AS change""",
-    )
+def _versions(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every ``version`` that each ``word`` has had, as a struct that sorts by precedence.
+
+    The lexicon's own version has neither a time nor an edit, and a dropped word has no weights.
+    """
+    valid = edits.where(F.isnull(_rejection())).withColumn("word", F.lower("word"))
+    weights = F.when(~F.equal_null("edit_kind", F.lit("drop")), F.struct(*WEIGHTS))
+    since = F.unix_micros("edited_at")
+    version = F.struct(since.alias("since"), "edit_id", weights.alias("weights"))
+    return combine(lexicon, valid).select("word", version.alias("version"))
 
 
 def revise_lexicon(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
     """The lexicon after each word's last valid edit, whose id is kept as ``last_edit_id``."""
-    winners = summarize(_changes(edits), ["word"], "max(change) AS change")
-    merged = lexicon.join(winners, "word", "full").selectExpr(
-        "word",
-        f"IF(change IS NULL, {WEIGHTS}, change.weights) AS weights",
-        "change.edit_id AS last_edit_id",
+    return (
+        _versions(lexicon, edits)
+        .groupBy("word")
+        .agg(F.max("version").alias("last"))
+        .where("last.weights IS NOT NULL")
+        .select("word", "last.weights.*", F.col("last.edit_id").alias("last_edit_id"))
     )
-    return merged.where("weights IS NOT NULL").selectExpr("word", "weights.*", "last_edit_id")
 
 
-def score_as_of(posts: DataFrame, lexicon: Lexicon, edits: DataFrame, time: str) -> DataFrame:
+def score_as_of(posts: DataFrame, lexicon: DataFrame, edits: DataFrame, time: str) -> DataFrame:
     """Score each post by the lexicon as the edits had left it at the post's own ``time``.
 
-    Every edited word carries its history, so one pass serves all versions of the lexicon.
+    Every word carries its history, so one pass serves all versions of the lexicon.
     """
-    histories = WordIndex(
-        summarize(_changes(edits), ["word"], "sort_array(collect_list(change)) AS entry")
-    )
-    in_force = f"""
-        zip_with(entries, _histories, (_original, _history) ->
-            IF(_history IS NULL, _original, aggregate(_history, _original, (_weights, _change) ->
-                IF(_change.since <= unix_micros({time}), _change.weights, _weights))))"""
-    looked_up = histories.attach(lexicon.with_entries(with_tokens(posts)), "tokens", "_histories")
-    scored = score_entries(compute_once(looked_up, "entries", in_force), lexicon.negators)
-    return scored.drop("tokens", "_histories")
+    history = F.sort_array(F.collect_list("version"), asc=False).alias("entry")
+    histories = WordIndex(_versions(lexicon, edits).groupBy("word").agg(history))
+
+    def has_begun(version: Column) -> Column:
+        return F.coalesce(version.since <= F.unix_micros(time), F.lit(True))
+
+    def as_of_post(known: Column) -> Column:
+        return known.withField("entry", F.get(F.filter(known.entry, has_begun), 0).weights)
+
+    in_force = F.filter(F.transform("known", as_of_post), lambda known: F.isnotnull(known.entry))
+    looked_up = histories.with_known(with_tokens(posts), "tokens")
+    return score_known(compute_once(looked_up, "known", in_force)).drop("tokens")

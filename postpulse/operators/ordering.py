@@ -1,56 +1,63 @@
 """Ranks, running totals and row numbers that never sort a large group in a single task."""
 
-import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import summarize
+from postpulse.functions.expressions import ColumnOrName, as_column, or_zero
+from postpulse.operators.frames import in_few_tasks
 from postpulse.sources.workspace import checkpoint
 
-_MOST_TOP_K_TASKS = 8_192
+Order = Sequence[ColumnOrName]
 
 
-def over(keys: Sequence[str], order: str, frame: str = "") -> str:
-    """A window clause."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {order} {frame})"
+def descending(names: Sequence[str]) -> Order:
+    """An order from the greatest to the least by each column in turn, nulls last."""
+    return [F.desc_nulls_last(name) for name in names]
 
 
-def top(rows: DataFrame, descending: Sequence[str], limit: int) -> DataFrame:
-    """The greatest rows by some columns, nulls last, in order.
+def earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
+    """A window over the rows that come before the current one in its group."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    Each task keeps a heap and one task merges the heaps, so their number is bounded first.
-    """
-    return rows.coalesce(_MOST_TOP_K_TASKS).orderBy(*descending, ascending=False).limit(limit)
+
+def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first rows of a table, in order. Each task keeps a heap, and the heaps are merged."""
+    return in_few_tasks(rows).orderBy(*order).limit(limit)
 
 
-def numbered_top(rows: DataFrame, descending: Sequence[str], limit: int) -> DataFrame:
+def numbered_top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """Like ``top``, with a leading ``position`` that starts at 1."""
-    order = ", ".join(f"{name} DESC" for name in descending)
-    position = f"row_number() {over([], order)} AS position"
-    return top(rows, descending, limit).selectExpr(position, "*")
+    position = F.row_number().over(Window.orderBy(*order))
+    return top(rows, order, limit).select(position.alias("position"), "*")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Each group's first rows with their ``position``, which follows the keys.
 
     Spark applies such a limit in every task before the shuffle, so a hot group costs no more than
     any other. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 rows.
     """
-    position = f"row_number() {over(keys, order)} AS position"
-    ranked = rows.selectExpr(*keys, position, f"* EXCEPT ({', '.join(keys)})")
-    return ranked.where(f"position <= {limit}")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    others = [name for name in rows.columns if name not in keys]
+    ranked = rows.select(*keys, position.alias("position"), *others)
+    return ranked.where(F.col("position") <= limit)
+
+
+def in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut an order into ranges of about equal size and add each row's ``range_no``."""
+    return rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
-    chunk: str,
-    sums: Mapping[str, str] | None = None,
-    maxima: Mapping[str, str] | None = None,
+    order: Order,
+    chunk: ColumnOrName,
+    sums: Mapping[str, ColumnOrName] | None = None,
+    maxima: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
     """Add sums (0 if none) and maxima (null if none) over all earlier rows of the same group.
 
@@ -58,50 +65,39 @@ def with_preceding(
     Chunks are scanned in parallel, and only one total per chunk is scanned group by group. Keys
     and chunks must not be null. The rows are read twice, so checkpoint costly ones.
     """
-    columns = [(name, "sum", value) for name, value in (sums or {}).items()]
-    columns += [(name, "max", value) for name, value in (maxima or {}).items()]
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sums, maxima = sums or {}, maxima or {}
+    folds = {name: F.sum(value) for name, value in sums.items()}
+    folds |= {name: F.max(value) for name, value in maxima.items()}
     chunk_keys = [*keys, "_chunk"]
+    earlier_chunks, in_chunk = earlier_rows(keys, ["_chunk"]), earlier_rows(chunk_keys, order)
 
-    chunked = rows.selectExpr("*", f"{chunk} AS _chunk")
-    totals = summarize(
-        chunked, chunk_keys, *(f"{fold}({value}) AS _{name}" for name, fold, value in columns)
+    chunked = rows.withColumn("_chunk", as_column(chunk))
+    totals = chunked.groupBy(chunk_keys).agg(*(fold.alias(name) for name, fold in folds.items()))
+    carried = totals.withColumns(
+        {name: or_zero(F.sum(name).over(earlier_chunks)) for name in sums}
+        | {name: F.max(name).over(earlier_chunks) for name in maxima}
     )
-    across_chunks = over(keys, "_chunk", earlier)
-    carried = totals.selectExpr(
-        *chunk_keys, *(f"{fold}(_{name}) {across_chunks} AS _{name}" for name, fold, _ in columns)
+    combined = chunked.join(carried, chunk_keys).withColumns(
+        {name: F.col(name) + or_zero(folds[name].over(in_chunk)) for name in sums}
+        | {name: F.greatest(name, folds[name].over(in_chunk)) for name in maxima}
     )
+    return combined.select(*rows.columns, *folds)
 
-    def combined(name: str, fold: str, value: str) -> str:
-        in_chunk = f"{fold}({value}) {over(chunk_keys, order, earlier)}"
-        if fold == "sum":
-            return f"coalesce(_{name}, 0) + coalesce({in_chunk}, 0) AS {name}"
-        return f"greatest(_{name}, {in_chunk}) AS {name}"
 
-    return chunked.join(carried, chunk_keys).selectExpr(
-        *rows.columns, *(combined(*column) for column in columns)
-    )
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """All rows in order, within and across partitions, with a gapless ``position`` from 1.
 
     The input split breaks ties, which lets a mass of identical rows spread over several ranges.
-    Only one count per partition is collected, to learn where each partition's numbers begin.
+    What is broadcast has one row per range and says where that range's numbers begin.
     """
-    ranged = rows.selectExpr("*", "spark_partition_id() AS _split").orderBy(*order, "_split")
-    placed = checkpoint(
-        ranged.selectExpr(
-            "* EXCEPT (_split)",
-            "spark_partition_id() AS _range",
-            "monotonically_increasing_id() AS _serial",
-        )
+    ranged = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split")
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = checkpoint(ranged.drop("_split").withColumns(places))
+
+    ranges = placed.groupBy("_range").agg(
+        F.count("*").alias("size"), F.min("_serial").alias("first_serial")
     )
-    ranges = sorted(summarize(placed, ["_range"], "min(_serial)", "count(*)").collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 0)
-    position = 1
-    for number, first_serial, size in ranges:
-        shifts[number] = position - first_serial
-        position += size
-    shift = f"from_json('{json.dumps(shifts)}', 'ARRAY<BIGINT>')[_range]"
-    return placed.selectExpr(f"_serial + {shift} AS position", "* EXCEPT (_range, _serial)")
+    rows_before = or_zero(F.sum("size").over(earlier_rows([], ["_range"])))
+    shifts = ranges.select("_range", (rows_before + 1 - F.col("first_serial")).alias("_shift"))
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return placed.join(F.broadcast(shifts), "_range").select(position, *rows.columns)

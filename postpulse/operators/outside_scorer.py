@@ -7,10 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import clamp
 from postpulse.functions.labels import NEUTRAL_BAND, classify
-from postpulse.functions.sql import clamp
-from postpulse.functions.text import clean_text
-from postpulse.operators.frames import compute_once
+from postpulse.operators.scoring import with_cleaned_text
 from postpulse.schemas import SCORE_COLUMNS
 
 Scorer = Callable[[str], tuple[float, float]]
@@ -47,11 +46,11 @@ def score_with(
             outcomes = [outcome(text) for text in distinct]
             yield pd.DataFrame(outcomes, columns=["polarity", "subjectivity", "failed"]).take(codes)
 
-    cleaned = compute_once(posts.drop(*SCORE_COLUMNS), "cleaned_text", clean_text("text"))
-    return cleaned.withColumn("_outcome", run_scorer("cleaned_text")).selectExpr(
-        "* EXCEPT (_outcome)",
-        f"{clamp('_outcome.polarity', -1, 1)} AS polarity",
-        f"{clamp('_outcome.subjectivity', 0, 1)} AS subjectivity",
-        f"{classify('_outcome.polarity', threshold)} AS sentiment",
-        "_outcome.failed AS scorer_failed",
+    cleaned = with_cleaned_text(posts.drop(*SCORE_COLUMNS))
+    return cleaned.withColumn("_outcome", run_scorer("cleaned_text")).select(
+        *cleaned.columns,
+        clamp("_outcome.polarity", -1.0, 1.0).alias("polarity"),
+        clamp("_outcome.subjectivity", 0.0, 1.0).alias("subjectivity"),
+        classify("_outcome.polarity", threshold).alias("sentiment"),
+        F.col("_outcome.failed").alias("scorer_failed"),
     )

@@ -2,47 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from postpulse.operators.frames import summarize
-from postpulse.operators.ordering import over
+from postpulse.functions import aggregates as agg
+from postpulse.functions.expressions import div, or_zero
+from postpulse.operators.joins import lookup
+from postpulse.operators.ordering import earlier_rows
+from postpulse.sources.workspace import checkpoint
 
 
 def exact_percentiles(
-    frequencies: DataFrame, keys: Sequence[str], percents: Sequence[int], steps: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], bucket_width: int
 ) -> DataFrame:
-    """For each group and ``percent``, the ``value`` at position ceil(n * percent / 100).
+    """For each group and ``percent`` from 1 to 100, the value at position ceil(n * percent / 100).
 
-    ``frequencies`` says how often (``frequency``) each whole, non-negative ``value`` occurs in a
-    group. Instead of sorting a group, the search zooms in: it counts the values in buckets as wide
-    as the first step, picks the bucket that holds the wanted position, and repeats inside it with
-    the next step, and finally with single values. Each step must divide the one before it. The
-    input is read once per step, so checkpoint it.
+    ``value`` is a whole number, and neither it nor a key is null. Instead of sorting a group, the
+    search zooms in: it counts the values per bucket, picks the bucket that holds the wanted
+    position, and counts single values only there. The rows are read twice, so checkpoint them.
     """
-    targets = None
-    outer_step = None
-    for step in (*steps, 1):
-        buckets = summarize(
-            frequencies, [*keys, f"value DIV {step} AS bucket"], "sum(frequency) AS size"
-        )
-        if targets is None:
-            total = f"sum(size) OVER (PARTITION BY {', '.join(keys)})"
-            candidates = (
-                _with_running_size(buckets, keys)
-                .selectExpr("*", f"{total} AS total")
-                .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS percent")
-                .selectExpr("*", "greatest((total * percent + 99) DIV 100, 1) AS wanted")
-            )
-        else:
-            inside = buckets.selectExpr("*", f"bucket DIV {outer_step // step} AS value")
-            zoomed = inside.join(targets, [*keys, "value"])
-            candidates = _with_running_size(zoomed, [*keys, "value", "percent"])
-        targets = candidates.where("wanted > below AND wanted <= below + size").selectExpr(
-            *keys, "percent", "bucket AS value", "wanted - below AS wanted"
-        )
-        outer_step = step
-    return targets.drop("wanted")
-
-
-def _with_running_size(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return buckets.selectExpr("*", f"sum(size) {over(keys, 'bucket')} - size AS below")
+    bucketed = rows.withColumn("bucket", div("value", bucket_width))
+    buckets = (
+        bucketed.groupBy(*keys, "bucket")
+        .agg(agg.count("size"))
+        .withColumn("total", F.sum("size").over(Window.partitionBy(*keys)))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("wanted", div(F.col("total") * F.col("percent") + 99, 100))
+    )
+    searches = [*keys, "percent"]
+    targets = checkpoint(_holder_of_wanted(buckets, searches, "bucket"))
+    inside = lookup(bucketed, targets, [*keys, "bucket"])
+    values = inside.groupBy(*searches, "wanted", "value").agg(agg.count("size"))
+    return _holder_of_wanted(values, searches, "value").drop("wanted")
+
+
+def _holder_of_wanted(counts: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """The ``step`` of each group in which position ``wanted`` lies, and the position within it."""
+    below = or_zero(F.sum("size").over(earlier_rows(keys, [step])))
+    relative = counts.withColumn("wanted", F.col("wanted") - below)
+    return relative.where("wanted BETWEEN 1 AND size").select(*keys, step, "wanted")

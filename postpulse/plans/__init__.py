@@ -3,30 +3,3 @@
 A job that stores something does so in a new subfolder of the shared folder, or in its ``folder``
 argument if it has one. Beside each module, ``<module>_sql`` states the exact results in plain SQL.
 """
-
-import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
-from postpulse.plans import (
-    authors,
-    dashboard,
-    estimates,
-    ingest,
-    learning,
-    live,
-    scoring,
-    subjects,
-    trends,
-    upkeep,
-)
-
-_MODULES = (ingest, scoring, dashboard, trends, subjects, authors, upkeep, live, estimates, learning)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}

@@ -21,12 +21,12 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 posts that were stored last."""
-    return dashboard.latest(read_archive(spark, data_dir).selectExpr(*ARCHIVE_COLUMNS))
+    return dashboard.latest(read_archive(spark, data_dir).select(ARCHIVE_COLUMNS))
 
 
 def export_newest_first(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write the whole history newest first, numbered and paged, and return its index."""
-    history = dashboard.paged_history(read_archive(spark, data_dir).selectExpr(*ARCHIVE_COLUMNS))
+    history = dashboard.paged_history(read_archive(spark, data_dir).select(ARCHIVE_COLUMNS))
     export = write_and_read(history, folder or new_folder(spark, "export"))
     return export.select("position", "page", "id", "timestamp", "polarity")
 

@@ -10,7 +10,9 @@ from postpulse.sources.scored import for_analysis
 from postpulse.sources.workspace import new_folder, write_and_read
 
 
-def approx_weekly_hashtag_authors(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def approx_weekly_hashtag_authors(
+    spark: SparkSession, data_dir: str, folder: str = ""
+) -> DataFrame:
     """Store a small sketch per hashtag and day, and estimate weekly authors from those alone."""
     sketches = estimates.daily_author_sketches(Inputs(spark, data_dir).archive())
     stored = write_and_read(sketches, folder or new_folder(spark, "hashtag-sketches"))

@@ -1,15 +1,17 @@
 """From fetched posts to the stored table: publishing, decoding, validating and consuming."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.labels import LABEL_COUNTS
+from postpulse.functions import aggregates as agg
 from postpulse.maintenance.quarantine import ValidatedMessages
 from postpulse.operators import codec
-from postpulse.operators.frames import combine, summarize
+from postpulse.operators.frames import combine
 from postpulse.plans.inputs import Inputs
-from postpulse.reports.dashboard import label_statistics, recent_metrics
-from postpulse.sources.replay import Replay
+from postpulse.reports.dashboard import METRICS_POSTS, label_statistics, latest, metrics
 from postpulse.sources.transport import LINE_FOLDER, TOPIC_FOLDER, Destination
 from postpulse.sources.triggers import DRAIN
 from postpulse.sources.workspace import new_folder
@@ -25,14 +27,14 @@ def _consumer(inputs: Inputs, folder: str, **outputs) -> Consumer:
 def publish_posts_to_topic(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish the English posts on the default keywords as messages, and read them back."""
     topic = Destination(TOPIC_FOLDER, folder or new_folder(spark, "topic"))
-    Producer(topic).publish(Inputs(spark, data_dir).table("search_results"))
+    Producer(topic).publish(Inputs(spark, data_dir).texts("search_results"))
     return codec.decode_messages(topic.as_source().read(spark).select("payload"))
 
 
 def publish_posts_as_lines(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish the English posts on the default keywords as lines of JSON, and read them back."""
     lines = Destination(LINE_FOLDER, folder or new_folder(spark, "lines"))
-    Producer(lines).publish(Inputs(spark, data_dir).table("search_results"))
+    Producer(lines).publish(Inputs(spark, data_dir).texts("search_results"))
     return codec.decode_lines(lines.as_source().read(spark))
 
 
@@ -56,14 +58,11 @@ def consume_topic_to_table(spark: SparkSession, data_dir: str, folder: str = "")
     return consumer.read_table()
 
 
-def consume_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the received lines to the consumer as text files and return them scored."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "consumer")
-    lines = Destination(LINE_FOLDER, f"{folder}/lines")
-    # To JSON a carriage return is the same as a line feed, but it does not end a line in a file.
-    lines.send(inputs.table("socket_lines").selectExpr(r"replace(json_line, '\n', '\r') json_line"))
-    consumer = _consumer(inputs, folder)
-    consumer.run(lines.as_source(), DRAIN)
+def consume_lines(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Run the consumer over all received lines and return them scored."""
+    inputs = Inputs(spark, data_dir)
+    consumer = _consumer(inputs, folder or new_folder(spark, "consumer"))
+    consumer.run(inputs.line_feed(), DRAIN)
     return consumer.read_table().select("text", "created_at", *schemas.SCORE_COLUMNS)
 
 
@@ -73,50 +72,48 @@ def consume_topic_three_outputs(spark: SparkSession, data_dir: str) -> DataFrame
     consumer = _consumer(
         inputs, folder, statistics=f"{folder}/statistics", monitor=f"{folder}/monitor"
     )
-    _replay_messages(inputs, consumer)
+    replay = inputs.message_replay()
+    replay.run(partial(consumer.start, codec.decode_messages(replay.stream)))
     received = {
         "monitor": label_statistics(consumer.read_monitor()),
         "table": label_statistics(consumer.read_table()),
         "statistics": consumer.read_statistics(),
     }
     return combine(
-        *(rows.selectExpr(f"'{name}' AS output_name", "*") for name, rows in received.items())
+        *(rows.select(F.lit(name).alias("output_name"), "*") for name, rows in received.items())
     )
 
 
 def resume_consumer_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the consumer halfway, restart it twice, and audit the stored offsets per partition."""
+    """Stop and restart the consumer as messages arrive, and audit the stored offsets."""
     inputs, folder = Inputs(spark, data_dir), new_folder(spark, "consumer")
     consumer = _consumer(inputs, folder, statistics=f"{folder}/statistics", keep_position=True)
-    drained = _replay_messages(inputs, consumer)
-    consumer.run_on(drained, DRAIN)
-    return summarize(
-        consumer.read_table(),
-        ["partition_no"],
-        "count(*) AS stored_rows",
-        "count(DISTINCT msg_offset) AS distinct_offsets",
-        "min(msg_offset) AS first_offset",
-        "max(msg_offset) AS last_offset",
-        *LABEL_COUNTS,
-    )
-
-
-def _replay_messages(inputs: Inputs, consumer: Consumer) -> DataFrame:
-    """Have the consumer take the log in two halves, and return the stream that has run dry."""
-    replay = Replay(inputs.texts("topic_messages"), "broker_time", deliveries=2)
+    replay = inputs.message_replay()
     posts = codec.decode_messages(replay.stream)
-    replay.run(lambda: consumer.run_on(posts, DRAIN))
-    return posts
+    for _ in replay.deliveries():
+        consumer.drain(posts)
+    # A restart that finds no new message must leave the table as it is.
+    consumer.drain(posts)
+    return (
+        consumer.read_table()
+        .groupBy("partition_no")
+        .agg(
+            agg.count("stored_rows"),
+            agg.distinct("msg_offset", "distinct_offsets"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            *agg.label_counts(),
+        )
+    )
 
 
 def search_to_dashboard(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The whole way in one run: publish, consume, store, and compute the dashboard's metrics."""
     inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "end-to-end")
     topic = Destination(TOPIC_FOLDER, f"{folder}/topic")
-    Producer(topic).publish(inputs.table("search_results"))
+    Producer(topic).publish(inputs.texts("search_results"))
     consumer = _consumer(inputs, folder)
     consumer.run(topic.as_source(), DRAIN)
     stored = consumer.read_table()
-    return recent_metrics(stored).selectExpr(
-        f"{stored.count()}L AS stored_rows", "* EXCEPT (polarity_shown, subjectivity_shown)"
-    )
+    stored_rows = F.lit(stored.count()).cast("long").alias("stored_rows")
+    return metrics(latest(stored, METRICS_POSTS)).select(stored_rows, "*")

@@ -8,9 +8,10 @@ from postpulse.operators.codec import decode_messages
 from postpulse.operators.dedupe import first_deliveries, latest_fetches
 from postpulse.operators.scoring import Lexicon
 from postpulse.operators.search import TopicRules
+from postpulse.sources.replay import Replay
 from postpulse.sources.scored import read_scored
 from postpulse.sources.tables import read_table, read_texts, table_path
-from postpulse.sources.transport import TOPIC_FOLDER, Source
+from postpulse.sources.transport import LINE_LOG, TOPIC_FOLDER, Source
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,11 @@ class Inputs:
     def topic(self) -> Source:
         """The message log as a topic to be consumed from its beginning."""
         return Source(TOPIC_FOLDER, table_path(self.data_dir, "topic_messages"), start="oldest")
+
+    def message_replay(self, least_deliveries: int = 2) -> Replay:
+        """The message log, ready to be streamed in the order of its arrival."""
+        return Replay(self.texts("topic_messages"), "broker_time", least_deliveries)
+
+    def line_feed(self) -> Source:
+        """The received lines as a feed to be consumed from its beginning."""
+        return Source(LINE_LOG, table_path(self.data_dir, "socket_lines"), start="oldest")

@@ -1,6 +1,7 @@
 """Learning from posts: classifiers, word weights, forecasts, segments and themes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.models.classifier import load_classifier, predict_labels, train_classifier
 from postpulse.models.forecast import forecast_last_day
@@ -19,7 +20,7 @@ from postpulse.streaming.labeling import ModelLabels
 
 def _split_judgments(inputs: Inputs) -> DataFrame:
     """The judged posts, of which a fifth is ``held_out`` from learning."""
-    return judged(inputs.texts("labeled_posts")).selectExpr("*", "post_id % 5 = 0 AS held_out")
+    return judged(inputs.texts("labeled_posts")).withColumn("held_out", F.col("post_id") % 5 == 0)
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -60,12 +61,9 @@ def evaluate_extended_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imitate_retired_scorer(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Learn and save a stand-in for the scorer behind the archive, and apply it to every post."""
-    usable = Inputs(spark, data_dir).archived_posts().where(
-        "id IS NOT NULL AND text IS NOT NULL AND polarity IS NOT NULL"
-    )
-    posts = materialize(
-        usable.selectExpr("id", "right(id, 1) IN ('0', '5') AS held_out", "polarity", "text")
-    )
+    usable = Inputs(spark, data_dir).archived_posts().dropna(subset=["id", "text", "polarity"])
+    held_out = F.right("id", F.lit(1)).isin("0", "5").alias("held_out")
+    posts = materialize(usable.select("id", held_out, "polarity", "text"))
     imitator = train_imitator(posts.where("NOT held_out"), folder or new_folder(spark, "model"))
     return predict_polarity(posts, imitator).drop("text")
 

@@ -1,14 +1,21 @@
-"""The live views, each run over a stored log that is replayed in its order of arrival."""
+"""The live views. Each replays the data folder's log, unless it is told to ``follow`` a topic."""
+
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.codec import decode_messages
 from postpulse.operators.scoring import score
+from postpulse.operators.search import once_per_topic
 from postpulse.plans.inputs import Inputs
+from postpulse.reports.dashboard import FEED_POSTS
 from postpulse.sources.replay import Replay
+from postpulse.sources.transport import Source
+from postpulse.sources.triggers import EVERY_MINUTE, Trigger, await_all
 from postpulse.sources.workspace import new_folder
 from postpulse.streaming.alerts import NegativeAlerts
-from postpulse.streaming.dashboard import LiveFeed, LiveMetrics
+from postpulse.streaming.dashboard import LiveDashboard
 from postpulse.streaming.labeling import ScoresUnderEdits
 from postpulse.streaming.live import LiveJob
 from postpulse.streaming.repeats import UniqueMessages
@@ -19,14 +26,33 @@ from postpulse.streaming.streaks import NegativeStreaks
 from postpulse.streaming.trends import HashtagLeaders, LiveTrend
 
 
-class _MessageReplay:
-    """The message log of a data folder as a decoded stream, with a fresh folder for one job."""
+@dataclass(frozen=True)
+class Follow:
+    """A topic for a view to follow, and the folder in which it resumes and publishes."""
+
+    source: Source
+    folder: str
+    trigger: Trigger = EVERY_MINUTE
+
+    def __post_init__(self) -> None:
+        if self.source.carries_lines:
+            raise ValueError("live views need a topic; lines have no id, author or arrival time")
+
+
+class _MessageFeed:
+    """The decoded messages that one view is to see, followed or replayed, and the view's folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, follow: Follow | None, least_batches: int = 2
+    ):
         self.inputs = Inputs(spark, data_dir)
-        self.folder = new_folder(spark, "live")
-        self._replay = Replay(self.inputs.texts("topic_messages"), "broker_time")
-        self.messages = decode_messages(self._replay.stream)
+        self.folder = follow.folder if follow else new_folder(spark, "live")
+        self._follow = follow
+        if follow:
+            self.messages = decode_messages(follow.source.stream(spark, follow.folder))
+        else:
+            self._replay = self.inputs.message_replay(least_batches)
+            self.messages = decode_messages(self._replay.stream)
 
     def scored(self) -> DataFrame:
         """The messages with their scores."""
@@ -34,92 +60,122 @@ class _MessageReplay:
 
     def through(self, job: LiveJob, stream: DataFrame) -> DataFrame:
         """Run a job on a stream derived from the messages, and return its final result."""
-        self._replay.run(lambda: job.drain(stream))
+        if self._follow:
+            await_all([job.start(stream, self._follow.trigger)])
+        else:
+            self._replay.run(lambda trigger: [job.start(stream, trigger)])
         return job.read()
 
 
-def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_stats(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """The running count and mean scores of each label."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(RunningStatistics(spark, log.folder), log.scored())
+    feed = _MessageFeed(spark, data_dir, follow, least_batches=3)
+    return feed.through(RunningStatistics(spark, feed.folder), feed.scored())
 
 
-def stream_approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_distinct_posts(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """Running estimates of the different posts and authors under each label."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(RunningDistinctCounts(spark, log.folder), log.scored())
+    feed = _MessageFeed(spark, data_dir, follow)
+    return feed.through(RunningDistinctCounts(spark, feed.folder), feed.scored())
 
 
-def live_dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard_metrics(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """The metrics of the newest 1,000 messages, refreshed batch by batch."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(LiveMetrics(spark, log.folder, log.inputs.lexicon()), log.messages)
+    feed = _MessageFeed(spark, data_dir, follow)
+    return feed.through(LiveDashboard(spark, feed.folder, feed.inputs.lexicon()), feed.messages)
 
 
-def live_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard_feed(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """The feed of the newest 20 messages, refreshed batch by batch."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(LiveFeed(spark, log.folder, log.inputs.lexicon()), log.messages)
+    feed = _MessageFeed(spark, data_dir, follow)
+    job = LiveDashboard(spark, feed.folder, feed.inputs.lexicon(), FEED_POSTS)
+    feed.through(job, feed.messages)
+    return job.read_feed().drop("polarity_shown")
 
 
-def stream_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_trend(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """Sentiment per hour of writing, waiting up to two hours for late posts."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(LiveTrend(spark, log.folder), log.scored())
+    feed = _MessageFeed(spark, data_dir, follow)
+    return feed.through(LiveTrend(spark, feed.folder), feed.scored())
 
 
-def stream_topic_sliding_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_sliding_trend(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """Each tracked topic's sentiment over the past hour, every 15 minutes."""
-    log = _MessageReplay(spark, data_dir)
-    job = LiveTrend(spark, log.folder, slide="15 minutes", keys=("topic",))
-    by_topic = log.inputs.topic_rules().by_topic(log.scored())
-    return log.through(job, by_topic).drop("avg_subjectivity")
+    feed = _MessageFeed(spark, data_dir, follow)
+    tracked = score(feed.inputs.topic_rules().matching(feed.messages), feed.inputs.lexicon())
+    job = LiveTrend(spark, feed.folder, slide="15 minutes", keys=["topic"])
+    return feed.through(job, once_per_topic(tracked)).drop("avg_subjectivity")
 
 
-def stream_hashtag_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_leaders(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """Each day's ten most used hashtags with their label counts."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(HashtagLeaders(spark, log.folder), log.scored())
+    feed = _MessageFeed(spark, data_dir, follow)
+    return feed.through(HashtagLeaders(spark, feed.folder), feed.scored())
 
 
-def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_posts(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """The messages that are left when each post is remembered for an hour."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(UniqueMessages(spark, log.folder), log.messages)
+    feed = _MessageFeed(spark, data_dir, follow)
+    return feed.through(UniqueMessages(spark, feed.folder), feed.messages)
 
 
-def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic hour by hour, with one alert for each hour that is mostly Negative."""
-    log = _MessageReplay(spark, data_dir)
-    job = NegativeAlerts(spark, log.folder, log.inputs.lexicon(), log.inputs.topic_rules())
-    return log.through(job, log.messages)
+def stream_negative_alerts(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
+    """Every tracked topic hour by hour, with one alert for each hour that is mostly Negative."""
+    feed = _MessageFeed(spark, data_dir, follow)
+    job = NegativeAlerts(spark, feed.folder, feed.inputs.lexicon(), feed.inputs.topic_rules())
+    return feed.through(job, feed.messages)
 
 
-def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_sessions(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """Each author's bursts of activity, which half an hour of silence ends, and their mood."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(AuthorSessions(spark, log.folder), log.scored())
+    feed = _MessageFeed(spark, data_dir, follow)
+    return feed.through(AuthorSessions(spark, feed.folder), feed.scored())
 
 
-def stream_negative_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_negative_streaks(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """Every run of three or more Negative messages by one author."""
-    log = _MessageReplay(spark, data_dir)
-    return log.through(NegativeStreaks(spark, log.folder, log.inputs.lexicon()), log.messages)
+    feed = _MessageFeed(spark, data_dir, follow)
+    job = NegativeStreaks(spark, feed.folder, feed.inputs.lexicon())
+    return feed.through(job, feed.messages)
 
 
-def stream_score_with_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_with_lexicon_edits(
+    spark: SparkSession, data_dir: str, follow: Follow | None = None
+) -> DataFrame:
     """Every message scored by the lexicon as it stood when the message arrived."""
-    log = _MessageReplay(spark, data_dir)
-    job = ScoresUnderEdits(
-        spark, log.folder, log.inputs.lexicon(), lambda: log.inputs.table("lexicon_edits")
-    )
-    return log.through(job, log.messages)
+    feed = _MessageFeed(spark, data_dir, follow)
+    read_edits = partial(feed.inputs.table, "lexicon_edits")
+    job = ScoresUnderEdits(spark, feed.folder, feed.inputs.table("lexicon"), read_edits)
+    return feed.through(job, feed.messages)
 
 
 def stream_repost_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reposts linked to their originals, with the time that they took to follow."""
-    inputs = Inputs(spark, data_dir)
-    replay = Replay(inputs.texts("search_results").drop("public_metrics"), "fetched_at")
-    job = RepostMatches(spark, new_folder(spark, "live"), inputs.lexicon(), inputs.table("accounts"))
-    replay.run(lambda: job.drain(replay.stream))
+    """Reposts among the search results, linked to their originals with the time between them."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "live")
+    fetched = inputs.texts("search_results").select("post_id", "author_id", "text", "fetched_at")
+    replay = Replay(fetched, "fetched_at")
+    job = RepostMatches(spark, folder, inputs.lexicon(), inputs.table("accounts"))
+    replay.run(lambda trigger: [job.start(replay.stream, trigger)])
     return job.read()

@@ -4,10 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.functions import text
 from postpulse.operators.lexicon_edits import rejected_edits, revise_lexicon
 from postpulse.operators.outside_scorer import Scorer, score_with
-from postpulse.operators.scoring import Lexicon, score
+from postpulse.operators.scoring import Lexicon, score, with_cleaned_text
 from postpulse.plans.inputs import Inputs
 from postpulse.reports import evaluation, words
 from postpulse.schemas import SCORE_COLUMNS
@@ -18,7 +17,7 @@ from postpulse.sources.workspace import new_folder, write_and_read
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched text without its links, mentions, hash signs, repost marks and symbols."""
     fetched = Inputs(spark, data_dir).texts("search_results")
-    return fetched.selectExpr("post_id", "fetched_at", f"{text.clean_text('text')} AS cleaned_text")
+    return with_cleaned_text(fetched).select("post_id", "fetched_at", "cleaned_text")
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +32,9 @@ def score_with_outside_scorer(
 ) -> DataFrame:
     """Every fetched text scored by a Python function; where that fails, 0 and Neutral."""
     example = strongest_word_scorer()
-    fetched = Inputs(spark, data_dir).texts("search_results").select("post_id", "fetched_at", "text")
-    return score_with(fetched, load_scorer or (lambda: example)).drop("text")
+    fetched = Inputs(spark, data_dir).texts("search_results")
+    texts = fetched.select("post_id", "fetched_at", "text")
+    return score_with(texts, load_scorer or (lambda: example)).drop("text")
 
 
 def apply_lexicon_edits(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:

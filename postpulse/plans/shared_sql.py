@@ -101,7 +101,8 @@ MESSAGES = f"""(
                body ->> 'author_id' AS author_id, body ->> 'lang' AS lang,
                CASE WHEN json_type(body, 'timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                     THEN (body ->> 'timestamp')::DOUBLE END AS timestamp
-        FROM (SELECT *, {json_object("decode(payload, 'replace')")} AS body FROM topic_messages)))"""
+        FROM (SELECT *, {json_object("decode(payload, 'replace')")} AS body
+              FROM topic_messages)))"""
 
 LINES = f"""(
     SELECT body ->> 'text' AS text, body ->> 'created_at' AS created_at

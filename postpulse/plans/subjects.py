@@ -20,6 +20,16 @@ def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.mood_by_mention(inputs.archived_posts(), inputs.table("accounts"))
 
 
+def link_host_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How people feel when they link to each site."""
+    return entities.mood_by_host(Inputs(spark, data_dir).archived_posts())
+
+
+def emoji_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mood that goes with each emoji, to see what is lost by deleting them before scoring."""
+    return entities.mood_by_emoji(Inputs(spark, data_dir).archived_posts())
+
+
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How people feel under each hashtag."""
     return hashtags.mood_by_hashtag(Inputs(spark, data_dir).archived_posts())

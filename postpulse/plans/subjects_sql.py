@@ -16,14 +16,16 @@ from postpulse.plans.shared_sql import (
     signed_words,
 )
 
-EXTRACT_ENTITIES = rf"""
+_HOSTS = rf"""[
+    regexp_replace(lower(regexp_replace(link, '^https?://', '')), '^www\.|[/?#:].*', '', 'g')
+    FOR link IN regexp_extract_all(text, '{LINK}')]"""
+
+EXTRACT_ENTITIES = f"""
 WITH texts AS (SELECT DISTINCT post_id, text FROM search_results),
 found AS (
     SELECT *, 'hashtag' AS kind, unnest({signed_words('#')}) AS entity FROM texts
     UNION ALL SELECT *, 'mention', unnest({signed_words('@')}) FROM texts
-    UNION ALL SELECT *, 'host', regexp_replace(
-        lower(regexp_replace(unnest(regexp_extract_all(text, '{LINK}')), '^https?://', '')),
-        '^www\.|[/?#:].*', '', 'g') FROM texts)
+    UNION ALL SELECT *, 'host', unnest({_HOSTS}) FROM texts)
 SELECT post_id, kind, entity, max(times) AS occurrences
 FROM (SELECT *, count(*) AS times FROM found WHERE entity <> '' GROUP BY ALL) GROUP BY ALL"""
 
@@ -34,6 +36,18 @@ FROM (SELECT *, unnest(list_distinct({signed_words('@')})) AS name
      LEFT JOIN {ACCOUNT_NAMES} USING (name)
 GROUP BY 1, 2, 3"""
 
+LINK_HOST_SENTIMENT = f"""
+SELECT host, {MOOD}, count(DISTINCT author_id) AS authors, {DOMINANT}
+FROM (SELECT *, unnest(list_distinct({_HOSTS})) AS host FROM {POSTS}) WHERE host <> '' GROUP BY 1"""
+
+EMOJI_SENTIMENT = f"""
+SELECT emoji, {MOOD}, {DOMINANT}
+FROM (SELECT *, unnest(list_distinct(regexp_extract_all(text, '.'))) AS emoji FROM {POSTS})
+WHERE unicode(emoji) BETWEEN {0x2600} AND {0x27BF}
+   OR unicode(emoji) BETWEEN {0x1F300} AND {0x1FAFF}
+      AND unicode(emoji) NOT BETWEEN {0x1F3FB} AND {0x1F3FF}
+GROUP BY 1"""
+
 _WITH_TAGGED = f"""
 WITH RECURSIVE tagged AS MATERIALIZED (
     SELECT *, unnest(list_distinct({signed_words('#')})) AS hashtag

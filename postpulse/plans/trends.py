@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators.frames import dated
 from postpulse.operators.scoring import score
 from postpulse.plans.inputs import Inputs
-from postpulse.reports import collection, trends
+from postpulse.reports import collection, daily, spread, trends
 
 
 def sentiment_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,11 @@ def smoothed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.smoothed_series(Inputs(spark, data_dir).archive())
 
 
+def weekly_sentiment_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual mood at each hour of the week, lest a Monday morning be taken for a crisis."""
+    return trends.weekly_rhythm(Inputs(spark, data_dir).archived_posts())
+
+
 def negative_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour, flagged if its share of Negative posts is far above the preceding day's."""
     return trends.negative_spikes(Inputs(spark, data_dir).archived_posts())
@@ -30,30 +35,35 @@ def negative_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_by_day_and_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per day and language, with subtotals and a grand total."""
-    return trends.day_and_language_cube(Inputs(spark, data_dir).archived_posts())
+    return daily.day_and_language_cube(Inputs(spark, data_dir).archived_posts())
+
+
+def sentiment_shift_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a day's mean moved because people changed their minds or because others spoke."""
+    return daily.shift_by_language(Inputs(spark, data_dir).archived_posts())
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts on a grid of both scores, which tells a divided audience from an indifferent one."""
-    return trends.score_grid(Inputs(spark, data_dir).archive())
+    return spread.score_grid(Inputs(spark, data_dir).archive())
 
 
 def daily_extreme_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most positive and ten most negative posts."""
-    return trends.extreme_posts(Inputs(spark, data_dir).archived_posts())
+    return daily.extreme_posts(Inputs(spark, data_dir).archived_posts())
 
 
 def repeat_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated deliveries and busy authors distort each day's mean polarity."""
     inputs = Inputs(spark, data_dir)
-    return trends.repeat_bias(inputs.archive(), inputs.archived_posts())
+    return daily.repeat_bias(inputs.archive(), inputs.archived_posts())
 
 
 def engagement_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's polarity, weighted by the reactions to posts and by their authors' followers."""
     inputs = Inputs(spark, data_dir)
     posts = inputs.fetched_posts("text", "created_at", "author_id", "public_metrics")
-    return trends.weighted_by_engagement(score(posts, inputs.lexicon()), inputs.table("accounts"))
+    return daily.weighted_by_engagement(score(posts, inputs.lexicon()), inputs.table("accounts"))
 
 
 def ingest_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +71,11 @@ def ingest_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.ingest_lag(Inputs(spark, data_dir).table("search_results"))
 
 
+def polling_overlap_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fetches are spent on posts that are known already, to tune the poll interval."""
+    return collection.polling_overlap(Inputs(spark, data_dir).table("search_results"))
+
+
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages of the poller, lest a hole in the trend be taken for silence."""
     return collection.silent_periods(Inputs(spark, data_dir).table("search_results"))

@@ -9,6 +9,7 @@ from postpulse.plans.shared_sql import (
     LATEST_FETCHES,
     MEANS,
     MESSAGES,
+    MOOD,
     in_windows,
     scored,
 )
@@ -36,6 +37,10 @@ SELECT hour_start, count(event_time) OVER (PARTITION BY hour_start) AS posts,
 FROM hours LEFT JOIN dated ON hour_start = window_start
 QUALIFY row_number() OVER (PARTITION BY hour_start) = 1"""
 
+WEEKLY_SENTIMENT_RHYTHM = f"""
+SELECT isodow(event_time)::INT AS weekday, hour(event_time)::INT AS hour, {MOOD}
+FROM {DATED_POSTS} GROUP BY 1, 2"""
+
 NEGATIVE_SPIKE_HOURS = f"""
 WITH hours AS (
     SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS posts, {COUNTS}
@@ -57,6 +62,24 @@ SELECT ['day_lang', 'day', 'lang', 'total'][grouping(day, lang) + 1] AS grouping
 FROM (SELECT * REPLACE ({LANGUAGE} AS lang) FROM {DATED_POSTS})
 GROUP BY CUBE (day, lang) HAVING count(*) > 0"""
 
+SENTIMENT_SHIFT_BY_LANGUAGE = f"""
+WITH today AS (
+    SELECT day, lang, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share,
+           avg(polarity) AS avg_polarity
+    FROM (SELECT * REPLACE ({LANGUAGE} AS lang) FROM {DATED_POSTS} WHERE polarity IS NOT NULL)
+    GROUP BY 1, 2),
+yesterday(day, lang, previous_share, previous_polarity) AS (
+    SELECT * REPLACE (day + 1 AS day) FROM today),
+paired AS (
+    SELECT day, lang, coalesce(share, 0) AS share, coalesce(previous_share, 0) AS previous_share,
+           avg_polarity, previous_polarity
+    FROM today FULL JOIN yesterday USING (day, lang))
+SELECT *,
+       coalesce(avg_polarity - previous_polarity, 0) * (share + previous_share) / 2 AS mood_effect,
+       share * coalesce(avg_polarity, 0) - previous_share * coalesce(previous_polarity, 0)
+           - mood_effect AS mix_effect
+FROM paired SEMI JOIN today USING (day) SEMI JOIN yesterday USING (day)"""
+
 SCORE_HISTOGRAM = f"""
 WITH placed AS (
     SELECT greatest(-8, least(7, floor(8 * polarity))) AS polarity_bin,
@@ -115,6 +138,18 @@ FROM (SELECT day, count(*) AS posts, count(*) FILTER (delay IS NULL) AS undated,
              list(delay ORDER BY delay) FILTER (delay >= 0) AS sorted
       FROM lags GROUP BY 1)"""
 
+POLLING_OVERLAP_BY_DAY = f"""
+WITH numbered AS (
+    SELECT min(fetched_at) OVER post AS first_fetch, fetched_at,
+           row_number() OVER post AS number, count(*) OVER (PARTITION BY post_id) AS total
+    FROM {FETCHES} WINDOW post AS (PARTITION BY post_id ORDER BY fetched_at))
+SELECT first_fetch::DATE AS day, count(*) FILTER (number = 1) AS posts, count(*) AS fetches,
+       count(*) FILTER (number = 2) AS repeated_posts, max(number) AS most_fetches,
+       count(*) FILTER (number > 1) / fetches AS wasted_share,
+       avg(epoch(fetched_at - first_fetch)) FILTER (number = total AND number > 1)
+           AS avg_repeat_seconds
+FROM numbered GROUP BY 1"""
+
 COLLECTION_GAPS = f"""
 WITH gaps AS (
     SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds

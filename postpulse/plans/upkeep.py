@@ -1,9 +1,9 @@
 """Building and updating stored tables."""
 
-import math
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
@@ -18,7 +18,8 @@ from postpulse.operators.scoring import enrich, score
 from postpulse.plans.inputs import Inputs
 from postpulse.sources.workspace import new_folder, write_and_read
 
-_LOADS = 3
+# Where a stored history is cut, as parts of its length, when it is merged load by load.
+_CUTS = (1 / 3, 2 / 3)
 
 
 def combine_scored_sources(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -30,8 +31,8 @@ def combine_scored_sources(spark: SparkSession, data_dir: str, folder: str = "")
         "lines": score(decode_lines(inputs.texts("socket_lines")), lexicon),
         "archive": inputs.archive(),
     }
-    marked = (rows.selectExpr(f"'{origin}' AS origin", "*") for origin, rows in sources.items())
-    combined = combine(*marked).selectExpr("origin", *schemas.column_names(schemas.SCORED_POST))
+    marked = (rows.withColumn("origin", F.lit(origin)) for origin, rows in sources.items())
+    combined = combine(*marked).select("origin", *schemas.column_names(schemas.SCORED_POST))
     return write_and_read(combined, folder or new_folder(spark, "combined"))
 
 
@@ -41,7 +42,7 @@ def backfill_scored_table(spark: SparkSession, data_dir: str, folder: str = "")
     lexicon, log = inputs.lexicon(), inputs.table("topic_messages")
     table = ScoredDays(spark, folder or new_folder(spark, "scored-days"))
     table.backfill(inputs.texts("topic_messages"), lexicon)
-    if latest_day := log.selectExpr(utc_day("max(broker_time)")).first()[0]:
+    if latest_day := log.agg(utc_day(F.max("broker_time"))).first()[0]:
         table.redo(log, lexicon, latest_day)
     return table.summary()
 
@@ -60,10 +61,9 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str, folder: str = "") ->
     """
     fetched = Inputs(spark, data_dir).table("search_results")
     day = period_number("fetched_at", DAY)
-    first, last = fetched.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").first()
-    days_per_load = math.ceil((last - first + 1) / _LOADS)
-    cuts = [period_start(str(first + load * days_per_load), DAY) for load in range(_LOADS + 1)]
-    loads = [fetched.where(f"fetched_at >= {a} AND fetched_at < {b}") for a, b in pairwise(cuts)]
+    first, end = fetched.agg(F.min(day), F.max(day) + 1).fillna(0).first()
+    midnights = [period_start(F.lit(first + round((end - first) * cut)), DAY) for cut in _CUTS]
+    loads = _cut_into_loads(fetched, F.col("fetched_at"), midnights)
 
     table = CurrentPosts(spark, folder or new_folder(spark, "current-posts"))
     for load in (*loads, loads[0]):
@@ -74,13 +74,17 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str, folder: str = "") ->
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive into a stored daily summary in a few loads, in the order of arrival."""
     archive = Inputs(spark, data_dir).archive()
-    arrival = F.col("timestamp")
-    cuts = archive.approxQuantile("timestamp", [n / _LOADS for n in range(1, _LOADS)], 0.01)
-    bounds = [-math.inf, *cuts]
-    loads = [archive.where((arrival >= a) & (arrival < b)) for a, b in pairwise(bounds)]
-    loads.append(archive.where((arrival >= bounds[-1]) | arrival.isNull()))
-
+    times = archive.approxQuantile("timestamp", _CUTS, relativeError=0.01)
     summary = DailySummary(spark, new_folder(spark, "daily-summary"))
-    for number, load in enumerate(loads):
+    for number, load in enumerate(_cut_into_loads(archive, F.col("timestamp"), times)):
         summary.merge(load, number)
     return summary.read()
+
+
+def _cut_into_loads(rows: DataFrame, time: Column, cuts: Sequence[object]) -> list[DataFrame]:
+    """The rows before, between and after some rising times. Those without a time come last."""
+    if not cuts:
+        return [rows]
+    between = ((time >= since) & (time < until) for since, until in pairwise(cuts))
+    spans = (time < cuts[0], *between, (time >= cuts[-1]) | time.isNull())
+    return [rows.where(span) for span in spans]

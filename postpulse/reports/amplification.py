@@ -1,41 +1,42 @@
 """Messages that spread: through reposts, or pasted by many accounts as their own."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import utc_day
 from postpulse.functions.entities import is_repost, names_repost_source, repost_body, repost_source
-from postpulse.functions.labels import AUTHORS, AVG_POLARITY, POSTS
-from postpulse.functions.text import tokenize
-from postpulse.operators.frames import compute_once, dated, summarize
+from postpulse.operators.frames import dated
 from postpulse.operators.ordering import top_per_group
+from postpulse.operators.scoring import with_tokens
 
 
 def top_reposts(posts: DataFrame, limit: int = 10) -> DataFrame:
     """Each day's most reposted messages."""
-    messages = summarize(
-        dated(posts.where(names_repost_source("text"))),
-        [
-            f"{utc_day('event_time')} AS day",
-            f"{repost_source('text')} AS source_name",
-            f"{repost_body('text')} AS body",
-        ],
-        "count(*) AS reposts",
-        AVG_POLARITY,
-        "count(DISTINCT author_id) AS reposters",
+    messages = (
+        dated(posts.where(names_repost_source("text")))
+        .groupBy(
+            utc_day("event_time").alias("day"),
+            repost_source("text").alias("source_name"),
+            repost_body("text").alias("body"),
+        )
+        .agg(agg.count("reposts"), agg.mean("polarity"), agg.distinct("author_id", "reposters"))
     )
-    return top_per_group(messages, ["day"], "reposts DESC, source_name, body", limit)
+    return top_per_group(messages, ["day"], [F.desc("reposts"), "source_name", "body"], limit)
 
 
 def pasted_slogans(posts: DataFrame, least_authors: int = 3) -> DataFrame:
     """Wordings that several authors share, whatever links, mentions and punctuation they add."""
-    originals = posts.where(f"NOT {is_repost('text')}")
-    worded = compute_once(originals, "slogan", f"array_join({tokenize('text')}, ' ')")
-    return summarize(
-        worded.where("slogan <> ''"),
-        ["slogan"],
-        AUTHORS,
-        POSTS,
-        AVG_POLARITY,
-        "min(event_time) AS first_seen",
-        "max(event_time) AS last_seen",
-    ).where(f"authors >= {least_authors}")
+    return (
+        with_tokens(posts.where(~is_repost("text")))
+        .where(F.size("tokens") > 0)
+        .groupBy(F.array_join("tokens", " ").alias("slogan"))
+        .agg(
+            agg.authors(),
+            agg.count(),
+            agg.mean("polarity"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+        .where(F.col("authors") >= least_authors)
+    )

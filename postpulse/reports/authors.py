@@ -1,22 +1,19 @@
 """Authors: their moods, and whether they behave like people at all."""
 
 from dataclasses import dataclass
+from string import digits
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
 
-from postpulse.functions.clock import DAY, MINUTE, period_number, seconds_between, utc_day
+from postpulse.functions import aggregates as agg
+from postpulse.functions.clock import DAY, seconds_between, utc_day
 from postpulse.functions.entities import link_hosts
-from postpulse.functions.labels import (
-    AUTHORS,
-    LABEL_COUNTS,
-    MOOD,
-    POSTS,
-    SUMMED_LABEL_COUNTS,
-)
+from postpulse.functions.labels import COUNT_COLUMNS, NEUTRAL
 from postpulse.functions.text import tokenize
-from postpulse.operators.frames import dated, summarize
+from postpulse.operators.frames import dated
 from postpulse.operators.joins import lookup
-from postpulse.operators.ordering import over
+from postpulse.operators.ordering import earlier_rows, in_ranges
 from postpulse.sources.workspace import checkpoint
 
 
@@ -24,56 +21,70 @@ def mood_profiles(posts: DataFrame) -> DataFrame:
     """Per author: how much they post, in what mood, and how often it flips between the extremes.
 
     Flips depend on order, yet no author's posts are ever sorted in one place. They are counted
-    within each minute, and then between the last and first opinions of successive minutes.
+    within stretches of limited size, and then between the ends of successive stretches.
     """
-    identified = dated(posts.where("id IS NOT NULL AND author_id IS NOT NULL")).selectExpr(
-        "*",
-        f"{period_number('event_time', MINUTE)} AS minute",
-        "nullif(sentiment, 'Neutral') AS opinion",
+    before = earlier_rows(["author_id"], ["range_no"])
+    return (
+        _stretches(posts)
+        .withColumn("starts_with_flip", _is_flip("first_opinion", "last_opinion", before))
+        .groupBy("author_id")
+        .agg(
+            *agg.sums("posts", *COUNT_COLUMNS),
+            agg.mean_of_parts("polarity"),
+            F.min("first_post").alias("first_post"),
+            F.max("last_post").alias("last_post"),
+            F.max_by("latest_sentiment", "range_no").alias("latest_sentiment"),
+            (F.sum("flips") + F.count_if("starts_with_flip")).alias("mood_flips"),
+        )
     )
-    in_minute = over(["author_id", "minute"], "event_time, id")
-    place = "struct(event_time, id)"
-    minutes = summarize(
-        identified.selectExpr("*", f"lag(opinion) IGNORE NULLS {in_minute} AS previous"),
-        ["author_id", "minute"],
-        POSTS,
-        *LABEL_COUNTS,
-        "count(polarity) AS scored",
-        "sum(polarity) AS polarity",
-        "min(event_time) AS first_post",
-        "max(event_time) AS last_post",
-        f"max_by(sentiment, {place}) AS latest_sentiment",
-        f"min_by(opinion, {place}) FILTER (WHERE opinion IS NOT NULL) AS first_opinion",
-        f"max_by(opinion, {place}) FILTER (WHERE opinion IS NOT NULL) AS last_opinion",
-        "count_if(opinion <> previous) AS flips",
-    )
-    across_minutes = over(["author_id"], "minute")
-    return summarize(
-        minutes.selectExpr("*", f"lag(last_opinion) IGNORE NULLS {across_minutes} AS previous"),
-        ["author_id"],
-        "sum(posts) AS posts",
-        *SUMMED_LABEL_COUNTS,
-        "try_divide(sum(polarity), sum(scored)) AS avg_polarity",
-        "min(first_post) AS first_post",
-        "max(last_post) AS last_post",
-        "max_by(latest_sentiment, minute) AS latest_sentiment",
-        "sum(flips) + count_if(first_opinion <> previous) AS mood_flips",
+
+
+def _stretches(posts: DataFrame) -> DataFrame:
+    """Each author's posts, in order, cut into stretches and summed up stretch by stretch."""
+    identified = dated(posts.dropna(subset=["id", "author_id"]))
+    keys, order = ["author_id", "range_no"], ["event_time", "id"]
+    opinion_place = F.when(F.isnotnull("opinion"), F.struct(*order))
+    narrow = identified.select("author_id", *order, "polarity", "sentiment")
+    return (
+        in_ranges(narrow, ["author_id", *order])
+        .withColumn("opinion", F.nullif("sentiment", F.lit(NEUTRAL)))
+        .withColumn("is_flip", _is_flip("opinion", "opinion", earlier_rows(keys, order)))
+        .groupBy(keys)
+        .agg(
+            agg.count(),
+            *agg.label_counts(),
+            *agg.mean_parts("polarity"),
+            F.min("event_time").alias("first_post"),
+            F.max("event_time").alias("last_post"),
+            F.max_by("sentiment", F.struct(*order)).alias("latest_sentiment"),
+            F.min_by("opinion", opinion_place).alias("first_opinion"),
+            F.max_by("opinion", opinion_place).alias("last_opinion"),
+            F.count_if("is_flip").alias("flips"),
+        )
     )
 
 
+def _is_flip(opinion: str, earlier_opinion: str, before: WindowSpec) -> Column:
+    return F.col(opinion) != F.last(earlier_opinion, ignorenulls=True).over(before)
+
+
 @dataclass(frozen=True)
 class AutomationSigns:
-    """When an account's habits count as a sign of automation. Two of the three signs flag it."""
+    """When an account's habits count as a sign of automation, and how many signs flag it."""
 
     posts_per_day: float = 72.0
     times_typical_pace: float = 5.0
     repeated_share: float = 0.5
     link_share: float = 0.5
     least_posts: int = 20
+    least_signs: int = 2
+
+
+USUAL_SIGNS = AutomationSigns()
 
 
 def automation_flags(
-    posts: DataFrame, accounts: DataFrame, signs: AutomationSigns = AutomationSigns()
+    posts: DataFrame, accounts: DataFrame, signs: AutomationSigns = USUAL_SIGNS
 ) -> DataFrame:
     """Each author's pace, repetition and use of links, and whether they look automated.
 
@@ -82,42 +93,49 @@ def automation_flags(
     collected. No single sign suffices: people can be prolific, and some share mostly links.
     """
     habits = checkpoint(_habits(posts))
-    typical_pace = habits.selectExpr("coalesce(percentile_approx(posts_per_day, 0.5), 0)").first()[0]
-    fast_pace = min(signs.posts_per_day, signs.times_typical_pace * typical_pace)
-    shown = f"""
-        int(posts_per_day >= {fast_pace!r}D)
-        + int(repeated_share >= {signs.repeated_share}D)
-        + int(link_share >= {signs.link_share}D)"""
-    return accounts.join(habits, "author_id", "right").selectExpr(
-        "*", f"{shown} AS signs", f"signs >= 2 AND posts >= {signs.least_posts} AS is_automated"
-    )
+    typical_pace = habits.agg(F.percentile_approx("posts_per_day", 0.5)).first()[0] or 0
+    limits = {
+        "posts_per_day": min(signs.posts_per_day, signs.times_typical_pace * typical_pace),
+        "repeated_share": signs.repeated_share,
+        "link_share": signs.link_share,
+    }
+    shown = sum((F.col(habit) >= limit).cast("int") for habit, limit in limits.items())
+    is_automated = (shown >= signs.least_signs) & (F.col("posts") >= signs.least_posts)
+    known = accounts.join(habits, "author_id", "right")
+    return known.withColumns({"signs": shown, "is_automated": is_automated})
 
 
 def _habits(posts: DataFrame) -> DataFrame:
     # Posts from one template differ in their links, mentions and numbers.
-    wording = f"xxhash64(translate(array_join({tokenize('text')}, ' '), '0123456789', ''))"
-    wordings = summarize(
-        posts.where("author_id IS NOT NULL"),
-        ["author_id", f"IF(text IS NULL, post_id, {wording}) AS wording"],
-        POSTS,
-        f"count_if(size({link_hosts('text')}) > 0) AS with_links",
-        "min(coalesce(created_at, fetched_at)) AS first_post",
-        "max(coalesce(created_at, fetched_at)) AS last_post",
+    template = F.translate(F.array_join(tokenize("text"), " "), digits, "")
+    wording = F.when(F.isnull("text"), F.col("post_id")).otherwise(F.xxhash64(template))
+    written = F.coalesce("created_at", "fetched_at")
+    wordings = (
+        posts.where("author_id IS NOT NULL")
+        .groupBy("author_id", wording.alias("wording"))
+        .agg(
+            agg.count(),
+            F.count_if(F.size(link_hosts("text")) > 0).alias("with_links"),
+            F.min(written).alias("first_post"),
+            F.max(written).alias("last_post"),
+        )
     )
-    active_days = f"greatest({seconds_between('min(first_post)', 'max(last_post)')} / {DAY}, 1)"
-    return summarize(
-        wordings,
-        ["author_id"],
-        "sum(posts) AS posts",
-        f"sum(posts) / {active_days} AS posts_per_day",
-        "1 - count(*) / sum(posts) AS repeated_share",
-        "sum(with_links) / sum(posts) AS link_share",
+    total = F.sum("posts")
+    active_days = seconds_between(F.min("first_post"), F.max("last_post")) / DAY
+    return wordings.groupBy("author_id").agg(
+        total.alias("posts"),
+        (total / F.greatest(active_days, F.lit(1))).alias("posts_per_day"),
+        (1 - F.count("*") / total).alias("repeated_share"),
+        (F.sum("with_links") / total).alias("link_share"),
     )
 
 
 def mood_by_automation(scored_posts: DataFrame, flags: DataFrame) -> DataFrame:
     """Each day's mood among people and among automated accounts, side by side."""
     automated = checkpoint(flags.where("is_automated").select("author_id", "is_automated"))
-    marked = lookup(scored_posts.where("created_at IS NOT NULL"), automated, ["author_id"], "left")
-    keys = [f"{utc_day('created_at')} AS day", "is_automated IS NOT NULL AS is_automated"]
-    return summarize(marked, keys, *MOOD, AUTHORS)
+    return (
+        lookup(scored_posts.where("created_at IS NOT NULL"), automated, ["author_id"], "left")
+        .fillna({"is_automated": False})
+        .groupBy(utc_day("created_at").alias("day"), "is_automated")
+        .agg(*agg.mood(), agg.authors())
+    )

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import (
-    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
     MINUTE,
     micros_between,
     parse_created_at,
@@ -13,82 +16,95 @@ from postpulse.functions.clock import (
     seconds_between,
     utc_day,
 )
+from postpulse.functions.expressions import div
 from postpulse.operators.dedupe import first_fetches
-from postpulse.operators.frames import combine, compute_once, summarize
+from postpulse.operators.frames import combine, compute_once
 from postpulse.operators.joins import lookup
 from postpulse.operators.ordering import with_preceding
 from postpulse.operators.quantiles import exact_percentiles
 from postpulse.sources.workspace import checkpoint, materialize
 
-_MICROS = 1_000_000
+_LAG_PERCENTS = {"median_lag": 50, "p95_lag": 95, "max_lag": 100}
 _SLOTS_PER_CHUNK = 10_000
-_OFFSETS_PER_CHUNK = 2**18
+_OFFSETS_PER_CHUNK = 2**16
 
 
 def ingest_lag(search_results: DataFrame) -> DataFrame:
     """Per day of first fetch, the exact median, 95th percentile and maximum lag in seconds."""
-    first_seen = first_fetches(search_results, ["created_at", "fetched_at"])
-    lag = micros_between("created_at", "fetched_at")
-    lags = checkpoint(
-        first_seen.selectExpr(
-            f"{utc_day('fetched_at')} AS day", f"{lag} AS value", "1 AS frequency"
+    lags = materialize(
+        first_fetches(search_results, ["created_at", "fetched_at"]).select(
+            utc_day("fetched_at").alias("day"),
+            micros_between("created_at", "fetched_at").alias("value"),
         )
     )
-    counts = summarize(
-        lags,
-        ["day"],
-        "count(*) AS posts",
-        "count_if(value IS NULL) AS undated",
-        "count_if(value < 0) AS future_dated",
-        f"count_if(value > {3_600 * _MICROS}) AS over_an_hour",
+    lag = F.col("value")
+    counts = lags.groupBy("day").agg(
+        agg.count(),
+        F.count_if(lag.isNull()).alias("undated"),
+        F.count_if(lag < 0).alias("future_dated"),
+        F.count_if(lag > HOUR * MICROS_PER_SECOND).alias("over_an_hour"),
     )
-    names = {50: "median_lag", 95: "p95_lag", 100: "max_lag"}
-    found = exact_percentiles(lags.where("value >= 0"), ["day"], list(names), steps=[_MICROS])
-    percentiles = summarize(
-        found,
-        ["day"],
-        *(
-            f"max(value) FILTER (WHERE percent = {percent}) / {_MICROS} AS {name}"
-            for percent, name in names.items()
-        ),
+    percents = list(_LAG_PERCENTS.values())
+    percentiles = (
+        exact_percentiles(lags.where(lag >= 0), ["day"], percents, MICROS_PER_SECOND)
+        .groupBy("day")
+        .pivot("percent", percents)
+        .agg(F.max(lag) / MICROS_PER_SECOND)
+        .toDF("day", *_LAG_PERCENTS)
     )
     return counts.join(percentiles, "day", "left")
 
 
+def polling_overlap(search_results: DataFrame) -> DataFrame:
+    """Per day of first fetch, how many further fetches its posts caused and for how long."""
+    posts = search_results.groupBy("post_id").agg(
+        agg.count("fetches"),
+        utc_day(F.min("fetched_at")).alias("day"),
+        seconds_between(F.min("fetched_at"), F.max("fetched_at")).alias("span"),
+    )
+    is_repeated = F.col("fetches") > 1
+    return posts.groupBy("day").agg(
+        agg.count(),
+        *agg.sums("fetches"),
+        F.count_if(is_repeated).alias("repeated_posts"),
+        F.max("fetches").alias("most_fetches"),
+        (1 - F.count("*") / F.sum("fetches")).alias("wasted_share"),
+        F.avg(F.when(is_repeated, F.col("span"))).alias("avg_repeat_seconds"),
+    )
+
+
 def silent_periods(search_results: DataFrame, longer_than: int = 10 * MINUTE) -> DataFrame:
     """The stretches without any fetch, and how many posts written in each were fetched later."""
     gaps = checkpoint(_gaps(search_results, longer_than))
-    days = f"sequence({period_number('gap_start', DAY)}, {period_number('gap_end', DAY)})"
-    written = search_results.selectExpr(
-        "post_id", "created_at", "fetched_at", f"{period_number('created_at', DAY)} AS day"
-    )
-    recovered = lookup(written, gaps.selectExpr("*", f"explode({days}) AS day"), ["day"]).where(
+    hours = F.sequence(period_number("gap_start", HOUR), period_number("gap_end", HOUR))
+    written = search_results.withColumn("hour", period_number("created_at", HOUR))
+    recovered = lookup(written, gaps.withColumn("hour", F.explode(hours)), ["hour"]).where(
         "gap_start < created_at AND created_at < gap_end AND fetched_at >= gap_end"
     )
-    return summarize(
-        combine(gaps, recovered),
-        ["gap_start", "gap_end"],
-        f"{seconds_between('gap_start', 'gap_end')} AS gap_seconds",
-        "count(DISTINCT post_id) AS recovered_posts",
+    return (
+        combine(gaps, recovered)
+        .groupBy("gap_start", "gap_end")
+        .agg(
+            seconds_between("gap_start", "gap_end").alias("gap_seconds"),
+            agg.distinct("post_id", "recovered_posts"),
+        )
     )
 
 
 def _gaps(search_results: DataFrame, longer_than: int) -> DataFrame:
     """No gap fits into a slot as long as the limit, so only each slot's ends need ordering."""
-    slots = summarize(
-        search_results,
-        [f"{period_number('fetched_at', longer_than)} AS slot"],
-        "min(fetched_at) AS first_fetch",
-        "max(fetched_at) AS last_fetch",
+    slots = search_results.groupBy(period_number("fetched_at", longer_than).alias("slot")).agg(
+        F.min("fetched_at").alias("gap_end"), F.max("fetched_at").alias("last_fetch")
     )
     neighbors = with_preceding(
         checkpoint(slots),
         keys=[],
-        order="slot",
-        chunk=f"floor(slot / {_SLOTS_PER_CHUNK})",
+        order=["slot"],
+        chunk=div("slot", _SLOTS_PER_CHUNK),
         maxima={"gap_start": "last_fetch"},
-    ).selectExpr("gap_start", "first_fetch AS gap_end")
-    return neighbors.where(f"{micros_between('gap_start', 'gap_end')} > {longer_than * _MICROS}")
+    )
+    is_gap = micros_between("gap_start", "gap_end") > longer_than * MICROS_PER_SECOND
+    return neighbors.where(is_gap).select("gap_start", "gap_end")
 
 
 def lateness_profile(
@@ -104,18 +120,19 @@ def lateness_profile(
     ordered = with_preceding(
         materialize(plausible.select("partition_no", "msg_offset", "event_time")),
         keys=["partition_no"],
-        order="msg_offset",
-        chunk=f"msg_offset DIV {_OFFSETS_PER_CHUNK}",
+        order=["msg_offset"],
+        chunk=div("msg_offset", _OFFSETS_PER_CHUNK),
         maxima={"newest_seen": "event_time"},
-    )
-    lateness = micros_between("event_time", "newest_seen")
-    verdicts = ", ".join(
-        f"struct({minutes} AS allowance_minutes, count(*) AS messages, "
-        f"count_if({lateness} > {minutes * MINUTE * _MICROS}) AS too_late)"
-        for minutes in allowances_minutes
-    )
+    ).withColumn("lateness", micros_between("event_time", "newest_seen"))
+
+    def trial(minutes: int) -> Column:
+        too_late = F.count_if(F.col("lateness") > minutes * MINUTE * MICROS_PER_SECOND)
+        allowance = F.lit(minutes).alias("allowance_minutes")
+        return F.struct(allowance, agg.count("messages"), too_late.alias("too_late"))
+
     return (
-        summarize(ordered, ["partition_no"], f"array({verdicts}) AS verdicts")
-        .selectExpr("partition_no", "inline(verdicts)")
-        .selectExpr("*", "too_late / messages AS too_late_share")
+        ordered.groupBy("partition_no")
+        .agg(F.array(*map(trial, allowances_minutes)).alias("trials"))
+        .select("partition_no", F.inline("trials"))
+        .withColumn("too_late_share", F.col("too_late") / F.col("messages"))
     )

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import (
     HOUR,
     format_created_at,
@@ -12,15 +13,10 @@ from postpulse.functions.clock import (
     period_number,
     period_start,
 )
-from postpulse.functions.labels import (
-    AVG_POLARITY,
-    AVG_SUBJECTIVITY,
-    DOMINANT_SENTIMENT,
-    LABEL_COUNTS,
-    LABELS,
-)
-from postpulse.operators.frames import combine, summarize
+from postpulse.functions.expressions import div, or_zero
+from postpulse.functions.labels import LABELS, dominant_sentiment
 from postpulse.operators.ordering import (
+    descending,
     number_rows,
     numbered_top,
     top,
@@ -30,6 +26,7 @@ from postpulse.operators.ordering import (
 from postpulse.schemas import SCORE_COLUMNS
 from postpulse.sources.workspace import checkpoint
 
+# How many of the newest posts each part of the dashboard covers.
 METRICS_POSTS = 1_000
 LATEST_POSTS = 100
 FEED_POSTS = 20
@@ -46,102 +43,107 @@ NEWEST_FIRST = (
     "subjectivity",
 )
 
+_MEAN_DECIMALS = 3
+_FEED_DECIMALS = 2
 _HOURS_PER_CHUNK = 24 * 365
 
 
 def label_statistics(posts: DataFrame) -> DataFrame:
     """The count and mean scores of each label that occurs. Works on streams too."""
-    return summarize(posts, ["sentiment"], "count(*) AS count", AVG_POLARITY, AVG_SUBJECTIVITY)
+    return posts.groupBy("sentiment").agg(agg.count("count"), *agg.mean_scores())
+
+
+def monitor_view(posts: DataFrame) -> DataFrame:
+    """What a person watching the stream wants to see of each post."""
+    return posts.select("text", *SCORE_COLUMNS)
 
 
 def latest(posts: DataFrame, limit: int = LATEST_POSTS) -> DataFrame:
-    """The newest posts in order, numbered by ``position``."""
-    return numbered_top(posts, NEWEST_FIRST, limit)
+    """The newest posts in order, numbered by ``position``.
+
+    A first look at the ingest times alone tells how far back these posts reach. With that bound
+    the scan skips the rest of the history, whose texts are nearly all of the table.
+    """
+    times = top(posts.select("timestamp"), descending(["timestamp"]), limit)
+    found, oldest = times.agg(F.count("timestamp"), F.min("timestamp")).first()
+    candidates = posts.where(F.col("timestamp") >= oldest) if found == limit else posts
+    order = [name for name in NEWEST_FIRST if name in posts.columns]
+    return numbered_top(candidates, descending(order), limit)
 
 
-def metrics(posts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def metrics(posts: DataFrame, keys: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
     """Count, mean scores, label counts and dominant label; zeros and ``N/A`` without posts."""
-    return summarize(
-        posts,
-        keys,
-        "count(*) AS total_posts",
-        "coalesce(avg(polarity), 0) AS avg_polarity",
-        "coalesce(avg(subjectivity), 0) AS avg_subjectivity",
-        *LABEL_COUNTS,
-    ).selectExpr("*", DOMINANT_SENTIMENT)
+    totals = posts.groupBy(*keys).agg(
+        agg.count("total_posts"), *agg.mean_scores(), *agg.label_counts(), *more
+    )
+    return totals.fillna(0, ["avg_polarity", "avg_subjectivity"]).select("*", dominant_sentiment())
 
 
 def recent_metrics(posts: DataFrame, limit: int | None = METRICS_POSTS) -> DataFrame:
     """The metrics of the newest posts, or of all if ``limit`` is None, with the means as shown."""
-    return metrics(posts if limit is None else top(posts, NEWEST_FIRST, limit)).selectExpr(
-        "*",
-        "round(avg_polarity, 3) AS polarity_shown",
-        "round(avg_subjectivity, 3) AS subjectivity_shown",
-    )
+    shown = {
+        f"{score}_shown": F.round(f"avg_{score}", _MEAN_DECIMALS)
+        for score in ("polarity", "subjectivity")
+    }
+    return metrics(posts if limit is None else latest(posts, limit)).withColumns(shown)
 
 
 def as_document(flat_metrics: DataFrame) -> DataFrame:
     """Metrics in the nested shape in which a dashboard page takes them as JSON."""
-    distribution = ", ".join(f"{label.lower()} AS {label}" for label in LABELS)
-    return flat_metrics.selectExpr(
+    distribution = F.struct(*(F.col(label.lower()).alias(label) for label in LABELS))
+    return flat_metrics.select(
         "total_posts",
         "avg_polarity",
         "avg_subjectivity",
-        f"struct({distribution}) AS sentiment_distribution",
+        distribution.alias("sentiment_distribution"),
         "dominant_sentiment",
     )
 
 
-def monitor_view(posts: DataFrame) -> DataFrame:
-    """What a person watching the stream wants to see of each post."""
-    return posts.select("text", *SCORE_COLUMNS)
+def feed(posts: DataFrame, limit: int = FEED_POSTS) -> DataFrame:
+    """The newest posts for display; see ``feed_view``."""
+    return feed_view(latest(posts, limit))
 
 
-def feed(
-    posts: DataFrame, limit: int = FEED_POSTS, order: Sequence[str] = NEWEST_FIRST
-) -> DataFrame:
-    """The newest posts for display. Their ``timestamp`` is the time of writing, as text.
+def feed_view(numbered_posts: DataFrame) -> DataFrame:
+    """Posts as the feed shows them. Their ``timestamp`` is the time of writing, as text.
 
     Only a table that has no ``created_at`` column at all shows the current time instead.
     """
-    now = format_created_at("current_timestamp()")
-    written = "created_at" if "created_at" in posts.columns else now
-    known_order = [name for name in order if name in posts.columns]
-    return numbered_top(posts, known_order, limit).selectExpr(
+    is_dated = "created_at" in numbered_posts.columns
+    written = F.col("created_at") if is_dated else format_created_at(F.current_timestamp())
+    return numbered_posts.select(
         "position",
         "text",
         *SCORE_COLUMNS,
-        "round(polarity, 2) AS polarity_shown",
-        f"{written} AS timestamp",
+        F.round("polarity", _FEED_DECIMALS).alias("polarity_shown"),
+        written.alias("timestamp"),
     )
 
 
 def label_shares(posts: DataFrame, limit: int = METRICS_POSTS) -> DataFrame:
     """Each label's count and percentage among the newest posts and among all of them."""
-    recent = top(posts, NEWEST_FIRST, limit).selectExpr("sentiment", "1 AS in_recent")
-    every_label = posts.sparkSession.sql(
-        f"SELECT posexplode(array{LABELS}) AS (place, sentiment)"
-    )
-    counts = summarize(
-        combine(recent, posts.selectExpr("sentiment", "1 AS in_all"), every_label),
-        ["sentiment"],
-        "max(place) + 1 AS position",
-        "count(in_recent) AS recent_posts",
-        "count(in_all) AS all_posts",
-    )
+    recent = latest(posts, limit).select("sentiment", F.lit("recent").alias("scope"))
+    scoped = recent.union(posts.select("sentiment", F.lit("all")))
 
-    def with_percent(scope: str) -> tuple[str, str]:
-        share = f"try_divide(100D * {scope}_posts, sum({scope}_posts) OVER ())"
-        return f"{scope}_posts", f"coalesce({share}, 0) AS {scope}_percent"
+    def shares(position: int, label: str) -> Column:
+        fields = [F.lit(label).alias("sentiment"), F.lit(position).alias("position")]
+        for scope in ("recent", "all"):
+            in_scope = F.col("scope") == scope
+            labeled = F.count_if(in_scope & (F.col("sentiment") == label))
+            percent = or_zero(F.try_divide(100.0 * labeled, F.count_if(in_scope)))
+            fields += [labeled.alias(f"{scope}_posts"), percent.alias(f"{scope}_percent")]
+        return F.struct(*fields)
 
-    return counts.selectExpr("sentiment", "position", *with_percent("recent"), *with_percent("all"))
+    per_label = F.array(*(shares(*numbered) for numbered in enumerate(LABELS, start=1)))
+    return scoped.agg(per_label.alias("labels")).select(F.inline("labels"))
 
 
 def paged_history(posts: DataFrame, page_size: int = FEED_POSTS) -> DataFrame:
     """All posts newest first, each with its ``position`` and the ``page`` that it falls on."""
-    numbered = number_rows(posts, [F.desc(name) for name in NEWEST_FIRST])
-    page = f"(position - 1) DIV {page_size} + 1 AS page"
-    return numbered.selectExpr("position", page, "* EXCEPT (position)")
+    page = div(F.col("position") - 1, page_size) + 1
+    numbered = number_rows(posts, descending(NEWEST_FIRST))
+    return numbered.select("position", page.alias("page"), *posts.columns)
 
 
 def metrics_by_hour(posts: DataFrame, limit: int = METRICS_POSTS) -> DataFrame:
@@ -150,25 +152,28 @@ def metrics_by_hour(posts: DataFrame, limit: int = METRICS_POSTS) -> DataFrame:
     Only an hour's own newest posts can ever be shown. These are numbered across all hours, which
     makes every past view a range of consecutive numbers that lies in at most two blocks.
     """
-    hourly = posts.selectExpr("*", f"{period_number(ingest_time('timestamp'), HOUR)} AS hour")
-    order = ", ".join(f"{name} DESC" for name in NEWEST_FIRST)
-    ranked = top_per_group(hourly.where("hour IS NOT NULL"), ["hour"], order, limit)
+    hourly = posts.withColumn("hour", period_number(ingest_time("timestamp"), HOUR))
+    ranked = top_per_group(hourly.dropna(subset="hour"), ["hour"], descending(NEWEST_FIRST), limit)
     candidates = checkpoint(ranked.select("hour", "position", *SCORE_COLUMNS))
-    hours = with_preceding(
-        summarize(candidates, ["hour"], "count(*) AS candidates"),
-        keys=[],
-        order="hour DESC",
-        chunk=f"-(hour DIV {_HOURS_PER_CHUNK})",
-        sums={"newer": "candidates"},
+    hours = checkpoint(
+        with_preceding(
+            candidates.groupBy("hour").agg(agg.count()),
+            keys=[],
+            order=[F.desc("hour")],
+            chunk=-div("hour", _HOURS_PER_CHUNK),
+            sums={"first_number": "posts"},
+        )
     )
-    hours = checkpoint(hours)
-    numbered = candidates.join(hours, "hour").selectExpr(
-        "newer + position - 1 AS number", f"number DIV {limit} AS block", *SCORE_COLUMNS
+    numbered = (
+        candidates.join(hours, "hour")
+        .selectExpr("first_number + position - 1 AS number", *SCORE_COLUMNS)
+        .withColumn("block", div("number", limit))
     )
-    views = hours.selectExpr(
-        f"{period_start('hour + 1', HOUR)} AS as_of",
-        "newer AS first_number",
-        f"explode(sequence(newer DIV {limit}, (newer + {limit - 1}) DIV {limit})) AS block",
+    first, last = F.col("first_number"), F.col("first_number") + (limit - 1)
+    views = hours.select(
+        period_start(F.col("hour") + 1, HOUR).alias("as_of"),
+        first,
+        F.explode(F.sequence(div(first, limit), div(last, limit))).alias("block"),
     )
-    shown = views.join(numbered, "block").where(f"number - first_number BETWEEN 0 AND {limit - 1}")
+    shown = views.join(numbered, "block").where(F.col("number").between(first, last))
     return metrics(shown, ["as_of"])

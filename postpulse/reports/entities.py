@@ -1,41 +1,60 @@
-"""Attributing sentiment to the hashtags, accounts and sites that posts name."""
+"""Attributing sentiment to the hashtags, accounts, sites and emoji in posts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postpulse.functions.entities import hashtags, is_repost, link_hosts, mentions
-from postpulse.functions.labels import MOOD
-from postpulse.functions.sql import tally
-from postpulse.operators.frames import summarize
+from postpulse.functions import aggregates as agg
+from postpulse.functions.entities import (
+    each_mention,
+    emoji,
+    hashtags,
+    is_repost,
+    link_hosts,
+    mentions,
+)
+from postpulse.functions.expressions import tally
+from postpulse.functions.labels import dominant_sentiment
 
 
 def post_entities(search_results: DataFrame) -> DataFrame:
     """Each post's hashtags, mentions and link hosts, and how often one fetch shows each at most."""
     finders = {"hashtag": hashtags, "mention": mentions, "host": link_hosts}
-    kinds = ", ".join(
-        f"struct('{kind}' AS kind, {find('text')} AS found)" for kind, find in finders.items()
+    kinds = (
+        F.struct(F.lit(kind).alias("kind"), find("text").alias("found"))
+        for kind, find in finders.items()
     )
-    counted = (
-        search_results.selectExpr("post_id", f"inline(array({kinds}))")
-        .where("size(found) > 0")
-        .selectExpr("post_id", "kind", f"inline({tally('found')}) AS (entity, occurrences)")
+    return (
+        search_results.select("post_id", F.inline(F.array(*kinds)))
+        .where(F.size("found") > 0)
+        .select("post_id", "kind", F.inline(tally("found")).alias("entity", "occurrences"))
+        .groupBy("post_id", "kind", "entity")
+        .agg(F.max("occurrences").alias("occurrences"))
     )
-    return summarize(counted, ["post_id", "kind", "entity"], "max(occurrences) AS occurrences")
 
 
 def accounts_by_name(accounts: DataFrame) -> DataFrame:
     """The account that each lower-cased ``name`` stands for: of several, the least id."""
-    owners = summarize(
-        accounts, ["lower(username) AS name"], "min(struct(author_id, followers_count)) AS owner"
+    return accounts.groupBy(F.lower("username").alias("name")).agg(
+        F.min("author_id").alias("account_id"),
+        F.min_by("followers_count", "author_id").alias("followers_count"),
     )
-    return owners.selectExpr("name", "owner.author_id AS account_id", "owner.followers_count")
 
 
 def mood_by_mention(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The mood of the posts that name each account. A repost's source is not being talked about."""
-    named = posts.where(f"NOT {is_repost('text')}").selectExpr(
-        f"explode(array_distinct({mentions('text')})) AS name", "polarity", "sentiment"
-    )
-    moods = summarize(named, ["name"], *MOOD)
-    return accounts_by_name(accounts).join(moods, "name", "right").withColumnRenamed(
-        "name", "username"
-    )
+    named = posts.where(~is_repost("text")).select(each_mention("text"), "polarity", "sentiment")
+    moods = named.groupBy("name").agg(*agg.mood())
+    owned = accounts_by_name(accounts).join(moods, "name", "right")
+    return owned.withColumnRenamed("name", "username")
+
+
+def mood_by_host(posts: DataFrame) -> DataFrame:
+    """How many people link to each site and how they feel when they do."""
+    linked = posts.withColumn("host", F.explode(F.array_distinct(link_hosts("text"))))
+    return linked.groupBy("host").agg(*agg.mood(), agg.authors()).select("*", dominant_sentiment())
+
+
+def mood_by_emoji(posts: DataFrame) -> DataFrame:
+    """The mood of the words around each emoji, which cleaning deletes before any scoring."""
+    pictured = posts.withColumn("emoji", F.explode(F.array_distinct(emoji("text"))))
+    return pictured.groupBy("emoji").agg(*agg.mood()).select("*", dominant_sentiment())

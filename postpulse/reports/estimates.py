@@ -3,19 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions import sketches
 from postpulse.functions.clock import utc_day
-from postpulse.functions.entities import distinct_hashtags
-from postpulse.functions.labels import LABEL_COUNTS, LABELS, POSTS
-from postpulse.functions.text import tokenize
-from postpulse.operators.frames import dated, summarize
-from postpulse.operators.ordering import over
+from postpulse.functions.entities import each_hashtag
+from postpulse.functions.labels import each_label_count
+from postpulse.operators.frames import dated, in_few_tasks
+from postpulse.operators.scoring import with_tokens
 from postpulse.operators.search import TopicRules
+from postpulse.schemas import POSITION_COLUMNS
 from postpulse.sources.workspace import checkpoint
 
-_DAY = f"{utc_day('event_time')} AS day"
 _QUANTILE_ACCURACY = 1_000
 _FREQUENT_ITEMS_ERROR = 3.5
 _Z_95 = 1.96
@@ -23,22 +24,24 @@ _Z_95 = 1.96
 
 def daily_author_sketches(posts: DataFrame) -> DataFrame:
     """Per hashtag and day, the exact number of ``posts`` and a sketch of their ``authors``."""
-    tagged = dated(posts.where("author_id IS NOT NULL AND contains(text, '#')")).selectExpr(
-        f"explode({distinct_hashtags('text')}) AS hashtag", _DAY, "author_id"
+    return (
+        dated(posts.where("author_id IS NOT NULL AND contains(text, '#')"))
+        .select(each_hashtag("text"), utc_day("event_time").alias("day"), "author_id")
+        .groupBy("hashtag", "day")
+        .agg(agg.count(), sketches.distinct_sketch("author_id").alias("authors"))
     )
-    authors = f"{sketches.distinct_sketch('author_id')} AS authors"
-    return summarize(tagged, ["hashtag", "day"], POSTS, authors)
 
 
 def rolling_authors(daily_sketches: DataFrame, days: int = 7) -> DataFrame:
     """Each hashtag's authors on a day and over the days up to it, from the sketches alone."""
-    span = over(["hashtag"], "unix_date(day)", f"RANGE {days - 1} PRECEDING")
-    return daily_sketches.selectExpr(
+    span = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    merged = F.hll_union_agg("authors").over(span)
+    return daily_sketches.select(
         "hashtag",
         "day",
         "posts",
-        "hll_sketch_estimate(authors) AS approx_authors",
-        f"hll_sketch_estimate(hll_union_agg(authors) {span}) AS approx_authors_{days}d",
+        F.hll_sketch_estimate("authors").alias("approx_authors"),
+        F.hll_sketch_estimate(merged).alias(f"approx_authors_{days}d"),
     )
 
 
@@ -48,36 +51,31 @@ def audience_overlap(posts: DataFrame, rules: TopicRules) -> DataFrame:
     Posts are reduced to one sketch per topic before anything is paired, so the pairing is exactly
     as large as the answer and does not grow with the posts.
     """
-    audiences = summarize(
-        rules.by_topic(posts.where("author_id IS NOT NULL")),
-        ["topic"],
-        f"{sketches.overlap_sketch('author_id')} AS audience",
-    )
-    topics = checkpoint(audiences.selectExpr("*", f"row_number() {over([], 'topic')} AS number"))
-    earlier = topics.selectExpr("number", "topic AS topic_a", "audience AS a")
-    later = topics.where("number > 1").selectExpr(
-        "explode(sequence(1, number - 1)) AS number", "topic AS topic_b", "audience AS b"
-    )
-    return earlier.join(later, "number").selectExpr(
-        "topic_a",
-        "topic_b",
-        f"{sketches.estimate_union('a', 'b')} AS approx_either",
-        f"least({sketches.estimate_intersection('a', 'b')}, approx_either) AS approx_both",
+    audiences = (
+        in_few_tasks(rules.by_topic(posts.where("author_id IS NOT NULL")))
+        .groupBy("topic")
+        .agg(sketches.overlap_sketch("author_id").alias("audience"))
     )
+    topics = checkpoint(audiences.select(F.row_number().over(Window.orderBy("topic")), "*"))
+    earlier, later = topics.toDF("number", "topic_a", "a"), topics.toDF("number", "topic_b", "b")
+    earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
+    pairs = earlier.join(later.where("number > 1").withColumn("number", earlier_numbers), "number")
+    either, both = sketches.estimate_union("a", "b"), sketches.estimate_intersection("a", "b")
+    estimates = {"approx_either": either, "approx_both": F.least(both, either)}
+    return pairs.withColumns(estimates).select("topic_a", "topic_b", *estimates)
 
 
 def polarity_bands(posts: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Each day's polarity percentiles, off by at most a thousandth of the day's posts in rank."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    days = summarize(
-        dated(posts.where("polarity IS NOT NULL")),
-        [_DAY],
-        POSTS,
-        f"percentile_approx(polarity, array({fractions}), {_QUANTILE_ACCURACY}) AS bands",
+    fractions = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("polarity", fractions, _QUANTILE_ACCURACY)
+    return (
+        dated(posts.where("polarity IS NOT NULL"))
+        .groupBy(utc_day("event_time").alias("day"))
+        .agg(agg.count(), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("bands"))
+        .select("*", F.explode("bands").alias("percentile", "approx_polarity"))
+        .select("day", "percentile", "posts", "approx_polarity")
     )
-    bands = f"map_from_arrays(array({', '.join(map(str, percents))}), bands)"
-    exploded = days.selectExpr("*", f"explode({bands}) AS (percentile, approx_polarity)")
-    return exploded.select("day", "percentile", "posts", "approx_polarity")
 
 
 def frequent_words(posts: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
@@ -88,36 +86,30 @@ def frequent_words(posts: DataFrame, share: float = 0.005, slack: float = 0.001)
     """
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / (slack / 2))
     most_words = math.ceil(1 / (share - slack))
-    labels = summarize(
-        posts.selectExpr("sentiment", f"explode({tokenize('text')}) AS token"),
-        ["sentiment"],
-        "count(*) AS total_tokens",
-        f"approx_top_k(token, {most_words}, {counters}) AS leaders",
-    )
-    words = labels.selectExpr(
-        "sentiment", "inline(leaders) AS (word, approx_count)", "total_tokens"
+    leaders = F.call_function("approx_top_k", F.col("token"), F.lit(most_words), F.lit(counters))
+    return (
+        in_few_tasks(with_tokens(posts))
+        .select("sentiment", F.explode("tokens").alias("token"))
+        .groupBy("sentiment")
+        .agg(leaders.alias("leaders"), agg.count("total_tokens"))
+        .select("sentiment", F.inline("leaders").alias("word", "approx_count"), "total_tokens")
+        .where(F.col("approx_count") >= (share - slack / 2) * F.col("total_tokens"))
     )
-    return words.where(f"approx_count >= {share - slack / 2}D * total_tokens")
 
 
 def sample_messages(messages: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """A random sample that depends on nothing but the seed and each message's position."""
-    draw = f"shiftrightunsigned(xxhash64({seed}L, partition_no, msg_offset), 11) / {2**53}"
-    return messages.where(f"{draw} < {fraction}D")
+    draw = F.xxhash64(F.lit(seed), *POSITION_COLUMNS) / float(2**64) + 0.5
+    return messages.where(draw < fraction)
 
 
 def shares_with_margin(scored_sample: DataFrame) -> DataFrame:
     """Each label's share of a sample, with its 95% margin of error."""
-    per_label = ", ".join(f"'{label}', {label.lower()}" for label in LABELS)
+    share = F.try_divide("sampled", "sample_size")
+    margin = _Z_95 * F.sqrt(F.try_divide(share * (1 - share), "sample_size"))
     return (
-        scored_sample.selectExpr("count(*) AS sample_size", *LABEL_COUNTS)
-        .selectExpr("sample_size", f"stack(3, {per_label}) AS (sentiment, sampled)")
-        .selectExpr(
-            "sentiment",
-            "sample_size",
-            "sampled",
-            "try_divide(sampled, sample_size) AS approx_share",
-            f"{_Z_95}D * sqrt(try_divide(approx_share * (1 - approx_share), sample_size))"
-            " AS margin",
-        )
+        scored_sample.agg(agg.count("sample_size"), *agg.label_counts())
+        .select("sample_size", each_label_count("sampled"))
+        .select("sentiment", "sample_size", "sampled")
+        .withColumns({"approx_share": share, "margin": margin})
     )

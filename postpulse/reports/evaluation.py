@@ -1,54 +1,57 @@
 """How good the scores are: against people's judgments, another scorer or another lexicon."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from postpulse.functions.labels import LABELS, POSTS, classify
+from postpulse.functions import aggregates as agg
+from postpulse.functions.labels import LABELS, NEUTRAL, classify
 from postpulse.functions.text import language_code
-from postpulse.operators.frames import combine, summarize
+from postpulse.operators.frames import combine
 from postpulse.operators.scoring import Lexicon, score, score_tokens, with_tokens
 
 
 def judged(labeled_posts: DataFrame) -> DataFrame:
     """The posts to which a person gave one of the three labels."""
-    return labeled_posts.where(f"hand_label IN {LABELS}")
+    return labeled_posts.where(F.col("hand_label").isin(*LABELS))
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Per ``hand_label``, the labels that the scorer gave, with recall, precision and F1."""
-    every_label = scored.sparkSession.sql(f"SELECT explode(array{LABELS}) AS hand_label")
-    matrix = summarize(
-        combine(scored.select("hand_label", "sentiment"), every_label),
-        ["hand_label"],
-        "count(sentiment) AS posts",
-        *(f"count_if(sentiment = '{label}') AS as_{label.lower()}" for label in LABELS),
-        "count_if(sentiment = hand_label) AS agreed",
-    )
-    given = " ".join(f"WHEN '{label}' THEN sum(as_{label.lower()}) OVER ()" for label in LABELS)
-    return matrix.selectExpr("*", f"CASE hand_label {given} END AS given").selectExpr(
-        "* EXCEPT (agreed, given)",
-        "try_divide(agreed, posts) AS recall_score",
-        "try_divide(agreed, given) AS precision_score",
-        "try_divide(2 * agreed, posts + given) AS f1_score",
-    )
+    given = {label: F.col("sentiment") == label for label in LABELS}
+
+    def matrix_row(label: str) -> Column:
+        is_meant = F.col("hand_label") == label
+        cells = {other: F.count_if(is_meant & given[other]) for other in LABELS}
+        meant, called, agreed = F.count_if(is_meant), F.count_if(given[label]), cells[label]
+        return F.struct(
+            F.lit(label).alias("hand_label"),
+            meant.alias("posts"),
+            *(cell.alias(f"as_{other.lower()}") for other, cell in cells.items()),
+            F.try_divide(agreed, meant).alias("recall_score"),
+            F.try_divide(agreed, called).alias("precision_score"),
+            F.try_divide(2 * agreed, meant + called).alias("f1_score"),
+        )
+
+    return scored.agg(F.array(*map(matrix_row, LABELS)).alias("matrix")).select(F.inline("matrix"))
 
 
 def threshold_sweep(scored: DataFrame, widest_hundredths: int = 50) -> DataFrame:
     """The accuracy of every neutral band from 0 up, in steps of a hundredth."""
-    thresholds = f"explode(sequence(0, {widest_hundredths})) AS threshold_hundredths"
+    step = "threshold_hundredths"
+    each_step = F.explode(F.sequence(F.lit(0), F.lit(widest_hundredths))).alias(step)
     # Scores repeat a lot, so thresholds are tried on the different ones rather than on each post.
-    trials = summarize(scored, ["hand_label", "polarity"], POSTS).selectExpr("*", thresholds)
-    label = classify("polarity", "threshold_hundredths / 100")
-    outcomes = summarize(
-        combine(trials, scored.sparkSession.sql(f"SELECT {thresholds}, 0L AS posts")),
-        ["threshold_hundredths"],
-        f"sum(IF({label} = 'Neutral', posts, 0)) AS neutral",
-        f"sum(IF({label} = hand_label, posts, 0)) AS correct",
-        "sum(posts) AS posts",
-    )
-    return outcomes.selectExpr(
-        "* EXCEPT (posts)",
-        "try_divide(correct, posts) AS accuracy",
-        "row_number() OVER (ORDER BY correct DESC, threshold_hundredths) = 1 AS is_best",
+    trials = scored.groupBy("hand_label", "polarity").agg(agg.count()).select("*", each_step)
+    label = classify("polarity", F.col(step) / 100)
+    correct = agg.sum_if(label == F.col("hand_label"), "posts")
+    return (
+        combine(trials, scored.sparkSession.range(1, numPartitions=1).select(each_step))
+        .groupBy(step)
+        .agg(
+            agg.sum_if(label == NEUTRAL, "posts").alias("neutral"),
+            correct.alias("correct"),
+            F.try_divide(correct, F.sum("posts")).alias("accuracy"),
+        )
+        .withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("correct"), step)) == 1)
     )
 
 
@@ -57,21 +60,27 @@ def _set_scores_aside(posts: DataFrame) -> DataFrame:
     return posts.drop("subjectivity").withColumnsRenamed(renamed)
 
 
+def _correlation(first: str, second: str) -> Column:
+    """Pearson's coefficient, or null where a constant side would make ``corr`` fail."""
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    spreads = F.stddev_pop(first) * F.stddev_pop(second)
+    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), spreads))
+
+
 def agreement_with_stored(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per language, how closely the lexicon reproduces the scores that posts already have."""
-    comparable = posts.where("text IS NOT NULL AND polarity IS NOT NULL")
-    both_vary = "min(polarity) < max(polarity) AND min(old_polarity) < max(old_polarity)"
-    pearson = """try_divide(
-        covar_pop(polarity, old_polarity), stddev_pop(polarity) * stddev_pop(old_polarity))"""
-    return summarize(
-        score(_set_scores_aside(comparable), lexicon),
-        [f"{language_code('lang')} AS lang"],
-        POSTS,
-        "count_if(sentiment = old_sentiment) AS same_label",
-        "count_if(sentiment <> old_sentiment AND 'Neutral' NOT IN (sentiment, old_sentiment))"
-        " AS opposite_label",
-        "avg(abs(polarity - old_polarity)) AS mean_abs_difference",
-        f"IF({both_vary}, {pearson}, NULL) AS correlation",
+    comparable = _set_scores_aside(posts.where("text IS NOT NULL AND polarity IS NOT NULL"))
+    old, new = F.col("old_sentiment"), F.col("sentiment")
+    return (
+        score(comparable, lexicon)
+        .groupBy(language_code("lang").alias("lang"))
+        .agg(
+            agg.count(),
+            F.count_if(old == new).alias("same_label"),
+            F.count_if((old != new) & (old != NEUTRAL) & (new != NEUTRAL)).alias("opposite_label"),
+            F.avg(F.abs(F.col("polarity") - F.col("old_polarity"))).alias("mean_abs_difference"),
+            _correlation("polarity", "old_polarity").alias("correlation"),
+        )
     )
 
 
@@ -83,23 +92,18 @@ def rescore(posts: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
 
 def label_moves(rescored: DataFrame) -> DataFrame:
     """How many rescored posts went from each label to each."""
-    return summarize(
-        rescored,
-        ["old_sentiment", "sentiment AS new_sentiment"],
-        POSTS,
-        "avg(old_polarity) AS avg_old_polarity",
-        "avg(polarity) AS avg_new_polarity",
+    return rescored.groupBy("old_sentiment", F.col("sentiment").alias("new_sentiment")).agg(
+        agg.count(), agg.mean("old_polarity"), F.avg("polarity").alias("avg_new_polarity")
     )
 
 
 def accuracy_change(rescored: DataFrame) -> DataFrame:
     """Per ``hand_label``, how many posts each lexicon gets right, and how many only one does."""
-    return summarize(
-        rescored,
-        ["hand_label"],
-        POSTS,
-        "count_if(old_sentiment = hand_label) AS correct_before",
-        "count_if(sentiment = hand_label) AS correct_after",
-        "count_if(sentiment = hand_label AND old_sentiment <> hand_label) AS gained",
-        "count_if(sentiment <> hand_label AND old_sentiment = hand_label) AS lost",
+    before, after = (F.col(name) == F.col("hand_label") for name in ("old_sentiment", "sentiment"))
+    return rescored.groupBy("hand_label").agg(
+        agg.count(),
+        F.count_if(before).alias("correct_before"),
+        F.count_if(after).alias("correct_after"),
+        F.count_if(after & ~before).alias("gained"),
+        F.count_if(before & ~after).alias("lost"),
     )

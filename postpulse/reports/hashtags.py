@@ -1,40 +1,45 @@
 """Hashtags: their mood, their rise, and the conversations that they form together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import utc_day
-from postpulse.functions.entities import distinct_hashtags
-from postpulse.functions.labels import AUTHORS, AVG_POLARITY, DOMINANT_SENTIMENT, MOOD, POSTS
-from postpulse.operators.frames import dated, summarize
+from postpulse.functions.entities import each_hashtag, hashtags
+from postpulse.functions.expressions import or_zero
+from postpulse.functions.labels import dominant_sentiment
+from postpulse.operators.frames import combine, dated
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.joins import fits_broadcast, lookup
-from postpulse.operators.ordering import over, top_per_group
+from postpulse.operators.ordering import top_per_group
 from postpulse.sources.workspace import checkpoint
 
-_HASHTAG = f"explode({distinct_hashtags('text')}) AS hashtag"
-_SET_TOTALS = ("posts", "scored", "polarity")
-_MEAN_POLARITY = "try_divide(sum(polarity), sum(scored))"
+_SET_TOTALS = ("posts", "polarity_sum", "polarity_count")
 
 
 def mood_by_hashtag(posts: DataFrame) -> DataFrame:
     """How many people use each hashtag and how they feel."""
-    tagged = posts.selectExpr(_HASHTAG, "author_id", "polarity", "sentiment")
-    return summarize(tagged, ["hashtag"], *MOOD, AUTHORS).selectExpr("*", DOMINANT_SENTIMENT)
+    return (
+        posts.select(each_hashtag("text"), "author_id", "polarity", "sentiment")
+        .groupBy("hashtag")
+        .agg(*agg.mood(), agg.authors())
+        .select("*", dominant_sentiment())
+    )
 
 
 def rising_hashtags(posts: DataFrame, limit: int = 10) -> DataFrame:
     """Each day's hashtags with the steepest growth over the day before."""
-    tagged = dated(posts).selectExpr(f"{utc_day('event_time')} AS day", _HASHTAG, "polarity")
-    day_before = over(["hashtag"], "unix_date(day)", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
-    compared = summarize(tagged, ["day", "hashtag"], POSTS, AVG_POLARITY).selectExpr(
-        "day",
-        "hashtag",
-        "posts",
-        f"coalesce(sum(posts) {day_before}, 0) AS previous_posts",
-        "(posts + 1) / (previous_posts + 1) AS growth",
-        "avg_polarity",
+    day_before = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    compared = (
+        dated(posts)
+        .select(utc_day("event_time").alias("day"), each_hashtag("text"), "polarity")
+        .groupBy("day", "hashtag")
+        .agg(agg.count(), agg.mean("polarity"))
+        .withColumn("previous_posts", or_zero(F.sum("posts").over(day_before)))
+        .withColumn("growth", (F.col("posts") + 1) / (F.col("previous_posts") + 1))
+        .select("day", "hashtag", "posts", "previous_posts", "growth", "avg_polarity")
     )
-    return top_per_group(compared, ["day"], "growth DESC, posts DESC, hashtag", limit)
+    return top_per_group(compared, ["day"], [F.desc("growth"), F.desc("posts"), "hashtag"], limit)
 
 
 def paired_hashtags(posts: DataFrame, least_posts: int = 2) -> DataFrame:
@@ -47,28 +52,26 @@ def conversations(posts: DataFrame, least_posts: int = 2, least_jaccard: float =
     """Every hashtag with the cluster that chains of closely paired hashtags put it in."""
     memberships = _memberships(posts)
     usage = _usage(memberships)
-    links = _pairs(memberships, usage, least_posts).where(f"jaccard >= {least_jaccard}D")
+    links = _pairs(memberships, usage, least_posts).where(F.col("jaccard") >= least_jaccard)
     components = connected_components(links.selectExpr("hashtag_a AS src", "hashtag_b AS dst"))
     members = checkpoint(
-        usage.join(components.withColumnRenamed("id", "hashtag"), "hashtag", "left").selectExpr(
-            "hashtag", "coalesce(component, hashtag) AS cluster_name"
+        usage.join(components.withColumnRenamed("id", "hashtag"), "hashtag", "left").select(
+            "hashtag", F.coalesce("component", "hashtag").alias("cluster_name")
         )
     )
     small = fits_broadcast(members)
-    sets_per_cluster = (
-        lookup(memberships, members, ["hashtag"], small=small).drop("hashtag").distinct()
-    )
-    clusters = summarize(members, ["cluster_name"], "count(*) AS cluster_size").join(
-        summarize(
-            sets_per_cluster,
-            ["cluster_name"],
-            "sum(posts) AS cluster_posts",
-            f"{_MEAN_POLARITY} AS cluster_polarity",
-        ),
-        "cluster_name",
+    sets = lookup(memberships, members, ["hashtag"], small=small).drop("hashtag").distinct()
+    clusters = (
+        combine(members, sets)
+        .groupBy("cluster_name")
+        .agg(
+            F.count("hashtag").alias("cluster_size"),
+            F.sum("posts").alias("cluster_posts"),
+            agg.mean_of_parts("polarity", "cluster_polarity"),
+        )
     )
     described = lookup(members, clusters, ["cluster_name"], small=small)
-    return described.selectExpr("hashtag", "* EXCEPT (hashtag)")
+    return described.select("hashtag", *clusters.columns)
 
 
 def _memberships(posts: DataFrame) -> DataFrame:
@@ -76,16 +79,14 @@ def _memberships(posts: DataFrame) -> DataFrame:
 
     Posts with the same hashtags, such as a million copies, are handled once from here on.
     """
-    tagged = posts.selectExpr(f"sort_array({distinct_hashtags('text')}) AS hashtags", "polarity")
-    sets = summarize(
-        tagged, ["hashtags"], POSTS, "count(polarity) AS scored", "sum(polarity) AS polarity"
-    )
-    numbered = checkpoint(sets.selectExpr("*", "monotonically_increasing_id() AS set_id"))
-    return numbered.selectExpr("set_id", *_SET_TOTALS, "explode(hashtags) AS hashtag")
+    tags = F.sort_array(F.array_distinct(hashtags("text")))
+    sets = posts.groupBy(tags.alias("hashtags")).agg(agg.count(), *agg.mean_parts("polarity"))
+    numbered = checkpoint(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    return numbered.select("set_id", *_SET_TOTALS, F.explode("hashtags").alias("hashtag"))
 
 
 def _usage(memberships: DataFrame) -> DataFrame:
-    return checkpoint(summarize(memberships, ["hashtag"], "sum(posts) AS uses"))
+    return checkpoint(memberships.groupBy("hashtag").agg(F.sum("posts").alias("uses")))
 
 
 def _pairs(memberships: DataFrame, usage: DataFrame, least_posts: int) -> DataFrame:
@@ -94,19 +95,19 @@ def _pairs(memberships: DataFrame, usage: DataFrame, least_posts: int) -> DataFr
     A hashtag that is too rare by itself cannot be in a frequent pair. Dropping those first is
     exact and disarms posts stuffed with made-up hashtags.
     """
-    frequent = lookup(memberships, usage.where(f"uses >= {least_posts}"), ["hashtag"])
-    sets = summarize(
-        frequent,
-        ["set_id", *_SET_TOTALS],
-        "sort_array(collect_list(struct(hashtag, uses))) AS tags",
-    )
-    pairs = sets.selectExpr("*", "posexplode(tags) AS (place, a)").selectExpr(
-        *_SET_TOTALS, "a", "explode(slice(tags, place + 2, size(tags))) AS b"
+    later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
+    with_either = F.max(F.col("a.uses") + F.col("b.uses")) - F.sum("posts")
+    return (
+        lookup(memberships, usage.where(F.col("uses") >= least_posts), ["hashtag"])
+        .groupBy("set_id", *_SET_TOTALS)
+        .agg(F.sort_array(F.collect_list(F.struct("hashtag", "uses"))).alias("tags"))
+        .select("*", F.posexplode("tags").alias("place", "a"))
+        .select(*_SET_TOTALS, "a", F.explode(later_tags).alias("b"))
+        .groupBy(F.col("a.hashtag").alias("hashtag_a"), F.col("b.hashtag").alias("hashtag_b"))
+        .agg(
+            *agg.sums("posts"),
+            agg.mean_of_parts("polarity"),
+            (F.sum("posts") / with_either).alias("jaccard"),
+        )
+        .where(F.col("posts") >= least_posts)
     )
-    return summarize(
-        pairs,
-        ["a.hashtag AS hashtag_a", "b.hashtag AS hashtag_b"],
-        "sum(posts) AS posts",
-        f"{_MEAN_POLARITY} AS avg_polarity",
-        "sum(posts) / (max(a.uses + b.uses) - sum(posts)) AS jaccard",
-    ).where(f"posts >= {least_posts}")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.entities import mentions, names_repost_source, repost_source
-from postpulse.functions.labels import DOMINANT_SENTIMENT, LABEL_COUNTS
+from postpulse.functions import aggregates as agg
+from postpulse.functions.entities import each_mention, names_repost_source, repost_source
+from postpulse.functions.labels import NEGATIVE, dominant_sentiment
 from postpulse.operators.communities import detect_communities
-from postpulse.operators.frames import combine, summarize
+from postpulse.operators.frames import combine
 from postpulse.operators.graphs import page_rank, shortest_paths
 from postpulse.operators.joins import fits_broadcast, lookup
+from postpulse.operators.ordering import top
 from postpulse.operators.scoring import Lexicon, score
 from postpulse.reports.entities import accounts_by_name
 from postpulse.sources.workspace import checkpoint, materialize
@@ -16,7 +18,7 @@ from postpulse.sources.workspace import checkpoint, materialize
 
 def _name_links(named: DataFrame, accounts: DataFrame, small: bool) -> DataFrame:
     """How often (``weight``) each ``author_id`` uses the ``name`` of another ``account_id``."""
-    uses = summarize(named, ["author_id", "name"], "count(*) AS weight")
+    uses = named.groupBy("author_id", "name").agg(agg.count("weight"))
     owners = accounts_by_name(accounts).select("name", "account_id")
     resolved = lookup(uses if small else checkpoint(uses), owners, ["name"], small=small)
     return resolved.where("author_id <> account_id")
@@ -25,10 +27,7 @@ def _name_links(named: DataFrame, accounts: DataFrame, small: bool) -> DataFrame
 def mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Edges from known authors to the accounts that they mention or repost, weighted by posts."""
     small = fits_broadcast(accounts)
-    named = posts.where("contains(text, '@')").selectExpr(
-        "author_id", f"explode(array_distinct({mentions('text')})) AS name"
-    )
-    links = _name_links(named, accounts, small)
+    links = _name_links(posts.select("author_id", each_mention("text")), accounts, small)
     known = lookup(links, accounts.select("author_id"), ["author_id"], "left_semi", small)
     return known.selectExpr("author_id AS src", "account_id AS dst", "weight")
 
@@ -42,14 +41,15 @@ def influence(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def negative_reach(posts: DataFrame, accounts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Whom Negative reposts can reach from the account that most others repost negatively."""
-    reposts = score(posts.where(f"author_id IS NOT NULL AND {names_repost_source('text')}"), lexicon)
-    named = reposts.where("sentiment = 'Negative'").selectExpr(
-        "author_id", f"{repost_source('text')} AS name"
+    named = (
+        score(posts.where(F.isnotnull("author_id") & names_repost_source("text")), lexicon)
+        .where(F.col("sentiment") == NEGATIVE)
+        .select("author_id", repost_source("text").alias("name"))
     )
     links = _name_links(named, accounts, fits_broadcast(accounts))
     edges = materialize(links.selectExpr("account_id AS src", "author_id AS dst"))
-    spreaders = summarize(edges, ["src AS id"], "count(*) AS reposters")
-    source = spreaders.orderBy(F.desc("reposters"), "id").limit(1)
+    spreaders = edges.groupBy(F.col("src").alias("id")).agg(agg.count("reposters"))
+    source = top(spreaders, [F.desc("reposters"), "id"], 1)
     return shortest_paths(edges, source).toDF("author_id", "hops", "reached_via")
 
 
@@ -65,19 +65,21 @@ def camps(scored_posts: DataFrame, accounts: DataFrame, resolution: float = 1.0)
     small = fits_broadcast(members)
 
     def with_community(rows: DataFrame, key: str, name: str = "community") -> DataFrame:
-        return lookup(rows, members.select("id", "community").toDF(key, name), [key], small=small)
+        return lookup(rows, members.toDF(key, name), [key], small=small)
 
     ties = with_community(with_community(edges, "src"), "dst", "mentioned")
-    summary = summarize(
-        combine(members, ties, with_community(posts, "author_id")),
-        ["community"],
-        "min(id) AS camp",
-        "count(id) AS camp_size",
-        "sum(IF(mentioned = community, weight, 0)) / sum(weight) AS inside_share",
-        "count(sentiment) AS camp_posts",
-        *LABEL_COUNTS,
-        "avg(polarity) AS camp_polarity",
-    )
-    return lookup(members, summary, ["community"], small=small).selectExpr(
-        "id AS author_id", "* EXCEPT (id, community)", DOMINANT_SENTIMENT
+    inside = agg.sum_if(F.col("mentioned") == F.col("community"), "weight")
+    summary = checkpoint(
+        combine(members, ties, with_community(posts, "author_id"))
+        .groupBy("community")
+        .agg(
+            F.min("id").alias("camp"),
+            F.count("id").alias("camp_size"),
+            (inside / F.sum("weight")).alias("inside_share"),
+            F.count("sentiment").alias("camp_posts"),
+            *agg.label_counts(),
+            F.avg("polarity").alias("camp_polarity"),
+        )
     )
+    described = lookup(members.withColumnRenamed("id", "author_id"), summary, ["community"])
+    return described.drop("community").select("*", dominant_sentiment())

@@ -1,12 +1,13 @@
 """Sentiment about the tracked topics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import utc_day
-from postpulse.functions.labels import AVG_POLARITY, LABEL_COUNTS, POSTS
-from postpulse.operators.frames import dated, summarize
+from postpulse.operators.frames import dated
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.operators.search import TopicRules
+from postpulse.operators.search import TopicRules, matched_topics, once_per_topic
 
 # A sentence ends after a line feed, or after closing punctuation that a space follows.
 _SENTENCE_END = r"(?<=[\n.!?;])(?:(?<=\n)|(?= ))"
@@ -14,36 +15,30 @@ _SENTENCE_END = r"(?<=[\n.!?;])(?:(?<=\n)|(?= ))"
 
 def share_of_voice(posts: DataFrame, rules: TopicRules) -> DataFrame:
     """Per day and topic, the net sentiment and the share of all posts that have any topic."""
-    topical = rules.with_matches(dated(posts)).selectExpr(
-        f"{utc_day('event_time')} AS day",
-        "sentiment",
-        "posexplode(array_distinct(matches.topic)) AS (place, topic)",
-    )
     # Each post has exactly one first topic, which gives the day's total in the same pass.
-    counts = summarize(
-        topical, ["day", "topic"], POSTS, *LABEL_COUNTS, "count_if(place = 0) AS as_first_topic"
-    )
-    return counts.selectExpr(
-        "* EXCEPT (as_first_topic)",
-        "(positive - negative) / posts AS net_sentiment",
-        "posts / sum(as_first_topic) OVER (PARTITION BY day) AS share_of_voice",
+    as_first_topic = F.count_if(F.col("place") == 0).alias("as_first_topic")
+    topical_posts = F.sum("as_first_topic").over(Window.partitionBy("day"))
+    return (
+        rules.with_matches(dated(posts))
+        .select("event_time", "sentiment", F.posexplode(matched_topics()).alias("place", "topic"))
+        .groupBy(utc_day("event_time").alias("day"), "topic")
+        .agg(agg.count(), *agg.label_counts(), as_first_topic)
+        .withColumn("net_sentiment", (F.col("positive") - F.col("negative")) / F.col("posts"))
+        .withColumn("share_of_voice", F.col("posts") / topical_posts)
+        .drop("as_first_topic")
     )
 
 
 def sentence_mood(posts: DataFrame, rules: TopicRules, lexicon: Lexicon) -> DataFrame:
     """Per topic, the mood of only those sentences that name it."""
-    sentences = posts.selectExpr(
-        "post_id", "lang", f"explode(split(text, r'{_SENTENCE_END}')) AS text"
-    )
-    on_topic = rules.with_matches(sentences).where("size(matches) > 0")
-    scored = score(on_topic, lexicon).selectExpr(
-        "post_id", "polarity", "sentiment", "explode(array_distinct(matches.topic)) AS topic"
-    )
-    return summarize(
-        scored,
-        ["topic"],
-        "count(*) AS sentences",
-        *LABEL_COUNTS,
-        AVG_POLARITY,
-        "count(DISTINCT post_id) AS posts",
+    sentences = posts.withColumn("text", F.explode(F.split("text", _SENTENCE_END)))
+    return (
+        once_per_topic(score(rules.matching(sentences), lexicon))
+        .groupBy("topic")
+        .agg(
+            agg.count("sentences"),
+            *agg.label_counts(),
+            agg.mean("polarity"),
+            agg.distinct("post_id", "posts"),
+        )
     )

@@ -1,211 +1,116 @@
-"""Sentiment over time and its spread, for posts that have scores and an ``event_time``."""
+"""Sentiment hour by hour, for posts that have scores and an ``event_time``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import HOUR, period_number, period_start, utc_day
-from postpulse.functions.labels import (
-    AUTHORS,
-    AVG_POLARITY,
-    AVG_SUBJECTIVITY,
-    LABEL_COUNTS,
-    MOOD,
-    POSTS,
-    SUMMED_LABEL_COUNTS,
-)
-from postpulse.functions.sql import clamp
-from postpulse.functions.text import language_code
-from postpulse.operators.frames import combine, dated, summarize
-from postpulse.operators.ordering import top_per_group, with_preceding
+from postpulse.functions.expressions import div
+from postpulse.functions.labels import COUNT_COLUMNS
+from postpulse.operators.frames import combine, dated
+from postpulse.operators.ordering import with_preceding
 from postpulse.sources.workspace import checkpoint
 
 _HOURS_PER_CHUNK = 24 * 365
-_DAY = f"{utc_day('event_time')} AS day"
-_HOUR = f"{period_number('event_time', HOUR)} AS hour"
+_HOUR_TOTALS = ("posts", "polarity_sum", "polarity_count")
 
 
 def sentiment_trend(
     dated_posts: DataFrame,
     duration: str = "1 hour",
     slide: str | None = None,
-    keys: tuple[str, ...] = (),
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Counts and mean scores per window of ``event_time``, for a table or a watermarked stream."""
-    windows = dated_posts.withColumn("window", F.window("event_time", duration, slide))
-    return summarize(windows, [*keys, "window"], *MOOD, AVG_SUBJECTIVITY).selectExpr(
-        *keys,
-        "window.start AS window_start",
-        "window.end AS window_end",
-        f"* EXCEPT ({', '.join([*keys, 'window'])})",
+    return (
+        dated_posts.groupBy(*keys, F.window("event_time", duration, slide))
+        .agg(agg.count(), *agg.label_counts(), *agg.mean_scores())
+        .select(
+            *keys,
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "posts",
+            *COUNT_COLUMNS,
+            "avg_polarity",
+            "avg_subjectivity",
+        )
     )
 
 
-def _echo(hours: DataFrame, lags: int) -> DataFrame:
-    """Repeat each hour's totals in the hours after it, so that moving sums become a grouping."""
-    echoes = hours.selectExpr("*", f"explode(sequence(0, {lags})) AS lag")
-    return echoes.selectExpr("hour + lag AS hour", "* EXCEPT (hour)")
+def weekly_rhythm(posts: DataFrame) -> DataFrame:
+    """The mood at each ``hour`` of each ``weekday``, which runs from 1 for Monday."""
+    weekday = F.weekday(utc_day("event_time")) + 1
+    hour = F.pmod(period_number("event_time", HOUR), F.lit(24)).cast("int")
+    return dated(posts).groupBy(weekday.alias("weekday"), hour.alias("hour")).agg(*agg.mood())
 
 
 def smoothed_series(posts: DataFrame, span_hours: int = 24) -> DataFrame:
     """Every hour from the first post to the last, with a moving mean and running totals."""
-    totals = (POSTS, "count(polarity) AS scored", "sum(polarity) AS polarity")
-    busy_hours = checkpoint(summarize(dated(posts), [_HOUR], *totals))
-    hours = summarize(
-        combine(_echo(busy_hours, span_hours - 1), _calendar(busy_hours)),
-        ["hour"],
-        "count(in_calendar) > 0 AS in_calendar",
-        *(f"sum(IF(lag = 0, {name}, 0)) AS {name}" for name in ("posts", "scored", "polarity")),
-        "try_divide(sum(polarity), sum(scored)) AS moving_mean",
+    busy_hours = checkpoint(_hourly_totals(posts))
+    hours = (
+        combine(_echo(busy_hours, span_hours - 1), _calendar(busy_hours))
+        .groupBy("hour")
+        .agg(
+            F.max("in_calendar").alias("in_calendar"),
+            *(agg.sum_if(F.col("lag") == 0, name).alias(name) for name in _HOUR_TOTALS),
+            agg.mean_of_parts("polarity", "moving_mean"),
+        )
+        .where("in_calendar")
     )
     running = with_preceding(
-        checkpoint(hours.where("in_calendar")),
+        checkpoint(hours),
         keys=[],
-        order="hour",
-        chunk=f"floor(hour / {_HOURS_PER_CHUNK})",
-        sums={f"earlier_{name}": name for name in ("posts", "scored", "polarity")},
+        order=["hour"],
+        chunk=div("hour", _HOURS_PER_CHUNK),
+        sums={f"earlier_{name}": name for name in _HOUR_TOTALS},
     )
-    return running.selectExpr(
-        f"{period_start('hour', HOUR)} AS hour_start",
+    so_far = {name: F.col(f"earlier_{name}") + F.col(name) for name in _HOUR_TOTALS}
+    return running.select(
+        period_start("hour", HOUR).alias("hour_start"),
         "posts",
-        "earlier_posts + posts AS posts_so_far",
-        "try_divide(polarity, scored) AS avg_polarity",
-        f"moving_mean AS avg_polarity_{span_hours}h",
-        "try_divide(earlier_polarity + polarity, earlier_scored + scored) AS avg_polarity_so_far",
+        so_far["posts"].alias("posts_so_far"),
+        F.try_divide("polarity_sum", "polarity_count").alias("avg_polarity"),
+        F.col("moving_mean").alias(f"avg_polarity_{span_hours}h"),
+        F.try_divide(so_far["polarity_sum"], so_far["polarity_count"]).alias("avg_polarity_so_far"),
     )
 
 
-def _calendar(hours: DataFrame) -> DataFrame:
-    """All hours from the least to the greatest. A single misdated post can make that millions."""
-    first, last = hours.selectExpr("coalesce(min(hour), 0)", "coalesce(max(hour), -1)").first()
-    return hours.sparkSession.range(first, last + 1).selectExpr("id AS hour", "true AS in_calendar")
-
-
 def negative_spikes(
     posts: DataFrame, baseline_hours: int = 24, least_posts: int = 10, least_z: float = 3.0
 ) -> DataFrame:
     """Test each hour's share of Negative posts against that of the hours before it."""
-    hours = summarize(dated(posts), [_HOUR], POSTS, *LABEL_COUNTS)
-    compared = summarize(
-        _echo(hours, baseline_hours),
-        ["hour"],
-        "sum(posts) FILTER (WHERE lag = 0) AS posts",
-        "sum(negative) FILTER (WHERE lag = 0) AS negative",
-        "sum(negative) FILTER (WHERE lag > 0) / sum(posts) FILTER (WHERE lag > 0) AS baseline",
-    )
-    return compared.where("posts IS NOT NULL").selectExpr(
-        f"{period_start('hour', HOUR)} AS hour_start",
-        "posts",
-        "negative",
-        "baseline AS baseline_share",
-        "try_divide(negative / posts - baseline, sqrt(baseline * (1 - baseline) / posts))"
-        " AS z_score",
-        f"coalesce(posts >= {least_posts} AND z_score > {least_z}D, false) AS is_spike",
-    )
-
-
-def day_and_language_cube(posts: DataFrame) -> DataFrame:
-    """Sentiment per day and language, with subtotals for each and a grand total."""
-    scores = ("polarity", "subjectivity")
-    # The cube multiplies its input by four, so that input is one row per author rather than post.
-    per_author = summarize(
-        dated(posts),
-        [_DAY, f"{language_code('lang')} AS lang", "author_id"],
-        POSTS,
-        *LABEL_COUNTS,
-        *(f"sum({name}) AS {name}_sum" for name in scores),
-        *(f"count({name}) AS {name}_count" for name in scores),
-    )
-    aggregates = (
-        "sum(posts) AS posts",
-        *SUMMED_LABEL_COUNTS,
-        AUTHORS,
-        *(f"try_divide(sum({name}_sum), sum({name}_count)) AS avg_{name}" for name in scores),
-    )
-    level = """
-        CASE WHEN day IS NOT NULL THEN IF(lang IS NULL, 'day', 'day_lang')
-             ELSE IF(lang IS NULL, 'total', 'lang') END AS grouping_level"""
-    return per_author.cube("day", "lang").agg(*map(F.expr, aggregates)).selectExpr(level, "*")
-
-
-def score_grid(posts: DataFrame, bins: int = 8) -> DataFrame:
-    """How posts spread over a complete grid with ``bins`` cells per unit of each score."""
-
-    def cell(score: str, lowest: int) -> str:
-        return f"CAST(floor({clamp(f'{score} * {bins}', lowest, bins - 1)}) AS INT) AS {score}_bin"
-
-    placed = posts.where("polarity IS NOT NULL AND subjectivity IS NOT NULL").selectExpr(
-        cell("polarity", -bins), cell("subjectivity", 0), "true AS is_post"
-    )
-    grid = posts.sparkSession.range(2 * bins * bins, numPartitions=1).selectExpr(
-        f"CAST(id DIV {bins} - {bins} AS INT) AS polarity_bin",
-        f"CAST(id % {bins} AS INT) AS subjectivity_bin",
+    is_own, size, baseline = F.col("lag") == 0, F.col("posts"), F.col("baseline_share")
+    earlier_share = F.try_divide(agg.sum_if(~is_own, "negative"), agg.sum_if(~is_own, "posts"))
+    standard_error = F.sqrt(baseline * (1 - baseline) / size)
+    is_spike = (size >= least_posts) & (F.col("z_score") > least_z)
+    return (
+        _echo(_hourly_totals(posts), baseline_hours)
+        .groupBy(period_start("hour", HOUR).alias("hour_start"))
+        .agg(
+            agg.sum_if(is_own, "posts").alias("posts"),
+            agg.sum_if(is_own, "negative").alias("negative"),
+            earlier_share.alias("baseline_share"),
+        )
+        .where(size > 0)
+        .withColumn("z_score", F.try_divide(F.col("negative") / size - baseline, standard_error))
+        .withColumn("is_spike", F.coalesce(is_spike, F.lit(False)))
     )
-    cells = summarize(combine(placed, grid), grid.columns, "count(is_post) AS posts")
-    return cells.selectExpr("*", "coalesce(try_divide(posts, sum(posts) OVER ()), 0) AS share")
 
 
-def extreme_posts(posts: DataFrame, limit: int = 10) -> DataFrame:
-    """Each day's most positive and most negative posts."""
-    opinions = dated(posts.where("id IS NOT NULL AND sentiment <> 'Neutral'")).selectExpr(
-        _DAY, "sentiment", "id", "text", "polarity", "subjectivity"
-    )
-    strongest_first = "abs(polarity) DESC, subjectivity DESC, id"
-    return top_per_group(opinions, ["day", "sentiment"], strongest_first, limit)
+def _hourly_totals(posts: DataFrame) -> DataFrame:
+    by_hour = dated(posts).groupBy(period_number("event_time", HOUR).alias("hour"))
+    return by_hour.agg(agg.count(), *agg.label_counts(), *agg.mean_parts("polarity"))
 
 
-def repeat_bias(deliveries: DataFrame, posts: DataFrame) -> DataFrame:
-    """Each day's mean polarity when deliveries, posts or authors count equally."""
-    by_delivery = summarize(
-        dated(deliveries), [_DAY], "count(*) AS deliveries", "avg(polarity) AS avg_by_delivery"
-    )
-    per_author = summarize(
-        dated(posts),
-        [_DAY, "author_id"],
-        POSTS,
-        AVG_POLARITY,
-        "count(polarity) AS scored",
-        "sum(polarity) AS polarity",
-    )
-    by_post = summarize(
-        per_author,
-        ["day"],
-        "sum(posts) AS posts",
-        "count(author_id) AS authors",
-        "max(posts) FILTER (WHERE author_id IS NOT NULL) AS busiest_author_posts",
-        "try_divide(sum(polarity), sum(scored)) AS avg_by_post",
-        "avg(avg_polarity) FILTER (WHERE author_id IS NOT NULL) AS avg_by_author",
-    )
-    counts = ("posts", "authors", "busiest_author_posts")
-    return by_delivery.join(by_post, "day", "left").selectExpr(
-        "day",
-        "deliveries",
-        *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        "avg_by_delivery",
-        "avg_by_post",
-        "avg_by_author",
-    )
+def _echo(hours: DataFrame, lags: int) -> DataFrame:
+    """Repeat each hour's totals in the hours after it, so that moving sums become a grouping."""
+    echoes = hours.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(lags))))
+    return echoes.withColumn("hour", F.col("hour") + F.col("lag"))
 
 
-def weighted_by_engagement(fetched_posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each day's mean polarity: plain, weighted by reactions and weighted by audience."""
-    kinds = ("repost", "reply", "like", "quote")
-    reactions = " + ".join(f"greatest(public_metrics.{kind}_count, 0)" for kind in kinds)
-    # Summing up first leaves even the busiest author one row a day to join.
-    per_author = summarize(
-        fetched_posts.where("created_at IS NOT NULL"),
-        [f"{utc_day('created_at')} AS day", "author_id"],
-        POSTS,
-        "sum(polarity) AS polarity",
-        f"sum({reactions}) AS reactions",
-        f"sum(polarity * ({reactions})) AS reacted_polarity",
-    )
-    audiences = accounts.selectExpr("author_id", "greatest(followers_count, 0D) AS audience")
-    return summarize(
-        per_author.join(audiences, "author_id", "left"),
-        ["day"],
-        "sum(posts) AS posts",
-        "sum(reactions) AS reactions",
-        "sum(polarity) / sum(posts) AS avg_polarity",
-        "try_divide(sum(reacted_polarity), sum(reactions)) AS polarity_by_reactions",
-        "try_divide(sum(polarity * audience), sum(posts * audience)) AS polarity_by_audience",
-    )
+def _calendar(hours: DataFrame) -> DataFrame:
+    """All hours from the least to the greatest. A single misdated post can make that millions."""
+    first, end = hours.agg(F.min("hour"), F.max("hour") + 1).fillna(0).first()
+    return hours.sparkSession.range(first, end).selectExpr("id AS hour", "true AS in_calendar")

@@ -1,72 +1,85 @@
 """Words: which ones move the scores, which the lexicon misses, and what they might mean."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from postpulse.functions.labels import LABEL_COUNTS, LABELS, POSTS
+from postpulse.functions import aggregates as agg
+from postpulse.functions.expressions import or_zero
+from postpulse.functions.labels import each_label_count
 from postpulse.functions.text import distinct_words, language_code
-from postpulse.operators.frames import compute_once, summarize
-from postpulse.operators.joins import fits_broadcast, lookup
+from postpulse.operators.frames import compute_once
+from postpulse.operators.joins import fits_broadcast, repeated_lookup
 from postpulse.operators.ordering import top_per_group
-from postpulse.operators.scoring import Lexicon, with_phrases, with_tokens
+from postpulse.operators.scoring import Lexicon, with_tokens
 from postpulse.sources.workspace import cached, checkpoint
 
 
 def word_contributions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How often each lexicon word heads a phrase, and how far it pulls posts up and down."""
-    analyzed = with_phrases(lexicon.with_entries(with_tokens(posts)), lexicon.negators)
-    found = analyzed.selectExpr("post_id", "size(phrases) AS siblings", "inline(phrases)")
-    return summarize(
-        found,
-        ["word"],
-        "count(*) AS phrases",
-        "count_if(modified) AS modified",
-        "count_if(negated) AS negated",
-        "count(DISTINCT post_id) AS posts",
-        "sum(greatest(polarity, 0) / siblings) AS upward",
-        "sum(least(polarity, 0) / siblings) AS downward",
+    """How often each lexicon word heads a phrase, and how far it pulls posts up and down.
+
+    Marking a word's first phrase in each post counts its posts without shuffling their ids.
+    """
+
+    def mark_first(phrase: Column, at: Column) -> Column:
+        previous = F.get("phrases", at - 1)
+        return phrase.withField("is_first", ~F.equal_null(previous.word, phrase.word))
+
+    pull = F.col("polarity") / F.col("siblings")
+    return (
+        compute_once(lexicon.with_phrases(posts), "phrases", F.sort_array("phrases"))
+        .select(F.size("phrases").alias("siblings"), F.inline(F.transform("phrases", mark_first)))
+        .groupBy("word")
+        .agg(
+            agg.count("phrases"),
+            F.count_if("modified").alias("modified"),
+            F.count_if("negated").alias("negated"),
+            F.count_if("is_first").alias("posts"),
+            agg.sum_if(pull > 0, pull).alias("upward"),
+            agg.sum_if(pull < 0, pull).alias("downward"),
+        )
     )
 
 
 def coverage_by_language(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per language, how many tokens and posts the lexicon has anything to say about."""
-    known = "filter(tokens, (_token, _at) -> entries[_at] IS NOT NULL)"
     # A post yields one row per different known word, or a single one, and is counted on its first.
-    uses = compute_once(lexicon.with_entries(with_tokens(posts)), "known", known).selectExpr(
-        f"{language_code('lang')} AS lang",
-        "size(tokens) AS token_count",
-        "size(known) AS known_count",
-        "posexplode_outer(array_distinct(known)) AS (place, word)",
+    uses = lexicon.with_known(with_tokens(posts)).select(
+        language_code("lang").alias("lang"),
+        F.size("tokens").alias("tokens"),
+        F.size("known").alias("known_tokens"),
+        F.posexplode_outer(F.array_distinct("known.word")).alias("place", "word"),
+    )
+    is_first, is_empty = or_zero("place") == 0, F.col("tokens") == 0
+    return uses.groupBy("lang").agg(
+        F.count_if(is_first).alias("posts"),
+        agg.sum_if(is_first, "tokens").alias("tokens"),
+        agg.sum_if(is_first, "known_tokens").alias("known_tokens"),
+        agg.distinct("word", "words_used"),
+        F.count_if(is_empty).alias("empty_posts"),
+        F.count_if(~is_empty & F.isnull("place")).alias("unscored_posts"),
+        (F.count_if(F.col("place") == 0) / F.count_if(is_first)).alias("coverage"),
     )
-    once = "FILTER (WHERE coalesce(place, 0) = 0)"
-    return summarize(
-        uses,
-        ["lang"],
-        f"count(*) {once} AS posts",
-        f"sum(token_count) {once} AS tokens",
-        f"sum(known_count) {once} AS known_tokens",
-        "count(DISTINCT word) AS words_used",
-        "count_if(token_count = 0) AS empty_posts",
-        "count_if(token_count > 0 AND known_count = 0) AS unscored_posts",
-    ).selectExpr("*", "(posts - empty_posts - unscored_posts) / posts AS coverage")
+
+
+def word_label_counts(posts: DataFrame) -> DataFrame:
+    """For each word, how many posts hold it, in all and per label."""
+    uses = posts.select(F.explode(distinct_words("text")).alias("word"), "sentiment")
+    return uses.groupBy("word").agg(agg.count(), *agg.label_counts())
 
 
 def telling_words(posts: DataFrame, opinion_words: DataFrame, limit: int = 50) -> DataFrame:
     """Per label, the words outside ``opinion_words`` that are most peculiar to its posts."""
-    uses = posts.selectExpr(f"explode({distinct_words('text')}) AS word", "sentiment")
-    words = summarize(uses, ["word"], POSTS, *LABEL_COUNTS).join(opinion_words, "word", "left_anti")
-    per_label = ", ".join(f"'{label}', {label.lower()}" for label in LABELS)
     compared = (
-        words.selectExpr("word", "posts", f"stack(3, {per_label}) AS (sentiment, inside_posts)")
+        word_label_counts(posts)
+        .join(opinion_words, "word", "left_anti")
+        .select("word", "posts", each_label_count("inside_posts"))
         .where("inside_posts > 0")
-        .selectExpr(
-            "sentiment",
-            "word",
-            "inside_posts",
-            "posts - inside_posts AS outside_posts",
-            "(inside_posts + 1) / (outside_posts + 1) AS ratio",
-        )
+        .withColumn("outside_posts", F.col("posts") - F.col("inside_posts"))
+        .withColumn("ratio", (F.col("inside_posts") + 1) / (F.col("outside_posts") + 1))
+        .drop("posts")
     )
-    return top_per_group(compared, ["sentiment"], "ratio DESC, inside_posts DESC, word", limit)
+    order = [F.desc("ratio"), F.desc("inside_posts"), "word"]
+    return top_per_group(compared, ["sentiment"], order, limit)
 
 
 def suggest_polarities(
@@ -75,30 +88,35 @@ def suggest_polarities(
     """Polarities for the words that the lexicon lacks, spread from the words that it has.
 
     In each pass a post takes the mean value of its words, and then an unknown word the mean value
-    of its posts. Known words never change, so each post sums them up once. The remaining uses stay
-    partitioned by ``post_id`` from pass to pass, and only per-word sums are shuffled.
+    of its posts. Known words never change, so each post sums them up once. While the vocabulary
+    fits a broadcast, the uses of the other words stay where they are from pass to pass.
     """
-    looked_up = lexicon.with_entries(compute_once(posts, "tokens", distinct_words("text")))
-    per_post = looked_up.selectExpr(
-        "post_id",
-        "size(tokens) AS words",
-        "aggregate(array_compact(entries), 0D, (_sum, _known) -> _sum + _known.polarity) AS known",
-        "filter(tokens, (_token, _at) -> entries[_at] IS NULL) AS unknown",
-    )
-    unknown_uses = (
-        per_post.repartition("post_id")
+
+    def word_values(uses: DataFrame, unknown_sum: Column) -> DataFrame:
+        valued = uses.withColumn("value", (F.col("known_sum") + unknown_sum) / F.col("words"))
+        return checkpoint(valued.groupBy("word").agg(agg.count(), F.avg("value").alias("value")))
+
+    sum_in_post = F.sum("value").over(Window.partitionBy("post_id"))
+    with cached(_unknown_uses(posts, lexicon)) as uses:
+        values = word_values(uses, F.lit(0.0))
+        with repeated_lookup(uses, ["word"], fits_broadcast(values)) as with_values:
+            for _ in range(passes - 1):
+                values = word_values(with_values(values.drop("posts")), sum_in_post)
+    return values.where(F.col("posts") >= least_posts).toDF("word", "posts", "suggested_polarity")
+
+
+def _unknown_uses(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One row per post and unknown ``word``, partitioned and sorted by post."""
+    known_sum = F.aggregate("known", F.lit(0.0), lambda total, word: total + word.entry.polarity)
+    return (
+        lexicon.with_known(compute_once(posts, "tokens", distinct_words("text")))
+        .select(
+            "post_id",
+            F.size("tokens").alias("words"),
+            known_sum.alias("known_sum"),
+            F.array_except("tokens", "known.word").alias("unknown"),
+        )
+        .repartition("post_id")
+        .select("post_id", "words", "known_sum", F.explode("unknown").alias("word"))
         .sortWithinPartitions("post_id")
-        .selectExpr("post_id", "words", "known", "explode(unknown) AS word")
     )
-
-    def word_values(uses: DataFrame, post_total: str) -> DataFrame:
-        valued = uses.selectExpr("word", f"({post_total}) / words AS post_value")
-        return checkpoint(summarize(valued, ["word"], POSTS, "avg(post_value) AS value"))
-
-    with cached(unknown_uses) as uses:
-        values = word_values(uses, "known")
-        small = fits_broadcast(values)
-        for _ in range(passes - 1):
-            valued_uses = lookup(uses, values.drop("posts"), ["word"], small=small)
-            values = word_values(valued_uses, "known + sum(value) OVER (PARTITION BY post_id)")
-    return values.where(f"posts >= {least_posts}").withColumnRenamed("value", "suggested_polarity")

@@ -32,8 +32,8 @@ class Limit:
 
 BROADCAST_BYTES = Limit("spark.postpulse.broadcastBytes", 64 * 2**20)
 INLINE_BYTES = Limit("spark.postpulse.inlineBytes", 16 * 2**20)
-ROWS_PER_JOIN_TASK = Limit("spark.postpulse.rowsPerJoinTask", 2_000_000)
-ROWS_PER_DELIVERY = Limit("spark.postpulse.rowsPerDelivery", 1_000_000_000)
+ROWS_PER_JOIN_TASK = Limit("spark.postpulse.rowsPerJoinTask", 500_000)
+REPLAY_ROWS_PER_CORE = Limit("spark.postpulse.replayRowsPerCore", 500_000)
 
 
 def build_session(

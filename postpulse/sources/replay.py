@@ -1,57 +1,66 @@
 """Playing a stored log back through a streaming job, in the order in which its rows arrived."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.session import SHUFFLE_PARTITIONS, session_settings
+from postpulse.functions.expressions import div, or_zero
+from postpulse.session import REPLAY_ROWS_PER_CORE, SHUFFLE_PARTITIONS, session_settings
 from postpulse.sources.files import Folder
+from postpulse.sources.triggers import AT_ONCE, Trigger, running
 from postpulse.sources.workspace import new_folder
 
-_LEAST_ROWS_PER_PARTITION = 10_000
-_USUAL_ROWS_PER_PARTITION = 1_000_000
+_LEAST_ROWS_PER_STATE_STORE = 10_000
 
 
 class Replay:
-    """A log cut into equal spans of its ``arrival`` time, to be delivered to ``stream`` in turn."""
+    """A log cut into equal spans of its ``arrival`` time, to be delivered to ``stream`` in turn.
 
-    def __init__(self, log: DataFrame, arrival: str, deliveries: int = 3):
+    A file stream takes files in no useful order, so watermarks would discard much of a stored log.
+    The longer the log, the more deliveries it is cut into, which keeps a job's state in bounds.
+    """
+
+    def __init__(self, log: DataFrame, arrival: str, least_deliveries: int = 2):
         self._spark = log.sparkSession
-        self._deliveries = deliveries
         self._folder = Folder(self._spark, new_folder(self._spark, "replay"))
 
-        time = f"unix_micros({arrival})"
-        self._rows, first, last = log.selectExpr(
-            "count(*)", f"coalesce(min({time}), 0)", f"coalesce(max({time}), 0)"
-        ).first()
-        span = (last - first) // deliveries + 1
-        numbered = log.selectExpr("*", f"({time} - ({first}L)) DIV {span}L AS delivery")
+        time = F.unix_micros(arrival)
+        extent = log.agg(F.count("*"), or_zero(F.min(time)), or_zero(F.max(time)))
+        self._rows, first, last = extent.first()
+        cores = self._spark.sparkContext.defaultParallelism
+        needed = math.ceil(self._rows / cores / REPLAY_ROWS_PER_CORE.of(self._spark))
+        self._count = max(least_deliveries, needed)
+        numbered = log.withColumn("delivery", div(time - first, (last - first) // self._count + 1))
         numbered.write.parquet(f"{self._folder.path}/waiting", partitionBy="delivery")
 
         self._folder.make_folder("arrived")
         reader = self._spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(f"{self._folder.path}/arrived")
 
-    def run(self, drain: Callable[[], None]) -> None:
-        """Make each delivery and call ``drain``, which must process what is there and return.
+    def deliveries(self) -> Iterator[int]:
+        """Let one delivery after the other arrive, and pause after each with its number.
 
-        The job therefore restarts from its checkpoint every time. A delivery may have any number of
-        files; it appears while the job is stopped and so is seen whole.
+        A delivery is renamed into place. It appears whole, however many files it has, on any file
+        system that is fit to hold the checkpoint of a stream.
         """
-        partitions = state_partitions(self._spark, self._rows)
-        with session_settings(self._spark, {SHUFFLE_PARTITIONS: partitions}):
-            for number in range(self._deliveries):
-                if self._folder.exists(f"waiting/delivery={number}"):
-                    self._folder.move(f"waiting/delivery={number}", f"arrived/{number}")
-                    drain()
+        for number in range(self._count):
+            if self._folder.exists(f"waiting/delivery={number}"):
+                self._folder.move(f"waiting/delivery={number}", f"arrived/{number}")
+                yield number
 
+    def run(self, start: Callable[[Trigger], Sequence[StreamingQuery]]) -> None:
+        """Start some queries, have them take each delivery as one batch, and stop them."""
+        with session_settings(self._spark, {SHUFFLE_PARTITIONS: self._state_stores()}):
+            queries = start(AT_ONCE)
+        with running(queries):
+            for _ in self.deliveries():
+                for query in queries:
+                    query.processAllAvailable()
 
-def state_partitions(spark: SparkSession, rows: int) -> int:
-    """How many state stores a log of this size deserves, at most the session's own setting.
-
-    Adaptive execution cannot merge stateful partitions, and each writes files in every batch.
-    """
-    to_use_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_PARTITION)
-    wanted = max(1, to_use_cores, math.ceil(rows / _USUAL_ROWS_PER_PARTITION))
-    return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    def _state_stores(self) -> int:
+        """Fewer than usual for a short log: Spark cannot merge them, and each one writes files."""
+        usual = int(self._spark.conf.get(SHUFFLE_PARTITIONS))
+        return max(1, min(usual, self._rows // _LEAST_ROWS_PER_STATE_STORE))

@@ -1,13 +1,16 @@
 """The Parquet table of scored posts: what the consumer writes and the dashboard reads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
 from postpulse.functions.clock import parse_created_at
+from postpulse.functions.expressions import nan_to_null
 from postpulse.functions.labels import classify
-from postpulse.functions.sql import nan_to_null
 from postpulse.sources.files import Folder
 from postpulse.sources.tables import no_rows
+from postpulse.sources.triggers import EVERY_MINUTE, Trigger, start
 
 
 def read_stored(spark: SparkSession, path: str, schema: str = schemas.SCORED_POST) -> DataFrame:
@@ -28,16 +31,18 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
 
 def for_analysis(stored: DataFrame) -> DataFrame:
     """Give stored posts a real ``event_time``, nulls for NaN, and a label if they lack one."""
-    stored_label = "sentiment" if "sentiment" in stored.columns else "NULL"
-    return stored.selectExpr(
+    label = classify("polarity")
+    if "sentiment" in stored.columns:
+        label = F.coalesce("sentiment", label)
+    return stored.select(
         "id",
         "text",
         "created_at",
         "author_id",
         "lang",
-        *(f"{nan_to_null(name)} AS {name}" for name in ("timestamp", "polarity", "subjectivity")),
-        f"coalesce({stored_label}, {classify('polarity')}) AS sentiment",
-        f"{parse_created_at('created_at')} AS event_time",
+        *(nan_to_null(name).alias(name) for name in ("timestamp", "polarity", "subjectivity")),
+        label.alias("sentiment"),
+        parse_created_at("created_at").alias("event_time"),
     )
 
 
@@ -46,3 +51,10 @@ def write_scored(posts: DataFrame, path: str) -> None:
     if Folder(posts.sparkSession, path).exists("_spark_metadata"):
         raise ValueError(f"{path} belongs to a stream; its readers would never see these rows")
     posts.write.mode("append").parquet(path)
+
+
+def append_to_table(
+    rows: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
+    """Append a stream to a Parquet folder, each row exactly once."""
+    return start(rows.writeStream.format("parquet").option("path", path), checkpoint, trigger)

@@ -1,14 +1,15 @@
 """How posts travel from producer to consumer: as messages on a topic, or as lines of JSON.
 
-A topic is a Kafka topic or a folder of Parquet files, and a line feed is a socket or a folder of
-text files. Kafka needs the ``spark-sql-kafka-0-10`` package on the cluster.
+A topic is a Kafka topic or a folder of Parquet files. A line feed is a socket, a folder of text
+files or a Parquet log of received lines. Kafka needs the ``spark-sql-kafka-0-10`` package.
 """
 
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
@@ -20,15 +21,22 @@ KAFKA = "kafka"
 TOPIC_FOLDER = "topic-folder"
 SOCKET = "socket"
 LINE_FOLDER = "line-folder"
+LINE_LOG = "line-log"
 
-SOURCE_KINDS = (KAFKA, TOPIC_FOLDER, SOCKET, LINE_FOLDER)
-DESTINATION_KINDS = (KAFKA, TOPIC_FOLDER, LINE_FOLDER)
+TOPIC_KINDS = (KAFKA, TOPIC_FOLDER)
+SOURCE_KINDS = (*TOPIC_KINDS, SOCKET, LINE_FOLDER, LINE_LOG)
+DESTINATION_KINDS = (*TOPIC_KINDS, LINE_FOLDER)
 START_POSITIONS = {"newest": "latest", "oldest": "earliest"}
 
 DEFAULT_BROKERS = "localhost:9092"
 DEFAULT_TOPIC = "posts"
 
-_LINE_BREAK = "\n"
+_TEXT_FILES = {"format": "text", "lineSep": "\n"}
+_FILE_READERS = {
+    TOPIC_FOLDER: {"format": "parquet", "schema": schemas.MESSAGE},
+    LINE_LOG: {"format": "parquet", "schema": schemas.RECEIVED_LINE},
+    LINE_FOLDER: _TEXT_FILES,
+}
 
 
 def _require(setting: str, value: str, allowed: tuple[str, ...]) -> None:
@@ -36,50 +44,6 @@ def _require(setting: str, value: str, allowed: tuple[str, ...]) -> None:
         raise ValueError(f"unknown {setting} {value!r}; choose one of {', '.join(allowed)}")
 
 
-@dataclass(frozen=True)
-class Destination:
-    """Where the producer publishes. ``address`` lists Kafka brokers or names a folder."""
-
-    kind: str = KAFKA
-    address: str = DEFAULT_BROKERS
-    topic: str = DEFAULT_TOPIC
-
-    def __post_init__(self) -> None:
-        _require("destination", self.kind, DESTINATION_KINDS)
-
-    def writer_options(self) -> dict[str, str]:
-        """The format and options of Spark's writer."""
-        if self.kind == KAFKA:
-            return {"format": "kafka", "kafka.bootstrap.servers": self.address, "topic": self.topic}
-        if self.kind == TOPIC_FOLDER:
-            return {"format": "parquet", "path": self.address}
-        return {"format": "text", "path": self.address, "lineSep": _LINE_BREAK}
-
-    def records(self, encoded: DataFrame) -> DataFrame:
-        """A ``payload`` or ``json_line`` column in the shape that the writer takes."""
-        if self.kind == KAFKA:
-            return encoded.selectExpr("payload AS value")
-        if self.kind == TOPIC_FOLDER:
-            return encoded.selectExpr("current_timestamp() AS broker_time", "payload")
-        return encoded.select("json_line")
-
-    def send(self, encoded: DataFrame) -> None:
-        """Append a batch."""
-        self.records(encoded).write.save(mode="append", **self.writer_options())
-
-    def send_stream(
-        self, encoded: DataFrame, checkpoint: str, trigger: Trigger = EVERY_MINUTE
-    ) -> StreamingQuery:
-        """Keep appending a stream."""
-        options = self.writer_options()
-        writer = self.records(encoded).writeStream.format(options.pop("format"))
-        return start(writer.options(**options), checkpoint, trigger)
-
-    def as_source(self) -> "Source":
-        """The other end, from the first message on."""
-        return Source(self.kind, self.address, self.topic, start="oldest")
-
-
 @dataclass(frozen=True)
 class Source:
     """Where the consumer reads. ``address`` lists brokers, names a folder or is ``host:port``.
@@ -102,7 +66,7 @@ class Source:
     @property
     def carries_lines(self) -> bool:
         """Whether rows are a ``json_line`` rather than a message with a ``payload``."""
-        return self.kind in (SOCKET, LINE_FOLDER)
+        return self.kind not in TOPIC_KINDS
 
     def reader_options(self) -> dict[str, str]:
         """The format and options of Spark's reader."""
@@ -116,27 +80,27 @@ class Source:
         elif self.kind == SOCKET:
             host, _, port = self.address.rpartition(":")
             own = {"format": "socket", "host": host, "port": port}
-        elif self.kind == TOPIC_FOLDER:
-            own = {"format": "parquet", "path": self.address, "schema": schemas.MESSAGE}
         else:
-            own = {"format": "text", "path": self.address, "lineSep": _LINE_BREAK}
+            own = {**_FILE_READERS[self.kind], "path": self.address}
         return {**own, **self.options}
 
     def shape(self, records: DataFrame) -> DataFrame:
         """What Spark's reader delivers, as a ``json_line`` or as the message columns."""
+        if self.kind == LINE_LOG:
+            return records.select("json_line")
         if self.carries_lines:
-            return records.selectExpr("value AS json_line")
+            return records.select(F.col("value").alias("json_line"))
         if self.kind == KAFKA:
-            return records.selectExpr(
-                "CAST(partition AS BIGINT) AS partition_no",
-                "offset AS msg_offset",
-                "timestamp AS broker_time",
-                "value AS payload",
+            return records.select(
+                F.col("partition").cast("long").alias("partition_no"),
+                F.col("offset").alias("msg_offset"),
+                F.col("timestamp").alias("broker_time"),
+                F.col("value").alias("payload"),
             )
         # Messages that no broker has numbered take their position from the file that holds them.
-        return records.selectExpr(
-            "coalesce(partition_no, xxhash64(_metadata.file_path)) AS partition_no",
-            "coalesce(msg_offset, _metadata.row_index) AS msg_offset",
+        return records.select(
+            F.coalesce("partition_no", F.xxhash64("_metadata.file_path")).alias("partition_no"),
+            F.coalesce("msg_offset", "_metadata.row_index").alias("msg_offset"),
             "broker_time",
             "payload",
         )
@@ -149,22 +113,68 @@ class Source:
 
     def stream(self, spark: SparkSession, checkpoints: str) -> DataFrame:
         """The source as a stream, for a job that keeps its state under ``checkpoints``."""
-        if self.kind in (KAFKA, SOCKET):
-            return self.shape(spark.readStream.load(**self.reader_options()))
         options = self.reader_options()
-        if Folder(spark, self.address).is_file():
+        if self.kind not in _FILE_READERS:
+            return self.shape(spark.readStream.load(**options))
+        is_one_file = Folder(spark, self.address).is_file()
+        if is_one_file:
             # A file stream refuses the path of a single file but takes a pattern that matches it.
             options["path"] = f"{escape_glob(self.address[:-1])}[{self.address[-1]}]"
         records = spark.readStream.load(**options)
         if self.start == "newest":
-            since = f"timestamp_millis({_first_start_millis(spark, checkpoints)})"
-            records = records.where(f"_metadata.file_modification_time >= {since}")
-        return spread_small(self.shape(records), self.address)
+            written = F.col("_metadata.file_modification_time")
+            records = records.where(written >= _first_start(spark, checkpoints))
+        rows = self.shape(records)
+        return spread_small(rows, self.address) if is_one_file else rows
 
 
-def _first_start_millis(spark: SparkSession, checkpoints: str) -> int:
+def _first_start(spark: SparkSession, checkpoints: str) -> Column:
     """When the job first ran, remembered so that a restart does not skip what came meanwhile."""
     folder, prefix = Folder(spark, checkpoints), "first-start-"
     if not folder.find(f"{prefix}*"):
         folder.touch(f"{prefix}{time.time_ns() // 1_000_000}")
-    return int(folder.find(f"{prefix}*")[0].removeprefix(prefix))
+    return F.timestamp_millis(F.lit(int(folder.find(f"{prefix}*")[0].removeprefix(prefix))))
+
+
+@dataclass(frozen=True)
+class Destination:
+    """Where the producer publishes. ``address`` lists Kafka brokers or names a folder."""
+
+    kind: str = KAFKA
+    address: str = DEFAULT_BROKERS
+    topic: str = DEFAULT_TOPIC
+
+    def __post_init__(self) -> None:
+        _require("destination", self.kind, DESTINATION_KINDS)
+
+    def writer_options(self) -> dict[str, str]:
+        """The format and options of Spark's writer."""
+        if self.kind == KAFKA:
+            return {"format": "kafka", "kafka.bootstrap.servers": self.address, "topic": self.topic}
+        if self.kind == TOPIC_FOLDER:
+            return {"format": "parquet", "path": self.address}
+        return {**_TEXT_FILES, "path": self.address}
+
+    def records(self, encoded: DataFrame) -> DataFrame:
+        """A ``payload`` or ``json_line`` column in the shape that the writer takes."""
+        if self.kind == KAFKA:
+            return encoded.select(F.col("payload").alias("value"))
+        if self.kind == TOPIC_FOLDER:
+            return encoded.select(F.current_timestamp().alias("broker_time"), "payload")
+        return encoded.select("json_line")
+
+    def send(self, encoded: DataFrame) -> None:
+        """Append a batch."""
+        self.records(encoded).write.save(mode="append", **self.writer_options())
+
+    def send_stream(
+        self, encoded: DataFrame, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+    ) -> StreamingQuery:
+        """Keep appending a stream."""
+        options = self.writer_options()
+        writer = self.records(encoded).writeStream.format(options.pop("format"))
+        return start(writer.options(**options), checkpoint, trigger)
+
+    def as_source(self) -> Source:
+        """The other end, from the first message on."""
+        return Source(self.kind, self.address, self.topic, start="oldest")

@@ -1,21 +1,48 @@
-"""When a stream runs its batches, and starting one with a checkpoint."""
+"""When a stream runs its batches; starting it, waiting for it and stopping it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-Trigger = Mapping[str, object]
+_POLL_SECONDS = 0.5
 
 
-def every(seconds: float) -> Trigger:
-    """Run a batch at this interval until stopped."""
-    return {"processingTime": f"{seconds} seconds"}
+@dataclass(frozen=True)
+class Trigger:
+    """The ``seconds`` between batches, or None to process what has arrived and then stop."""
 
+    seconds: float | None
 
-EVERY_MINUTE = every(60)
-DRAIN: Trigger = {"availableNow": True}
+
+EVERY_MINUTE = Trigger(60)
+AT_ONCE = Trigger(0)
+DRAIN = Trigger(None)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Start a query that resumes where its checkpoint left off."""
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger == DRAIN:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{trigger.seconds} seconds")
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[None]:
+    """Stop the queries at the end of a block, however it ends."""
+    try:
+        yield
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. The failure of one is raised and stops the others."""
+    with running(queries):
+        active = list(queries)
+        while active:
+            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]

@@ -7,8 +7,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postpulse.schemas import column_names
 from postpulse.sources.files import Folder
 from postpulse.sources.tables import no_rows
 
@@ -32,7 +32,7 @@ class VersionedTable:
         self._schema = schema
         self._keep = keep
         self._written_here: deque[str] = deque()
-        self.columns = column_names(schema)
+        self.columns = StructType.fromDDL(schema).fieldNames()
 
     def has(self, version: int) -> bool:
         """Whether a version has been committed."""
@@ -52,12 +52,13 @@ class VersionedTable:
     ) -> bool:
         """Commit rows as a version unless it exists, and tell whether they were written.
 
-        ``verify`` is given the written files before any reader sees them and may raise.
+        Columns that the table does not have are left out. ``verify`` is given the written files
+        before any reader sees them and may raise.
         """
         if self.has(version):
             return False
         attempt = f"version={version}/attempt=t{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.options(**(options or {}))
+        writer = rows.select(self.columns).write.options(**(options or {}))
         writer.parquet(f"{self._folder.path}/{attempt}", partitionBy=partition_by)
         if verify:
             verify(self._read([attempt]))
@@ -81,7 +82,7 @@ class VersionedTable:
     def upserted(self, keys: Sequence[str]) -> DataFrame:
         """For each key, its row from the newest version that has one."""
         rows = self._read(self._committed().values(), with_version=True)
-        newest = F.expr(f"max_by(struct({', '.join(self.columns)}), version) AS newest")
+        newest = F.max_by(F.struct(*self.columns), "version").alias("newest")
         return rows.groupBy(*keys).agg(newest).select("newest.*")
 
     def partitions(self, column: str, values: Iterable[object] | None = None) -> DataFrame:
@@ -109,4 +110,4 @@ class VersionedTable:
             rows = reader.parquet(*paths)
         else:
             rows = no_rows(self._spark, schema)
-        return rows.selectExpr(*self.columns, *(["version"] if with_version else []))
+        return rows.select(*self.columns, *(["version"] if with_version else []))

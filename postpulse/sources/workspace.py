@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -39,6 +39,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """A checkpoint and some aggregates of its rows, for a loop that has to know when to stop."""
+    saved = checkpoint(rows)
+    return saved, saved.agg(*aggregates).first()
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
     rows.write.parquet(path)

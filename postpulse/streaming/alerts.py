@@ -1,15 +1,20 @@
 """Alerts for hours in which a tracked topic turns mostly negative."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import HOUR, seconds_between, utc_hour
-from postpulse.operators.frames import combine, summarize
+from postpulse.functions.labels import NEGATIVE
+from postpulse.operators.frames import combine
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.operators.search import TopicRules
+from postpulse.operators.search import TopicRules, matched_topics
 from postpulse.streaming.live import ARRIVAL_DISORDER, PublishingJob, commit_stateful
 from postpulse.streaming.repeats import drop_repeats
 
-_HOUR = "topic STRING, hour_start TIMESTAMP, posts BIGINT, negative BIGINT"
+_COUNTS = "topic STRING, hour_start TIMESTAMP, posts BIGINT, negative BIGINT"
+_HOUR = f"{_COUNTS}, worst_polarity DOUBLE, last_seen TIMESTAMP, is_over BOOLEAN"
+_ALERT = f"{_COUNTS}, negative_share DOUBLE, worst_polarity DOUBLE"
 
 
 class NegativeAlerts(PublishingJob):
@@ -33,41 +38,39 @@ class NegativeAlerts(PublishingJob):
         self._lexicon = lexicon
         self._rules = rules
         self._least_negative = least_negative
-        self._hours = self.table(
-            "hours", f"{_HOUR}, worst_polarity DOUBLE, last_seen TIMESTAMP, is_over BOOLEAN"
-        )
-        self._alerts = self.table("alerts", f"{_HOUR}, negative_share DOUBLE, worst_polarity DOUBLE")
+        self._hours = self.table("hours", _HOUR)
+        self._alerts = self.table("alerts", _ALERT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = score(self._rules.with_matches(drop_repeats(stream)), self._lexicon)
-        # Messages without a topic stay, under a null one, because they too show that time moves on.
-        return scored.selectExpr(
-            "explode_outer(array_distinct(matches.topic)) AS topic",
-            f"{utc_hour('broker_time')} AS hour_start",
-            "1L AS posts",
-            "IF(sentiment = 'Negative', 1L, 0L) AS negative",
-            "polarity AS worst_polarity",
-            "broker_time AS last_seen",
+        # Messages without a topic stay, unscored and under a null one, to show that time moves on.
+        topical_text = F.when(F.size("matches") > 0, F.col("text"))
+        matched = self._rules.with_matches(drop_repeats(stream)).withColumn("text", topical_text)
+        return score(matched, self._lexicon).select(
+            F.explode_outer(matched_topics()).alias("topic"),
+            utc_hour("broker_time").alias("hour_start"),
+            F.lit(1).alias("posts"),
+            (F.col("sentiment") == NEGATIVE).cast("int").alias("negative"),
+            F.col("polarity").alias("worst_polarity"),
+            F.col("broker_time").alias("last_seen"),
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._open_hours(batch_id - 1).selectExpr("*", "last_seen AS seen_before")
-        hours = summarize(
-            combine(batch, carried),
-            ["topic", "hour_start"],
-            "sum(posts) AS posts",
-            "sum(negative) AS negative",
-            "min(worst_polarity) AS worst_polarity",
-            "max(last_seen) AS last_seen",
-            "max(seen_before) AS seen_before",
-        ).selectExpr(
-            "* EXCEPT (seen_before)",
-            f"{_is_over('max(last_seen) OVER ()')} AS is_over",
-            f"{_is_over('max(seen_before) OVER ()')} AS was_over",
+        carried = self._open_hours(batch_id - 1).withColumn("seen_before", F.col("last_seen"))
+        hours = (
+            combine(batch, carried)
+            .groupBy("topic", "hour_start")
+            .agg(
+                *agg.sums("posts", "negative"),
+                F.min("worst_polarity").alias("worst_polarity"),
+                F.max("last_seen").alias("last_seen"),
+                F.max("seen_before").alias("seen_before"),
+            )
+            .withColumns({"is_over": _is_over("last_seen"), "was_over": _is_over("seen_before")})
+            .where("was_over IS NOT TRUE")
         )
-        commit_stateful(self._hours, hours.where("was_over IS NOT TRUE").drop("was_over"), batch_id)
+        commit_stateful(self._hours, hours, batch_id)
         judged = self._judge(self._hours.snapshot(batch_id).where("is_over"))
-        self._alerts.write(judged.where("is_alert").drop("is_alert"), batch_id)
+        self._alerts.write(judged.where("is_alert"), batch_id)
 
     def read(self) -> DataFrame:
         """Every topic and hour so far. An open hour is judged on what it has received."""
@@ -81,16 +84,19 @@ class NegativeAlerts(PublishingJob):
         return self._hours.snapshot(batch_id).where("NOT is_over")
 
     def _judge(self, hours: DataFrame) -> DataFrame:
-        return hours.where("topic IS NOT NULL").selectExpr(
+        negative, posts = F.col("negative"), F.col("posts")
+        return hours.where("topic IS NOT NULL").select(
             "topic",
             "hour_start",
-            "posts",
-            "negative",
-            "negative / posts AS negative_share",
+            posts,
+            negative,
+            (negative / posts).alias("negative_share"),
             "worst_polarity",
-            f"negative >= {self._least_negative} AND 2 * negative > posts AS is_alert",
+            ((negative >= self._least_negative) & (2 * negative > posts)).alias("is_alert"),
         )
 
 
-def _is_over(clock: str) -> str:
-    return f"{seconds_between('hour_start', clock)} >= {HOUR + ARRIVAL_DISORDER}"
+def _is_over(seen: str) -> Column:
+    """Whether the latest arrival under any topic lies safely beyond the end of a row's hour."""
+    clock = F.max(seen).over(Window.partitionBy())
+    return seconds_between("hour_start", clock) >= HOUR + ARRIVAL_DISORDER

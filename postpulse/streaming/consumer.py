@@ -1,7 +1,9 @@
 """The consumer: decodes, cleans, scores and stores the posts of a topic or line feed."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,29 +12,17 @@ from postpulse import schemas
 from postpulse.operators.codec import decode_lines, decode_messages
 from postpulse.operators.scoring import Lexicon, enrich
 from postpulse.reports.dashboard import monitor_view
-from postpulse.sources.scored import read_stored
+from postpulse.sources import triggers
+from postpulse.sources.scored import append_to_table, read_stored
 from postpulse.sources.transport import Source
-from postpulse.sources.triggers import DRAIN, EVERY_MINUTE, Trigger, every, start
+from postpulse.sources.triggers import DRAIN, EVERY_MINUTE, Trigger, await_all
 from postpulse.streaming.statistics import RunningStatistics
 
 CONSOLE = "console"
 
-_FOLLOW_TRIGGER = every(1)
 _ALL_ROWS = 2**31 - 1
 
-
-def append_to_table(
-    rows: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
-) -> StreamingQuery:
-    """Append a stream to a Parquet folder, each row exactly once."""
-    return start(rows.writeStream.format("parquet").option("path", path), checkpoint, trigger)
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended, raising the failure of any as soon as it happens."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(0.5)]
+_Output = Callable[[Trigger], StreamingQuery]
 
 
 @dataclass(frozen=True)
@@ -40,7 +30,7 @@ class Consumer:
     """Scores every post once into ``table``. Further outputs follow that table, not the source.
 
     All outputs therefore see the same posts from the same position, and none decodes or scores
-    again. Each has its own checkpoint below ``checkpoints``.
+    again. Each has a checkpoint of its own.
 
     ``statistics`` is a folder for the running statistics. ``monitor`` is ``CONSOLE``, which prints
     every row and the statistics and so suits a trickle, or a folder that gets the rows as JSON.
@@ -58,20 +48,20 @@ class Consumer:
     def run(self, source: Source, trigger: Trigger = EVERY_MINUTE) -> None:
         """Consume a source until it is drained, if the trigger says so, or until a failure."""
         decode = decode_lines if source.carries_lines else decode_messages
-        self.run_on(decode(source.stream(self.spark, self.checkpoints)), trigger)
-
-    def run_on(self, posts: DataFrame, trigger: Trigger = EVERY_MINUTE) -> None:
-        """Like ``run``, for a stream that is decoded already. One failure stops all outputs."""
-        queries = [self._store(posts, trigger)]
-        try:
-            if trigger == DRAIN:
-                await_all(queries)
-            for follow in self._followers():
-                queries.append(follow(DRAIN if trigger == DRAIN else _FOLLOW_TRIGGER))
-            await_all(queries)
-        finally:
-            for query in queries:
-                query.stop()
+        posts = decode(source.stream(self.spark, self.checkpoints))
+        if trigger == DRAIN:
+            self.drain(posts)
+        else:
+            await_all(self.start(posts, trigger))
+
+    def start(self, posts: DataFrame, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
+        """Start or resume all outputs, the table first, on a stream that is decoded already."""
+        return _start_all([partial(self._start_table, posts), *self._followers()], trigger)
+
+    def drain(self, posts: DataFrame) -> None:
+        """Store what a decoded stream has ready, let the other outputs catch up, and stop."""
+        await_all([self._start_table(posts, DRAIN)])
+        await_all(_start_all(self._followers(), DRAIN))
 
     def read_table(self) -> DataFrame:
         """The committed rows of the table."""
@@ -89,13 +79,13 @@ class Consumer:
         position = f"{schemas.POSITION}, " if self.keep_position else ""
         return position + schemas.SCORED_POST
 
-    def _store(self, posts: DataFrame, trigger: Trigger) -> StreamingQuery:
+    def _start_table(self, posts: DataFrame, trigger: Trigger) -> StreamingQuery:
         scored = enrich(posts, self.lexicon)
         stored = [name for name in schemas.column_names(self._schema()) if name in scored.columns]
         checkpoint = f"{self.checkpoints}/table"
-        return append_to_table(scored.selectExpr(*stored), self.table, checkpoint, trigger)
+        return append_to_table(scored.select(stored), self.table, checkpoint, trigger)
 
-    def _followers(self) -> list[Callable[[Trigger], StreamingQuery]]:
+    def _followers(self) -> list[_Output]:
         wanted = {self._start_statistics: self.statistics, self._start_monitor: self.monitor}
         return [follow for follow, setting in wanted.items() if setting]
 
@@ -112,4 +102,15 @@ class Consumer:
             writer = writer.format("console").options(truncate=False, numRows=_ALL_ROWS)
         else:
             writer = writer.format("json").option("path", self.monitor)
-        return start(writer, f"{self.checkpoints}/monitor", trigger)
+        return triggers.start(writer, f"{self.checkpoints}/monitor", trigger)
+
+
+def _start_all(outputs: Sequence[_Output], trigger: Trigger) -> list[StreamingQuery]:
+    """Start all outputs or none: if one cannot start, those before it are stopped again."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in outputs:
+            queries.append(start(trigger))
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries

@@ -1,73 +1,55 @@
 """The dashboard's metrics and feed, kept fresh without rereading the history."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.operators.ordering import top
+from postpulse.operators.frames import combine
+from postpulse.operators.ordering import descending, numbered_top, top
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.reports.dashboard import FEED_POSTS, METRICS_POSTS, feed, metrics
+from postpulse.reports.dashboard import FEED_POSTS, METRICS_POSTS, feed_view, metrics
 from postpulse.streaming.live import PublishingJob
 
 _NEWEST_FIRST = ("timestamp", "id", "partition_no", "msg_offset")
+_NUMBERED_POST = f"position INT, {schemas.POSITION}, {schemas.POST}, {schemas.SCORES}"
+_SNAPSHOT = f"""
+    total_posts BIGINT, avg_polarity DOUBLE, avg_subjectivity DOUBLE, {schemas.LABEL_COUNTS},
+    dominant_sentiment STRING, newest ARRAY<STRUCT<{_NUMBERED_POST}>>"""
 
 
-class _NewestPostsView(PublishingJob):
-    """Publishes a view of the newest decoded messages after each batch.
+class LiveDashboard(PublishingJob):
+    """Publishes the newest ``limit`` decoded messages and their metrics after each batch.
 
     The newest of all are the newest among the previous ones and the batch, so only they are kept,
-    and only they are scored, however large the batch is.
+    and only they are scored, however large the batch is. Posts and metrics form one snapshot, so
+    the feed and the figures always belong together.
     """
 
-    schema: str
-
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, limit: int):
+    def __init__(
+        self, spark: SparkSession, folder: str, lexicon: Lexicon, limit: int = METRICS_POSTS
+    ):
         super().__init__(spark, folder)
-        self.limit = limit
         self._lexicon = lexicon
-        self._newest = self.snapshots("newest", f"{schemas.ARRIVAL}, {schemas.POST}")
-        self._published = self.snapshots("published", self.schema)
-
-    @abstractmethod
-    def view(self, newest: DataFrame) -> DataFrame:
-        """What to publish about the newest posts, which are scored."""
+        self._limit = limit
+        self._snapshots = self.snapshots("dashboard", _SNAPSHOT)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.unionByName(self._newest.snapshot(batch_id - 1))
-        self._newest.write(top(candidates, _NEWEST_FIRST, self.limit), batch_id)
-        newest = score(self._newest.snapshot(batch_id), self._lexicon)
-        self._published.write(self.view(newest), batch_id)
+        order = descending(_NEWEST_FIRST)
+        arrivals = score(top(batch, order, self._limit), self._lexicon)
+        carried = self._newest(batch_id - 1).drop("position")
+        newest = numbered_top(combine(arrivals, carried), order, self._limit)
+        kept = F.collect_list(F.struct(*schemas.column_names(_NUMBERED_POST))).alias("newest")
+        self._snapshots.write(metrics(newest, more=[kept]), batch_id)
 
     def read(self) -> DataFrame:
-        if self._published.next_version() == 0:
-            return self.view(score(self._newest.snapshot(), self._lexicon))
-        return self._published.snapshot()
-
-
-class LiveMetrics(_NewestPostsView):
-    """Count, mean scores, label counts and dominant label of the newest messages."""
-
-    schema = f"""
-        total_posts BIGINT, avg_polarity DOUBLE, avg_subjectivity DOUBLE, {schemas.LABEL_COUNTS},
-        dominant_sentiment STRING"""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, lexicon: Lexicon, limit: int = METRICS_POSTS
-    ):
-        super().__init__(spark, folder, lexicon, limit)
-
-    def view(self, newest: DataFrame) -> DataFrame:
-        return metrics(newest)
-
-
-class LiveFeed(_NewestPostsView):
-    """The newest messages with their scores, numbered from the newest."""
-
-    schema = f"position INT, text STRING, {schemas.SCORES}, timestamp STRING"
+        """The metrics as last published; zeros and ``N/A`` before the first message."""
+        if self._snapshots.next_version() == 0:
+            return metrics(self._newest())
+        return self._snapshots.snapshot().drop("newest")
 
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, limit: int = FEED_POSTS):
-        super().__init__(spark, folder, lexicon, limit)
+    def read_feed(self, limit: int = FEED_POSTS) -> DataFrame:
+        """The feed as last published, newest first."""
+        return feed_view(top(self._newest(), ["position"], limit))
 
-    def view(self, newest: DataFrame) -> DataFrame:
-        return feed(newest, self.limit, _NEWEST_FIRST).drop("polarity_shown")
+    def _newest(self, batch_id: int | None = None) -> DataFrame:
+        return self._snapshots.snapshot(batch_id).select(F.inline("newest"))

@@ -9,29 +9,35 @@ from postpulse import schemas
 from postpulse.models.classifier import load_classifier, predict_labels
 from postpulse.operators.lexicon_edits import score_as_of
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.sources.scored import read_stored
+from postpulse.sources.scored import append_to_table, read_stored
 from postpulse.sources.triggers import EVERY_MINUTE, Trigger
-from postpulse.streaming.consumer import append_to_table
 from postpulse.streaming.live import LiveJob, PublishingJob
 
+_LABELED = f"{schemas.POSITION}, polarity DOUBLE, sentiment STRING, predicted STRING"
+
 
 class ScoresUnderEdits(PublishingJob):
     """Scores each message by the lexicon in force when it arrived, while analysts keep editing.
 
-    ``read_edits`` is called for every batch, so new edits take effect without a restart.
+    ``words`` is the lexicon before any edit. ``read_edits`` is called for every batch, so new edits
+    take effect without a restart.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, lexicon: Lexicon, read_edits: Callable[[], DataFrame]
+        self,
+        spark: SparkSession,
+        folder: str,
+        words: DataFrame,
+        read_edits: Callable[[], DataFrame],
     ):
         super().__init__(spark, folder)
-        self._lexicon = lexicon
+        self._words = words
         self._read_edits = read_edits
         self._scores = self.table("scores", f"{schemas.POSITION}, id STRING, {schemas.SCORES}")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        scored = score_as_of(batch, self._lexicon, self._read_edits(), "broker_time")
-        self._scores.write(scored.selectExpr(*self._scores.columns), batch_id)
+        scored = score_as_of(batch, self._words, self._read_edits(), "broker_time")
+        self._scores.write(scored, batch_id)
 
     def read(self) -> DataFrame:
         return self._scores.appended()
@@ -40,8 +46,6 @@ class ScoresUnderEdits(PublishingJob):
 class ModelLabels(LiveJob):
     """Stores a saved classifier's label next to the lexicon's for every message."""
 
-    _schema = f"{schemas.POSITION}, polarity DOUBLE, sentiment STRING, predicted STRING"
-
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, model_path: str):
         super().__init__(spark, folder)
         self._lexicon = lexicon
@@ -50,8 +54,8 @@ class ModelLabels(LiveJob):
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         labeled = predict_labels(score(stream, self._lexicon), load_classifier(self._model_path))
-        rows = labeled.selectExpr(*schemas.column_names(self._schema))
+        rows = labeled.select(schemas.column_names(_LABELED))
         return append_to_table(rows, self._labels, self.checkpoint, trigger)
 
     def read(self) -> DataFrame:
-        return read_stored(self.spark, self._labels, self._schema)
+        return read_stored(self.spark, self._labels, _LABELED)

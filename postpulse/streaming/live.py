@@ -16,6 +16,13 @@ ARRIVAL_DISORDER = 300
 # A restart needs the previous snapshot; the others give slow readers time to finish.
 _SNAPSHOTS_KEPT = 10
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def with_arrival_watermark(messages: DataFrame) -> DataFrame:
+    """Let state expire by ``broker_time``, which no sender's clock can push ahead."""
+    return messages.withWatermark("broker_time", f"{ARRIVAL_DISORDER} seconds")
+
 
 class LiveJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together in one folder.
@@ -58,10 +65,9 @@ class PublishingJob(LiveJob):
         """Bring the tables up to date with one batch of prepared rows."""
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         # No output here waits for the watermark, so expired state can go with the next real batch.
-        with session_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+        with session_settings(self.spark, {_EMPTY_BATCHES: False}):
             return triggers.start(writer.foreachBatch(self.publish), self.checkpoint, trigger)
 
     def table(self, name: str, schema: str) -> VersionedTable:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions.clock import HOUR, seconds_between
-from postpulse.operators.frames import summarize
-from postpulse.streaming.live import ARRIVAL_DISORDER, PublishingJob, commit_stateful
+from postpulse.streaming.live import PublishingJob, commit_stateful, with_arrival_watermark
 
 
 def drop_repeats(stream: DataFrame, memory: int = HOUR) -> DataFrame:
@@ -19,27 +18,31 @@ def drop_repeats(stream: DataFrame, memory: int = HOUR) -> DataFrame:
     id is, and evicts by watermark. A message is emitted at once, by the batch that brought it.
     Messages without an id all pass.
     """
-    arrivals = (
-        stream.selectExpr(
-            "broker_time",
-            "id",
-            "IF(id IS NULL, struct(partition_no, msg_offset), NULL) AS position",
-            """struct(current_timestamp() AS batch_time, broker_time, partition_no, msg_offset,
-                      struct(*) AS message) AS arrival""",
-        )
-        .withWatermark("broker_time", f"{ARRIVAL_DISORDER} seconds")
-        .withColumn("periods", F.window("broker_time", f"{2 * memory} seconds", f"{memory} seconds"))
+    batch_time = F.current_timestamp()
+    arrival = F.struct(
+        batch_time.alias("batch_time"),
+        "broker_time",
+        *schemas.POSITION_COLUMNS,
+        F.struct("*").alias("message"),
     )
-    in_later_period = f"{seconds_between('periods.start', 'broker_time')} >= {memory}"
-    seen = summarize(
-        arrivals,
-        ["id", "position", "periods"],
-        f"min(IF({in_later_period}, arrival, NULL)) AS first",
-        f"max(IF({in_later_period}, NULL, broker_time)) AS last_before",
+    own_group = F.when(F.isnull("id"), F.struct(*schemas.POSITION_COLUMNS)).alias("own_group")
+    arrivals = stream.select("id", own_group, "broker_time", arrival.alias("arrival"))
+
+    two_periods = F.window("broker_time", f"{2 * memory} seconds", f"{memory} seconds")
+    in_later_period = seconds_between("periods.start", "broker_time") >= memory
+    silence = seconds_between("last_before", "first.broker_time")
+    return (
+        with_arrival_watermark(arrivals)
+        .withColumn("periods", two_periods)
+        .groupBy("id", "own_group", "periods")
+        .agg(
+            F.min(F.when(in_later_period, F.col("arrival"))).alias("first"),
+            F.max(F.when(~in_later_period, F.col("broker_time"))).alias("last_before"),
+        )
+        .where(F.col("first.batch_time") == batch_time)
+        .where(silence.isNull() | (silence > memory))
+        .select("first.message.*")
     )
-    is_repeat = f"{seconds_between('last_before', 'first.broker_time')} <= {memory}"
-    passing = seen.where(f"first.batch_time = current_timestamp() AND ({is_repeat}) IS NOT TRUE")
-    return passing.selectExpr("first.message.*")
 
 
 class UniqueMessages(PublishingJob):

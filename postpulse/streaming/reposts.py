@@ -1,25 +1,29 @@
 """Linking reposts to the posts that they repeat, as both are fetched."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postpulse.functions.clock import HOUR
+from postpulse.functions.clock import HOUR, MICROS_PER_SECOND
 from postpulse.functions.entities import is_repost, repost_form
-from postpulse.operators.frames import combine, summarize
-from postpulse.operators.joins import fits_broadcast, lookup
+from postpulse.functions.expressions import div, or_zero
+from postpulse.operators.frames import combine
+from postpulse.operators.joins import fits_broadcast, lookup, tiled_join
 from postpulse.operators.scoring import Lexicon, score
+from postpulse.session import ROWS_PER_JOIN_TASK
 from postpulse.sources.workspace import cached
 from postpulse.streaming.live import ARRIVAL_DISORDER, PublishingJob
 
-_MICROS = 1_000_000
-_SLOTS_PER_HORIZON = 72
-_MATCH_KEY = ["original_id", "repost_id", "sentiment"]
+_SIGHTING = "form BINARY, is_original BOOLEAN, post_id BIGINT, sentiment STRING, seen BIGINT"
+_MATCH = "original_id BIGINT, repost_id BIGINT, sentiment STRING, delay_seconds DOUBLE"
+_SLOTS_PER_HORIZON = 360
 
 
 class RepostMatches(PublishingJob):
     """Matches each fetched repost with the originals fetched up to ``horizon`` seconds before it.
 
     A repost carries no id of its original, only its text. So every post is remembered, for as long
-    as the horizon, under a digest of the text that a repost of it would have.
+    as the horizon, under a digest of the text that a repost of it would have. A join of two streams
+    would do that too, but it would pair every fetch of a much-fetched post with every other.
     """
 
     def __init__(
@@ -34,69 +38,77 @@ class RepostMatches(PublishingJob):
         self._lexicon = lexicon
         self._usernames = accounts.select("author_id", "username")
         self._few_accounts = fits_broadcast(self._usernames)
-        self._horizon = horizon * _MICROS
-        self._recent = self.snapshots(
-            "recent",
-            "form BINARY, is_original BOOLEAN, post_id BIGINT, sentiment STRING, seen BIGINT",
-        )
-        self._matches = self.table(
-            "matches", "original_id BIGINT, repost_id BIGINT, sentiment STRING, delay_seconds DOUBLE"
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return score(stream.where("text IS NOT NULL"), self._lexicon).selectExpr(
-            "post_id", "author_id", "text", "sentiment", "unix_micros(fetched_at) AS seen"
-        )
+        self._horizon = horizon * MICROS_PER_SECOND
+        self._recent = self.snapshots("recent", _SIGHTING)
+        self._matches = self.table("matches", _MATCH)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         with cached(combine(self._sightings(batch), self._recent.snapshot(batch_id - 1))) as known:
-            self._matches.write(_match(known, self._horizon), batch_id)
-            clock = known.selectExpr("coalesce(max(seen), 0)").first()[0]
-            settled = clock - ARRIVAL_DISORDER * _MICROS
-            useful = f"seen + IF(is_original, {self._horizon}L, 0) >= {settled}L"
-            self._recent.write(known.where(useful), batch_id)
+            rows, clock = known.agg(F.count("*"), or_zero(F.max("seen"))).first()
+            join = tiled_join if rows > ROWS_PER_JOIN_TASK.of(self.spark) else _plain_join
+            pairs = join(self._reposts(known), self._originals(known), ["form", "block"])
+            self._matches.write(self._within_horizon(pairs), batch_id)
+
+            useful_until = F.col("seen") + F.when(F.col("is_original"), self._horizon).otherwise(0)
+            settled = clock - ARRIVAL_DISORDER * MICROS_PER_SECOND
+            self._recent.write(known.where(useful_until >= settled), batch_id)
 
     def read(self) -> DataFrame:
         """Each pair found so far, with the shortest delay between fetches of the two."""
-        shortest = "min(delay_seconds) AS delay_seconds"
-        return summarize(self._matches.appended(), _MATCH_KEY, shortest)
+        return _shortest(self._matches.appended())
 
     def _sightings(self, batch: DataFrame) -> DataFrame:
         """Each fetch as a possible original, if its author is known, and as a possible repost."""
+
+        def role(is_original: bool, form: Column) -> Column:
+            digest = F.unhex(F.sha2(form, 256))
+            return F.struct(digest.alias("form"), F.lit(is_original).alias("is_original"))
+
         named = lookup(batch, self._usernames, ["author_id"], "left", self._few_accounts)
-        roles = f"""stack(2,
-            true, {repost_form('username', 'text')},
-            false, IF({is_repost('text')}, text, NULL)) AS (is_original, form)"""
+        roles = F.array(
+            role(True, repost_form("username", "text")),
+            role(False, F.when(is_repost("text"), F.col("text"))),
+        )
+        sightings = score(named, self._lexicon).select(
+            F.inline(roles), "post_id", "sentiment", F.unix_micros("fetched_at").alias("seen")
+        )
+        return sightings.where("form IS NOT NULL")
+
+    def _originals(self, sightings: DataFrame) -> DataFrame:
+        """Each original's fetches, filed under the two blocks of time that its reposts can lie in.
+
+        Fetches are bundled into slots, so a repost meets a bounded number of rows per original.
+        """
         return (
-            named.selectExpr(roles, "post_id", "sentiment", "seen")
-            .where("form IS NOT NULL")
-            .selectExpr("unhex(sha2(form, 256)) AS form", "* EXCEPT (form)")
+            sightings.where("is_original")
+            .groupBy(
+                "form",
+                F.col("post_id").alias("original_id"),
+                "sentiment",
+                div("seen", self._horizon).alias("block"),
+                div("seen", self._horizon // _SLOTS_PER_HORIZON).alias("slot"),
+            )
+            .agg(F.collect_set("seen").alias("fetches"))
+            .withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
         )
 
+    def _reposts(self, sightings: DataFrame) -> DataFrame:
+        fetches = sightings.where("NOT is_original").select("form", "post_id", "seen").distinct()
+        blocks = fetches.withColumn("block", div("seen", self._horizon))
+        return blocks.withColumnRenamed("post_id", "repost_id")
 
-def _match(sightings: DataFrame, horizon: int) -> DataFrame:
-    """Pair each repost with the latest fetch before it of every original with the same form.
+    def _within_horizon(self, pairs: DataFrame) -> DataFrame:
+        seen = F.col("seen")
+        delay = seen - F.array_max(F.filter("fetches", lambda fetch: fetch <= seen))
+        delays = pairs.withColumn("delay_seconds", delay / MICROS_PER_SECOND)
+        shortest = _shortest(delays.where("original_id <> repost_id"))
+        return shortest.where(F.col("delay_seconds") <= self._horizon / MICROS_PER_SECOND)
 
-    An original's fetches are bundled into slots, so a repost meets a bounded number of rows per
-    original however often that was fetched. A repost lies in its original's block or the next.
-    """
-    slots = summarize(
-        sightings.where("is_original"),
-        [
-            "form",
-            "post_id AS original_id",
-            "sentiment",
-            f"floor(seen / {horizon}) AS own_block",
-            f"floor(seen / {horizon // _SLOTS_PER_HORIZON}) AS slot",
-        ],
-        "collect_set(seen) AS fetches",
-    ).selectExpr("* EXCEPT (own_block, slot)", "explode(array(own_block, own_block + 1)) AS block")
-    reposts = sightings.where("NOT is_original").selectExpr(
-        "form", f"floor(seen / {horizon}) AS block", "post_id AS repost_id", "seen"
-    )
-    pairs = lookup(reposts.distinct(), slots, ["form", "block"], small=False)
-    delays = pairs.where("original_id <> repost_id").selectExpr(
-        *_MATCH_KEY, "seen - array_max(filter(fetches, _fetch -> _fetch <= seen)) AS delay"
-    )
-    shortest = summarize(delays, _MATCH_KEY, "min(delay) AS delay").where(f"delay <= {horizon}")
-    return shortest.selectExpr(*_MATCH_KEY, f"delay / {_MICROS} AS delay_seconds")
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys)
+
+
+def _shortest(matches: DataFrame) -> DataFrame:
+    pairs = matches.groupBy("original_id", "repost_id", "sentiment")
+    return pairs.agg(F.min("delay_seconds").alias("delay_seconds"))

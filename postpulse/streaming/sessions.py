@@ -5,29 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
-from postpulse.functions.labels import LABEL_COUNTS
+from postpulse.functions import aggregates as agg
 from postpulse.session import session_settings
 from postpulse.sources.files import Folder
-from postpulse.sources.scored import read_stored
+from postpulse.sources.scored import append_to_table, read_stored
 from postpulse.sources.triggers import EVERY_MINUTE, Trigger
-from postpulse.streaming.consumer import append_to_table
-from postpulse.streaming.live import ARRIVAL_DISORDER, LiveJob
+from postpulse.streaming.live import LiveJob, with_arrival_watermark
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
-# Each of these aggregates keeps exactly its own value as state, so open sessions read like these.
-_AGGREGATES = (
-    "min(arrived_at) AS session_start",
-    "max(arrived_at) AS session_end",
-    "count(*) AS messages",
-    *LABEL_COUNTS,
-    "sum(polarity) AS polarity_sum",
-)
-_FIGURES = f"""
-    session_start TIMESTAMP, session_end TIMESTAMP, messages BIGINT, {schemas.LABEL_COUNTS}"""
-_STATE = f"""
-    STRUCT<session_window STRUCT<start TIMESTAMP, end TIMESTAMP>, author_id STRING, {_FIGURES},
-           polarity_sum DOUBLE>"""
+_SESSION = f"""
+    author_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, messages BIGINT,
+    {schemas.LABEL_COUNTS}"""
+# Each aggregate of a session keeps exactly its own value as state, in the order of declaration.
+_STATE = f"STRUCT<span STRUCT<start TIMESTAMP, end TIMESTAMP>, {_SESSION}, polarity_sum DOUBLE>"
 
 
 class AuthorSessions(LiveJob):
@@ -43,12 +34,17 @@ class AuthorSessions(LiveJob):
         self._finished = f"{self.folder}/sessions"
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        authored = stream.dropna(subset="author_id").withColumn("arrived", F.col("broker_time"))
         sessions = (
-            stream.where("author_id IS NOT NULL")
-            .selectExpr("*", "broker_time AS arrived_at")
-            .withWatermark("broker_time", f"{ARRIVAL_DISORDER} seconds")
+            with_arrival_watermark(authored)
             .groupBy(F.session_window("broker_time", self._gap), "author_id")
-            .agg(*map(F.expr, _AGGREGATES))
+            .agg(
+                F.min("arrived").alias("session_start"),
+                F.max("arrived").alias("session_end"),
+                agg.count("messages"),
+                *agg.label_counts(),
+                F.sum("polarity").alias("polarity_sum"),
+            )
         )
         with session_settings(self.spark, {_MERGE_BEFORE_SHUFFLE: True}):
             return append_to_table(_report(sessions), self._finished, self.checkpoint, trigger)
@@ -58,16 +54,14 @@ class AuthorSessions(LiveJob):
         if not Folder(self.spark, self.checkpoint).find("commits/[0-9]*"):
             return self.read_finished()
         state = self.spark.read.format("statestore").load(self.checkpoint)
-        still_open = state.selectExpr(f"inline(array(CAST(value AS {_STATE})))")
+        still_open = state.select(F.col("value").cast(_STATE).alias("session")).select("session.*")
         return self.read_finished().unionByName(_report(still_open))
 
     def read_finished(self) -> DataFrame:
         """The sessions that can no longer grow."""
-        schema = f"author_id STRING, {_FIGURES}, avg_polarity DOUBLE"
-        return read_stored(self.spark, self._finished, schema)
+        return read_stored(self.spark, self._finished, f"{_SESSION}, avg_polarity DOUBLE")
 
 
 def _report(sessions: DataFrame) -> DataFrame:
-    return sessions.selectExpr(
-        "* EXCEPT (session_window, polarity_sum)", "polarity_sum / messages AS avg_polarity"
-    )
+    mean = (F.col("polarity_sum") / F.col("messages")).alias("avg_polarity")
+    return sessions.select(*schemas.column_names(_SESSION), mean)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.functions import aggregates as agg
 from postpulse.functions.sketches import estimate_distinct
-from postpulse.operators.frames import summarize
 from postpulse.reports.dashboard import label_statistics
 from postpulse.session import SHUFFLE_PARTITIONS, session_settings
 from postpulse.sources.triggers import EVERY_MINUTE, Trigger
@@ -45,10 +45,8 @@ class RunningDistinctCounts(RunningStatistics):
     schema = "sentiment STRING, messages BIGINT, approx_posts BIGINT, approx_authors BIGINT"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return summarize(
-            stream,
-            ["sentiment"],
-            "count(*) AS messages",
-            f"{estimate_distinct('id')} AS approx_posts",
-            f"{estimate_distinct('author_id')} AS approx_authors",
+        return stream.groupBy("sentiment").agg(
+            agg.count("messages"),
+            estimate_distinct("id").alias("approx_posts"),
+            estimate_distinct("author_id").alias("approx_authors"),
         )

@@ -1,10 +1,13 @@
 """Runs of negative posts by one author."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.operators.frames import combine, summarize
-from postpulse.operators.ordering import with_preceding
+from postpulse.functions import aggregates as agg
+from postpulse.functions.labels import NEGATIVE
+from postpulse.operators.frames import combine
+from postpulse.operators.ordering import descending, with_preceding
 from postpulse.operators.scoring import Lexicon, score
 from postpulse.sources.workspace import cached
 from postpulse.streaming.live import PublishingJob, commit_stateful
@@ -12,6 +15,7 @@ from postpulse.streaming.repeats import drop_repeats
 
 _RUN = f"""
     {schemas.POSITION}, author_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, posts BIGINT"""
+_ARRIVAL_ORDER = ("started_at", *schemas.POSITION_COLUMNS)
 
 
 class NegativeStreaks(PublishingJob):
@@ -27,55 +31,58 @@ class NegativeStreaks(PublishingJob):
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, least_posts: int = 3):
         super().__init__(spark, folder)
         self._lexicon = lexicon
-        self._is_news = f"has_grown AND posts >= {least_posts}"
+        self._least_posts = least_posts
         self._runs = self.snapshots(
             "runs", f"{_RUN}, polarity_sum DOUBLE, has_grown BOOLEAN, is_open BOOLEAN"
         )
         self._streaks = self.table("streaks", f"{_RUN}, avg_polarity DOUBLE")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = score(drop_repeats(stream).where("author_id IS NOT NULL"), self._lexicon)
-        return scored.selectExpr(
+        """Turn each message into a piece of a run or, with 0 posts, into a break between runs."""
+        return score(drop_repeats(stream).where("author_id IS NOT NULL"), self._lexicon).select(
             *schemas.POSITION_COLUMNS,
             "author_id",
-            "broker_time AS started_at",
-            "broker_time AS ended_at",
-            "IF(sentiment = 'Negative', 1L, 0L) AS posts",
-            "polarity AS polarity_sum",
-            "true AS is_new",
+            F.col("broker_time").alias("started_at"),
+            F.col("broker_time").alias("ended_at"),
+            (F.col("sentiment") == NEGATIVE).cast("long").alias("posts"),
+            F.col("polarity").alias("polarity_sum"),
+            F.lit(True).alias("is_new"),
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
+        is_news = F.col("has_grown") & (F.col("posts") >= self._least_posts)
         carried = self._runs.snapshot(batch_id - 1).where("is_open").drop("is_open", "has_grown")
         with cached(batch):
-            runs = _join_runs(combine(batch, carried))
-            commit_stateful(self._runs, runs.where(f"is_open OR ({self._is_news})"), batch_id)
-        news = self._runs.snapshot(batch_id).where(self._is_news)
-        mean = "polarity_sum / posts AS avg_polarity"
-        self._streaks.write(news.selectExpr(*schemas.column_names(_RUN), mean), batch_id)
+            runs = _join_pieces(combine(batch, carried))
+            commit_stateful(self._runs, runs.where(F.col("is_open") | is_news), batch_id)
+        news = self._runs.snapshot(batch_id).where(is_news)
+        mean = F.col("polarity_sum") / F.col("posts")
+        self._streaks.write(news.withColumn("avg_polarity", mean), batch_id)
 
     def read(self) -> DataFrame:
         return self._streaks.upserted(schemas.POSITION_COLUMNS)
 
 
-def _join_runs(pieces: DataFrame) -> DataFrame:
-    """Merge the pieces that no break (a piece without posts) separates.
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Merge the pieces that no break separates.
 
     Those are the ones followed by equally many breaks, and a run that none follows is still open.
     """
     placed = with_preceding(
         pieces,
         keys=["author_id"],
-        order="started_at DESC, partition_no DESC, msg_offset DESC",
-        chunk="-unix_seconds(started_at)",
-        sums={"later_breaks": "IF(posts = 0, 1, 0)"},
+        order=descending(_ARRIVAL_ORDER),
+        chunk=-F.unix_seconds("started_at"),
+        sums={"later_breaks": (F.col("posts") == 0).cast("int")},
+    )
+    return (
+        placed.where("posts > 0")
+        .groupBy("author_id", "later_breaks")
+        .agg(
+            F.min(F.struct(*_ARRIVAL_ORDER)).alias("first"),
+            F.max("ended_at").alias("ended_at"),
+            *agg.sums("posts", "polarity_sum"),
+            (F.count("is_new") > 0).alias("has_grown"),
+        )
+        .select("*", "first.*", (F.col("later_breaks") == 0).alias("is_open"))
     )
-    return summarize(
-        placed.where("posts > 0"),
-        ["author_id", "later_breaks"],
-        "min(struct(started_at, partition_no, msg_offset)) AS first",
-        "max(ended_at) AS ended_at",
-        "sum(posts) AS posts",
-        "sum(polarity_sum) AS polarity_sum",
-        "count(is_new) > 0 AS has_grown",
-    ).selectExpr("first.*", "* EXCEPT (first, later_breaks)", "later_breaks = 0 AS is_open")

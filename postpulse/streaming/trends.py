@@ -1,16 +1,29 @@
 """Live trends: sentiment per window of writing time, and each day's leading hashtags."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.functions import aggregates as agg
 from postpulse.functions.clock import HOUR, MINUTE, parse_created_at, seconds_between, utc_day
-from postpulse.functions.entities import distinct_hashtags
-from postpulse.functions.labels import COUNT_COLUMNS, LABEL_COUNTS, POSTS
-from postpulse.operators.frames import combine, compute_once, summarize
+from postpulse.functions.entities import each_hashtag
+from postpulse.functions.labels import COUNT_COLUMNS
+from postpulse.operators.frames import combine, compute_once
 from postpulse.operators.ordering import top_per_group
 from postpulse.reports.trends import sentiment_trend
-from postpulse.streaming.live import ARRIVAL_DISORDER, PublishingJob, commit_stateful
+from postpulse.streaming.live import (
+    ARRIVAL_DISORDER,
+    PublishingJob,
+    commit_stateful,
+    with_arrival_watermark,
+)
+
+_WINDOW = f"""
+    window_start TIMESTAMP, window_end TIMESTAMP, posts BIGINT, {schemas.LABEL_COUNTS},
+    avg_polarity DOUBLE, avg_subjectivity DOUBLE"""
+_BOARD = f"day DATE, position INT, hashtag STRING, posts BIGINT, {schemas.LABEL_COUNTS}"
 
 
 class LiveTrend(PublishingJob):
@@ -29,7 +42,7 @@ class LiveTrend(PublishingJob):
         folder: str,
         duration: str = "1 hour",
         slide: str | None = None,
-        keys: tuple[str, ...] = (),
+        keys: Sequence[str] = (),
         max_delay: int = 2 * HOUR,
         max_lead: int = 5 * MINUTE,
     ):
@@ -39,17 +52,14 @@ class LiveTrend(PublishingJob):
         self._keys = keys
         self._max_delay = max_delay
         self._max_lead = max_lead
-        figures = f"""
-            window_start TIMESTAMP, window_end TIMESTAMP, posts BIGINT, {schemas.LABEL_COUNTS},
-            avg_polarity DOUBLE, avg_subjectivity DOUBLE"""
-        self._trend = self.table("trend", ", ".join([*(f"{key} STRING" for key in keys), figures]))
+        self._trend = self.table("trend", ", ".join([*(f"{key} STRING" for key in keys), _WINDOW]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = seconds_between("event_time", "broker_time")
         patience = self._max_delay + self._max_lead + ARRIVAL_DISORDER
         timely = (
             compute_once(stream, "event_time", parse_created_at("created_at"))
-            .where(f"{delay} BETWEEN {-self._max_lead} AND {self._max_delay}")
+            .where(delay.between(-self._max_lead, self._max_delay))
             .withWatermark("event_time", f"{patience} seconds")
         )
         return sentiment_trend(timely, self._duration, self._slide, self._keys)
@@ -73,26 +83,25 @@ class HashtagLeaders(PublishingJob):
     def __init__(self, spark: SparkSession, folder: str, limit: int = 10):
         super().__init__(spark, folder)
         self._limit = limit
-        self._board = self.snapshots(
-            "board", f"day DATE, position INT, hashtag STRING, posts BIGINT, {schemas.LABEL_COUNTS}"
-        )
+        self._board = self.snapshots("board", _BOARD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        uses = (
-            stream.selectExpr("*", f"explode({distinct_hashtags('text')}) AS hashtag")
-            .withWatermark("broker_time", f"{ARRIVAL_DISORDER} seconds")
-            .withColumn("window", F.window("broker_time", "1 day"))
+        # Spark moves this filter ahead of the scoring, which it spares all other messages.
+        tagged = stream.where(F.col("text").contains("#"))
+        return (
+            with_arrival_watermark(tagged.select(each_hashtag("text"), "broker_time", "sentiment"))
+            .groupBy(F.window("broker_time", "1 day"), "hashtag")
+            .agg(agg.count(), *agg.label_counts())
+            .withColumn("day", utc_day("window.start"))
         )
-        counts = summarize(uses, ["window", "hashtag"], POSTS, *LABEL_COUNTS)
-        return counts.selectExpr(f"{utc_day('window.start')} AS day", "* EXCEPT (window)")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        contenders = summarize(
-            combine(batch, self._board.snapshot(batch_id - 1)),
-            ["day", "hashtag"],
-            *(f"max({name}) AS {name}" for name in ("posts", *COUNT_COLUMNS)),
+        contenders = (
+            combine(batch, self._board.snapshot(batch_id - 1))
+            .groupBy("day", "hashtag")
+            .agg(*(F.max(name).alias(name) for name in ("posts", *COUNT_COLUMNS)))
         )
-        board = top_per_group(contenders, ["day"], "posts DESC, hashtag", self._limit)
+        board = top_per_group(contenders, ["day"], [F.desc("posts"), "hashtag"], self._limit)
         commit_stateful(self._board, board, batch_id)
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postpulse.plans import JOBS
+from postpulse.plans.catalog import JOBS
 from postpulse.sources.tables import TABLE_SCHEMAS, table_path
 
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
