@@ -14,7 +14,7 @@ from postpulse.plans.live import Follow
 from postpulse.reports import dashboard
 from postpulse.session import build_session
 from postpulse.sources import transport, triggers
-from postpulse.sources.scored import read_scored
+from postpulse.sources.scored import read_recent
 from postpulse.sources.starter_lexicon import starter_lexicon
 from postpulse.streaming.consumer import CONSOLE, Consumer
 from postpulse.streaming.producer import DEFAULT_KEYWORDS, DEFAULT_LANGUAGE, Producer
@@ -131,12 +131,13 @@ def _answer_dashboard(spark: SparkSession, settings: argparse.Namespace) -> None
     def records(rows: DataFrame) -> list[dict]:
         return [row.asDict(recursive=True) for row in rows.collect()]
 
-    posts = read_scored(spark, settings.table)
-    if settings.view == "feed":
-        answer = records(dashboard.feed(posts, settings.limit or dashboard.FEED_POSTS))
+    is_feed = settings.view == "feed"
+    limit = settings.limit or (dashboard.FEED_POSTS if is_feed else dashboard.METRICS_POSTS)
+    posts = read_recent(spark, settings.table, limit)
+    if is_feed:
+        answer = records(dashboard.feed(posts, limit))
     else:
-        figures = dashboard.recent_metrics(posts, settings.limit or dashboard.METRICS_POSTS)
-        [answer] = records(dashboard.as_document(figures))
+        [answer] = records(dashboard.as_document(dashboard.recent_metrics(posts, limit)))
     print(json.dumps(answer))
 
 

@@ -13,9 +13,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def singleton(value: ColumnOrName) -> Column:
+    """An array of one value. Outside generated code, ``array`` works out its type for every row."""
+    return F.array_repeat(value, 1)
+
+
 def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value evaluated once however often the body refers to it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return F.get(F.transform(singleton(value), lambda bound: body(bound)), 0)
 
 
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
@@ -29,11 +34,8 @@ def div(dividend: ColumnOrName, divisor: int) -> Column:
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
-    """A number as a double, with NaN as null so that means and orderings skip it.
-
-    Unlike ``nanvl``, this form lets a comparison on the result reach the Parquet scan.
-    """
-    return F.when(~F.isnan(value), as_column(value).cast("double"))
+    """A number as a double, with NaN as null so that means and orderings skip it."""
+    return F.nanvl(as_column(value).cast("double"), F.lit(None))
 
 
 def or_zero(value: ColumnOrName) -> Column:

@@ -1,73 +1,91 @@
 """The scoring rules: from a post's tokens and the lexicon words among them to its two scores.
 
+* Every known word heads a phrase, except a modifier (intensity other than 1) directly before
+  another known word. Such a modifier scales the head that follows it: "very good".
+* A negator before the phrase flips and halves its polarity, also across one token of a single
+  character: "not good", "not a very good".
+* A post's scores are the means over its phrases.
+
 The rules belong to the family described by Taboada et al., "Lexicon-Based Methods for Sentiment
 Analysis" (Computational Linguistics, 2011).
+
+They work on a *reading* of a post: a struct of its ``tokens`` and of ``known``, which lists each
+token that the lexicon has with its place (``at``), the ``word`` and its weights (``entry``). Most
+tokens are unknown, and the rules never visit those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import ColumnOrName, bind, clamp
+from postpulse.functions.expressions import bind, clamp
 
 NEGATORS = ("no", "not", "never")
 NEGATION_FACTOR = -0.5
 SCORE_DECIMALS = 6
 
 
-def phrases(
-    tokens: ColumnOrName, known: ColumnOrName, negators: Sequence[str] = NEGATORS
-) -> Column:
-    """A post's phrases, each with ``word``, ``modified``, ``negated`` and its two scores.
+def phrases(reading: Column, negators: Sequence[str] = NEGATORS) -> Column:
+    """A post's phrases, each with ``word``, ``modified``, ``negated`` and its two scores."""
+
+    def describe(head: Column) -> Column:
+        negated = _is_negated(head, reading.tokens, negators)
+        return F.struct(
+            F.get(reading.tokens, head.at).alias("word"),
+            (head.scale != 1).alias("modified"),
+            F.coalesce(negated, F.lit(False)).alias("negated"),
+            _polarity(head, negated).alias("polarity"),
+            _subjectivity(head).alias("subjectivity"),
+        )
+
+    return F.transform(_heads(reading.known), describe)
+
 
-    ``known`` lists, in order, each token that the lexicon has: where it is (``at``), the ``word``
-    and its weights (``entry``). Most tokens are unknown, and the rules never visit those.
+def mean_scores(reading: Column, negators: Sequence[str] = NEGATORS) -> Column:
+    """A struct of a post's ``polarity`` and ``subjectivity``, both 0 without any phrase.
 
-    * Every known word heads a phrase, except a modifier (intensity other than 1) directly before
-      another known word. Such a modifier scales the head that follows it: "very good".
-    * A negator before the phrase flips and halves its polarity, also across one token of a single
-      character: "not good", "not a very good".
+    The means are rounded so that floating-point noise cannot push a post over a label's edge.
     """
 
-    def is_negator(at: Column) -> Column:
-        return F.get(tokens, at).isin(*negators)
+    def polarity(head: Column) -> Column:
+        return _polarity(head, _is_negated(head, reading.tokens, negators))
+
+    def means(heads: Column) -> Column:
+        scores = {"polarity": polarity, "subjectivity": _subjectivity}
+        return F.struct(*(_mean(heads, score).alias(name) for name, score in scores.items()))
+
+    return bind(_heads(reading.known), means)
+
+
+def _heads(known: Column) -> Column:
+    """The known words that head a phrase, each with the ``scale`` that a modifier gives it."""
 
     def as_head(word: Column, number: Column) -> Column:
         previous, following = F.get(known, number - 1), F.get(known, number + 1)
         is_head = (word.entry.intensity == 1) | ~F.equal_null(following.at, word.at + 1)
         scale = F.when(previous.at == word.at - 1, previous.entry.intensity).otherwise(1.0)
-        before = word.at - F.when(scale == 1, 1).otherwise(2)
-        is_bridged = (F.length(F.get(tokens, before)) == 1) & is_negator(before - 1)
-        negated = F.coalesce(is_negator(before) | is_bridged, F.lit(False))
-        head = F.struct(word.alias("known"), scale.alias("scale"), negated.alias("negated"))
+        head = F.struct(word.at.alias("at"), word.entry.alias("entry"), scale.alias("scale"))
         return F.when(is_head, head)
 
-    def as_phrase(head: Column) -> Column:
-        weights = head.known.entry
-        negation = F.when(head.negated, NEGATION_FACTOR).otherwise(1.0)
-        return F.struct(
-            head.known.word.alias("word"),
-            (head.scale != 1).alias("modified"),
-            head.negated.alias("negated"),
-            (clamp(weights.polarity * head.scale, -1.0, 1.0) * negation).alias("polarity"),
-            clamp(weights.subjectivity * head.scale, 0.0, 1.0).alias("subjectivity"),
-        )
+    return F.filter(F.transform(known, as_head), F.isnotnull)
 
-    return F.transform(F.filter(F.transform(known, as_head), F.isnotnull), as_phrase)
 
+def _is_negated(head: Column, tokens: Column, negators: Sequence[str]) -> Column:
+    before = head.at - F.when(head.scale == 1, 1).otherwise(2)
+    nearest, next_nearest = F.get(tokens, before), F.get(tokens, before - 1)
+    return nearest.isin(*negators) | (next_nearest.isin(*negators) & (F.length(nearest) == 1))
 
-def mean_scores(post_phrases: ColumnOrName) -> Column:
-    """A struct of the mean ``polarity`` and ``subjectivity`` of some phrases, 0 without any.
 
-    The means are rounded so that floating-point noise cannot push a post over a label's edge.
-    """
+def _polarity(head: Column, negated: Column) -> Column:
+    negation = F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+    return clamp(head.entry.polarity * head.scale, -1.0, 1.0) * negation
+
+
+def _subjectivity(head: Column) -> Column:
+    return clamp(head.entry.subjectivity * head.scale, 0.0, 1.0)
 
-    def mean(found: Column, score: str) -> Column:
-        total = F.aggregate(found, F.lit(0.0), lambda so_far, phrase: so_far + phrase[score])
-        rounded = F.round(total / F.size(found), SCORE_DECIMALS)
-        return F.when(F.size(found) > 0, rounded).otherwise(0.0).alias(score)
 
-    return bind(
-        post_phrases, lambda found: F.struct(mean(found, "polarity"), mean(found, "subjectivity"))
-    )
+def _mean(heads: Column, score: Callable[[Column], Column]) -> Column:
+    total = F.aggregate(heads, F.lit(0.0), lambda so_far, head: so_far + score(head))
+    return F.when(F.size(heads) > 0, F.round(total / F.size(heads), SCORE_DECIMALS)).otherwise(0.0)

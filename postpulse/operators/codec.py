@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions.clock import epoch_seconds, format_created_at, parse_created_at
-from postpulse.functions.expressions import ColumnOrName, or_zero
+from postpulse.functions.expressions import ColumnOrName, or_zero, singleton
 from postpulse.functions.payloads import encode_object, parse_object, payload_text
 from postpulse.operators.frames import compute_once
 
@@ -39,13 +39,13 @@ def encode_lines(posts: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by the six post fields. An undecodable message keeps a row of nulls."""
-    return messages.select("*", F.inline(F.array(_post_fields()))).drop("payload")
+    return messages.select("*", F.inline(singleton(_post_fields()))).drop("payload")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Replace ``json_line`` by ``text`` and ``created_at``, both null if it is undecodable."""
     fields = parse_object("json_line", schemas.LINE)
-    return lines.select("*", F.inline(F.array(fields))).drop("json_line")
+    return lines.select("*", F.inline(singleton(fields))).drop("json_line")
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:

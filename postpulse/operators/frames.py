@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import singleton
 from postpulse.session import SHUFFLE_PARTITIONS
 
 _TASKS_PER_CORE = 2
@@ -16,7 +17,7 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter and lambda that uses
     it. It cannot look through a generator, while filters on other columns still reach the scan.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.explode(singleton(value)))
 
 
 def dated(posts: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def page_rank(
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, outgoing)")
     return (
-        combine(nodes, ends)
+        combine(nodes.select("id"), ends)
         .groupBy("id")
         .agg(
             F.count_if("outgoing").alias("out_degree"),

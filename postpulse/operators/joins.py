@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import or_zero
 from postpulse.session import BROADCAST_BYTES, ROWS_PER_JOIN_TASK
-from postpulse.sources.workspace import cached, checkpoint
+from postpulse.sources.workspace import cached, checkpoint, materialize
 
 # Any key beyond the busiest 10,000 holds less than 0.01% of the rows and is joined unsplit.
 _MOST_HOT_KEYS = 10_000
@@ -56,6 +56,7 @@ def lookup(
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on both sides; its pairs are then cut into tiles."""
+    left, right = materialize(left), materialize(right)
     hot_left, hot_right = _hot_keys(left, keys), _hot_keys(right, keys)
     lanes = ["_left_lane", "_right_lane"]
     left = _copy(_deal(left, keys, hot_left, lanes[0]), keys, hot_right, lanes[1])
@@ -74,7 +75,7 @@ def repeated_lookup(
     if small:
         yield lambda table: lookup(rows, table, keys, small=True)
         return
-    hot_keys, lane = checkpoint(_hot_keys(rows, keys)), [*keys, _LANE]
+    hot_keys, lane = _hot_keys(rows, keys), [*keys, _LANE]
     with cached(_deal(rows, keys, hot_keys).repartition(*lane).sortWithinPartitions(lane)) as dealt:
         yield lambda table: dealt.join(_copy(table, keys, hot_keys), lane).drop(_LANE)
 
@@ -82,7 +83,7 @@ def repeated_lookup(
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more rows than one task should join, with the lanes that they need."""
     per_task = ROWS_PER_JOIN_TASK.of(rows.sparkSession)
-    return (
+    return checkpoint(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / per_task).alias("_lanes"))
         .where("_lanes > 1")

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import combine, compute_once
-from postpulse.operators.scoring import WEIGHTS, score_known, with_tokens
+from postpulse.operators.frames import combine
+from postpulse.operators.scoring import WEIGHTS, score_readings, with_tokens
 from postpulse.operators.word_index import WordIndex
 
 
@@ -71,4 +71,5 @@ def score_as_of(posts: DataFrame, lexicon: DataFrame, edits: DataFrame, time: st
 
     in_force = F.filter(F.transform("known", as_of_post), lambda known: F.isnotnull(known.entry))
     looked_up = histories.with_known(with_tokens(posts), "tokens")
-    return score_known(compute_once(looked_up, "known", in_force)).drop("tokens")
+    read = looked_up.withColumn("reading", F.struct("tokens", in_force.alias("known")))
+    return score_readings(read).drop("tokens", "known")

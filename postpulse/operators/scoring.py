@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import ColumnOrName, bind
+from postpulse.functions.expressions import ColumnOrName, as_column, bind, singleton
 from postpulse.functions.labels import NEUTRAL_BAND, classify
 from postpulse.functions.phrases import NEGATORS, mean_scores, phrases
 from postpulse.functions.text import clean_text, split_words, tokenize
@@ -19,12 +19,11 @@ WEIGHTS = ("polarity", "subjectivity", "intensity")
 # These expressions take hundreds of calls into the JVM to build, so each is built only once.
 _tokenize = cache(tokenize)
 _clean_text = cache(clean_text)
-_phrases = cache(phrases)
 
 
 @cache
-def _scores(negators: tuple[str, ...]) -> Column:
-    return mean_scores(_phrases("tokens", "known", negators))
+def _scores_of_reading(negators: tuple[str, ...]) -> Column:
+    return bind("reading", lambda reading: mean_scores(reading, negators))
 
 
 class Lexicon:
@@ -36,25 +35,35 @@ class Lexicon:
 
     def __init__(self, table: DataFrame, negators: Iterable[str] = NEGATORS):
         self.negators = tuple(negators)
-        self.index = WordIndex(table.select("word", F.struct(*WEIGHTS).alias("entry")))
+        self._index = WordIndex(table.select("word", F.struct(*WEIGHTS).alias("entry")))
 
     def scores(self, text: ColumnOrName) -> Column:
         """The ``polarity`` and ``subjectivity`` of any text column, as one struct."""
-
-        def of_tokens(tokens: Column) -> Column:
-            known = self.index.known_words(tokens)
-            return mean_scores(bind(known, lambda words: phrases(tokens, words, self.negators)))
-
-        return bind(tokenize(text), of_tokens)
+        return bind(self._read(tokenize(text)), lambda reading: mean_scores(reading, self.negators))
 
     def with_known(self, posts: DataFrame) -> DataFrame:
         """Add ``known``: those of a post's ``tokens`` that the lexicon has, with their weights."""
-        return self.index.with_known(posts, "tokens")
+        return self._index.with_known(posts, "tokens")
+
+    def with_reading(self, posts: DataFrame, tokens: ColumnOrName) -> DataFrame:
+        """Add the ``reading`` of some tokens, which is what the scoring rules work on."""
+        if self._index.is_inline:
+            return posts.withColumn("reading", self._read(tokens))
+        joined = self._index.with_known(posts.withColumn("reading", as_column(tokens)), "reading")
+        reading = F.struct(F.col("reading").alias("tokens"), "known")
+        return joined.withColumn("reading", reading).drop("known")
 
     def with_phrases(self, posts: DataFrame) -> DataFrame:
         """Add the ``phrases`` that make up the scores of each post's ``text``."""
-        found = _phrases("tokens", "known", self.negators)
-        return compute_once(self.with_known(with_tokens(posts)), "phrases", found)
+        found = bind("reading", lambda reading: phrases(reading, self.negators))
+        read = self.with_reading(posts, _tokenize("text"))
+        return compute_once(read, "phrases", found).drop("reading")
+
+    def _read(self, tokens: ColumnOrName) -> Column:
+        def as_reading(words: Column) -> Column:
+            return F.struct(words.alias("tokens"), self._index.known_words(words).alias("known"))
+
+        return bind(tokens, as_reading)
 
 
 def with_tokens(posts: DataFrame) -> DataFrame:
@@ -67,31 +76,38 @@ def with_cleaned_text(posts: DataFrame) -> DataFrame:
     return compute_once(posts, "cleaned_text", _clean_text("text"))
 
 
-def score_known(
-    posts: DataFrame, negators: tuple[str, ...] = NEGATORS, threshold: float = NEUTRAL_BAND
-) -> DataFrame:
-    """Replace the ``known`` words of posts with ``tokens`` by both scores and the label."""
-    return (
-        posts.select("*", F.inline(F.array(_scores(negators))))
-        .withColumn("sentiment", classify("polarity", threshold))
-        .drop("known")
-    )
-
-
-def score_tokens(posts: DataFrame, lexicon: Lexicon, threshold: float = NEUTRAL_BAND) -> DataFrame:
-    """Add both scores and the label to posts that have ``tokens``, replacing earlier ones."""
-    return score_known(lexicon.with_known(posts.drop(*SCORE_COLUMNS)), lexicon.negators, threshold)
-
-
 def score(posts: DataFrame, lexicon: Lexicon, threshold: float = NEUTRAL_BAND) -> DataFrame:
     """Add ``polarity``, ``subjectivity`` and ``sentiment`` of ``text``, replacing earlier ones.
 
     A post without text or without any known word scores 0 and is Neutral.
     """
-    return score_tokens(with_tokens(posts), lexicon, threshold).drop("tokens")
+    return score_tokens(posts, lexicon, _tokenize("text"), threshold)
 
 
 def enrich(posts: DataFrame, lexicon: Lexicon, threshold: float = NEUTRAL_BAND) -> DataFrame:
     """Like ``score``, but also keep the ``cleaned_text`` that was scored."""
-    tokenized = compute_once(with_cleaned_text(posts), "tokens", split_words("cleaned_text"))
-    return score_tokens(tokenized, lexicon, threshold).drop("tokens")
+    return score_tokens(with_cleaned_text(posts), lexicon, split_words("cleaned_text"), threshold)
+
+
+def score_tokens(
+    posts: DataFrame, lexicon: Lexicon, tokens: ColumnOrName, threshold: float = NEUTRAL_BAND
+) -> DataFrame:
+    """Like ``score``, for a text that is tokenized already."""
+    return score_readings(lexicon.with_reading(posts, tokens), lexicon.negators, threshold)
+
+
+def score_readings(
+    posts: DataFrame, negators: tuple[str, ...] = NEGATORS, threshold: float = NEUTRAL_BAND
+) -> DataFrame:
+    """Replace each post's ``reading`` by both scores and the label.
+
+    The reading is used once, so Spark merges all steps from the text to the scores into a single
+    expression. The generator then keeps filters on a score from copying that expression.
+    """
+    return (
+        posts.drop(*SCORE_COLUMNS)
+        .withColumn("_scores", _scores_of_reading(negators))
+        .select("*", F.inline(singleton("_scores")))
+        .withColumn("sentiment", classify("polarity", threshold))
+        .drop("reading", "_scores")
+    )

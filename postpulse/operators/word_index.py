@@ -42,9 +42,10 @@ class WordIndex:
         def look_up(word: Column, at: Column) -> Column:
             bucket = F.get(self._buckets, F.pmod(F.hash(word), F.lit(self._bucket_count)))
             entry = F.try_element_at(bucket, word)
-            return F.struct(at.alias("at"), word.alias("word"), entry.alias("entry"))
+            found = F.struct(at.alias("at"), word.alias("word"), entry.alias("entry"))
+            return F.when(F.isnotnull(entry), found)
 
-        return F.filter(F.transform(words, look_up), lambda found: F.isnotnull(found.entry))
+        return F.filter(F.transform(words, look_up), F.isnotnull)
 
     def with_known(self, rows: DataFrame, words: ColumnOrName, name: str = "known") -> DataFrame:
         """Add the ``known_words`` of an array as a column, whatever the size of the table."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators.dedupe import count_deliveries
 from postpulse.plans.inputs import Inputs
 from postpulse.reports import dashboard
+from postpulse.reports.dashboard import FEED_POSTS, LATEST_POSTS, METRICS_POSTS
 from postpulse.schemas import ARCHIVE_COLUMNS
 from postpulse.sources.workspace import new_folder, write_and_read
 
@@ -21,7 +22,8 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 posts that were stored last."""
-    return dashboard.latest(read_archive(spark, data_dir).select(ARCHIVE_COLUMNS))
+    recent = Inputs(spark, data_dir).recent_archive(LATEST_POSTS)
+    return dashboard.latest(recent.select(ARCHIVE_COLUMNS))
 
 
 def export_newest_first(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -33,7 +35,7 @@ def export_newest_first(spark: SparkSession, data_dir: str, folder: str = "") ->
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean scores, label counts and dominant label of the newest 1,000 posts."""
-    return dashboard.recent_metrics(read_archive(spark, data_dir))
+    return dashboard.recent_metrics(Inputs(spark, data_dir).recent_archive(METRICS_POSTS))
 
 
 def whole_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def whole_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest posts with their scores and labels."""
-    return dashboard.feed(read_archive(spark, data_dir))
+    return dashboard.feed(Inputs(spark, data_dir).recent_archive(FEED_POSTS))
 
 
 def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +60,6 @@ def sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's percentage of the newest 1,000 posts and of the whole history."""
-    return dashboard.label_shares(read_archive(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    newest = dashboard.latest(inputs.recent_archive(METRICS_POSTS), METRICS_POSTS)
+    return dashboard.label_shares(newest, inputs.archive())

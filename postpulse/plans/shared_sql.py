@@ -94,6 +94,12 @@ def json_object(text: str) -> str:
     return f"CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text} END"
 
 
+# The lenient mode of decode() would also swallow the valid bytes after an invalid one.
+_BYTE_SEQUENCE = "[CD].(?:[89AB].)?|E.(?:[89AB].){0,2}|F.(?:[89AB].){0,3}|.."
+_PAYLOAD_TEXT = f"""coalesce(try(decode(payload)), array_to_string([
+    coalesce(try(decode(unhex(bytes))), '\N{REPLACEMENT CHARACTER}')
+    FOR bytes IN regexp_extract_all(hex(payload), '{_BYTE_SEQUENCE}')], ''))"""
+
 MESSAGES = f"""(
     SELECT *, {EVENT_TIME} FROM (
         SELECT partition_no, msg_offset, {utc('broker_time')} AS broker_time, payload, body,
@@ -101,8 +107,7 @@ MESSAGES = f"""(
                body ->> 'author_id' AS author_id, body ->> 'lang' AS lang,
                CASE WHEN json_type(body, 'timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                     THEN (body ->> 'timestamp')::DOUBLE END AS timestamp
-        FROM (SELECT *, {json_object("decode(payload, 'replace')")} AS body
-              FROM topic_messages)))"""
+        FROM (SELECT *, {json_object(_PAYLOAD_TEXT)} AS body FROM topic_messages)))"""
 
 LINES = f"""(
     SELECT body ->> 'text' AS text, body ->> 'created_at' AS created_at

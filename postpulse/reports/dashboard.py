@@ -19,7 +19,6 @@ from postpulse.operators.ordering import (
     descending,
     number_rows,
     numbered_top,
-    top,
     top_per_group,
     with_preceding,
 )
@@ -59,16 +58,9 @@ def monitor_view(posts: DataFrame) -> DataFrame:
 
 
 def latest(posts: DataFrame, limit: int = LATEST_POSTS) -> DataFrame:
-    """The newest posts in order, numbered by ``position``.
-
-    A first look at the ingest times alone tells how far back these posts reach. With that bound
-    the scan skips the rest of the history, whose texts are nearly all of the table.
-    """
-    times = top(posts.select("timestamp"), descending(["timestamp"]), limit)
-    found, oldest = times.agg(F.count("timestamp"), F.min("timestamp")).first()
-    candidates = posts.where(F.col("timestamp") >= oldest) if found == limit else posts
+    """The newest posts in order, numbered by ``position``."""
     order = [name for name in NEWEST_FIRST if name in posts.columns]
-    return numbered_top(candidates, descending(order), limit)
+    return numbered_top(posts, descending(order), limit)
 
 
 def metrics(posts: DataFrame, keys: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
@@ -121,10 +113,10 @@ def feed_view(numbered_posts: DataFrame) -> DataFrame:
     )
 
 
-def label_shares(posts: DataFrame, limit: int = METRICS_POSTS) -> DataFrame:
-    """Each label's count and percentage among the newest posts and among all of them."""
-    recent = latest(posts, limit).select("sentiment", F.lit("recent").alias("scope"))
-    scoped = recent.union(posts.select("sentiment", F.lit("all")))
+def label_shares(recent_posts: DataFrame, all_posts: DataFrame) -> DataFrame:
+    """Each label's count and percentage among some recent posts and among all of them."""
+    recent = recent_posts.select("sentiment", F.lit("recent").alias("scope"))
+    scoped = recent.union(all_posts.select("sentiment", F.lit("all")))
 
     def shares(position: int, label: str) -> Column:
         fields = [F.lit(label).alias("sentiment"), F.lit(position).alias("position")]

@@ -86,8 +86,8 @@ def agreement_with_stored(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def rescore(posts: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
     """Score with a new lexicon, adding ``old_polarity`` and ``old_sentiment`` for comparison."""
-    before = _set_scores_aside(score_tokens(with_tokens(posts), old))
-    return score_tokens(before, new).drop("tokens")
+    before = _set_scores_aside(score_tokens(with_tokens(posts), old, "tokens"))
+    return score_tokens(before, new, "tokens").drop("tokens")
 
 
 def label_moves(rescored: DataFrame) -> DataFrame:

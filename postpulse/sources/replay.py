@@ -13,7 +13,7 @@ from postpulse.sources.files import Folder
 from postpulse.sources.triggers import AT_ONCE, Trigger, running
 from postpulse.sources.workspace import new_folder
 
-_LEAST_ROWS_PER_STATE_STORE = 10_000
+_LEAST_ROWS_PER_TASK = 10_000
 
 
 class Replay:
@@ -34,7 +34,10 @@ class Replay:
         needed = math.ceil(self._rows / cores / REPLAY_ROWS_PER_CORE.of(self._spark))
         self._count = max(least_deliveries, needed)
         numbered = log.withColumn("delivery", div(time - first, (last - first) // self._count + 1))
-        numbered.write.parquet(f"{self._folder.path}/waiting", partitionBy="delivery")
+        # A delivery has only a part of the log, but still needs a file for every core.
+        rows_per_file = max(_LEAST_ROWS_PER_TASK, self._rows // self._count // cores)
+        writer = numbered.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{self._folder.path}/waiting", partitionBy="delivery")
 
         self._folder.make_folder("arrived")
         reader = self._spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
@@ -63,4 +66,4 @@ class Replay:
     def _state_stores(self) -> int:
         """Fewer than usual for a short log: Spark cannot merge them, and each one writes files."""
         usual = int(self._spark.conf.get(SHUFFLE_PARTITIONS))
-        return max(1, min(usual, self._rows // _LEAST_ROWS_PER_STATE_STORE))
+        return max(1, min(usual, self._rows // _LEAST_ROWS_PER_TASK))

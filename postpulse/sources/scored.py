@@ -8,6 +8,7 @@ from postpulse import schemas
 from postpulse.functions.clock import parse_created_at
 from postpulse.functions.expressions import nan_to_null
 from postpulse.functions.labels import classify
+from postpulse.operators.ordering import top
 from postpulse.sources.files import Folder
 from postpulse.sources.tables import no_rows
 from postpulse.sources.triggers import EVERY_MINUTE, Trigger, start
@@ -29,6 +30,18 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
     return for_analysis(read_stored(spark, path))
 
 
+def read_recent(spark: SparkSession, path: str, at_least: int) -> DataFrame:
+    """Like ``read_scored``, but only as far back as it takes to include this many newest posts.
+
+    A first look at the ingest times alone tells how far that is. With that bound the scan skips the
+    rest of the history, whose texts are nearly all of the table.
+    """
+    stored = read_stored(spark, path)
+    times = top(stored.select(nan_to_null("timestamp").alias("time")), [F.desc("time")], at_least)
+    found, oldest = times.agg(F.count("time"), F.min("time")).first()
+    return for_analysis(stored.where(F.col("timestamp") >= oldest) if found == at_least else stored)
+
+
 def for_analysis(stored: DataFrame) -> DataFrame:
     """Give stored posts a real ``event_time``, nulls for NaN, and a label if they lack one."""
     label = classify("polarity")
