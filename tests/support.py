@@ -1,43 +1,79 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables and streams, and for comparing results."""
 
 import importlib.util
 import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postpulse.plans.catalog import JOBS
 from postpulse.sources.tables import TABLE_SCHEMAS, table_path
 
+Rows = Iterable[Mapping | tuple]
+
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
 # Scores are rounded to six decimals, and two engines may round an exact half differently.
 TOLERANCE = 1.1e-6
 
+# A made-up lexicon: word, polarity, subjectivity, intensity.
+WORDS = [
+    ("love", 0.5, 0.625, 1.0),
+    ("great", 0.75, 0.75, 1.0),
+    ("good", 0.5, 0.5, 1.0),
+    ("okay", 0.1, 0.25, 1.0),
+    ("meh", -0.1, 0.25, 1.0),
+    ("bad", -0.5, 0.625, 1.0),
+    ("fail", -0.5, 0.25, 1.0),
+    ("terrible", -1.0, 1.0, 1.0),
+    ("very", 0.125, 0.25, 1.5),
+    ("really", 0.125, 0.25, 1.25),
+]
+
 
 def at(minutes: float = 0, **more: float) -> datetime:
     """An instant some time after midnight of the first test day."""
     return START + timedelta(minutes=minutes, **more)
 
 
-def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
+def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """Rows given as tuples, or as mappings in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(named, fields)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """A small DataFrame."""
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def texts(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
+    """A small DataFrame with only a ``text`` column."""
+    return frame(spark, "text STRING", [(value,) for value in values])
+
+
+def write_tables(folder: Path, base_dir: str | None = None, **rows: Rows) -> str:
+    """Make a data folder of some rows per table, on top of another folder's if one is given."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in TABLE_SCHEMAS.items():
+        table = arrow_table(schema, rows.get(name, ()))
+        if base_dir:
+            base = pq.read_table(table_path(base_dir, name), columns=table.column_names)
+            table = pa.concat_tables([base.cast(table.schema), table])
+        pq.write_table(table, table_path(str(folder), name))
+    return str(folder)
+
+
 def message(offset: int, arrived: datetime, partition: int = 0, **members: object) -> dict:
     """A logged message whose payload has these JSON members."""
     return {
@@ -48,8 +84,39 @@ def message(offset: int, arrived: datetime, partition: int = 0, **members: objec
     }
 
 
+class Inbox:
+    """A Parquet folder that a test fills file by file."""
+
+    def __init__(self, folder: Path, schema: str):
+        folder.mkdir()
+        self.path = str(folder)
+        self._schema = schema
+        self._files = 0
+
+    def add(self, *rows: Mapping | tuple) -> None:
+        """Let some rows arrive."""
+        self._files += 1
+        hidden = Path(self.path, f".{self._files}")
+        pq.write_table(arrow_table(self._schema, rows), hidden)
+        hidden.rename(Path(self.path, f"{self._files}.parquet"))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The folder as a stream."""
+        return spark.readStream.schema(self._schema).parquet(self.path)
+
+
+def lose_last_commit(checkpoint: str) -> None:
+    """Make a stream look as if it had crashed after writing its last batch's output."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def _comparable(value: object) -> object:
-    return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
+    if isinstance(value, datetime):
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
+    return value
 
 
 def in_order(result: DataFrame) -> list[tuple]:
@@ -58,6 +125,17 @@ def in_order(result: DataFrame) -> list[tuple]:
     return [tuple(map(_comparable, row)) for row in zip(*columns)]
 
 
+def values_of(rows: DataFrame, column: Column | str) -> list:
+    """One column or expression, row by row."""
+    return [value for (value,) in in_order(rows.select(column))]
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """How many rows each task that has any ends up with."""
+    numbered = rows.select(F.spark_partition_id().alias("task"))
+    return values_of(numbered.groupBy("task").count(), "count")
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(None if isinstance(value, float) else value) for value in row]
@@ -89,6 +167,11 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return answer.columns, answer.fetchall()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """Only the rows of ``run_sql``."""
+    return run_sql(statement, data_dir)[1]
+
+
 def plain_sql(job_name: str) -> str | None:
     """The SQL beside a job that states its result, if there is any."""
     module = f"{JOBS[job_name].__module__}_sql"
