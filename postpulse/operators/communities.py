@@ -1,10 +1,12 @@
 """Community detection by modularity, after Blondel et al. (J. Stat. Mech. 2008).
 
 Nodes move to the neighboring community that they are tied to more than chance would have it. Then
-each community becomes one node and the process repeats. Because a large community attracts ties by
+each community becomes one node, and these move in turn. Because a large community attracts ties by
 chance, hubs do not swallow the graph as they do under plain label propagation.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,26 @@ from postpulse.sources.workspace import checkpoint, materialize
 
 
 def detect_communities(
-    edges: DataFrame, levels: int = 3, sweeps: int = 4, resolution: float = 1.0
+    edges: DataFrame, resolution: float = 1.0, node_sweeps: int = 8, group_sweeps: int = 4
 ) -> DataFrame:
     """The ``community`` of each ``id`` on an edge with a ``weight``. Direction is ignored.
 
     A lower ``resolution`` gives fewer and larger communities. The result is repeatable.
+
+    If all moved at once, neighbors would keep trading places. So each sweep lets a different third
+    of the nodes rest, and a whole group may only join a community larger than its own.
     """
     graph = _merge_parallel(both_directions(edges))
     chance = resolution / (graph.agg(F.sum("weight")).first()[0] or 1)
     small = fits_broadcast(graph.dropDuplicates(["src"]))
-    members = groups = _move_nodes(graph, chance, sweeps, small)
-    for _ in range(levels - 1):
-        for end in ("src", "dst"):
-            graph = _relabel(graph, end, groups, small)
-        graph = _merge_parallel(graph)
-        groups = _move_nodes(graph, chance, sweeps, small)
-        members = _relabel(members, "community", groups, small)
-    return members.select("id", "community")
+
+    awake = (F.pmod(F.hash("id", F.lit(sweep)), F.lit(3)) > 0 for sweep in range(node_sweeps))
+    groups = _move_nodes(graph, chance, awake, small)
+    for end in ("src", "dst"):
+        graph = _relabel(graph, end, groups, small)
+    upward = F.expr("(volume, community) > own")
+    communities = _move_nodes(_merge_parallel(graph), chance, [upward] * group_sweeps, small)
+    return _relabel(groups, "community", communities, small)
 
 
 def _merge_parallel(edges: DataFrame) -> DataFrame:
@@ -41,39 +46,40 @@ def _merge_parallel(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, groups: DataFrame, small: bool) -> DataFrame:
     relabeled = lookup(rows, groups.toDF(column, "_group"), [column], small=small)
-    return relabeled.drop(column).withColumnRenamed("_group", column)
-
-
-def _move_nodes(graph: DataFrame, chance: float, sweeps: int, small: bool) -> DataFrame:
-    """Start with every node on its own and let nodes move to where they add most modularity."""
-    degrees = checkpoint(graph.groupBy("src").agg(F.sum("weight").alias("degree")))
-    nodes = degrees.selectExpr("src AS id", "degree", "src AS community")
-    # A weightless loop shows each node its own community among its neighbors'.
-    loops = degrees.selectExpr("src", "src AS dst", "0 AS weight", "degree")
-    ties = combine(lookup(graph.where("src <> dst"), degrees, ["src"], small=small), loops)
-    with repeated_lookup(checkpoint(ties), ["dst"], small) as tied_to:
-        for sweep in range(sweeps):
-            volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-            placed = lookup(nodes, volumes, ["community"], small=small)
-            neighbors = tied_to(placed.selectExpr("id AS dst", "community", "volume"))
-            nodes = checkpoint(_best_communities(neighbors, chance, _may_move(sweep)))
-    return nodes.select("id", "community")
+    return relabeled.withColumn(column, F.col("_group")).select(rows.columns)
 
 
-def _may_move(sweep: int) -> Column:
-    """Half of the nodes, then the other half. All at once, neighbors would keep trading places."""
-    draw, half = divmod(sweep, 2)
-    return F.pmod(F.hash("src", F.lit(draw)), F.lit(2)) == half
+def _move_nodes(
+    graph: DataFrame, chance: float, sweeps: Iterable[Column], small: bool
+) -> DataFrame:
+    """Start with every node on its own. Each sweep makes the best moves that meet its condition."""
+    nodes = checkpoint(
+        graph.groupBy(F.col("src").alias("id"))
+        .agg(F.sum("weight").alias("degree"))
+        .withColumn("community", F.col("id"))
+    )
+    # A weightless loop makes staying an option even for a node without a tie in its community.
+    loops = nodes.selectExpr("id AS src", "id AS dst", "0 AS weight")
+    stays = F.col("community") == F.col("own.community")
+    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - chance * F.col("degree") * others_volume
+    best = F.max_by("community", F.struct(gain, stays, "community")).alias("community")
+
+    with repeated_lookup(combine(graph.where("src <> dst"), loops), ["dst"], small) as tied_to:
+        for is_allowed in sweeps:
+            options = _options(nodes, tied_to, small).where(stays | is_allowed)
+            nodes = materialize(options.groupBy("id", "degree").agg(best))
+    return nodes.select("id", "community")
 
 
-def _best_communities(neighbors: DataFrame, chance: float, may_move: Column) -> DataFrame:
-    options = neighbors.groupBy("src", "degree", "community", "volume").agg(
-        *agg.sums("weight"), F.expr("any(src = dst) AS is_current")
-    )
-    gain = F.col("weight") - chance * F.col("degree") * F.expr("volume - IF(is_current, degree, 0)")
-    best = F.max_by("community", F.struct(gain, "is_current", "community"))
-    return (
-        options.where(F.col("is_current") | may_move)
-        .groupBy(F.col("src").alias("id"), "degree")
-        .agg(best.alias("community"))
+def _options(nodes: DataFrame, tied_to: Callable[[DataFrame], DataFrame], small: bool) -> DataFrame:
+    """Each node with every community that it has ties to, and with its ``own`` for comparison."""
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    placed = lookup(nodes, volumes, ["community"], small=small)
+    ties = (
+        tied_to(placed.selectExpr("id AS dst", "community", "volume"))
+        .groupBy(F.col("src").alias("id"), "community", "volume")
+        .agg(*agg.sums("weight"))
     )
+    own = placed.select("id", "degree", F.struct("volume", "community").alias("own"))
+    return lookup(ties if small else checkpoint(ties), own, ["id"], small=small)

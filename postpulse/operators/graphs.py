@@ -4,9 +4,10 @@ Nodes are an ``id`` column and edges are distinct ``src``, ``dst`` pairs. Hubs a
 aggregation starts map-side and every join with the edges goes through ``lookup``.
 """
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import aggregates as agg
@@ -15,6 +16,7 @@ from postpulse.operators.frames import combine
 from postpulse.operators.joins import fits_broadcast, lookup, repeated_lookup
 from postpulse.sources.workspace import checkpoint, checkpoint_and_measure, materialize
 
+_EXTRAPOLATION_STEP = 10
 _LEVELS_PER_MERGE = 8
 
 
@@ -36,51 +38,68 @@ def page_rank(
     dangling = agg.sum_if(F.col("out_degree") == 0, "rank").alias("dangling")
     ranks, figures = checkpoint_and_measure(_degrees(nodes, edges), agg.count("nodes"), dangling)
     node_count = max(figures["nodes"], 1)
-
-    # A change echoes along paths. If it is small beside the base that every node gets, so is its
-    # echo beside every rank. If it is small beside the node's own rank, it can grow by the mean
-    # length of the paths that feed a rank, which is at most the horizon. Each of the two parts gets
-    # a quarter of the tolerance, and scaling the ranks to their sum may double both.
-    horizon = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    change, allowance = F.abs(F.col("rank") - F.col("previous")), F.col("rank") / horizon
+    error = _error_bound(node_count, damping).alias("error")
 
     with repeated_lookup(edges, ["src"], fits_broadcast(ranks.select("id", "rank"))) as follow:
-        while True:
+        for step in itertools.count(1):
             base = 1 - damping + damping * figures["dangling"] / node_count
             shares = ranks.selectExpr("id AS src", "try_divide(rank, out_degree) AS share")
             stepped = _gather(ranks, follow(shares), base, damping)
-            unrest = or_zero(F.max(change / (base + allowance))).alias("unrest")
-            ranks, figures = checkpoint_and_measure(stepped, dangling, unrest)
-            if figures["unrest"] <= tolerance / 4:
-                return ranks.select("id", "in_degree", (F.col("rank") / node_count).alias("rank"))
+            ranks, figures = checkpoint_and_measure(stepped, dangling, error)
+            if figures["error"] <= tolerance:
+                break
+            if step == _EXTRAPOLATION_STEP:
+                ranks, figures = checkpoint_and_measure(_extrapolate(ranks, damping), dangling)
+    return ranks.select("id", "in_degree", (F.col("rank") / node_count).alias("rank"))
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's degrees and first rank. While they are being computed, ranks have a mean of 1."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, outgoing)")
+    outgoing = F.col("outgoing")
     return (
         combine(nodes.select("id"), ends)
         .groupBy("id")
-        .agg(
-            F.count_if("outgoing").alias("out_degree"),
-            F.count_if(~F.col("outgoing")).alias("in_degree"),
-            F.lit(1.0).alias("rank"),
-        )
+        .agg(F.count_if(outgoing).alias("out_degree"), F.count_if(~outgoing).alias("in_degree"))
+        .withColumns({"previous": F.lit(1.0), "rank": F.lit(1.0)})
     )
 
 
 def _gather(ranks: DataFrame, sent: DataFrame, base: float, damping: float) -> DataFrame:
-    """New ranks from the shares sent along the edges, next to the ``previous`` ones."""
+    """New ranks from the shares sent along the edges, next to the two before them."""
     return (
         combine(ranks, sent.selectExpr("dst AS id", "share"))
         .groupBy("id")
         .agg(
             *agg.sums("out_degree", "in_degree"),
+            F.sum("previous").alias("two_back"),
             F.sum("rank").alias("previous"),
             (base + damping * or_zero(F.sum("share"))).alias("rank"),
         )
     )
 
 
+def _extrapolate(ranks: DataFrame, damping: float) -> DataFrame:
+    """Skip the slow settling of node pairs that link only to each other.
+
+    See Haveliwala et al., "Computing PageRank using Power Extrapolation" (2003).
+    """
+    echo = damping**2
+    return ranks.withColumn("rank", (F.col("rank") - echo * F.col("two_back")) / (1 - echo))
+
+
+def _error_bound(node_count: int, damping: float) -> Column:
+    """An aggregate that bounds the relative error of all ranks, given their last change.
+
+    A change keeps echoing along paths. The part of it that is small beside what every node gets for
+    free stays as small beside every rank. The part that is small beside the node's own rank can
+    grow by the mean length of the paths that feed a rank, which is at most ``horizon``.
+    """
+    horizon = math.log(node_count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    change = F.abs(F.col("rank") - F.col("previous"))
+    return 2 * or_zero(F.max(change / (1 - damping + F.abs("rank") / horizon)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least node of its ``component`` for each ``id`` that is not itself the least.
 
