@@ -3,20 +3,22 @@
 import argparse
 import inspect
 import json
+import logging
+import pkgutil
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from postpulse import schemas
 from postpulse.operators.scoring import Lexicon
 from postpulse.plans.catalog import JOBS, jobs_taking
 from postpulse.plans.live import Follow
-from postpulse.reports import dashboard
+from postpulse.reports.dashboard import StoredDashboard, as_document
 from postpulse.session import build_session
 from postpulse.sources import transport, triggers
-from postpulse.sources.scored import read_recent
 from postpulse.sources.starter_lexicon import starter_lexicon
 from postpulse.streaming.consumer import CONSOLE, Consumer
+from postpulse.streaming.dashboard import PublishedDashboard
 from postpulse.streaming.producer import DEFAULT_KEYWORDS, DEFAULT_LANGUAGE, Producer
 
 
@@ -24,6 +26,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unknown modes and missing settings end it before Spark starts."""
     parser = build_parser()
     settings = parser.parse_args(arguments)
+    if settings.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("postpulse").setLevel(logging.INFO)
     if settings.command is _list_jobs:
         _list_jobs()
     elif settings.command is _run and settings.folder and settings.job not in jobs_taking("folder"):
@@ -36,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     """All commands with their settings."""
     parser = argparse.ArgumentParser(prog="postpulse", description="Sentiment of short posts.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--verbose", action="store_true", help="log commits, sizes and progress")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, *setting_groups in (
         ("produce", _produce, _producer_settings, _channel_settings, _trigger_settings),
@@ -105,39 +111,40 @@ def _consumer_settings(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--table", required=True, help="the folder of the scored posts")
     add("--checkpoints", required=True, help="the folder that lets a restart resume")
-    add("--lexicon", help="a lexicon as Parquet; a small English one by default")
     add("--statistics", help="a folder for the running statistics")
     add("--monitor", help=f"'{CONSOLE}' or a folder, to see each post as it is scored")
+    add = parser.add_mutually_exclusive_group().add_argument
+    add("--lexicon", help="a lexicon as Parquet; a small English one by default")
+    add("--scorer", type=pkgutil.resolve_name, help="module:function that loads a scorer instead")
 
 
 def _consume(spark: SparkSession, settings: argparse.Namespace) -> None:
     """Decode, clean, score and store the posts of a topic or line feed."""
-    reader = spark.read.schema(schemas.LEXICON)
-    words = reader.parquet(settings.lexicon) if settings.lexicon else starter_lexicon(spark)
+    if settings.lexicon:
+        scorer = Lexicon(spark.read.schema(schemas.LEXICON).parquet(settings.lexicon))
+    else:
+        scorer = settings.scorer or Lexicon(starter_lexicon(spark))
     folders = settings.table, settings.checkpoints, settings.statistics, settings.monitor
-    Consumer(spark, Lexicon(words), *folders).run(_source(settings), _trigger(settings))
+    Consumer(spark, scorer, *folders).run(_source(settings), _trigger(settings))
 
 
 def _dashboard_settings(parser: argparse.ArgumentParser) -> None:
-    add = parser.add_argument
-    add("view", choices=("metrics", "feed"))
-    add("--table", required=True, help="the folder of the scored posts")
-    add("--limit", type=int, help="how many of the newest posts to cover")
+    parser.add_argument("view", choices=("metrics", "feed"))
+    add = parser.add_mutually_exclusive_group(required=True).add_argument
+    add("--table", help="the folder of the scored posts")
+    add("--live", help="the folder of a watched live_dashboard_metrics, which spares the scan")
 
 
 def _answer_dashboard(spark: SparkSession, settings: argparse.Namespace) -> None:
-    """Print the metrics or the feed of the newest stored posts as JSON."""
-
-    def records(rows: DataFrame) -> list[dict]:
-        return [row.asDict(recursive=True) for row in rows.collect()]
-
-    is_feed = settings.view == "feed"
-    limit = settings.limit or (dashboard.FEED_POSTS if is_feed else dashboard.METRICS_POSTS)
-    posts = read_recent(spark, settings.table, limit)
-    if is_feed:
-        answer = records(dashboard.feed(posts, limit))
+    """Print the metrics or the feed of the newest posts as JSON."""
+    if settings.live:
+        views = PublishedDashboard(spark, settings.live)
+    else:
+        views = StoredDashboard(spark, settings.table)
+    if settings.view == "feed":
+        answer = [row.asDict() for row in views.feed().collect()]
     else:
-        [answer] = records(dashboard.as_document(dashboard.recent_metrics(posts, limit)))
+        answer = as_document(views.metrics()).first().asDict(recursive=True)
     print(json.dumps(answer))
 
 

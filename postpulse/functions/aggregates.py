@@ -1,7 +1,5 @@
 """The named aggregates that nearly every report shares."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +32,6 @@ def mean_scores() -> tuple[Column, Column]:
     return mean("polarity"), mean("subjectivity")
 
 
-@cache
 def label_counts() -> tuple[Column, ...]:
     """How many rows have each label, as ``positive``, ``neutral`` and ``negative``."""
     return tuple(F.count_if(F.col("sentiment") == label).alias(label.lower()) for label in LABELS)

@@ -1,13 +1,21 @@
 """General-purpose expressions that the others are assembled from."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse, within one application, an expression that takes many calls into the JVM to build."""
+    remembered = lru_cache(lambda _application, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def as_column(value: ColumnOrName) -> Column:
     """A column, given either itself or its name."""
     return F.col(value) if isinstance(value, str) else value

@@ -13,7 +13,7 @@ from postpulse.operators.frames import in_few_tasks
 from postpulse.operators.ordering import top, top_per_group
 from postpulse.operators.word_index import WordIndex
 from postpulse.sources.tables import no_rows
-from postpulse.sources.workspace import cached, checkpoint, checkpoint_and_measure
+from postpulse.sources.workspace import cached, checkpoint, materialize
 
 _SCHEMA = f"""
     theme INT, typical_words STRING, posts BIGINT, {schemas.LABEL_COUNTS}, avg_polarity DOUBLE,
@@ -34,10 +34,11 @@ def find_themes(
     A post is too short to mix themes, so each gets exactly one, by k-means under the cosine
     distance. Themes are numbered from the largest. Posts without any telling word have none.
     """
-    worded, totals = checkpoint_and_measure(
-        posts.select(distinct_words("text").alias("words"), "polarity", "sentiment"), agg.count()
+    worded = materialize(
+        posts.select(distinct_words("text").alias("words"), "polarity", "sentiment")
     )
-    vocabulary = checkpoint(_vocabulary(worded, totals["posts"]))
+    post_count = worded.count()
+    vocabulary = checkpoint(_vocabulary(worded, post_count))
     words = [row.word for row in vocabulary.collect()]
     if not words:
         return no_rows(posts.sparkSession, _SCHEMA)
@@ -51,10 +52,10 @@ def find_themes(
     vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "features")
     with cached(vectorizer.transform(telling)) as vectors:
         model = KMeans(k=themes, seed=seed, distanceMeasure="cosine", maxIter=15).fit(vectors)
-        assigned = checkpoint(model.transform(vectors).drop("features"))
+        assigned = materialize(model.transform(vectors).drop("features"))
 
     theme = F.row_number().over(Window.orderBy(F.desc("posts"), "typical_words"))
-    share = F.col("posts") / totals["posts"]
+    share = F.col("posts") / post_count
     return (
         _typical_words(assigned, typical_words)
         .join(assigned.groupBy("prediction").agg(*agg.mood()), "prediction")

@@ -5,6 +5,7 @@ aggregation starts map-side and every join with the edges goes through ``lookup`
 """
 
 import itertools
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from postpulse.sources.workspace import checkpoint, checkpoint_and_measure, mate
 _EXTRAPOLATION_STEP = 10
 _LEVELS_PER_MERGE = 8
 
+_log = logging.getLogger(__name__)
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse, with any further columns unchanged."""
@@ -46,6 +49,7 @@ def page_rank(
             shares = ranks.selectExpr("id AS src", "try_divide(rank, out_degree) AS share")
             stepped = _gather(ranks, follow(shares), base, damping)
             ranks, figures = checkpoint_and_measure(stepped, dangling, error)
+            _log.info("after step %d the error is at most %.3g", step, figures["error"])
             if figures["error"] <= tolerance:
                 break
             if step == _EXTRAPOLATION_STEP:

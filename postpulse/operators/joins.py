@@ -1,5 +1,6 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ _LANE = "_lane"
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
+_log = logging.getLogger(__name__)
+
 
 def measure_bytes(table: DataFrame) -> int:
     """About how much memory a table's rows take, found by reading them all."""
@@ -28,7 +31,9 @@ def measure_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor."""
-    return measure_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
+    size, limit = measure_bytes(table), BROADCAST_BYTES.of(table.sparkSession)
+    _log.info("a table of %s takes %d bytes; up to %d are broadcast", table.columns, size, limit)
+    return size <= limit
 
 
 def lookup(

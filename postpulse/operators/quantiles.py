@@ -2,42 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import aggregates as agg
 from postpulse.functions.expressions import div, or_zero
-from postpulse.operators.joins import lookup
+from postpulse.operators.joins import fits_broadcast, lookup
 from postpulse.operators.ordering import earlier_rows
-from postpulse.sources.workspace import checkpoint
+from postpulse.sources.workspace import checkpoint, checkpoint_and_measure
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], bucket_width: int
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], zoom: int = 2**20
 ) -> DataFrame:
     """For each group and ``percent`` from 1 to 100, the value at position ceil(n * percent / 100).
 
     ``value`` is a whole number, and neither it nor a key is null. Instead of sorting a group, the
-    search zooms in: it counts the values per bucket, picks the bucket that holds the wanted
-    position, and counts single values only there. The rows are read twice, so checkpoint them.
+    search counts its values in about ``zoom`` buckets, picks the one that holds the wanted position
+    and repeats inside it, down to single values. The rows are read once per level.
     """
-    bucketed = rows.withColumn("bucket", div("value", bucket_width))
-    buckets = (
-        bucketed.groupBy(*keys, "bucket")
-        .agg(agg.count("size"))
-        .withColumn("total", F.sum("size").over(Window.partitionBy(*keys)))
+    searches = (
+        rows.groupBy(*keys)
+        .agg(agg.count("size"), F.max(F.abs("value")).alias("reach"))
         .withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("wanted", div(F.col("total") * F.col("percent") + 99, 100))
+        .withColumn("wanted", div(F.col("size") * F.col("percent") + 99, 100))
+        .withColumn("bucket", F.lit(0))
     )
-    searches = [*keys, "percent"]
-    targets = checkpoint(_holder_of_wanted(buckets, searches, "bucket"))
-    inside = lookup(bucketed, targets, [*keys, "bucket"])
-    values = inside.groupBy(*searches, "wanted", "value").agg(agg.count("size"))
-    return _holder_of_wanted(values, searches, "value").drop("wanted")
-
-
-def _holder_of_wanted(counts: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
-    """The ``step`` of each group in which position ``wanted`` lies, and the position within it."""
-    below = or_zero(F.sum("size").over(earlier_rows(keys, [step])))
-    relative = counts.withColumn("wanted", F.col("wanted") - below)
-    return relative.where("wanted BETWEEN 1 AND size").select(*keys, step, "wanted")
+    targets, (reach,) = checkpoint_and_measure(searches, or_zero(F.max("reach")))
+    small = fits_broadcast(targets)
+    below = or_zero(F.sum("size").over(earlier_rows([*keys, "percent"], ["bucket"])))
+
+    bucket = F.lit(0)
+    for width in _bucket_widths(reach, zoom):
+        inside = lookup(rows.withColumn("bucket", bucket), targets, [*keys, "bucket"], small=small)
+        bucket = div("value", width)
+        targets = checkpoint(
+            inside.groupBy(*keys, "percent", "wanted", bucket.alias("bucket"))
+            .agg(agg.count("size"))
+            .withColumn("wanted", F.col("wanted") - below)
+            .where("wanted BETWEEN 1 AND size")
+        )
+    return targets.select(*keys, "percent", F.col("bucket").alias("value"))
+
+
+def _bucket_widths(reach: int, zoom: int) -> list[int]:
+    widths = [1]
+    while widths[-1] * zoom <= reach:
+        widths.append(widths[-1] * zoom)
+    return widths[::-1]

@@ -1,12 +1,11 @@
 """Scoring and labeling posts against a lexicon, the same way for tables and streams."""
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import ColumnOrName, as_column, bind, singleton
+from postpulse.functions.expressions import ColumnOrName, as_column, bind, built_once, singleton
 from postpulse.functions.labels import NEUTRAL_BAND, classify
 from postpulse.functions.phrases import NEGATORS, mean_scores, phrases
 from postpulse.functions.text import clean_text, split_words, tokenize
@@ -16,12 +15,11 @@ from postpulse.schemas import SCORE_COLUMNS
 
 WEIGHTS = ("polarity", "subjectivity", "intensity")
 
-# These expressions take hundreds of calls into the JVM to build, so each is built only once.
-_tokenize = cache(tokenize)
-_clean_text = cache(clean_text)
+_tokenize = built_once(tokenize)
+_clean_text = built_once(clean_text)
 
 
-@cache
+@built_once
 def _scores_of_reading(negators: tuple[str, ...]) -> Column:
     return bind("reading", lambda reading: mean_scores(reading, negators))
 

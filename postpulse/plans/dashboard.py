@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators.dedupe import count_deliveries
 from postpulse.plans.inputs import Inputs
 from postpulse.reports import dashboard
-from postpulse.reports.dashboard import FEED_POSTS, LATEST_POSTS, METRICS_POSTS
 from postpulse.schemas import ARCHIVE_COLUMNS
 from postpulse.sources.workspace import new_folder, write_and_read
 
@@ -22,8 +21,7 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 posts that were stored last."""
-    recent = Inputs(spark, data_dir).recent_archive(LATEST_POSTS)
-    return dashboard.latest(recent.select(ARCHIVE_COLUMNS))
+    return Inputs(spark, data_dir).dashboard().newest().select("position", *ARCHIVE_COLUMNS)
 
 
 def export_newest_first(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -35,7 +33,7 @@ def export_newest_first(spark: SparkSession, data_dir: str, folder: str = "") ->
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean scores, label counts and dominant label of the newest 1,000 posts."""
-    return dashboard.recent_metrics(Inputs(spark, data_dir).recent_archive(METRICS_POSTS))
+    return Inputs(spark, data_dir).dashboard().metrics()
 
 
 def whole_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +43,7 @@ def whole_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest posts with their scores and labels."""
-    return dashboard.feed(Inputs(spark, data_dir).recent_archive(FEED_POSTS))
+    return Inputs(spark, data_dir).dashboard().feed()
 
 
 def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +59,5 @@ def sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's percentage of the newest 1,000 posts and of the whole history."""
     inputs = Inputs(spark, data_dir)
-    newest = dashboard.latest(inputs.recent_archive(METRICS_POSTS), METRICS_POSTS)
+    newest = inputs.dashboard().newest(dashboard.METRICS_POSTS)
     return dashboard.label_shares(newest, inputs.archive())

@@ -8,8 +8,9 @@ from postpulse.operators.codec import decode_messages
 from postpulse.operators.dedupe import first_deliveries, latest_fetches
 from postpulse.operators.scoring import Lexicon
 from postpulse.operators.search import TopicRules
+from postpulse.reports.dashboard import StoredDashboard
 from postpulse.sources.replay import Replay
-from postpulse.sources.scored import read_recent, read_scored
+from postpulse.sources.scored import read_scored
 from postpulse.sources.tables import read_table, read_texts, table_path
 from postpulse.sources.transport import LINE_LOG, TOPIC_FOLDER, Source
 
@@ -41,9 +42,9 @@ class Inputs:
         """Every stored delivery, with its label and event time."""
         return read_scored(self.spark, table_path(self.data_dir, "post_archive"))
 
-    def recent_archive(self, at_least: int) -> DataFrame:
-        """A part of the archive that holds this many of its newest deliveries."""
-        return read_recent(self.spark, table_path(self.data_dir, "post_archive"), at_least)
+    def dashboard(self) -> StoredDashboard:
+        """The archive's newest deliveries as the dashboard shows them."""
+        return StoredDashboard(self.spark, table_path(self.data_dir, "post_archive"))
 
     def archived_posts(self) -> DataFrame:
         """The archive without repeated deliveries."""

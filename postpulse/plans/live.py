@@ -98,7 +98,7 @@ def live_dashboard_feed(
     feed = _MessageFeed(spark, data_dir, follow)
     job = LiveDashboard(spark, feed.folder, feed.inputs.lexicon(), FEED_POSTS)
     feed.through(job, feed.messages)
-    return job.read_feed().drop("polarity_shown")
+    return job.published.feed().drop("polarity_shown")
 
 
 def stream_hourly_trend(

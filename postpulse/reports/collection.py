@@ -24,7 +24,7 @@ from postpulse.operators.ordering import with_preceding
 from postpulse.operators.quantiles import exact_percentiles
 from postpulse.sources.workspace import checkpoint, materialize
 
-_LAG_PERCENTS = {"median_lag": 50, "p95_lag": 95, "max_lag": 100}
+_LAG_PERCENTS = {"median_lag": 50, "p95_lag": 95}
 _SLOTS_PER_CHUNK = 10_000
 _OFFSETS_PER_CHUNK = 2**16
 
@@ -43,16 +43,18 @@ def ingest_lag(search_results: DataFrame) -> DataFrame:
         F.count_if(lag.isNull()).alias("undated"),
         F.count_if(lag < 0).alias("future_dated"),
         F.count_if(lag > HOUR * MICROS_PER_SECOND).alias("over_an_hour"),
+        (F.max(F.when(lag >= 0, lag)) / MICROS_PER_SECOND).alias("max_lag"),
     )
     percents = list(_LAG_PERCENTS.values())
     percentiles = (
-        exact_percentiles(lags.where(lag >= 0), ["day"], percents, MICROS_PER_SECOND)
+        exact_percentiles(lags.where(lag >= 0), ["day"], percents)
         .groupBy("day")
         .pivot("percent", percents)
         .agg(F.max(lag) / MICROS_PER_SECOND)
         .toDF("day", *_LAG_PERCENTS)
     )
-    return counts.join(percentiles, "day", "left")
+    columns = [*counts.drop("max_lag").columns, *_LAG_PERCENTS, "max_lag"]
+    return counts.join(percentiles, "day", "left").select(columns)
 
 
 def polling_overlap(search_results: DataFrame) -> DataFrame:

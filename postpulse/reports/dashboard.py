@@ -1,8 +1,9 @@
 """What the dashboard shows: metrics, label shares and the feed of the newest posts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import aggregates as agg
@@ -23,6 +24,7 @@ from postpulse.operators.ordering import (
     with_preceding,
 )
 from postpulse.schemas import SCORE_COLUMNS
+from postpulse.sources.scored import read_recent
 from postpulse.sources.workspace import checkpoint
 
 # How many of the newest posts each part of the dashboard covers.
@@ -47,6 +49,26 @@ _FEED_DECIMALS = 2
 _HOURS_PER_CHUNK = 24 * 365
 
 
+@dataclass(frozen=True)
+class StoredDashboard:
+    """The dashboard of the table at ``path``. Each view reads only as far back as it has to."""
+
+    spark: SparkSession
+    path: str
+
+    def newest(self, limit: int = LATEST_POSTS) -> DataFrame:
+        """The newest posts; see ``latest``."""
+        return latest(read_recent(self.spark, self.path, limit), limit)
+
+    def metrics(self, limit: int = METRICS_POSTS) -> DataFrame:
+        """Their metrics; see ``recent_metrics``."""
+        return recent_metrics(read_recent(self.spark, self.path, limit), limit)
+
+    def feed(self, limit: int = FEED_POSTS) -> DataFrame:
+        """Their feed; see ``feed_view``."""
+        return feed(read_recent(self.spark, self.path, limit), limit)
+
+
 def label_statistics(posts: DataFrame) -> DataFrame:
     """The count and mean scores of each label that occurs. Works on streams too."""
     return posts.groupBy("sentiment").agg(agg.count("count"), *agg.mean_scores())

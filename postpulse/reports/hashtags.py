@@ -45,14 +45,14 @@ def rising_hashtags(posts: DataFrame, limit: int = 10) -> DataFrame:
 def paired_hashtags(posts: DataFrame, least_posts: int = 2) -> DataFrame:
     """The pairs of hashtags that several posts hold together, with their Jaccard similarity."""
     memberships = _memberships(posts)
-    return _pairs(memberships, _usage(memberships), least_posts)
+    return _pairs(memberships, _usage(memberships), least_posts, least_jaccard=0.0)
 
 
 def conversations(posts: DataFrame, least_posts: int = 2, least_jaccard: float = 0.1) -> DataFrame:
     """Every hashtag with the cluster that chains of closely paired hashtags put it in."""
     memberships = _memberships(posts)
     usage = _usage(memberships)
-    links = _pairs(memberships, usage, least_posts).where(F.col("jaccard") >= least_jaccard)
+    links = _pairs(memberships, usage, least_posts, least_jaccard)
     components = connected_components(links.selectExpr("hashtag_a AS src", "hashtag_b AS dst"))
     members = checkpoint(
         usage.join(components.withColumnRenamed("id", "hashtag"), "hashtag", "left").select(
@@ -89,11 +89,13 @@ def _usage(memberships: DataFrame) -> DataFrame:
     return checkpoint(memberships.groupBy("hashtag").agg(F.sum("posts").alias("uses")))
 
 
-def _pairs(memberships: DataFrame, usage: DataFrame, least_posts: int) -> DataFrame:
+def _pairs(
+    memberships: DataFrame, usage: DataFrame, least_posts: int, least_jaccard: float
+) -> DataFrame:
     """Pair up the hashtags within each set, so pairs are bounded by the length of one text.
 
-    A hashtag that is too rare by itself cannot be in a frequent pair. Dropping those first is
-    exact and disarms posts stuffed with made-up hashtags.
+    A rare hashtag cannot be in a frequent pair, nor in a close one with a far commoner hashtag.
+    Leaving those out early is exact and disarms posts stuffed with made-up hashtags.
     """
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     with_either = F.max(F.col("a.uses") + F.col("b.uses")) - F.sum("posts")
@@ -103,11 +105,12 @@ def _pairs(memberships: DataFrame, usage: DataFrame, least_posts: int) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("hashtag", "uses"))).alias("tags"))
         .select("*", F.posexplode("tags").alias("place", "a"))
         .select(*_SET_TOTALS, "a", F.explode(later_tags).alias("b"))
+        .where(F.least("a.uses", "b.uses") / F.greatest("a.uses", "b.uses") >= least_jaccard)
         .groupBy(F.col("a.hashtag").alias("hashtag_a"), F.col("b.hashtag").alias("hashtag_b"))
         .agg(
             *agg.sums("posts"),
             agg.mean_of_parts("polarity"),
             (F.sum("posts") / with_either).alias("jaccard"),
         )
-        .where(F.col("posts") >= least_posts)
+        .where((F.col("posts") >= least_posts) & (F.col("jaccard") >= least_jaccard))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import aggregates as agg
-from postpulse.functions.entities import each_mention, names_repost_source, repost_source
+from postpulse.functions.entities import mentions, names_repost_source, repost_source
 from postpulse.functions.labels import NEGATIVE, dominant_sentiment
 from postpulse.operators.communities import detect_communities
 from postpulse.operators.frames import combine
@@ -24,17 +24,22 @@ def _name_links(named: DataFrame, accounts: DataFrame, small: bool) -> DataFrame
     return resolved.where("author_id <> account_id")
 
 
-def mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+def _with_names(posts: DataFrame) -> DataFrame:
+    """Replace each post's text by the different ``names`` that it mentions."""
+    return posts.withColumn("names", F.array_distinct(mentions("text"))).drop("text")
+
+
+def _mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Edges from known authors to the accounts that they mention or repost, weighted by posts."""
     small = fits_broadcast(accounts)
-    links = _name_links(posts.select("author_id", each_mention("text")), accounts, small)
+    links = _name_links(posts.withColumn("name", F.explode_outer("names")), accounts, small)
     known = lookup(links, accounts.select("author_id"), ["author_id"], "left_semi", small)
     return known.selectExpr("author_id AS src", "account_id AS dst", "weight")
 
 
 def influence(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every account's PageRank in the mention network, and how many accounts mention it."""
-    edges = mention_edges(posts, accounts).drop("weight")
+    edges = _mention_edges(_with_names(posts), accounts).drop("weight")
     ranks = page_rank(accounts.selectExpr("author_id AS id"), edges)
     return ranks.toDF("author_id", "mentioned_by", "influence")
 
@@ -59,8 +64,8 @@ def camps(scored_posts: DataFrame, accounts: DataFrame, resolution: float = 1.0)
     A camp is named after its least author id. ``inside_share`` is the part of its members'
     mentions that stays within it, and the mood is that of all the posts that its members wrote.
     """
-    posts = materialize(scored_posts.select("author_id", "text", "polarity", "sentiment"))
-    edges = checkpoint(mention_edges(posts, accounts))
+    posts = materialize(_with_names(scored_posts).drop("post_id", "subjectivity"))
+    edges = checkpoint(_mention_edges(posts, accounts))
     members = checkpoint(detect_communities(edges, resolution=resolution))
     small = fits_broadcast(members)
 

@@ -19,8 +19,8 @@ _DEFAULTS = {
 
 
 @dataclass(frozen=True)
-class Limit:
-    """A size at which an operator changes strategy. It affects speed, never results."""
+class Setting:
+    """A whole number that can be set like any other Spark setting."""
 
     key: str
     default: int
@@ -30,10 +30,15 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BROADCAST_BYTES = Limit("spark.postpulse.broadcastBytes", 64 * 2**20)
-INLINE_BYTES = Limit("spark.postpulse.inlineBytes", 16 * 2**20)
-ROWS_PER_JOIN_TASK = Limit("spark.postpulse.rowsPerJoinTask", 500_000)
-REPLAY_ROWS_PER_CORE = Limit("spark.postpulse.replayRowsPerCore", 500_000)
+# Sizes at which an operator changes its strategy. They affect speed, never results.
+BROADCAST_BYTES = Setting("spark.postpulse.broadcastBytes", 64 * 2**20)
+INLINE_BYTES = Setting("spark.postpulse.inlineBytes", 16 * 2**20)
+ROWS_PER_JOIN_TASK = Setting("spark.postpulse.rowsPerJoinTask", 500_000)
+REPLAY_ROWS_PER_CORE = Setting("spark.postpulse.replayRowsPerCore", 500_000)
+
+# How far a message may trail newer ones, because its partition is read behind others, and still
+# count in the live views.
+ARRIVAL_DISORDER = Setting("spark.postpulse.arrivalDisorderSeconds", 300)
 
 
 def build_session(

@@ -29,9 +29,10 @@ class Folder:
         """Whether the path names a single file rather than a folder."""
         return self._system.isFile(self._at(""))
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._system.getContentSummary(self._at("")).getLength()
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._system.getContentSummary(self._at(""))
+        return summary.getFileCount(), summary.getLength()
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""

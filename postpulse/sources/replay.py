@@ -33,7 +33,8 @@ class Replay:
         cores = self._spark.sparkContext.defaultParallelism
         needed = math.ceil(self._rows / cores / REPLAY_ROWS_PER_CORE.of(self._spark))
         self._count = max(least_deliveries, needed)
-        numbered = log.withColumn("delivery", div(time - first, (last - first) // self._count + 1))
+        span = (last - first) // self._count + 1
+        numbered = log.withColumn("delivery", or_zero(div(time - first, span)))
         # A delivery has only a part of the log, but still needs a file for every core.
         rows_per_file = max(_LEAST_ROWS_PER_TASK, self._rows // self._count // cores)
         writer = numbered.write.option("maxRecordsPerFile", rows_per_file)

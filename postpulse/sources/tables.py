@@ -17,7 +17,7 @@ TABLE_SCHEMAS = {
     "tracked_terms": schemas.TRACKED_TERM,
 }
 
-_SMALLEST_SCAN_SPLIT = 4 * 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 _TEXT_BYTES_PER_TASK = 128 * 2**10
 
 
@@ -42,12 +42,12 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_small(rows: DataFrame, path: str) -> DataFrame:
-    """Repartition rows from a path that is too small for its scan to occupy half of the cores.
+    """Repartition rows from a path whose scan may leave more than half of the cores idle.
 
-    Text work costs far more than the scan. Larger tables split by themselves and are not shuffled.
+    Text work costs far more than the scan, and a scan splits only between files and row groups.
+    Large tables have plenty of those and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Folder(rows.sparkSession, path).size()
-    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-    scan_splits = 1 + size // _SMALLEST_SCAN_SPLIT
-    return rows.repartition(tasks) if tasks >= 2 * scan_splits else rows
+    files, size = Folder(rows.sparkSession, path).extent()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
+    sure_splits = max(files, 1 + size // _ROW_GROUP_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * sure_splits else rows

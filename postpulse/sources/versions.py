@@ -1,5 +1,6 @@
 """Parquet writes that readers see whole or not at all, and that are safe to repeat."""
 
+import logging
 import time
 import uuid
 from collections import deque
@@ -14,24 +15,22 @@ from postpulse.sources.tables import no_rows
 
 _MARKER = "_COMMITTED"
 
+_log = logging.getLogger(__name__)
+
 
 class VersionedTable:
     """A folder of numbered writes: ``version=<n>/attempt=<unique>/*.parquet``.
 
-    A version counts once its marker file exists. Nothing is overwritten or renamed, so this also
-    holds on object stores, and a write that stops halfway leaves the table as it was. Numbering
-    versions by micro-batch or load makes a retry a no-op. The job that owns the table decides what
-    a version means and reads it with ``snapshot``, ``appended``, ``upserted`` or ``partitions``.
-
-    ``keep`` is for snapshots: of the versions that this very object wrote, only that many stay.
+    A version counts once its marker file exists. Nothing is overwritten, so a write that stops
+    halfway leaves the table as it was. Numbering versions by micro-batch or load makes a retry a
+    no-op. A table has one writer, which decides what a version means and reads it accordingly with
+    ``snapshot``, ``appended`` or ``partitions``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._keep = keep
-        self._written_here: deque[str] = deque()
         self.columns = StructType.fromDDL(schema).fieldNames()
 
     def has(self, version: int) -> bool:
@@ -56,35 +55,29 @@ class VersionedTable:
         before any reader sees them and may raise.
         """
         if self.has(version):
+            _log.info("%s already has version %d", self._folder.path, version)
             return False
         attempt = f"version={version}/attempt=t{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = rows.select(self.columns).write.options(**(options or {}))
+        writer = self._content(rows.select(self.columns), version).write.options(**(options or {}))
         writer.parquet(f"{self._folder.path}/{attempt}", partitionBy=partition_by)
         if verify:
             verify(self._read([attempt]))
-        self._folder.touch(f"{attempt}/{_MARKER}")
-        if self._keep:
-            self._written_here.append(attempt)
-            if len(self._written_here) > self._keep:
-                self._folder.remove(self._written_here.popleft())
+        self._commit(attempt)
+        _log.info("%s now has version %d", self._folder.path, version)
         return True
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the newest one up to ``version``."""
-        known = (version is not None and self._committed(version)) or self._committed()
+        if version is not None and (exact := self._committed(version)):
+            return self._read(exact.values())
+        known = self._committed()
         eligible = sorted(number for number in known if version is None or number <= version)
-        return self._read([known[number] for number in eligible[-1:]])
+        return self._read(known[number] for number in eligible[-1:])
 
     def appended(self) -> DataFrame:
         """The rows of all versions."""
         return self._read(self._committed().values())
 
-    def upserted(self, keys: Sequence[str]) -> DataFrame:
-        """For each key, its row from the newest version that has one."""
-        rows = self._read(self._committed().values(), with_version=True)
-        newest = F.max_by(F.struct(*self.columns), "version").alias("newest")
-        return rows.groupBy(*keys).agg(newest).select("newest.*")
-
     def partitions(self, column: str, values: Iterable[object] | None = None) -> DataFrame:
         """Each partition, or each of those named, from the newest version that wrote it."""
         versions = {attempt: number for number, attempt in self._committed().items()}
@@ -94,6 +87,13 @@ class VersionedTable:
         wanted = newest if values is None else [f"{column}={value}" for value in values]
         return self._read(newest[name] for name in wanted if name in newest)
 
+    def _content(self, rows: DataFrame, version: int) -> DataFrame:
+        """What a version holds, given the rows that are written to it."""
+        return rows
+
+    def _commit(self, attempt: str) -> None:
+        self._folder.touch(f"{attempt}/{_MARKER}")
+
     def _committed(self, version: int | str = "*") -> dict[int, str]:
         """The folder of each committed version. Of two attempts that raced, the earlier wins."""
         attempts: dict[int, str] = {}
@@ -102,7 +102,7 @@ class VersionedTable:
             attempts.setdefault(int(number.removeprefix("version=")), f"{number}/{attempt}")
         return attempts
 
-    def _read(self, names: Iterable[str], with_version: bool = False) -> DataFrame:
+    def _read(self, names: Iterable[str], *more_columns: str) -> DataFrame:
         schema = f"{self._schema}, version BIGINT, attempt STRING"
         paths = [f"{self._folder.path}/{name}" for name in names]
         if paths:
@@ -110,4 +110,62 @@ class VersionedTable:
             rows = reader.parquet(*paths)
         else:
             rows = no_rows(self._spark, schema)
-        return rows.select(*self.columns, *(["version"] if with_version else []))
+        return rows.select(*self.columns, *more_columns)
+
+
+class SnapshotTable(VersionedTable):
+    """Each version replaces the one before. Of those that this very object wrote, ``keep`` stay.
+
+    A restart needs the previous snapshot; the others give slow readers time to finish.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 10):
+        super().__init__(spark, path, schema)
+        self._keep = keep
+        self._written_here: deque[str] = deque()
+        self._found_here = set(self._folder.find("version=*"))
+
+    def _commit(self, attempt: str) -> None:
+        super()._commit(attempt)
+        self._written_here.append(attempt)
+        if len(self._written_here) > self._keep:
+            self._discard(self._written_here.popleft())
+
+    def _discard(self, attempt: str) -> None:
+        self._folder.remove(attempt)
+        parent = attempt.split("/")[0]
+        if parent not in self._found_here and not self._folder.find(f"{parent}/*"):
+            self._folder.remove(parent)
+
+
+class KeyedTable(VersionedTable):
+    """One current row per key, written as the keys that changed.
+
+    Every ``full_every`` versions, one holds all keys, so that readers need go no further back.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int
+    ):
+        super().__init__(spark, path, schema)
+        self._keys = keys
+        self._full_every = full_every
+
+    def current(self) -> DataFrame:
+        """For each key, its row from the newest version that has one."""
+        return self._newest_per_key(self._since_full_version())
+
+    def _content(self, rows: DataFrame, version: int) -> DataFrame:
+        if version == 0 or version % self._full_every:
+            return rows
+        changes = rows.withColumn("version", F.lit(version))
+        return self._newest_per_key(changes.unionByName(self._since_full_version()))
+
+    def _since_full_version(self) -> DataFrame:
+        known = self._committed()
+        last_full = max((number for number in known if number % self._full_every == 0), default=0)
+        return self._read((known[number] for number in known if number >= last_full), "version")
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.columns), "version").alias("newest")
+        return rows.groupBy(*self._keys).agg(newest).select("newest.*")

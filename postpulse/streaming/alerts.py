@@ -9,7 +9,8 @@ from postpulse.functions.labels import NEGATIVE
 from postpulse.operators.frames import combine
 from postpulse.operators.scoring import Lexicon, score
 from postpulse.operators.search import TopicRules, matched_topics
-from postpulse.streaming.live import ARRIVAL_DISORDER, PublishingJob, commit_stateful
+from postpulse.session import ARRIVAL_DISORDER
+from postpulse.streaming.live import PublishingJob, commit_stateful
 from postpulse.streaming.repeats import drop_repeats
 
 _COUNTS = "topic STRING, hour_start TIMESTAMP, posts BIGINT, negative BIGINT"
@@ -65,7 +66,8 @@ class NegativeAlerts(PublishingJob):
                 F.max("last_seen").alias("last_seen"),
                 F.max("seen_before").alias("seen_before"),
             )
-            .withColumns({"is_over": _is_over("last_seen"), "was_over": _is_over("seen_before")})
+            .withColumn("is_over", self._is_over("last_seen"))
+            .withColumn("was_over", self._is_over("seen_before"))
             .where("was_over IS NOT TRUE")
         )
         commit_stateful(self._hours, hours, batch_id)
@@ -95,8 +97,7 @@ class NegativeAlerts(PublishingJob):
             ((negative >= self._least_negative) & (2 * negative > posts)).alias("is_alert"),
         )
 
-
-def _is_over(seen: str) -> Column:
-    """Whether the latest arrival under any topic lies safely beyond the end of a row's hour."""
-    clock = F.max(seen).over(Window.partitionBy())
-    return seconds_between("hour_start", clock) >= HOUR + ARRIVAL_DISORDER
+    def _is_over(self, seen: str) -> Column:
+        """Whether the latest arrival under any topic lies safely beyond the end of a row's hour."""
+        clock = F.max(seen).over(Window.partitionBy())
+        return seconds_between("hour_start", clock) >= HOUR + ARRIVAL_DISORDER.of(self.spark)

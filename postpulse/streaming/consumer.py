@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
+from postpulse.functions.clock import epoch_seconds
 from postpulse.operators.codec import decode_lines, decode_messages
+from postpulse.operators.outside_scorer import Scorer, score_with
 from postpulse.operators.scoring import Lexicon, enrich
 from postpulse.reports.dashboard import monitor_view
 from postpulse.sources import triggers
@@ -32,13 +35,14 @@ class Consumer:
     All outputs therefore see the same posts from the same position, and none decodes or scores
     again. Each has a checkpoint of its own.
 
+    ``scorer`` is a lexicon, or a function that loads an outside scorer as for ``score_with``.
     ``statistics`` is a folder for the running statistics. ``monitor`` is ``CONSOLE``, which prints
     every row and the statistics and so suits a trickle, or a folder that gets the rows as JSON.
     ``keep_position`` stores each message's partition and offset too.
     """
 
     spark: SparkSession
-    lexicon: Lexicon
+    scorer: Lexicon | Callable[[], Scorer]
     table: str
     checkpoints: str
     statistics: str | None = None
@@ -47,7 +51,7 @@ class Consumer:
 
     def run(self, source: Source, trigger: Trigger = EVERY_MINUTE) -> None:
         """Consume a source until it is drained, if the trigger says so, or until a failure."""
-        decode = decode_lines if source.carries_lines else decode_messages
+        decode = _decode_and_stamp if source.carries_lines else decode_messages
         posts = decode(source.stream(self.spark, self.checkpoints))
         if trigger == DRAIN:
             self.drain(posts)
@@ -80,7 +84,8 @@ class Consumer:
         return position + schemas.SCORED_POST
 
     def _start_table(self, posts: DataFrame, trigger: Trigger) -> StreamingQuery:
-        scored = enrich(posts, self.lexicon)
+        add_scores = enrich if isinstance(self.scorer, Lexicon) else score_with
+        scored = add_scores(posts, self.scorer)
         stored = [name for name in schemas.column_names(self._schema()) if name in scored.columns]
         checkpoint = f"{self.checkpoints}/table"
         return append_to_table(scored.select(stored), self.table, checkpoint, trigger)
@@ -105,6 +110,11 @@ class Consumer:
         return triggers.start(writer, f"{self.checkpoints}/monitor", trigger)
 
 
+def _decode_and_stamp(lines: DataFrame) -> DataFrame:
+    """Lines bring no ingest time, and without one the dashboard could not tell the newest."""
+    return decode_lines(lines).withColumn("timestamp", epoch_seconds(F.current_timestamp()))
+
+
 def _start_all(outputs: Sequence[_Output], trigger: Trigger) -> list[StreamingQuery]:
     """Start all outputs or none: if one cannot start, those before it are stopped again."""
     queries = []

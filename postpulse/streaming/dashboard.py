@@ -8,8 +8,10 @@ from postpulse.operators.frames import combine
 from postpulse.operators.ordering import descending, numbered_top, top
 from postpulse.operators.scoring import Lexicon, score
 from postpulse.reports.dashboard import FEED_POSTS, METRICS_POSTS, feed_view, metrics
+from postpulse.sources.versions import VersionedTable
 from postpulse.streaming.live import PublishingJob
 
+_TABLE = "dashboard"
 _NEWEST_FIRST = ("timestamp", "id", "partition_no", "msg_offset")
 _NUMBERED_POST = f"position INT, {schemas.POSITION}, {schemas.POST}, {schemas.SCORES}"
 _SNAPSHOT = f"""
@@ -17,6 +19,27 @@ _SNAPSHOT = f"""
     dominant_sentiment STRING, newest ARRAY<STRUCT<{_NUMBERED_POST}>>"""
 
 
+class PublishedDashboard:
+    """What a ``LiveDashboard`` has published in its folder, for the pages that poll it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._snapshots = VersionedTable(spark, f"{folder}/{_TABLE}", _SNAPSHOT)
+
+    def metrics(self) -> DataFrame:
+        """The metrics; zeros and ``N/A`` before the first message."""
+        if self._snapshots.next_version() == 0:
+            return metrics(self.newest())
+        return self._snapshots.snapshot().drop("newest")
+
+    def feed(self, limit: int = FEED_POSTS) -> DataFrame:
+        """The feed, newest first."""
+        return feed_view(top(self.newest(), ["position"], limit))
+
+    def newest(self, batch_id: int | None = None) -> DataFrame:
+        """The posts behind metrics and feed, now or after an earlier batch."""
+        return self._snapshots.snapshot(batch_id).select(F.inline("newest"))
+
+
 class LiveDashboard(PublishingJob):
     """Publishes the newest ``limit`` decoded messages and their metrics after each batch.
 
@@ -29,27 +52,18 @@ class LiveDashboard(PublishingJob):
         self, spark: SparkSession, folder: str, lexicon: Lexicon, limit: int = METRICS_POSTS
     ):
         super().__init__(spark, folder)
+        self.published = PublishedDashboard(spark, self.folder)
         self._lexicon = lexicon
         self._limit = limit
-        self._snapshots = self.snapshots("dashboard", _SNAPSHOT)
+        self._snapshots = self.snapshots(_TABLE, _SNAPSHOT)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         order = descending(_NEWEST_FIRST)
         arrivals = score(top(batch, order, self._limit), self._lexicon)
-        carried = self._newest(batch_id - 1).drop("position")
+        carried = self.published.newest(batch_id - 1).drop("position")
         newest = numbered_top(combine(arrivals, carried), order, self._limit)
         kept = F.collect_list(F.struct(*schemas.column_names(_NUMBERED_POST))).alias("newest")
         self._snapshots.write(metrics(newest, more=[kept]), batch_id)
 
     def read(self) -> DataFrame:
-        """The metrics as last published; zeros and ``N/A`` before the first message."""
-        if self._snapshots.next_version() == 0:
-            return metrics(self._newest())
-        return self._snapshots.snapshot().drop("newest")
-
-    def read_feed(self, limit: int = FEED_POSTS) -> DataFrame:
-        """The feed as last published, newest first."""
-        return feed_view(top(self._newest(), ["position"], limit))
-
-    def _newest(self, batch_id: int | None = None) -> DataFrame:
-        return self._snapshots.snapshot(batch_id).select(F.inline("newest"))
+        return self.published.metrics()

@@ -5,23 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.session import session_settings
+from postpulse.session import ARRIVAL_DISORDER, session_settings
 from postpulse.sources import triggers
 from postpulse.sources.triggers import DRAIN, EVERY_MINUTE, Trigger
-from postpulse.sources.versions import VersionedTable
-
-# How far, in seconds, a message may trail newer ones because its partition is read behind others.
-ARRIVAL_DISORDER = 300
-
-# A restart needs the previous snapshot; the others give slow readers time to finish.
-_SNAPSHOTS_KEPT = 10
+from postpulse.sources.versions import SnapshotTable, VersionedTable
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def with_arrival_watermark(messages: DataFrame) -> DataFrame:
     """Let state expire by ``broker_time``, which no sender's clock can push ahead."""
-    return messages.withWatermark("broker_time", f"{ARRIVAL_DISORDER} seconds")
+    disorder = ARRIVAL_DISORDER.of(messages.sparkSession)
+    return messages.withWatermark("broker_time", f"{disorder} seconds")
 
 
 class LiveJob(ABC):
@@ -74,9 +69,9 @@ class PublishingJob(LiveJob):
         """One of the job's tables, all of whose versions matter."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def snapshots(self, name: str, schema: str) -> VersionedTable:
+    def snapshots(self, name: str, schema: str) -> SnapshotTable:
         """One of the job's tables, each version of which replaces the one before."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keep=_SNAPSHOTS_KEPT)
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema)
 
 
 def commit_stateful(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:

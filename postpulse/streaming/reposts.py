@@ -9,9 +9,9 @@ from postpulse.functions.expressions import div, or_zero
 from postpulse.operators.frames import combine
 from postpulse.operators.joins import fits_broadcast, lookup, tiled_join
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.session import ROWS_PER_JOIN_TASK
+from postpulse.session import ARRIVAL_DISORDER, ROWS_PER_JOIN_TASK
 from postpulse.sources.workspace import cached
-from postpulse.streaming.live import ARRIVAL_DISORDER, PublishingJob
+from postpulse.streaming.live import PublishingJob
 
 _SIGHTING = "form BINARY, is_original BOOLEAN, post_id BIGINT, sentiment STRING, seen BIGINT"
 _MATCH = "original_id BIGINT, repost_id BIGINT, sentiment STRING, delay_seconds DOUBLE"
@@ -46,11 +46,11 @@ class RepostMatches(PublishingJob):
         with cached(combine(self._sightings(batch), self._recent.snapshot(batch_id - 1))) as known:
             rows, clock = known.agg(F.count("*"), or_zero(F.max("seen"))).first()
             join = tiled_join if rows > ROWS_PER_JOIN_TASK.of(self.spark) else _plain_join
-            pairs = join(self._reposts(known), self._originals(known), ["form", "block"])
+            pairs = join(self._reposts(known), self._originals(known), ["form", "period"])
             self._matches.write(self._within_horizon(pairs), batch_id)
 
             useful_until = F.col("seen") + F.when(F.col("is_original"), self._horizon).otherwise(0)
-            settled = clock - ARRIVAL_DISORDER * MICROS_PER_SECOND
+            settled = clock - ARRIVAL_DISORDER.of(self.spark) * MICROS_PER_SECOND
             self._recent.write(known.where(useful_until >= settled), batch_id)
 
     def read(self) -> DataFrame:
@@ -74,28 +74,42 @@ class RepostMatches(PublishingJob):
         )
         return sightings.where("form IS NOT NULL")
 
+    def _periods(self, seen: Column) -> tuple[Column, Column, Column]:
+        """The short slot that a time lies in, its block as long as the horizon, and the next."""
+
+        def period(length: int, time: Column) -> Column:
+            return F.array(F.lit(length), div(time, length))
+
+        slot = period(self._horizon // _SLOTS_PER_HORIZON, seen)
+        return slot, period(self._horizon, seen), period(self._horizon, seen + self._horizon)
+
     def _originals(self, sightings: DataFrame) -> DataFrame:
-        """Each original's fetches, filed under the two blocks of time that its reposts can lie in.
+        """Each original's ``fetches``, filed under every ``period`` in which reposts need them.
 
-        Fetches are bundled into slots, so a repost meets a bounded number of rows per original.
+        A repost needs all fetches of its own slot, but of earlier slots only the last.
         """
+        own_slot, _, _ = self._periods(F.col("seen"))
+        last = F.array_max("fetches")
+        periods = F.array(*self._periods(last))
+        is_slot = F.col("place") == 0
         return (
             sightings.where("is_original")
-            .groupBy(
-                "form",
-                F.col("post_id").alias("original_id"),
-                "sentiment",
-                div("seen", self._horizon).alias("block"),
-                div("seen", self._horizon // _SLOTS_PER_HORIZON).alias("slot"),
-            )
+            .groupBy("form", F.col("post_id").alias("original_id"), "sentiment", own_slot)
             .agg(F.collect_set("seen").alias("fetches"))
-            .withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
+            .select("*", F.posexplode(periods).alias("place", "period"))
+            .where(~is_slot | (F.size("fetches") > 1))
+            .withColumn("fetches", F.when(is_slot, F.col("fetches")).otherwise(F.array(last)))
+            .select("form", "period", "original_id", "sentiment", "fetches")
         )
 
     def _reposts(self, sightings: DataFrame) -> DataFrame:
-        fetches = sightings.where("NOT is_original").select("form", "post_id", "seen").distinct()
-        blocks = fetches.withColumn("block", div("seen", self._horizon))
-        return blocks.withColumnRenamed("post_id", "repost_id")
+        slot, block, _ = self._periods(F.col("seen"))
+        return (
+            sightings.where("NOT is_original")
+            .select("form", F.col("post_id").alias("repost_id"), "seen")
+            .distinct()
+            .withColumn("period", F.explode(F.array(slot, block)))
+        )
 
     def _within_horizon(self, pairs: DataFrame) -> DataFrame:
         seen = F.col("seen")

@@ -50,7 +50,10 @@ class AuthorSessions(LiveJob):
             return append_to_table(_report(sessions), self._finished, self.checkpoint, trigger)
 
     def read(self) -> DataFrame:
-        """All sessions so far: the finished ones and, from the job's state, the open ones."""
+        """All sessions so far: the finished ones and, from the job's state, the open ones.
+
+        While a batch is being committed, a session that it finishes can show up as both.
+        """
         if not Folder(self.spark, self.checkpoint).find("commits/[0-9]*"):
             return self.read_finished()
         state = self.spark.read.format("statestore").load(self.checkpoint)

@@ -9,12 +9,14 @@ from postpulse.functions.labels import NEGATIVE
 from postpulse.operators.frames import combine
 from postpulse.operators.ordering import descending, with_preceding
 from postpulse.operators.scoring import Lexicon, score
+from postpulse.sources.versions import KeyedTable
 from postpulse.sources.workspace import cached
 from postpulse.streaming.live import PublishingJob, commit_stateful
 from postpulse.streaming.repeats import drop_repeats
 
 _RUN = f"""
     {schemas.POSITION}, author_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, posts BIGINT"""
+_STREAK = f"{_RUN}, avg_polarity DOUBLE"
 _ARRIVAL_ORDER = ("started_at", *schemas.POSITION_COLUMNS)
 
 
@@ -35,7 +37,9 @@ class NegativeStreaks(PublishingJob):
         self._runs = self.snapshots(
             "runs", f"{_RUN}, polarity_sum DOUBLE, has_grown BOOLEAN, is_open BOOLEAN"
         )
-        self._streaks = self.table("streaks", f"{_RUN}, avg_polarity DOUBLE")
+        self._streaks = KeyedTable(
+            spark, f"{self.folder}/streaks", _STREAK, schemas.POSITION_COLUMNS, full_every=1_440
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Turn each message into a piece of a run or, with 0 posts, into a break between runs."""
@@ -60,7 +64,7 @@ class NegativeStreaks(PublishingJob):
         self._streaks.write(news.withColumn("avg_polarity", mean), batch_id)
 
     def read(self) -> DataFrame:
-        return self._streaks.upserted(schemas.POSITION_COLUMNS)
+        return self._streaks.current()
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:

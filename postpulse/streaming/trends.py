@@ -13,12 +13,9 @@ from postpulse.functions.labels import COUNT_COLUMNS
 from postpulse.operators.frames import combine, compute_once
 from postpulse.operators.ordering import top_per_group
 from postpulse.reports.trends import sentiment_trend
-from postpulse.streaming.live import (
-    ARRIVAL_DISORDER,
-    PublishingJob,
-    commit_stateful,
-    with_arrival_watermark,
-)
+from postpulse.session import ARRIVAL_DISORDER
+from postpulse.sources.versions import KeyedTable
+from postpulse.streaming.live import PublishingJob, commit_stateful, with_arrival_watermark
 
 _WINDOW = f"""
     window_start TIMESTAMP, window_end TIMESTAMP, posts BIGINT, {schemas.LABEL_COUNTS},
@@ -52,11 +49,14 @@ class LiveTrend(PublishingJob):
         self._keys = keys
         self._max_delay = max_delay
         self._max_lead = max_lead
-        self._trend = self.table("trend", ", ".join([*(f"{key} STRING" for key in keys), _WINDOW]))
+        schema = ", ".join([*(f"{key} STRING" for key in keys), _WINDOW])
+        self._trend = KeyedTable(
+            spark, f"{self.folder}/trend", schema, [*keys, "window_start"], full_every=60
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = seconds_between("event_time", "broker_time")
-        patience = self._max_delay + self._max_lead + ARRIVAL_DISORDER
+        patience = self._max_delay + self._max_lead + ARRIVAL_DISORDER.of(self.spark)
         timely = (
             compute_once(stream, "event_time", parse_created_at("created_at"))
             .where(delay.between(-self._max_lead, self._max_delay))
@@ -68,7 +68,7 @@ class LiveTrend(PublishingJob):
         commit_stateful(self._trend, batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._trend.upserted([*self._keys, "window_start"])
+        return self._trend.current()
 
 
 class HashtagLeaders(PublishingJob):

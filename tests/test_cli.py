@@ -7,7 +7,6 @@ import pytest
 from postpulse import schemas
 from postpulse.cli import build_parser, main
 from postpulse.plans.catalog import JOBS
-from postpulse.streaming.statistics import RunningStatistics
 from tests.support import WORDS, Inbox, assert_rows, at, message, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -55,16 +54,18 @@ def test_a_following_producer_publishes_each_file_once(spark, tmp_path):
     assert_rows(spark.read.json(f"{tmp_path}/wire").select("text"), [("tea",), ("more tea",)])
 
 
-def test_a_live_view_follows_a_topic_from_run_to_run(spark, tmp_path):
+def test_a_live_view_follows_a_topic_from_run_to_run(tmp_path, capsys):
     data_dir = write_tables(tmp_path / "data", lexicon=WORDS)
     inbox = Inbox(tmp_path / "topic", schemas.MESSAGE)
-    for offset in range(2):
-        inbox.add(message(offset, at(), text="good"))
+    for offset, text in enumerate(["good", "bad"]):
+        inbox.add(message(offset, at(), text=text, timestamp=offset))
         run(
-            f"watch stream_running_stats --data {data_dir} --folder {tmp_path}/view"
+            f"watch live_dashboard_metrics --data {data_dir} --folder {tmp_path}/view"
             f" --source topic-folder --address {inbox.path} --start oldest --drain"
         )
-    assert_rows(RunningStatistics(spark, f"{tmp_path}/view").read(), [("Positive", 2, 0.5, 0.5)])
+    run(f"dashboard feed --live {tmp_path}/view")
+    feed = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert [post["sentiment"] for post in feed] == ["Negative", "Positive"]
 
 
 def test_a_named_job_keeps_its_tables_and_writes_its_result(spark, odd_dir, tmp_path):
@@ -85,6 +86,12 @@ def test_the_consumer_writes_every_minute_from_the_newest_message_by_default():
     assert (settings.source, settings.start, settings.every) == ("kafka", "newest", 60)
 
 
+def test_an_outside_scorer_is_named_by_module_and_function():
+    name = "postpulse.sources.starter_lexicon:strongest_word_scorer"
+    command = f"consume --table t --checkpoints c --scorer {name}"
+    assert build_parser().parse_args(command.split()).scorer()("an awful day") == (-1.0, 0.9)
+
+
 @pytest.mark.parametrize(
     "command",
     [

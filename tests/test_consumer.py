@@ -1,6 +1,8 @@
 """The consumer across stops, crashes and failures."""
 
+import json
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from postpulse import schemas
 from postpulse.operators.codec import decode_messages
 from postpulse.plans import ingest
+from postpulse.reports.dashboard import feed
 from postpulse.sources.scored import write_scored
-from postpulse.sources.transport import TOPIC_FOLDER, Source
+from postpulse.sources.transport import LINE_LOG, TOPIC_FOLDER, Source
 from postpulse.sources.triggers import AT_ONCE, DRAIN, running
 from postpulse.streaming.consumer import CONSOLE, Consumer
 from postpulse.streaming.statistics import RunningStatistics
-from tests.support import Inbox, assert_rows, at, lose_last_commit, message
+from tests.support import Inbox, assert_rows, at, lose_last_commit, message, values_of
 
 
 @pytest.fixture
@@ -60,6 +63,22 @@ def test_starting_at_the_newest_skips_only_what_came_before_the_first_run(inbox,
     assert_rows(consumer.read_table().select("text"), [("while stopped",)])
 
 
+def test_an_outside_scorer_can_take_the_place_of_the_lexicon(inbox, source, new_consumer):
+    consumer = replace(new_consumer(), scorer=lambda: lambda text: (-1 / len(text), 1))
+    inbox.add(message(0, at(), text="#good"), message(1, at(), text="?!"))
+    consumer.run(source, DRAIN)
+    stored = consumer.read_table().select("cleaned_text", "polarity", "sentiment")
+    assert_rows(stored, [("good", -0.25, "Negative"), ("", 0.0, "Neutral")])
+
+
+def test_later_lines_come_first_in_the_feed(spark, new_consumer, tmp_path):
+    consumer, lines = new_consumer(), Inbox(tmp_path / "lines", schemas.RECEIVED_LINE)
+    for text in ("older", "newer"):
+        lines.add((at(), json.dumps({"text": text})))
+        consumer.run(Source(LINE_LOG, lines.path, start="oldest"), DRAIN)
+    assert values_of(feed(consumer.read_table()), "text") == ["newer", "older"]
+
+
 def test_only_what_the_stream_committed_belongs_to_the_table(inbox, source, new_consumer):
     consumer = new_consumer()
     inbox.add(message(0, at(), text="good"))

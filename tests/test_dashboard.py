@@ -3,6 +3,7 @@
 import math
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,8 +11,9 @@ from pyspark.errors import PySparkException
 from postpulse import schemas
 from postpulse.operators.dedupe import count_deliveries, first_deliveries
 from postpulse.operators.frames import combine
+from postpulse.plans.dashboard import export_newest_first
 from postpulse.reports import dashboard
-from postpulse.sources.scored import for_analysis, read_scored, write_scored
+from postpulse.sources.scored import for_analysis, read_recent, read_scored, write_scored
 from tests.support import assert_rows, frame, in_order, values_of
 
 
@@ -41,6 +43,28 @@ def test_files_with_other_columns_are_aligned_by_name(spark, tmp_path):
     assert_rows(posts, [("old", 0.5, "Positive"), ("new", None, "Negative")])
 
 
+def test_scores_stored_in_single_precision_are_widened(spark, tmp_path):
+    write_scored(frame(spark, "timestamp FLOAT, polarity FLOAT", [(128.0, 0.5)]), str(tmp_path))
+    newest = read_recent(spark, str(tmp_path), 1).select("timestamp", "polarity")
+    assert in_order(newest) == [(128.0, 0.5)]
+
+
+@pytest.mark.parametrize("at_least, ids", [(1, "a"), (2, "abc"), (4, "abcd"), (5, "abcde")])
+def test_the_recent_part_reaches_just_far_enough(spark, tmp_path, at_least, ids):
+    times = {"a": 9.0, "b": 5.0, "c": 5.0, "d": 1.0, "e": None}
+    write_scored(frame(spark, "id STRING, timestamp DOUBLE", times.items()), str(tmp_path))
+    assert sorted(values_of(read_recent(spark, str(tmp_path), at_least), "id")) == list(ids)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_an_export_is_ordered_within_and_across_its_files(spark, odd_dir, tmp_path):
+    rows = export_newest_first(spark, odd_dir, f"{tmp_path}/export").count()
+    files = sorted(tmp_path.glob("export/*.parquet"))
+    positions = [place for file in files for place in pq.read_table(file)["position"].to_pylist()]
+    assert len(files) > 1
+    assert positions == list(range(1, rows + 1))
+
+
 def test_combining_keeps_every_row_and_fills_absent_columns(spark):
     first, second = frame(spark, "a INT, b INT", [(1, 2)] * 2), frame(spark, "b INT", [(3,)])
     assert_rows(combine(first, second), [(1, 2), (1, 2), (None, 3)])

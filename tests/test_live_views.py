@@ -1,14 +1,18 @@
 """The live views at their boundaries. Each is restarted for every batch, and crashes once."""
 
+import random
 from datetime import date
 from itertools import count
 
 import pytest
 
 from postpulse import schemas
+from postpulse.functions.clock import DAY
 from postpulse.operators.codec import decode_messages
 from postpulse.operators.scoring import score
 from postpulse.operators.search import TopicRules
+from postpulse.plans import live, live_sql
+from postpulse.session import ARRIVAL_DISORDER, session_settings
 from postpulse.sources.replay import Replay
 from postpulse.sources.triggers import start
 from postpulse.streaming.alerts import NegativeAlerts
@@ -23,6 +27,7 @@ from postpulse.streaming.trends import HashtagLeaders, LiveTrend
 from tests.support import (
     WORDS,
     Inbox,
+    assert_matches_sql,
     assert_rows,
     at,
     frame,
@@ -30,6 +35,7 @@ from tests.support import (
     lose_last_commit,
     message,
     values_of,
+    write_tables,
 )
 
 
@@ -82,7 +88,7 @@ def test_a_late_post_takes_its_place_on_the_dashboard(spark, lexicon, topic, fol
     assert in_order(job.read()) == [(0, 0.0, 0.0, 0, 0, 0, "N/A")]
     topic.send(job, post("good", 10), post("great", 30), post("terrible", None))
     topic.send_after_crash(job, post("bad", 20), post("terrible", 5))
-    assert values_of(job.read_feed(), "text") == ["great", "bad", "good"]
+    assert values_of(job.published.feed(), "text") == ["great", "bad", "good"]
     assert in_order(job.read()) == [(3, 0.25, 0.625, 2, 0, 1, "Positive")]
 
 
@@ -109,6 +115,14 @@ def test_every_repeat_renews_the_memory_of_its_id(spark, topic, folder):
     assert state_keys(job, "id") == {"2"}
 
 
+def test_a_lagging_partition_counts_within_the_allowed_disorder(spark, topic, folder):
+    job = UniqueMessages(spark, folder)
+    with session_settings(spark, {ARRIVAL_DISORDER.key: DAY}):
+        for post_id, minute in enumerate([900, 901, 0]):
+            topic.send(job, (at(minute), {"id": post_id}))
+    assert sorted(values_of(job.read(), "id")) == ["0", "1", "2"]
+
+
 def test_an_alert_is_raised_once_and_only_for_a_complete_hour(spark, lexicon, topic, folder):
     def posts(minute, *opinions):
         return [(at(minute), {"text": f"{opinion} tea"}) for opinion in opinions]
@@ -190,3 +204,18 @@ def test_a_repost_finds_an_original_of_up_to_six_hours_ago(spark, lexicon, tmp_p
     job.drain(inbox.stream(spark))
     assert_rows(job.read(), [(10, 11, "Negative", 2_400.0), (10, 12, "Negative", 21_600.0)])
     assert values_of(spark.read.parquet(f"{folder}/recent/version=1"), "post_id") == [14]
+
+
+def test_dense_fetches_of_a_post_and_its_reposts_match_as_the_sql_says(spark, tmp_path):
+    draw = random.Random(9)
+
+    def fetch(post_id, text):
+        time = at(draw.choice([0, 1, 359, 360, 361, 800]), seconds=draw.randrange(60))
+        return {"post_id": post_id, "author_id": 1, "text": text, "fetched_at": time}
+
+    fetched = [fetch(draw.choice([1, 1, 1, 1, 2, 3]), "bad") for _ in range(60)]
+    fetched += [fetch(draw.randrange(3, 300), "RT @Ann: bad") for _ in range(400)]
+    accounts = [(1, "Ann", 0)]
+    data_dir = write_tables(tmp_path, search_results=fetched, accounts=accounts, lexicon=WORDS)
+    matches = live.stream_repost_matches(spark, data_dir)
+    assert_matches_sql(matches, live_sql.STREAM_REPOST_MATCHES, data_dir)

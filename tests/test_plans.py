@@ -2,10 +2,11 @@
 
 import re
 
+from postpulse.operators.ordering import top_per_group
 from postpulse.operators.scoring import score
 from postpulse.plans import dashboard, trends
 from postpulse.plans.inputs import Inputs
-from tests.support import physical_plan
+from tests.support import partition_sizes, physical_plan
 
 
 def pushed_filters(plan):
@@ -45,3 +46,15 @@ def test_statistics_and_trends_never_read_the_texts(spark, odd_dir):
 def test_repeats_are_dropped_before_they_are_shuffled(spark, odd_dir):
     below_shuffle = physical_plan(Inputs(spark, odd_dir).archived_posts()).split("Exchange")[-1]
     assert re.search(r"WindowGroupLimit .*Partial", below_shuffle)
+
+
+def test_even_a_thousand_rows_per_group_are_picked_before_the_shuffle(spark, odd_dir):
+    newest = top_per_group(Inputs(spark, odd_dir).archive(), ["lang"], ["timestamp"], 1_000)
+    assert re.search(r"WindowGroupLimit .*Partial", physical_plan(newest).split("Exchange")[-1])
+
+
+def test_only_a_table_that_cannot_split_is_spread_over_the_cores(spark, large_dir, tmp_path):
+    one_file = Inputs(spark, large_dir).texts("search_results")
+    assert len(partition_sizes(one_file)) == spark.sparkContext.defaultParallelism
+    one_file.write.parquet(f"{tmp_path}/search_results.parquet")
+    assert "Exchange" not in physical_plan(Inputs(spark, str(tmp_path)).texts("search_results"))

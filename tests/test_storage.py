@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from postpulse.session import session_settings
 from postpulse.sources import workspace
-from postpulse.sources.versions import VersionedTable
+from postpulse.sources.versions import KeyedTable, SnapshotTable, VersionedTable
 from tests.support import assert_rows, frame
 
 SCHEMA = "key STRING, value INT"
@@ -28,7 +28,6 @@ def test_versions_can_be_read_in_several_ways(spark, table):
     assert_rows(table.snapshot(), [("b", 2)])
     assert_rows(table.snapshot(10), [("a", 1), ("b", 1)])
     assert_rows(table.appended(), [("a", 1), ("b", 1), ("b", 2)])
-    assert_rows(table.upserted(["key"]), [("a", 1), ("b", 2)])
     assert_rows(table.partitions("key"), [("a", 1), ("b", 2)])
     assert_rows(table.partitions("key", ["a", "z"]), [("a", 1)])
 
@@ -53,10 +52,21 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, table):
 def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, table):
     rows = frame(spark, SCHEMA, [("a", 1)])
     table.write(rows, 0)
-    later_run = VersionedTable(spark, str(tmp_path), SCHEMA, keep=1)
+    later_run = SnapshotTable(spark, str(tmp_path), SCHEMA, keep=1)
     for version in (1, 2):
         later_run.write(rows, version)
     assert [table.has(version) for version in range(3)] == [True, False, True]
+    assert not (tmp_path / "version=1").exists()
+
+
+def test_a_keyed_table_is_read_from_its_last_full_version_on(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], full_every=2), {}
+    for version, key in enumerate("abacdc"):
+        table.write(frame(spark, SCHEMA, [(key, version)]), version)
+        expected[key] = version
+        assert_rows(table.current(), expected.items())
+    read = {Path(file).parts[-3] for file in table.current().inputFiles()}
+    assert read == {"version=4", "version=5"}
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
