@@ -7,7 +7,7 @@ from postpulse.functions import aggregates as agg
 from postpulse.functions.entities import mentions, names_repost_source, repost_source
 from postpulse.functions.labels import NEGATIVE, dominant_sentiment
 from postpulse.operators.communities import detect_communities
-from postpulse.operators.frames import combine
+from postpulse.operators.frames import combine, compute_once
 from postpulse.operators.graphs import page_rank, shortest_paths
 from postpulse.operators.joins import fits_broadcast, lookup
 from postpulse.operators.ordering import top
@@ -26,13 +26,13 @@ def _name_links(named: DataFrame, accounts: DataFrame, small: bool) -> DataFrame
 
 def _with_names(posts: DataFrame) -> DataFrame:
     """Replace each post's text by the different ``names`` that it mentions."""
-    return posts.withColumn("names", F.array_distinct(mentions("text"))).drop("text")
+    return compute_once(posts, "names", F.array_distinct(mentions("text"))).drop("text")
 
 
 def _mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Edges from known authors to the accounts that they mention or repost, weighted by posts."""
     small = fits_broadcast(accounts)
-    links = _name_links(posts.withColumn("name", F.explode_outer("names")), accounts, small)
+    links = _name_links(posts.withColumn("name", F.explode("names")), accounts, small)
     known = lookup(links, accounts.select("author_id"), ["author_id"], "left_semi", small)
     return known.selectExpr("author_id AS src", "account_id AS dst", "weight")
 

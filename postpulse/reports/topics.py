@@ -10,7 +10,7 @@ from postpulse.operators.scoring import Lexicon, score
 from postpulse.operators.search import TopicRules, matched_topics, once_per_topic
 
 # A sentence ends after a line feed, or after closing punctuation that a space follows.
-_SENTENCE_END = r"(?<=[\n.!?;])(?:(?<=\n)|(?= ))"
+_SENTENCE = r"(?s)(?=.)(?:[^\n.!?;]++|[.!?;](?! ))*+.?"
 
 
 def share_of_voice(posts: DataFrame, rules: TopicRules) -> DataFrame:
@@ -31,7 +31,8 @@ def share_of_voice(posts: DataFrame, rules: TopicRules) -> DataFrame:
 
 def sentence_mood(posts: DataFrame, rules: TopicRules, lexicon: Lexicon) -> DataFrame:
     """Per topic, the mood of only those sentences that name it."""
-    sentences = posts.withColumn("text", F.explode(F.split("text", _SENTENCE_END)))
+    pattern = F.lit(_SENTENCE)
+    sentences = posts.withColumn("text", F.explode(F.regexp_extract_all("text", pattern, 0)))
     return (
         once_per_topic(score(rules.matching(sentences), lexicon))
         .groupBy("topic")

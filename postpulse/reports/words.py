@@ -97,7 +97,7 @@ def suggest_polarities(
         return checkpoint(valued.groupBy("word").agg(agg.count(), F.avg("value").alias("value")))
 
     sum_in_post = F.sum("value").over(Window.partitionBy("post_id"))
-    with cached(_unknown_uses(posts, lexicon)) as uses:
+    with cached(_unknown_uses(posts, lexicon), merge_small=True) as uses:
         values = word_values(uses, F.lit(0.0))
         with repeated_lookup(uses, ["word"], fits_broadcast(values)) as with_values:
             for _ in range(passes - 1):
@@ -107,16 +107,12 @@ def suggest_polarities(
 
 def _unknown_uses(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per post and unknown ``word``, partitioned and sorted by post."""
+    by_post = posts.repartition("post_id").sortWithinPartitions("post_id")
     known_sum = F.aggregate("known", F.lit(0.0), lambda total, word: total + word.entry.polarity)
-    return (
-        lexicon.with_known(compute_once(posts, "tokens", distinct_words("text")))
-        .select(
-            "post_id",
-            F.size("tokens").alias("words"),
-            known_sum.alias("known_sum"),
-            F.array_except("tokens", "known.word").alias("unknown"),
-        )
-        .repartition("post_id")
-        .select("post_id", "words", "known_sum", F.explode("unknown").alias("word"))
-        .sortWithinPartitions("post_id")
+    summed_up = lexicon.with_known(compute_once(by_post, "tokens", distinct_words("text"))).select(
+        "post_id",
+        F.size("tokens").alias("words"),
+        known_sum.alias("known_sum"),
+        F.array_except("tokens", "known.word").alias("unknown"),
     )
+    return summed_up.withColumn("word", F.explode("unknown")).drop("unknown")

@@ -44,7 +44,7 @@ ARRIVAL_DISORDER = Setting("spark.postpulse.arrivalDisorderSeconds", 300)
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Every job also works in a session built elsewhere."""
+    """Get or create a session in UTC, without a web page. Jobs work in any other session too."""
     conf = SparkConf().setAppName("postpulse").setAll([*_DEFAULTS.items()])
     conf.setAll([*(settings or {}).items()])
     if master:

@@ -9,8 +9,12 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from postpulse.session import session_settings
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -58,9 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+def cached(rows: DataFrame, merge_small: bool = False) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Lost partitions are recomputed from lineage.
+
+    ``merge_small`` lets Spark merge small partitions, after which a join must shuffle them again.
+    """
+    with session_settings(rows.sparkSession, {_MERGE_CACHED_PARTITIONS: merge_small}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -24,6 +24,7 @@ class RepostMatches(PublishingJob):
     A repost carries no id of its original, only its text. So every post is remembered, for as long
     as the horizon, under a digest of the text that a repost of it would have. A join of two streams
     would do that too, but it would pair every fetch of a much-fetched post with every other.
+    ``accounts`` are taken as they are when the job starts.
     """
 
     def __init__(

@@ -7,6 +7,7 @@ import pytest
 
 from postpulse import schemas
 from postpulse.operators.search import TopicRules, filter_language, match_keywords
+from postpulse.reports.topics import sentence_mood
 from postpulse.session import INLINE_BYTES, session_settings
 from tests.support import assert_rows, frame, texts, values_of
 
@@ -55,3 +56,11 @@ def test_a_rule_with_a_language_needs_exactly_that_one(spark):
     posts = frame(spark, "text STRING, lang STRING", [("tea", "en"), ("tea", "EN"), ("tea", None)])
     expected = [("en", "english"), ("en", "any"), ("EN", "any"), (None, "any")]
     assert_rows(rules.by_topic(posts).select("lang", "topic"), expected)
+
+
+def test_only_the_sentences_that_name_a_topic_are_scored(spark, lexicon):
+    rules = TopicRules(frame(spark, schemas.TRACKED_TERM, [(1, "drinks", "tea", None)]))
+    long_sentence = f"tea {'v1.' * 20_000}0 is good"
+    text = f"Terrible day?! {long_sentence}; terrible\nbad tea\nbad tea"
+    posts = frame(spark, "post_id LONG, text STRING, lang STRING", [(1, text, "en"), (2, None)])
+    assert_rows(sentence_mood(posts, rules, lexicon), [("drinks", 3, 1, 0, 2, -0.5 / 3, 1)])
