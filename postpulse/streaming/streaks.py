@@ -7,7 +7,7 @@ from postpulse import schemas
 from postpulse.functions import aggregates as agg
 from postpulse.functions.labels import NEGATIVE
 from postpulse.operators.frames import combine
-from postpulse.operators.ordering import descending, with_preceding
+from postpulse.operators.ordering import descending, in_ranges, with_preceding
 from postpulse.operators.scoring import Lexicon, score
 from postpulse.sources.versions import KeyedTable
 from postpulse.sources.workspace import cached
@@ -56,9 +56,10 @@ class NegativeStreaks(PublishingJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         is_news = F.col("has_grown") & (F.col("posts") >= self._least_posts)
         carried = self._runs.snapshot(batch_id - 1).where("is_open").drop("is_open", "has_grown")
-        with cached(batch):
-            runs = _join_pieces(combine(batch, carried))
-            commit_stateful(self._runs, runs.where(F.col("is_open") | is_news), batch_id)
+        order = ["author_id", *descending(_ARRIVAL_ORDER)]
+        with cached(batch), cached(in_ranges(combine(batch, carried), order)) as pieces:
+            runs = _join_pieces(pieces).where(F.col("is_open") | is_news)
+            commit_stateful(self._runs, runs, batch_id)
         news = self._runs.snapshot(batch_id).where(is_news)
         mean = F.col("polarity_sum") / F.col("posts")
         self._streaks.write(news.withColumn("avg_polarity", mean), batch_id)
@@ -76,7 +77,7 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
         pieces,
         keys=["author_id"],
         order=descending(_ARRIVAL_ORDER),
-        chunk=-F.unix_seconds("started_at"),
+        chunk="range_no",
         sums={"later_breaks": (F.col("posts") == 0).cast("int")},
     )
     return (

@@ -80,6 +80,13 @@ def test_identical_rows_are_numbered_across_several_tasks(skewed):
     assert max(partition_sizes(numbered)) < 0.5 * ROWS
 
 
+def test_ranges_split_a_hot_key_and_follow_the_order(skewed):
+    ranged = ordering.in_ranges(skewed.dropna(), ["key", "id"])
+    numbers = [number for _, _, number in sorted(in_order(ranged))]
+    assert numbers == sorted(numbers)
+    assert max(map(numbers.count, set(numbers))) < 0.5 * ROWS
+
+
 def test_running_totals_carry_over_from_chunk_to_chunk(spark):
     values = random.Random(3).choices([None, *range(-9, 10)], k=200)
     rows = [(key, place - 100, value) for key in "ab" for place, value in enumerate(values)]
