@@ -1,13 +1,19 @@
 """Ready-made jobs: each applies one operator to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.decontamination import flag_contamination
+from postpulse.llm.embedding_dedup import embedding_components
+from postpulse.llm.html_extraction import extract_main_text
+from postpulse.llm.language_id import fit_language_model, identify_languages
 from postpulse.llm.line_dedup import FuzzyLines
 from postpulse.llm.mixing import Mixture, cycled_weights
 from postpulse.llm.near_dedup import NearDuplicates
+from postpulse.llm.quality import fit_quality_model, score_quality
 from postpulse.llm.sharding import assign_shards
 from postpulse.llm.tables import read_table, read_texts
+from postpulse.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -42,3 +48,56 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that repeat or nearly repeat an earlier line of the corpus."""
     return FuzzyLines().drop(read_texts(spark, data_dir).select("doc_id", "text"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that never saw a fifth of them."""
+    docs = read_texts(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
+    identified = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_texts(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, flagged from 0.3, by a model that never saw a quarter of them."""
+    docs, held_out = read_texts(spark, data_dir), _in_fold(2, of=4)
+    labels = _labels(spark, data_dir, "toxic")
+    model = fit_toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, threshold=0.3)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, good from 0.5, by a model that never saw a third of them."""
+    docs, held_out = read_texts(spark, data_dir), _in_fold(1, of=3)
+    model = fit_quality_model(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out, threshold=0.5)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and which items where."""
+    docs, benchmark = read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    n_items = F.size("matches").cast("long").alias("n_items")
+    return flag_contamination(docs, benchmark).select("doc_id", "contaminated", n_items, "matches")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies: those of its label with a cosine of 0.98 or more."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % of, F.lit(fold))
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
