@@ -1,21 +1,23 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
 import logging
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import or_zero
 from postpulse.session import BROADCAST_BYTES, ROWS_PER_JOIN_TASK
 from postpulse.sources.workspace import cached, checkpoint, materialize
 
-# Any key beyond the busiest 10,000 holds less than 0.01% of the rows and is joined unsplit.
-_MOST_HOT_KEYS = 10_000
+# Hot keys are looked up by a slot that their hash picks, which bounds that broadcast at 16 MiB.
+_HOT_KEY_SLOTS = 2**20
 _LANE = "_lane"
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+_MAY_VARY_ON_RETRY = re.compile(r"\b(?:double|float|array|map)\b")
 
 _log = logging.getLogger(__name__)
 
@@ -85,32 +87,40 @@ def repeated_lookup(
         yield lambda table: dealt.join(_copy(table, keys, hot_keys), lane).drop(_LANE)
 
 
+def _slot(keys: Sequence[str]) -> Column:
+    """Keys that are equal share a slot even if the two sides store them in different widths."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), _HOT_KEY_SLOTS)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have more rows than one task should join, with the lanes that they need."""
+    """The slots of all keys with more rows than one task should join, and the lanes they need.
+
+    A quiet key that shares such a slot is split as well, which does no harm.
+    """
     per_task = ROWS_PER_JOIN_TASK.of(rows.sparkSession)
     return checkpoint(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / per_task).alias("_lanes"))
         .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), *keys)
-        .limit(_MOST_HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot_key"), "_lanes")
+        .groupBy(_slot(keys).alias("_slot"))
+        .agg(F.max("_lanes").alias("_lanes"))
     )
 
 
 def _with_lanes(side: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    # Structs compare null fields as equal, so rows without a key are dealt out as well.
-    marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
-    return marked.drop("_hot_key").fillna({"_lanes": 1})
+    marked = side.join(F.broadcast(hot_keys), _slot(keys) == F.col("_slot"), "left")
+    return marked.drop("_slot").withColumn("_lanes", F.coalesce("_lanes", F.lit(1)))
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame, lane: str = _LANE) -> DataFrame:
-    """Deal each hot key's rows over its lanes.
+    """Deal each hot key's rows over its lanes, so that a retry picks the same ones.
 
-    Going by the rows' partition spreads even identical rows, and a retry picks the same lanes.
+    Their content spreads rows that sit in one partition, and their partition spreads equal rows.
     """
-    own_lane = F.pmod(F.spark_partition_id(), "_lanes")
-    return _with_lanes(rows, keys, hot).withColumn(lane, own_lane).drop("_lanes")
+    stable = [name for name, data_type in rows.dtypes if not _MAY_VARY_ON_RETRY.search(data_type)]
+    draw = F.xxhash64(F.spark_partition_id(), *stable)
+    own_lane = F.when(F.col("_lanes") > 1, F.pmod(draw, "_lanes")).otherwise(0)
+    return _with_lanes(rows, keys, hot).select("*", own_lane.alias(lane)).drop("_lanes")
 
 
 def _copy(rows: DataFrame, keys: Sequence[str], hot: DataFrame, lane: str = _LANE) -> DataFrame:

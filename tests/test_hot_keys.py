@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import joins, ordering
 from postpulse.operators.quantiles import exact_percentiles
-from postpulse.session import BROADCAST_BYTES, session_settings
+from postpulse.session import BROADCAST_BYTES, ROWS_PER_JOIN_TASK, session_settings
 from tests.support import (
     assert_rows,
     frame,
@@ -47,6 +47,23 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed, names):
     assert max(partition_sizes(joins.lookup(skewed, names, ["key"], "left"))) < 0.5 * ROWS
 
 
+def test_a_hot_key_that_starts_in_one_partition_is_spread_too(skewed, names):
+    gathered = skewed.repartition(4, "key")
+    assert max(partition_sizes(joins.lookup(gathered, names, ["key"], "left"))) < 0.5 * ROWS
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    keys = 12_000
+    rows = spark.range(keys * 21).selectExpr(f"int(id % {keys}) AS key", "id")
+    table = spark.range(keys).selectExpr("id AS key")
+    with session_settings(spark, {ROWS_PER_JOIN_TASK.key: 2}):
+        joined = joins.lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+    per_key = joined.groupBy("key").agg(F.count("*").alias("rows"), F.count_distinct("task"))
+    found = in_order(per_key)
+    assert [count for _, count, _ in found] == [21] * keys
+    assert sum(tasks > 1 for _, _, tasks in found) > 0.99 * keys
+
+
 def test_a_table_is_broadcast_only_while_it_measures_small(spark, skewed, names):
     size = joins.measure_bytes(names)
     for limit, is_shuffled in ((size, False), (size - 1, True)):
