@@ -34,7 +34,7 @@ def unpacked(rows: DataFrame, **results: ColumnOrName) -> DataFrame:
         return rows.select("row.*")
     holder = _unused_name(rows.schema["row"].dataType.names)
     named = F.named_struct(*(part for name in results for part in (F.lit(name), results[name])))
-    return _spread(rows.select("row.*", named.alias(holder)), holder)
+    return _spread(rows.select("row", named.alias(holder)).select("row.*", holder), holder)
 
 
 def with_text_columns(
