@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import ColumnOrName, as_column, bind
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def payload_text(payload: ColumnOrName) -> Column:
@@ -17,12 +18,24 @@ def parse_object(json_text: ColumnOrName, schema: str) -> Column:
     """One JSON object as a struct; null if the text is anything else.
 
     A member of the wrong type becomes null while the others survive. Left to itself ``from_json``
-    ignores whatever follows the object and cannot tell ``{}`` from garbage, so the text is parsed
-    as the first of two array elements: only exactly one complete object gets through.
+    ignores whatever follows the object and cannot tell ``{}`` from garbage. So the text is parsed
+    as the first of two array elements, the second of which is a seal made of the text's own hash.
+    Only a parser that got through exactly one complete object arrives at that seal.
     """
-    wrapped = F.concat(F.lit("["), json_text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"ARRAY<STRUCT<{schema}>>", _STRICT_JSON)
-    return bind(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+    array_type = f"ARRAY<STRUCT<{schema}, {_SEAL} BIGINT>>"
+
+    def parse(text: Column) -> Column:
+        seal = F.xxhash64(text)
+        closing = F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]")
+        sealed = F.concat(F.lit("["), text, *closing)
+
+        def unseal(values: Column) -> Column:
+            is_whole = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == seal)
+            return F.when(is_whole, F.get(values, 0).dropFields(_SEAL))
+
+        return bind(F.from_json(sealed, array_type, _STRICT_JSON), unseal)
+
+    return bind(json_text, parse)
 
 
 def encode_object(*columns: ColumnOrName) -> Column:

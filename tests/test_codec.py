@@ -46,6 +46,16 @@ def test_anything_but_one_complete_object_decodes_to_nulls(spark):
     assert in_order(codec.decode_messages(payloads(spark, broken))) == [NOTHING] * len(broken)
 
 
+def test_a_payload_cannot_pass_for_whole_by_closing_an_array(spark):
+    tails = [',{"id":2}]', ",null] junk", "]", ',{"_seal":0}]', ",", ',{"text":"']
+    broken = [json.dumps(SOUND) + tail for tail in tails]
+    messages = payloads(spark, map(str.encode, broken))
+    assert in_order(codec.decode_messages(messages)) == [NOTHING] * len(tails)
+    assert values_of(codec.judge_messages(messages), "verdict") == ["malformed"] * len(tails)
+    lines = frame(spark, "json_line STRING", zip(broken))
+    assert in_order(codec.decode_lines(lines)) == [(None, None)] * len(tails)
+
+
 def test_one_bad_member_spares_the_others(spark):
     payload = b'{"timestamp": "12", "text": "caf\xe9", "id": 1745000000000000001, "lang": [1]}'
     assert in_order(codec.decode_messages(payloads(spark, [payload]))) == [
