@@ -9,6 +9,7 @@ from postpulse.functions.expressions import singleton
 from postpulse.session import SHUFFLE_PARTITIONS
 
 _TASKS_PER_CORE = 2
+_TILE_SIDE = 128
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -38,3 +39,28 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     for_all_cores = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
     return rows.coalesce(max(for_all_cores, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+
+
+def pairs_within(rows: DataFrame, array: str, key: str) -> DataFrame:
+    """Replace each row's sorted array of distinct elements by all pairs ``a`` < ``b`` of them.
+
+    A long array is cut into blocks, and its pairs of blocks are dealt over all tasks before they
+    are expanded, so that no single row keeps a task busy. ``key`` tells the rows apart.
+    """
+    others = [name for name in rows.columns if name != array]
+
+    def block_starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size(array), F.lit(_TILE_SIDE)))
+
+    blocks = (F.slice(array, F.col(f"_{end}"), _TILE_SIDE).alias(end) for end in "ab")
+    return (
+        rows.where(F.size(array) > 1)
+        .withColumn("_a", block_starts(F.lit(1)))
+        .withColumn("_b", block_starts(F.col("_a")))
+        .select(*others, "_a", "_b", *blocks)
+        .repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), key, "_a", "_b")
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
+        .where("a < b")
+        .drop("_a", "_b")
+    )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import ColumnOrName, as_column, or_zero
-from postpulse.operators.frames import in_few_tasks
 from postpulse.sources.workspace import checkpoint
 
 Order = Sequence[ColumnOrName]
 
+_MERGING_LANES = 256
+
 
 def descending(names: Sequence[str]) -> Order:
     """An order from the greatest to the least by each column in turn, nulls last."""
@@ -25,7 +26,13 @@ def earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first rows of a table, in order. Each task keeps a heap, and the heaps are merged."""
-    return in_few_tasks(rows).orderBy(*order).limit(limit)
+    return rows.orderBy(*order).limit(limit)
+
+
+def top_of_many(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """Like ``top``, for so many tasks that their first rows have to be merged in two levels."""
+    laned = rows.withColumn("_lane", F.spark_partition_id() % _MERGING_LANES)
+    return top(top_per_group(laned, ["_lane"], order, limit).select(rows.columns), order, limit)
 
 
 def numbered_top(rows: DataFrame, order: Order, limit: int) -> DataFrame:

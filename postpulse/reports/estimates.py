@@ -12,6 +12,7 @@ from postpulse.functions.clock import utc_day
 from postpulse.functions.entities import each_hashtag
 from postpulse.functions.labels import each_label_count
 from postpulse.operators.frames import dated, in_few_tasks
+from postpulse.operators.ordering import number_rows
 from postpulse.operators.scoring import with_tokens
 from postpulse.operators.search import TopicRules
 from postpulse.schemas import POSITION_COLUMNS
@@ -51,13 +52,13 @@ def audience_overlap(posts: DataFrame, rules: TopicRules) -> DataFrame:
     Posts are reduced to one sketch per topic before anything is paired, so the pairing is exactly
     as large as the answer and does not grow with the posts.
     """
-    audiences = (
+    audiences = checkpoint(
         in_few_tasks(rules.by_topic(posts.where("author_id IS NOT NULL")))
         .groupBy("topic")
         .agg(sketches.overlap_sketch("author_id").alias("audience"))
     )
-    topics = checkpoint(audiences.select(F.row_number().over(Window.orderBy("topic")), "*"))
-    earlier, later = topics.toDF("number", "topic_a", "a"), topics.toDF("number", "topic_b", "b")
+    topics = checkpoint(number_rows(audiences.select("topic"), ["topic"]).join(audiences, "topic"))
+    earlier, later = topics.toDF("topic_a", "number", "a"), topics.toDF("topic_b", "number", "b")
     earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
     pairs = earlier.join(later.where("number > 1").withColumn("number", earlier_numbers), "number")
     either, both = sketches.estimate_union("a", "b"), sketches.estimate_intersection("a", "b")

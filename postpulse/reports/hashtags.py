@@ -8,7 +8,7 @@ from postpulse.functions.clock import utc_day
 from postpulse.functions.entities import each_hashtag, hashtags
 from postpulse.functions.expressions import or_zero
 from postpulse.functions.labels import dominant_sentiment
-from postpulse.operators.frames import combine, dated
+from postpulse.operators.frames import combine, dated, pairs_within
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.joins import fits_broadcast, lookup
 from postpulse.operators.ordering import top_per_group
@@ -97,14 +97,14 @@ def _pairs(
     A rare hashtag cannot be in a frequent pair, nor in a close one with a far commoner hashtag.
     Leaving those out early is exact and disarms posts stuffed with made-up hashtags.
     """
-    later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
-    with_either = F.max(F.col("a.uses") + F.col("b.uses")) - F.sum("posts")
-    return (
+    sets = (
         lookup(memberships, usage.where(F.col("uses") >= least_posts), ["hashtag"])
         .groupBy("set_id", *_SET_TOTALS)
         .agg(F.sort_array(F.collect_list(F.struct("hashtag", "uses"))).alias("tags"))
-        .select("*", F.posexplode("tags").alias("place", "a"))
-        .select(*_SET_TOTALS, "a", F.explode(later_tags).alias("b"))
+    )
+    with_either = F.max(F.col("a.uses") + F.col("b.uses")) - F.sum("posts")
+    return (
+        pairs_within(sets, "tags", key="set_id")
         .where(F.least("a.uses", "b.uses") / F.greatest("a.uses", "b.uses") >= least_jaccard)
         .groupBy(F.col("a.hashtag").alias("hashtag_a"), F.col("b.hashtag").alias("hashtag_b"))
         .agg(

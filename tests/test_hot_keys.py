@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import joins, ordering
+from postpulse.operators.frames import pairs_within
 from postpulse.operators.quantiles import exact_percentiles
 from postpulse.session import BROADCAST_BYTES, ROWS_PER_JOIN_TASK, session_settings
 from tests.support import (
@@ -90,6 +91,20 @@ def test_a_tiled_join_splits_a_key_that_is_hot_on_both_sides(skewed):
     assert max(partition_sizes(pairs)) < 0.5 * len(expected)
 
 
+def test_the_pairs_of_one_long_array_come_from_all_tasks(spark):
+    rows = frame(spark, "id INT, tags ARRAY<INT>", [(1, [*range(2_000)]), (2, [3, 4]), (3, [5])])
+    pairs = pairs_within(rows, "tags", key="id")
+    sizes = partition_sizes(pairs)
+    assert sum(sizes) == pairs.distinct().where("a < b").count() == 1_999_000 + 1
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
+def test_heaps_that_are_merged_in_two_levels_give_the_first_rows(skewed):
+    order = ordering.descending(["key", "id"])
+    expected = in_order(skewed.orderBy(*order))[:50]
+    assert in_order(ordering.top_of_many(skewed, order, 50)) == expected
+
+
 def test_identical_rows_are_numbered_across_several_tasks(skewed):
     numbered = ordering.number_rows(skewed.select("key"), ordering.descending(["key"]))
     keys = sorted(values_of(skewed, "key"), key=lambda key: math.inf if key is None else -key)
