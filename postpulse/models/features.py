@@ -9,6 +9,9 @@ from postpulse.functions.text import HASH_MARK, LINK, MENTION, REPOST_MARK, SPAC
 TERMS = "_terms"
 FEATURES = "_features"
 
+# Spark's learners need a limit on their iterations. This one leaves it to their tolerance.
+UNTIL_CONVERGED = 2**31 - 1
+
 # Cleaning has removed the apostrophes.
 _NEGATIONS = (*NEGATORS, "cant", "didnt", "doesnt", "dont", "isnt", "wasnt", "wont")
 

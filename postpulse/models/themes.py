@@ -1,29 +1,27 @@
 """What people talk about, found without any keyword list."""
 
+import logging
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse import schemas
 from postpulse.functions import aggregates as agg
 from postpulse.functions.labels import dominant_sentiment
 from postpulse.functions.text import distinct_words
-from postpulse.operators.frames import in_few_tasks
-from postpulse.operators.ordering import top, top_per_group
-from postpulse.operators.word_index import WordIndex
-from postpulse.sources.tables import no_rows
-from postpulse.sources.workspace import cached, checkpoint, materialize
+from postpulse.models.features import UNTIL_CONVERGED
+from postpulse.operators.frames import combine, in_few_tasks
+from postpulse.operators.ordering import top_per_group
+from postpulse.sources.workspace import cached, materialize
 
-_SCHEMA = f"""
-    theme INT, typical_words STRING, posts BIGINT, {schemas.LABEL_COUNTS}, avg_polarity DOUBLE,
-    share DOUBLE, dominant_sentiment STRING"""
+_FEATURE_COUNT = 2**15
+_SETTLED_DISTANCE = 0.002
+_SAME_THEME_COSINE = 0.5
+_NO_CLUSTER = -1
 
-_VOCABULARY_SIZE = 20_000
-_LEAST_POSTS = 3
-# A word in a larger share of the posts is filler. Small collections allow a fixed number instead.
-_FILLER_SHARE = 0.03
-_FILLER_POSTS = 20
+_log = logging.getLogger(__name__)
 
 
 def find_themes(
@@ -31,66 +29,78 @@ def find_themes(
 ) -> DataFrame:
     """Cluster posts by their words; give each theme's typical words, share of posts and mood.
 
-    A post is too short to mix themes, so each gets exactly one, by k-means under the cosine
-    distance. Themes are numbered from the largest. Posts without any telling word have none.
+    All words but stop words and numbers are hashed and weighted by their rarity. A post is too
+    short to mix themes, so each gets exactly one, by k-means under the cosine distance, which runs
+    until its centres have settled. Centres that end up alike are merged, so there may be fewer than
+    ``themes``. They are numbered from the largest, and theme 0 holds the posts without such words.
     """
-    worded = materialize(
-        posts.select(distinct_words("text").alias("words"), "polarity", "sentiment")
-    )
-    post_count = worded.count()
-    vocabulary = checkpoint(_vocabulary(worded, post_count))
-    words = [row.word for row in vocabulary.collect()]
-    if not words:
-        return no_rows(posts.sparkSession, _SCHEMA)
-
-    telling = (
-        WordIndex(vocabulary.select("word", F.struct("posts").alias("entry")))
-        .with_known(in_few_tasks(worded), "words")
-        .where(F.size("known") > 0)
-        .select(F.col("known.word").alias("words"), "polarity", "sentiment")
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "features")
-    with cached(vectorizer.transform(telling)) as vectors:
-        model = KMeans(k=themes, seed=seed, distanceMeasure="cosine", maxIter=15).fit(vectors)
-        assigned = materialize(model.transform(vectors).drop("features"))
+    worded = materialize(posts.select(_content_words().alias("words"), "polarity", "sentiment"))
+    assigned = worded.where("size(words) = 0").withColumn("cluster", F.lit(_NO_CLUSTER))
+    if not (telling := worded.where("size(words) > 0")).isEmpty():
+        assigned = combine(assigned, _clustered(telling, themes, seed))
 
-    theme = F.row_number().over(Window.orderBy(F.desc("posts"), "typical_words"))
-    share = F.col("posts") / post_count
+    is_theme = F.col("cluster") != _NO_CLUSTER
+    rank = F.row_number().over(Window.orderBy(is_theme.desc(), F.desc("posts"), "typical_words"))
+    theme = F.when(is_theme, rank).otherwise(0).alias("theme")
+    share = (F.col("posts") / F.sum("posts").over(Window.partitionBy())).alias("share")
     return (
         _typical_words(assigned, typical_words)
-        .join(assigned.groupBy("prediction").agg(*agg.mood()), "prediction")
-        .drop("prediction")
-        .select(theme.alias("theme"), "*", share.alias("share"), dominant_sentiment())
+        .join(assigned.groupBy("cluster").agg(*agg.mood()), "cluster", "right")
+        .fillna({"typical_words": ""})
+        .select(theme, "*", share, dominant_sentiment())
+        .drop("cluster")
     )
 
 
-def _vocabulary(worded: DataFrame, post_count: int) -> DataFrame:
-    """The commonest words that are neither filler, nor stop words, nor numbers, nor one-offs."""
+def _content_words() -> Column:
     listed = StopWordsRemover.loadDefaultStopWords("english")
     stop_words = sorted({word.replace("'", "") for word in listed})
-    most_posts = max(_FILLER_POSTS, int(_FILLER_SHARE * post_count))
-    candidates = (
-        worded.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(agg.count())
-        .where(F.col("posts").between(_LEAST_POSTS, most_posts))
-        .where(F.col("word").rlike(r"\p{L}\p{L}") & ~F.col("word").isin(stop_words))
+    return F.filter(
+        distinct_words("text"), lambda word: word.rlike(r"\p{L}\p{L}") & ~word.isin(stop_words)
     )
-    return top(candidates, [F.desc("posts"), "word"], _VOCABULARY_SIZE)
+
+
+def _clustered(worded: DataFrame, themes: int, seed: int) -> DataFrame:
+    hasher = HashingTF(inputCol="words", outputCol="terms", numFeatures=_FEATURE_COUNT, binary=True)
+    # One wordless post keeps a word that all others have from weighing nothing at all.
+    blank = worded.sparkSession.range(1, numPartitions=1).select(F.array().alias("words"))
+    with_blank = hasher.transform(worded.select("words").union(blank))
+    weigher = IDF(inputCol="terms", outputCol="features").fit(with_blank)
+    learner = KMeans(k=themes, seed=seed, distanceMeasure="cosine")
+    learner.setMaxIter(UNTIL_CONVERGED).setTol(_SETTLED_DISTANCE)
+    with cached(weigher.transform(hasher.transform(in_few_tasks(worded))).drop("terms")) as vectors:
+        model = learner.fit(vectors)
+        _log.info("the themes settled after %d iterations", model.summary.numIter)
+        cluster = F.get(F.lit(_merged(np.array(model.clusterCenters()))), "prediction")
+        clustered = model.transform(vectors).select(*worded.columns, cluster.alias("cluster"))
+        return materialize(clustered)
+
+
+def _merged(centres: np.ndarray) -> list[int]:
+    """Each unit centre's theme. The two closest themes are merged for as long as they are alike."""
+    themes = np.arange(len(centres))
+    while True:
+        members = themes[:, None] == themes
+        shares = members / members.sum(axis=1, keepdims=True)
+        closeness = np.where(members, 0, shares @ (centres @ centres.T) @ shares.T)
+        one, other = np.unravel_index(closeness.argmax(), closeness.shape)
+        if closeness[one, other] < _SAME_THEME_COSINE:
+            return themes.tolist()
+        themes[members[other]] = themes[one]
 
 
 def _typical_words(assigned: DataFrame, limit: int) -> DataFrame:
     """Rank a theme's words by their posts in it, times the share of their posts that it has."""
     own_share = F.col("posts") / F.sum("posts").over(Window.partitionBy("word"))
     rated = (
-        assigned.select("prediction", F.explode("words").alias("word"))
-        .groupBy("prediction", "word")
+        assigned.select("cluster", F.explode("words").alias("word"))
+        .groupBy("cluster", "word")
         .agg(agg.count())
         .withColumn("typicality", F.col("posts") * own_share)
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).word
     return (
-        top_per_group(rated, ["prediction"], [F.desc("typicality"), "word"], limit)
-        .groupBy("prediction")
+        top_per_group(rated, ["cluster"], [F.desc("typicality"), "word"], limit)
+        .groupBy("cluster")
         .agg(F.array_join(in_order, ", ").alias("typical_words"))
     )

@@ -5,7 +5,10 @@ each community becomes one node, and these move in turn. Because a large communi
 chance, hubs do not swallow the graph as they do under plain label propagation.
 """
 
+import itertools
+import logging
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +19,38 @@ from postpulse.operators.graphs import both_directions
 from postpulse.operators.joins import fits_broadcast, lookup, repeated_lookup
 from postpulse.sources.workspace import checkpoint, materialize
 
+_log = logging.getLogger(__name__)
+
 
 def detect_communities(
-    edges: DataFrame, resolution: float = 1.0, node_sweeps: int = 8, group_sweeps: int = 4
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.005
 ) -> DataFrame:
     """The ``community`` of each ``id`` on an edge with a ``weight``. Direction is ignored.
 
-    A lower ``resolution`` gives fewer and larger communities. The result is repeatable.
+    A lower ``resolution`` gives fewer and larger communities. Sweeps, and levels of ever larger
+    groups, go on until one raises the modularity by less than ``tolerance``. That always happens,
+    since modularity cannot exceed 1. The result is repeatable.
 
     If all moved at once, neighbors would keep trading places. So each sweep lets a different third
     of the nodes rest, and a whole group may only join a community larger than its own.
     """
     graph = _merge_parallel(both_directions(edges))
-    chance = resolution / (graph.agg(F.sum("weight")).first()[0] or 1)
+    total = graph.agg(F.sum("weight")).first()[0] or 1
     small = fits_broadcast(graph.dropDuplicates(["src"]))
-
-    awake = (F.pmod(F.hash("id", F.lit(sweep)), F.lit(3)) > 0 for sweep in range(node_sweeps))
-    groups = _move_nodes(graph, chance, awake, small)
-    for end in ("src", "dst"):
-        graph = _relabel(graph, end, groups, small)
-    upward = F.expr("(volume, community) > own")
-    communities = _move_nodes(_merge_parallel(graph), chance, [upward] * group_sweeps, small)
-    return _relabel(groups, "community", communities, small)
+    least_gain = tolerance * total
+    move = partial(_move_nodes, chance=resolution / total, least_gain=least_gain, small=small)
+
+    awake = (F.pmod(F.hash("id", F.lit(sweep)), F.lit(3)) > 0 for sweep in itertools.count())
+    groups, gain = move(graph, awake)
+    members = groups
+    while gain >= least_gain:
+        _log.info("a level raised the modularity by %.4f", gain / total)
+        for end in ("src", "dst"):
+            graph = _relabel(graph, end, groups, small)
+        graph = _merge_parallel(graph)
+        groups, gain = move(graph, itertools.repeat(F.expr("(volume, community) > own")))
+        members = checkpoint(_relabel(members, "community", groups, small))
+    return members
 
 
 def _merge_parallel(edges: DataFrame) -> DataFrame:
@@ -50,9 +63,13 @@ def _relabel(rows: DataFrame, column: str, groups: DataFrame, small: bool) -> Da
 
 
 def _move_nodes(
-    graph: DataFrame, chance: float, sweeps: Iterable[Column], small: bool
-) -> DataFrame:
-    """Start with every node on its own. Each sweep makes the best moves that meet its condition."""
+    graph: DataFrame, sweeps: Iterable[Column], chance: float, least_gain: float, small: bool
+) -> tuple[DataFrame, float]:
+    """The best communities found, starting from every node on its own, and what they gained.
+
+    Each sweep makes the best moves that meet its condition. On the way it rates the communities
+    that it started from, by their modularity times the total weight, up to a constant.
+    """
     nodes = checkpoint(
         graph.groupBy(F.col("src").alias("id"))
         .agg(F.sum("weight").alias("degree"))
@@ -64,12 +81,19 @@ def _move_nodes(
     others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - chance * F.col("degree") * others_volume
     best = F.max_by("community", F.struct(gain, stays, "community")).alias("community")
+    rating = agg.sum_if(stays, gain).alias("rating")
 
+    rated = []
     with repeated_lookup(combine(graph.where("src <> dst"), loops), ["dst"], small) as tied_to:
         for is_allowed in sweeps:
             options = _options(nodes, tied_to, small).where(stays | is_allowed)
-            nodes = materialize(options.groupBy("id", "degree").agg(best))
-    return nodes.select("id", "community")
+            moved = materialize(options.groupBy("id", "degree").agg(best, rating))
+            rated.append((moved.agg(F.sum("rating")).first()[0] or 0, nodes))
+            if len(rated) > 1 and rated[-1][0] - rated[-2][0] < least_gain:
+                break
+            nodes = moved.drop("rating")
+    highest, nodes = max(rated, key=lambda entry: entry[0])
+    return nodes.select("id", "community"), highest - rated[0][0]
 
 
 def _options(nodes: DataFrame, tied_to: Callable[[DataFrame], DataFrame], small: bool) -> DataFrame:
