@@ -6,21 +6,28 @@ import json
 import logging
 import pkgutil
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from postpulse import schemas
+from postpulse.functions.clock import format_created_at
 from postpulse.operators.scoring import Lexicon
 from postpulse.plans.catalog import JOBS, jobs_taking
 from postpulse.plans.live import Follow
 from postpulse.reports.dashboard import StoredDashboard, as_document
 from postpulse.session import build_session
 from postpulse.sources import transport, triggers
-from postpulse.sources.starter_lexicon import starter_lexicon
+from postpulse.sources.english import english_lexicon
+from postpulse.sources.files import Folder
+from postpulse.sources.tables import table_path
+from postpulse.sources.versions import Versions
 from postpulse.streaming.consumer import CONSOLE, Consumer
 from postpulse.streaming.dashboard import PublishedDashboard
 from postpulse.streaming.producer import DEFAULT_KEYWORDS, DEFAULT_LANGUAGE, Producer
 
+_LIVE_VIEWS = ("metrics", "feed")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unknown modes and missing settings end it before Spark starts."""
@@ -31,8 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logging.getLogger("postpulse").setLevel(logging.INFO)
     if settings.command is _list_jobs:
         _list_jobs()
-    elif settings.command is _run and settings.folder and settings.job not in jobs_taking("folder"):
-        parser.error(f"{settings.job} has no tables of its own to keep in --folder")
+    elif settings.command is _run and (unwanted := _unwanted_options(settings)):
+        parser.error(f"{settings.job} takes no --{unwanted[0]}")
+    elif getattr(settings, "live", None) and settings.view not in _LIVE_VIEWS:
+        parser.error(f"{settings.view} is answered from a --table")
     else:
         settings.command(build_session(settings.master), settings)
 
@@ -114,37 +123,45 @@ def _consumer_settings(parser: argparse.ArgumentParser) -> None:
     add("--statistics", help="a folder for the running statistics")
     add("--monitor", help=f"'{CONSOLE}' or a folder, to see each post as it is scored")
     add = parser.add_mutually_exclusive_group().add_argument
-    add("--lexicon", help="a lexicon as Parquet; a small English one by default")
+    add("--lexicon", help="a lexicon, or the --folder of a job that made one; English by default")
     add("--scorer", type=pkgutil.resolve_name, help="module:function that loads a scorer instead")
 
 
 def _consume(spark: SparkSession, settings: argparse.Namespace) -> None:
     """Decode, clean, score and store the posts of a topic or line feed."""
-    if settings.lexicon:
-        scorer = Lexicon(spark.read.schema(schemas.LEXICON).parquet(settings.lexicon))
-    else:
-        scorer = settings.scorer or Lexicon(starter_lexicon(spark))
+    scorer = settings.scorer or _lexicon(spark, settings.lexicon)
     folders = settings.table, settings.checkpoints, settings.statistics, settings.monitor
     Consumer(spark, scorer, *folders).run(_source(settings), _trigger(settings))
 
 
+def _lexicon(spark: SparkSession, path: str | None) -> Lexicon:
+    if not path:
+        return english_lexicon(spark)
+    if Folder(spark, table_path(path, "lexicon")).exists():
+        path = table_path(path, "lexicon")
+    return Lexicon(spark.read.schema(schemas.LEXICON).parquet(Versions(spark, path).newest_path()))
+
+
 def _dashboard_settings(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("view", choices=("metrics", "feed"))
+    parser.add_argument("view", choices=(*_LIVE_VIEWS, "shares", "trend"))
     add = parser.add_mutually_exclusive_group(required=True).add_argument
     add("--table", help="the folder of the scored posts")
     add("--live", help="the folder of a watched live_dashboard_metrics, which spares the scan")
 
 
 def _answer_dashboard(spark: SparkSession, settings: argparse.Namespace) -> None:
-    """Print the metrics or the feed of the newest posts as JSON."""
+    """Print the metrics, feed or label shares of the newest posts, or the trend, as JSON."""
     if settings.live:
         views = PublishedDashboard(spark, settings.live)
     else:
         views = StoredDashboard(spark, settings.table)
-    if settings.view == "feed":
-        answer = [row.asDict() for row in views.feed().collect()]
-    else:
+    if settings.view == "metrics":
         answer = as_document(views.metrics()).first().asDict(recursive=True)
+    elif settings.view == "trend":
+        hours = views.trend().withColumn("hour_start", format_created_at("hour_start"))
+        answer = [row.asDict() for row in hours.orderBy("hour_start", "sentiment").collect()]
+    else:
+        answer = [row.asDict() for row in getattr(views, settings.view)().collect()]
     print(json.dumps(answer))
 
 
@@ -153,13 +170,21 @@ def _run_settings(parser: argparse.ArgumentParser) -> None:
     add("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
     add("--data", required=True, help="the folder of the input tables")
     add("--folder", help="where a job that stores tables keeps them")
+    add("--cutoff", type=datetime.fromisoformat, help="the time, in UTC, before which posts expire")
     add("--output", help="write the result to this new folder instead of showing its first rows")
 
 
+def _job_options(settings: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name in ("folder", "cutoff") if (value := getattr(settings, name))}
+
+
+def _unwanted_options(settings: argparse.Namespace) -> list[str]:
+    return [name for name in _job_options(settings) if settings.job not in jobs_taking(name)]
+
+
 def _run(spark: SparkSession, settings: argparse.Namespace) -> None:
     """Run a named job over the tables of a data folder."""
-    storage = {"folder": settings.folder} if settings.folder else {}
-    result = JOBS[settings.job](spark, settings.data, **storage)
+    result = JOBS[settings.job](spark, settings.data, **_job_options(settings))
     if settings.output:
         result.write.parquet(settings.output)
     else:
@@ -174,7 +199,7 @@ def _watch_settings(parser: argparse.ArgumentParser) -> None:
 
 
 def _watch(spark: SparkSession, settings: argparse.Namespace) -> None:
-    """Keep a live view current from a topic."""
+    """Keep a live view current from a topic or line feed."""
     follow = Follow(_source(settings), settings.folder, _trigger(settings))
     JOBS[settings.job](spark, settings.data, follow).show()
 

@@ -11,8 +11,8 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
-
-_YEAR_10000 = 253_402_300_800
+# The end of the year 9999.
+LAST_SECOND = 253_402_300_799
 
 # How posts spell the time of writing: 2025-03-04 10:00:07+00:00 or 2025-03-04T10:00:07.179575Z.
 _CREATED_AT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
@@ -38,8 +38,8 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
 def ingest_time(seconds: ColumnOrName) -> Column:
     """The whole second that an epoch value falls in; null outside the years 1970 to 9999."""
-    seconds = as_column(seconds)
-    return F.when((seconds >= 0) & (seconds < _YEAR_10000), F.timestamp_seconds(F.floor(seconds)))
+    seconds, whole = as_column(seconds), F.floor(seconds)
+    return F.when((seconds >= 0) & (seconds < LAST_SECOND + 1), F.timestamp_seconds(whole))
 
 
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

@@ -4,28 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import column_names
-from postpulse.sources.versions import VersionedTable
+from postpulse.sources.versions import KeyedTable
 
 _LATEST = """
     text STRING, created_at TIMESTAMP, author_id BIGINT, lang STRING,
     repost_count BIGINT, reply_count BIGINT, like_count BIGINT, quote_count BIGINT"""
-_SCHEMA = f"""
-    post_id BIGINT, {_LATEST}, first_fetched_at TIMESTAMP, last_fetched_at TIMESTAMP, shard INT"""
+_SCHEMA = f"post_id BIGINT, {_LATEST}, first_fetched_at TIMESTAMP, last_fetched_at TIMESTAMP"
 
-# The leading bits of an id name its shard, so there are never more than 16,384 shards.
-_SHARD_BITS = 14
 
-
-class CurrentPosts:
+class CurrentPosts(KeyedTable):
     """Each post as last fetched, with the times of its first and last fetch.
 
     Merging keeps the later fetch whichever side it is on, so loads may come in any order and any
-    number of times. Post ids rise with time, hence a day's load rewrites only the few shards of
-    recent posts. With other ids it is just as right, only slower.
+    number of times. A load writes only its own posts, and readers merge those with the rest. After
+    ``compact_every`` loads, one is written together with all others.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 32):
+        super().__init__(spark, path, _SCHEMA, ["post_id"], compact_every)
 
     def merge(self, search_results: DataFrame) -> None:
         """Insert new posts and update known ones. Readers see all of a load or none of it."""
@@ -34,23 +30,21 @@ class CurrentPosts:
             "public_metrics.*",
             F.col("fetched_at").alias("first_fetched_at"),
             F.col("fetched_at").alias("last_fetched_at"),
-            F.shiftright("post_id", 64 - _SHARD_BITS).cast("int").alias("shard"),
-        ).select(self._table.columns)
-        shards = load.agg(F.collect_set("shard")).first()[0]
-        if not shards:
-            return
-        merged = (
-            load.unionByName(self._table.partitions("shard", shards))
-            .groupBy("post_id", "shard")
+        )
+        self.update(self.resolve(load), self.next_version())
+
+    def read(self) -> DataFrame:
+        """The current row of every post."""
+        return self.current()
+
+    def resolve(self, history: DataFrame) -> DataFrame:
+        return (
+            history.groupBy("post_id")
             .agg(
                 F.max_by(F.struct(*column_names(_LATEST)), "last_fetched_at").alias("latest"),
                 F.min("first_fetched_at").alias("first_fetched_at"),
                 F.max("last_fetched_at").alias("last_fetched_at"),
             )
             .select("*", "latest.*")
+            .select(self.columns)
         )
-        self._table.write(merged, self._table.next_version(), partition_by="shard")
-
-    def read(self) -> DataFrame:
-        """The current row of every post."""
-        return self._table.partitions("shard").drop("shard")

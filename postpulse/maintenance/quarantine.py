@@ -27,6 +27,11 @@ class ValidatedMessages:
         )
         self._table.write(sorted_out, load_number, partition_by="outcome")
 
+    def add_new(self, messages: DataFrame) -> None:
+        """Judge and store, as the next load, the messages whose positions are not stored yet."""
+        unjudged = messages.join(self.verdicts(), schemas.POSITION_COLUMNS, "left_anti")
+        self.add(unjudged, self._table.next_version())
+
     def accepted(self) -> DataFrame:
         """The sound messages, decoded."""
         return self._outcome(_ACCEPTED).drop("payload", "verdict")

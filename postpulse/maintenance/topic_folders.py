@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SCHEMA = "post_id BIGINT, topic STRING, matched_terms BIGINT, first_term_id BIGINT, folder STRING"
+from postpulse.sources.versions import VersionedTable
+
+ROUTE = """
+    post_id BIGINT, topic STRING, matched_terms BIGINT, first_term_id BIGINT,
+    text STRING, created_at TIMESTAMP, author_id BIGINT, lang STRING"""
+
+_SCHEMA = f"{ROUTE}, folder STRING"
 _LONGEST_NAME = 60
 
 
@@ -13,14 +19,15 @@ def _folder_name(topic: Column) -> Column:
 
 
 def write_routes(routes: DataFrame, path: str) -> None:
-    """Write a new table with a folder per topic. A busy topic is spread over many tasks."""
+    """Write a new version with a folder per topic. A busy topic is spread over many tasks."""
+    table = VersionedTable(routes.sparkSession, path, _SCHEMA)
     filed = routes.withColumn("folder", _folder_name(F.col("topic")))
-    filed.hint("rebalance", "folder").write.parquet(path, partitionBy="folder")
+    table.write(filed.hint("rebalance", "folder"), table.next_version(), partition_by="folder")
 
 
 def read_routes(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """The routed posts of all topics, or of one."""
-    routes = spark.read.schema(_SCHEMA).parquet(path)
+    """The routed posts of all topics, or of one, with their texts."""
+    routes = VersionedTable(spark, path, _SCHEMA).snapshot()
     if topic is not None:
         in_folder = F.col("folder") == _folder_name(F.lit(topic))
         routes = routes.where(in_folder & (F.col("topic") == topic))

@@ -6,12 +6,13 @@ It is a naive Bayes model, which needs a single pass over any amount of training
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.labels import LABELS, NEUTRAL, all_labels
 from postpulse.models.features import FEATURES, TERMS, text_stages
 from postpulse.operators.frames import in_few_tasks
+from postpulse.sources.versions import Versions
 
 _SMOOTHING = 0.5
 
@@ -35,8 +36,8 @@ def train_classifier(judged_posts: DataFrame, path: str) -> None:
 
 
 def load_classifier(path: str) -> PipelineModel:
-    """A saved classifier."""
-    return PipelineModel.load(path)
+    """A saved classifier or, from a folder that holds versions of one, the newest."""
+    return PipelineModel.load(Versions(SparkSession.active(), path).newest_path())
 
 
 def predict_labels(posts: DataFrame, classifier: PipelineModel) -> DataFrame:

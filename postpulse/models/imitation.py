@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import clamp
-from postpulse.models.features import FEATURES, text_stages
+from postpulse.models.features import FEATURES, UNTIL_CONVERGED, text_stages
 from postpulse.operators.frames import in_few_tasks
 from postpulse.sources.workspace import cached
 
@@ -14,8 +14,11 @@ from postpulse.sources.workspace import cached
 _PRIOR_POSTS = 2.0
 
 
-def train_imitator(scored_posts: DataFrame, path: str, iterations: int = 12) -> PipelineModel:
-    """Fit a ridge regression of ``polarity`` on ``text`` and save it with its text preparation."""
+def train_imitator(scored_posts: DataFrame, tolerance: float = 0.01) -> PipelineModel:
+    """Fit a ridge regression of ``polarity`` on ``text``, with its text preparation.
+
+    The optimizer runs until it has converged to a relative ``tolerance``, however long that takes.
+    """
     stages = text_stages()
     # An empty text scores 0 under any scorer, so there is always at least this example.
     prior = scored_posts.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0.0))
@@ -28,11 +31,10 @@ def train_imitator(scored_posts: DataFrame, path: str, iterations: int = 12) ->
             regParam=_PRIOR_POSTS / vectors.count(),
             standardization=False,
             solver="l-bfgs",
-            maxIter=iterations,
+            maxIter=UNTIL_CONVERGED,
+            tol=tolerance,
         )
-        imitator = PipelineModel([*stages, learner.fit(vectors)])
-    imitator.save(path)
-    return imitator
+        return PipelineModel([*stages, learner.fit(vectors)])
 
 
 def predict_polarity(posts: DataFrame, imitator: PipelineModel) -> DataFrame:

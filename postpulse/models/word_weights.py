@@ -28,15 +28,20 @@ def learn_weights(judged_posts: DataFrame, least_posts: int = 5) -> DataFrame:
     return words.select("word", "posts", mean_label.alias("learned_polarity"))
 
 
-def extend_lexicon(
-    lexicon: DataFrame, weights: DataFrame, least_strength: float = 0.5
-) -> DataFrame:
-    """A lexicon plus the learned words that it lacks and that clearly point one way."""
+def learned_lexicon(weights: DataFrame, least_strength: float = 0.3) -> DataFrame:
+    """A lexicon of the learned words that point one way. The others would only dilute a score."""
     strength = F.abs("learned_polarity")
-    additions = weights.where(strength >= least_strength).select(
+    return weights.where(strength >= least_strength).select(
         "word",
         F.col("learned_polarity").alias("polarity"),
         strength.alias("subjectivity"),
         F.lit(1.0).alias("intensity"),
     )
+
+
+def extend_lexicon(
+    lexicon: DataFrame, weights: DataFrame, least_strength: float = 0.5
+) -> DataFrame:
+    """A lexicon plus the learned words that it lacks and that clearly point one way."""
+    additions = learned_lexicon(weights, least_strength)
     return lexicon.select(additions.columns).union(additions.join(lexicon, "word", "left_anti"))

@@ -15,6 +15,10 @@ from postpulse.schemas import SCORE_COLUMNS
 
 WEIGHTS = ("polarity", "subjectivity", "intensity")
 
+_HAS_VALID_WEIGHTS = """
+    polarity BETWEEN -1 AND 1 AND subjectivity BETWEEN 0 AND 1
+    AND intensity >= 0 AND intensity < double('Infinity')"""
+
 _tokenize = built_once(tokenize)
 _clean_text = built_once(clean_text)
 
@@ -28,12 +32,15 @@ class Lexicon:
     """A word list prepared for scoring. Prepare it once and use it for any number of tables.
 
     ``table`` has one row per lower-case ``word`` with its ``polarity`` (-1 to 1), ``subjectivity``
-    (0 to 1) and ``intensity`` (1, or the factor by which it scales the next word).
+    (0 to 1) and ``intensity`` (1, or the factor by which it scales the next word). A table with
+    a missing or impossible weight, or with a word twice, raises ``ValueError``.
     """
 
     def __init__(self, table: DataFrame, negators: Iterable[str] = NEGATORS):
         self.negators = tuple(negators)
-        self._index = WordIndex(table.select("word", F.struct(*WEIGHTS).alias("entry")))
+        entry = F.when(F.expr(_HAS_VALID_WEIGHTS), F.struct(*WEIGHTS))
+        self._index = WordIndex(table.select("word", entry.alias("entry")))
+        self.is_inline = self._index.is_inline
 
     def scores(self, text: ColumnOrName) -> Column:
         """The ``polarity`` and ``subjectivity`` of any text column, as one struct."""
@@ -45,7 +52,7 @@ class Lexicon:
 
     def with_reading(self, posts: DataFrame, tokens: ColumnOrName) -> DataFrame:
         """Add the ``reading`` of some tokens, which is what the scoring rules work on."""
-        if self._index.is_inline:
+        if self.is_inline:
             return posts.withColumn("reading", self._read(tokens))
         joined = self._index.with_known(posts.withColumn("reading", as_column(tokens)), "reading")
         reading = F.struct(F.col("reading").alias("tokens"), "known")

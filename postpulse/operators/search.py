@@ -48,6 +48,7 @@ class TopicRules:
         )
         filed = rules.groupBy(F.array_max(by_length).word.alias("word"))
         self._index = WordIndex(filed.agg(F.collect_list(F.struct(*rules.columns)).alias("entry")))
+        self.is_inline = self._index.is_inline
 
     def with_matches(self, posts: DataFrame) -> DataFrame:
         """Add ``matches``, the rules that a post's ``text`` and ``lang`` satisfy."""
@@ -77,13 +78,19 @@ def once_per_topic(matched_posts: DataFrame) -> DataFrame:
 
 
 def route_posts(search_results: DataFrame, rules: TopicRules) -> DataFrame:
-    """One row per post and topic, with the number of matching rules and the first of them."""
+    """One row per post and topic, with the number of matching rules and the first of them.
+
+    The post's own columns are those of its last fetch that matched.
+    """
+    post = F.struct("text", "created_at", "author_id", "lang").alias("post")
     return (
         rules.with_matches(search_results)
-        .select("post_id", F.inline("matches"))
+        .select("post_id", "fetched_at", post, F.inline("matches"))
         .groupBy("post_id", "topic")
         .agg(
-            F.count_distinct("term_id").alias("matched_terms"),
+            F.size(F.collect_set("term_id")).cast("long").alias("matched_terms"),
             F.min("term_id").alias("first_term_id"),
+            F.max_by("post", "fetched_at").alias("post"),
         )
+        .select("post_id", "topic", "matched_terms", "first_term_id", "post.*")
     )

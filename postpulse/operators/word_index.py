@@ -22,7 +22,8 @@ class WordIndex:
     A table that is measured to be small is shipped inside the plan as a constant. Lookups then
     need no shuffle and no state, so they work on streams too. Spark searches a map key by key,
     which is why the constant is an array of tiny maps indexed by the word's hash. A larger table
-    stays distributed and is joined instead.
+    stays distributed and is joined instead. A missing word or entry and a word that is listed
+    twice are refused.
     """
 
     def __init__(self, table: DataFrame):
@@ -30,13 +31,18 @@ class WordIndex:
         self.is_inline = measure_bytes(table) <= INLINE_BYTES.of(table.sparkSession)
         if self.is_inline:
             self._buckets, self._bucket_count = _hash_buckets(table)
+        else:
+            is_faulty = (F.count("*") > 1) | (F.count("entry") == 0) | F.isnull("word")
+            words = table.groupBy("word").agg(is_faulty.alias("is_faulty"))
+            for row in words.where("is_faulty").take(1):
+                _refuse(row.word)
 
     def known_words(self, words: ColumnOrName) -> Column:
         """Those of an array's words that the table has, in order, as (at, word, entry) structs."""
         if not self.is_inline:
             raise ValueError(
-                f"the word table exceeds {INLINE_BYTES.key}, so it has to be joined; raise that "
-                "limit, or work on a batch DataFrame, for instance inside foreachBatch"
+                f"the word table exceeds {INLINE_BYTES.key}, so it has to be joined to a batch; "
+                "to use it on a stream, hand it to a job as a step of streaming.intake"
             )
 
         def look_up(word: Column, at: Column) -> Column:
@@ -63,6 +69,10 @@ class WordIndex:
         return joined.withColumn(name, F.coalesce("_found", F.array())).drop("_row", "_found")
 
 
+def _refuse(word: str | None) -> None:
+    raise ValueError(f"the word {word!r} is null, listed twice, or has missing or invalid values")
+
+
 def _hash_buckets(table: DataFrame) -> tuple[Column, int]:
     """The table as a constant array of maps, and that array's length.
 
@@ -72,6 +82,8 @@ def _hash_buckets(table: DataFrame) -> tuple[Column, int]:
     count = len(words) * _BUCKETS_PER_WORD + 1
     buckets: dict[int, dict[str, object]] = defaultdict(dict)
     for code, word, entry in words:
+        if word is None or entry is None or word in buckets[code % count]:
+            _refuse(word)
         buckets[code % count][word] = json.loads(entry)
     document = json.dumps([buckets.get(number) for number in range(count)], separators=(",", ":"))
     bucket_type = MapType(StringType(), table.schema["entry"].dataType)

@@ -6,7 +6,8 @@ from postpulse.operators.dedupe import count_deliveries
 from postpulse.plans.inputs import Inputs
 from postpulse.reports import dashboard
 from postpulse.schemas import ARCHIVE_COLUMNS
-from postpulse.sources.workspace import new_folder, write_and_read
+from postpulse.sources.versions import store_and_read
+from postpulse.sources.workspace import new_folder
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_newest_first(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write the whole history newest first, numbered and paged, and return its index."""
     history = dashboard.paged_history(read_archive(spark, data_dir).select(ARCHIVE_COLUMNS))
-    export = write_and_read(history, folder or new_folder(spark, "export"))
+    export = store_and_read(history, folder or new_folder(spark, "export"))
     return export.select("position", "page", "id", "timestamp", "polarity")
 
 

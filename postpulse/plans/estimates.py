@@ -7,16 +7,21 @@ from postpulse.operators.scoring import score
 from postpulse.plans.inputs import Inputs
 from postpulse.reports import estimates
 from postpulse.sources.scored import for_analysis
-from postpulse.sources.workspace import new_folder, write_and_read
+from postpulse.sources.versions import table_for
+from postpulse.sources.workspace import new_folder
 
 
 def approx_weekly_hashtag_authors(
     spark: SparkSession, data_dir: str, folder: str = ""
 ) -> DataFrame:
-    """Store a small sketch per hashtag and day, and estimate weekly authors from those alone."""
+    """Store a small sketch per hashtag and day, and estimate weekly authors from those alone.
+
+    Another run into the same folder replaces the days that its input has and keeps the others.
+    """
     sketches = estimates.daily_author_sketches(Inputs(spark, data_dir).archive())
-    stored = write_and_read(sketches, folder or new_folder(spark, "hashtag-sketches"))
-    return estimates.rolling_authors(stored)
+    table = table_for(sketches, folder or new_folder(spark, "hashtag-sketches"))
+    table.write(sketches.hint("rebalance", "day"), table.next_version(), partition_by="day")
+    return estimates.rolling_authors(table.partitions("day"))
 
 
 def approx_topic_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
@@ -11,7 +11,13 @@ from postpulse.maintenance.quarantine import ValidatedMessages
 from postpulse.operators import codec
 from postpulse.operators.frames import combine
 from postpulse.plans.inputs import Inputs
-from postpulse.reports.dashboard import METRICS_POSTS, label_statistics, latest, metrics
+from postpulse.reports.dashboard import (
+    METRICS_POSTS,
+    StoredDashboard,
+    feed_with_metrics,
+    label_statistics,
+    metrics,
+)
 from postpulse.sources.transport import LINE_FOLDER, TOPIC_FOLDER, Destination
 from postpulse.sources.triggers import DRAIN
 from postpulse.sources.workspace import new_folder
@@ -24,6 +30,10 @@ def _consumer(inputs: Inputs, folder: str, **outputs) -> Consumer:
     return Consumer(inputs.spark, inputs.lexicon(), table, checkpoints, **outputs)
 
 
+def _watched_consumer(inputs: Inputs, folder: str) -> Consumer:
+    return _consumer(inputs, folder, statistics=f"{folder}/statistics", monitor=f"{folder}/monitor")
+
+
 def publish_posts_to_topic(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish the English posts on the default keywords as messages, and read them back."""
     topic = Destination(TOPIC_FOLDER, folder or new_folder(spark, "topic"))
@@ -46,7 +56,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_messages(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store the sound messages, quarantine the others, and list every message's verdict."""
     outputs = ValidatedMessages(spark, folder or new_folder(spark, "validated"))
-    outputs.add(Inputs(spark, data_dir).texts("topic_messages"), load_number=0)
+    outputs.add_new(Inputs(spark, data_dir).texts("topic_messages"))
     return outputs.verdicts()
 
 
@@ -68,10 +78,8 @@ def consume_lines(spark: SparkSession, data_dir: str, folder: str = "") -> DataF
 
 def consume_topic_three_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer with monitor, table and statistics, and sum up what each one received."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "consumer")
-    consumer = _consumer(
-        inputs, folder, statistics=f"{folder}/statistics", monitor=f"{folder}/monitor"
-    )
+    inputs = Inputs(spark, data_dir)
+    consumer = _watched_consumer(inputs, new_folder(spark, "consumer"))
     replay = inputs.message_replay()
     replay.run(partial(consumer.start, codec.decode_messages(replay.stream)))
     received = {
@@ -79,9 +87,7 @@ def consume_topic_three_outputs(spark: SparkSession, data_dir: str) -> DataFrame
         "table": label_statistics(consumer.read_table()),
         "statistics": consumer.read_statistics(),
     }
-    return combine(
-        *(rows.select(F.lit(name).alias("output_name"), "*") for name, rows in received.items())
-    )
+    return _stacked("output_name", received)
 
 
 def resume_consumer_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +120,32 @@ def search_to_dashboard(spark: SparkSession, data_dir: str, folder: str = "") ->
     Producer(topic).publish(inputs.texts("search_results"))
     consumer = _consumer(inputs, folder)
     consumer.run(topic.as_source(), DRAIN)
-    stored = consumer.read_table()
-    stored_rows = F.lit(stored.count()).cast("long").alias("stored_rows")
-    return metrics(latest(stored, METRICS_POSTS)).select(stored_rows, "*")
+    newest = StoredDashboard(spark, consumer.table).newest(METRICS_POSTS)
+    return metrics(newest).select(_stored_rows(consumer), "*")
+
+
+def lines_to_dashboard(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """The whole way without a broker: consume the lines, and show the feed beside the metrics."""
+    inputs = Inputs(spark, data_dir)
+    consumer = _consumer(inputs, folder or new_folder(spark, "consumer"))
+    consumer.run(inputs.line_feed(), DRAIN)
+    shown = feed_with_metrics(StoredDashboard(spark, consumer.table).newest(METRICS_POSTS))
+    figures = shown.columns.index("total_posts")
+    return shown.select(*shown.columns[:figures], _stored_rows(consumer), *shown.columns[figures:])
+
+
+def topic_to_dashboard_charts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Run the consumer with all outputs, and chart the label shares and trend of its table."""
+    inputs = Inputs(spark, data_dir)
+    consumer = _watched_consumer(inputs, folder or new_folder(spark, "consumer"))
+    consumer.run(inputs.topic(), DRAIN)
+    views = StoredDashboard(spark, consumer.table)
+    return _stacked("chart", {"trend": views.trend(), "shares": views.shares()})
+
+
+def _stacked(label: str, tables: dict[str, DataFrame]) -> DataFrame:
+    return combine(*(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
+
+
+def _stored_rows(consumer: Consumer) -> Column:
+    return F.lit(consumer.read_table().count()).cast("long").alias("stored_rows")

@@ -3,6 +3,7 @@
 from postpulse.plans.shared_sql import (
     COUNTS,
     FETCHES,
+    LABELS,
     LINES,
     MEANS,
     MESSAGES,
@@ -41,7 +42,7 @@ CONSUME_TOPIC_TO_TABLE = f"""
 SELECT {POST_FIELDS}, {cleaned('text')} AS cleaned_text, polarity, subjectivity, sentiment
 FROM {SCORED_MESSAGES}"""
 
-CONSUME_LINES = f"SELECT * FROM {scored(LINES)}"
+CONSUME_LINES = f"SELECT * EXCLUDE (timestamp) FROM {scored(LINES)}"
 
 CONSUME_TOPIC_THREE_OUTPUTS = f"""
 SELECT unnest(['monitor', 'table', 'statistics']) AS output_name, *
@@ -56,3 +57,25 @@ SEARCH_TO_DASHBOARD = f"""
 WITH stored AS {scored(f'({PUBLISH_POSTS_TO_TOPIC})')}
 SELECT (SELECT count(*) FROM stored) AS stored_rows, *
 FROM (SELECT {METRICS} FROM (SELECT * FROM stored ORDER BY timestamp DESC, id DESC LIMIT 1000))"""
+
+LINES_TO_DASHBOARD = f"""
+WITH stored AS (
+    SELECT *, count(*) OVER () AS stored_rows,
+           row_number() OVER (ORDER BY timestamp DESC, text DESC, created_at DESC) AS place
+    FROM {scored(LINES)})
+SELECT place::INT AS position, text, created_at, polarity, subjectivity, sentiment, stored_rows,
+       figures.*
+FROM stored, (SELECT {METRICS} FROM stored WHERE place <= 1000) figures WHERE place <= 20"""
+
+TOPIC_TO_DASHBOARD_CHARTS = f"""
+WITH stored AS {SCORED_MESSAGES},
+charted AS (
+    SELECT 'trend' AS chart, date_trunc('hour', event_time) AS hour_start, sentiment, polarity
+    FROM stored WHERE event_time IS NOT NULL
+    UNION ALL (SELECT 'shares', NULL, sentiment, polarity FROM stored
+               ORDER BY timestamp DESC, id DESC, text DESC LIMIT 1000)
+    UNION ALL SELECT 'shares', NULL, NULL, NULL)
+SELECT chart, hour_start, label AS sentiment, count(*) FILTER (charted.sentiment = label) AS posts,
+       avg(polarity) FILTER (charted.sentiment = label) AS avg_polarity,
+       100 * posts / greatest(count(charted.sentiment), 1) AS percent
+FROM charted, {LABELS} GROUP BY chart, hour_start, label"""

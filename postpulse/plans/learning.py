@@ -1,5 +1,7 @@
 """Learning from posts: classifiers, word weights, forecasts, segments and themes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from postpulse.models.forecast import forecast_last_day
 from postpulse.models.imitation import predict_polarity, train_imitator
 from postpulse.models.segments import author_segments
 from postpulse.models.themes import find_themes
-from postpulse.models.word_weights import extend_lexicon, learn_weights
-from postpulse.operators.codec import decode_messages
+from postpulse.models.word_weights import extend_lexicon, learn_weights, learned_lexicon
 from postpulse.operators.scoring import Lexicon
 from postpulse.plans.inputs import Inputs
 from postpulse.reports.evaluation import accuracy_change, judged, rescore
 from postpulse.sources.files import Folder
-from postpulse.sources.workspace import materialize, new_folder, write_and_read
+from postpulse.sources.triggers import DRAIN
+from postpulse.sources.versions import Versions, store_and_read
+from postpulse.sources.workspace import materialize, new_folder
+from postpulse.streaming.intake import read_posts, scoring
 from postpulse.streaming.labeling import ModelLabels
 
 
@@ -26,8 +30,8 @@ def _split_judgments(inputs: Inputs) -> DataFrame:
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Train and save a classifier, load it back, and label all judged posts, held out or not."""
     posts, folder = _split_judgments(Inputs(spark, data_dir)), folder or new_folder(spark, "model")
-    train_classifier(posts.where("NOT held_out"), folder)
-    labeled = predict_labels(posts, load_classifier(folder))
+    saved = Versions(spark, folder).add(partial(train_classifier, posts.where("NOT held_out")))
+    labeled = predict_labels(posts, load_classifier(saved))
     return labeled.select("post_id", "held_out", "hand_label", "predicted", "confidence")
 
 
@@ -36,16 +40,20 @@ def stream_model_labels(spark: SparkSession, data_dir: str, folder: str = "") ->
     inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "model-labels")
     if not Folder(spark, folder).exists("model"):
         train_classifier(judged(inputs.texts("labeled_posts")), f"{folder}/model")
-    job = ModelLabels(spark, folder, inputs.lexicon(), f"{folder}/model")
-    job.drain(decode_messages(inputs.topic().stream(spark, folder)))
+    job = ModelLabels(spark, folder, f"{folder}/model")
+    job.follow(read_posts(spark, inputs.topic(), folder), DRAIN, scoring(inputs.lexicon()))
     return job.read()
 
 
 def learn_word_polarity(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Store word polarities learned from people's judgments, and show the lexicon's beside them."""
-    inputs = Inputs(spark, data_dir)
+    """Store word polarities learned from people's judgments, and show the lexicon's beside them.
+
+    The folder gets all ``weights.parquet``, and a ``lexicon.parquet`` that is ready for scoring.
+    """
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "word-weights")
     weights = learn_weights(judged(inputs.texts("labeled_posts")))
-    stored = write_and_read(weights, folder or new_folder(spark, "word-weights"))
+    stored = store_and_read(weights, f"{folder}/weights.parquet")
+    store_and_read(learned_lexicon(stored), f"{folder}/lexicon.parquet")
     return stored.join(inputs.table("lexicon"), "word", "left").selectExpr(
         "word", "posts", "polarity AS lexicon_polarity", "learned_polarity"
     )
@@ -64,7 +72,8 @@ def imitate_retired_scorer(spark: SparkSession, data_dir: str, folder: str = "")
     usable = Inputs(spark, data_dir).archived_posts().dropna(subset=["id", "text", "polarity"])
     held_out = F.right("id", F.lit(1)).isin("0", "5").alias("held_out")
     posts = materialize(usable.select("id", held_out, "polarity", "text"))
-    imitator = train_imitator(posts.where("NOT held_out"), folder or new_folder(spark, "model"))
+    imitator = train_imitator(posts.where("NOT held_out"))
+    Versions(spark, folder or new_folder(spark, "model")).add(imitator.save)
     return predict_polarity(posts, imitator).drop("text")
 
 

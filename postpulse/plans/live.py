@@ -1,4 +1,4 @@
-"""The live views. Each replays the data folder's log, unless it is told to ``follow`` a topic."""
+"""The live views. Each replays the data folder's log, unless it is told to ``follow`` a source."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -12,10 +12,11 @@ from postpulse.plans.inputs import Inputs
 from postpulse.reports.dashboard import FEED_POSTS
 from postpulse.sources.replay import Replay
 from postpulse.sources.transport import Source
-from postpulse.sources.triggers import EVERY_MINUTE, Trigger, await_all
+from postpulse.sources.triggers import EVERY_MINUTE, Trigger
 from postpulse.sources.workspace import new_folder
 from postpulse.streaming.alerts import NegativeAlerts
 from postpulse.streaming.dashboard import LiveDashboard
+from postpulse.streaming.intake import AS_THEY_ARE, Relay, RowStep, read_posts, scoring
 from postpulse.streaming.labeling import ScoresUnderEdits
 from postpulse.streaming.live import LiveJob
 from postpulse.streaming.repeats import UniqueMessages
@@ -28,16 +29,12 @@ from postpulse.streaming.trends import HashtagLeaders, LiveTrend
 
 @dataclass(frozen=True)
 class Follow:
-    """A topic for a view to follow, and the folder in which it resumes and publishes."""
+    """A source for a view to follow, and the folder in which it resumes and publishes."""
 
     source: Source
     folder: str
     trigger: Trigger = EVERY_MINUTE
 
-    def __post_init__(self) -> None:
-        if self.source.carries_lines:
-            raise ValueError("live views need a topic; lines have no id, author or arrival time")
-
 
 class _MessageFeed:
     """The decoded messages that one view is to see, followed or replayed, and the view's folder."""
@@ -49,21 +46,24 @@ class _MessageFeed:
         self.folder = follow.folder if follow else new_folder(spark, "live")
         self._follow = follow
         if follow:
-            self.messages = decode_messages(follow.source.stream(spark, follow.folder))
+            self.messages = read_posts(spark, follow.source, follow.folder)
         else:
             self._replay = self.inputs.message_replay(least_batches)
             self.messages = decode_messages(self._replay.stream)
 
-    def scored(self) -> DataFrame:
-        """The messages with their scores."""
-        return score(self.messages, self.inputs.lexicon())
+    def scored_through(self, job: LiveJob) -> DataFrame:
+        """Like ``through``, with scoring as the step."""
+        return self.through(job, scoring(self.inputs.lexicon()))
 
-    def through(self, job: LiveJob, stream: DataFrame) -> DataFrame:
-        """Run a job on a stream derived from the messages, and return its final result."""
+    def through(self, job: LiveJob, step: RowStep = AS_THEY_ARE) -> DataFrame:
+        """Run a job on what a step makes of the messages, and return its final result."""
         if self._follow:
-            await_all([job.start(stream, self._follow.trigger)])
+            job.follow(self.messages, self._follow.trigger, step)
+        elif step.needs_batches:
+            relay = Relay(self.messages, step, f"{self.folder}/relay")
+            self._replay.run(lambda pace: [relay.start(pace), job.start(relay.stream(), pace)])
         else:
-            self._replay.run(lambda trigger: [job.start(stream, trigger)])
+            self._replay.run(lambda pace: [job.start(step.apply(self.messages), pace)])
         return job.read()
 
 
@@ -72,7 +72,7 @@ def stream_running_stats(
 ) -> DataFrame:
     """The running count and mean scores of each label."""
     feed = _MessageFeed(spark, data_dir, follow, least_batches=3)
-    return feed.through(RunningStatistics(spark, feed.folder), feed.scored())
+    return feed.scored_through(RunningStatistics(spark, feed.folder))
 
 
 def stream_approx_distinct_posts(
@@ -80,7 +80,7 @@ def stream_approx_distinct_posts(
 ) -> DataFrame:
     """Running estimates of the different posts and authors under each label."""
     feed = _MessageFeed(spark, data_dir, follow)
-    return feed.through(RunningDistinctCounts(spark, feed.folder), feed.scored())
+    return feed.scored_through(RunningDistinctCounts(spark, feed.folder))
 
 
 def live_dashboard_metrics(
@@ -88,7 +88,7 @@ def live_dashboard_metrics(
 ) -> DataFrame:
     """The metrics of the newest 1,000 messages, refreshed batch by batch."""
     feed = _MessageFeed(spark, data_dir, follow)
-    return feed.through(LiveDashboard(spark, feed.folder, feed.inputs.lexicon()), feed.messages)
+    return feed.through(LiveDashboard(spark, feed.folder, feed.inputs.lexicon()))
 
 
 def live_dashboard_feed(
@@ -97,7 +97,7 @@ def live_dashboard_feed(
     """The feed of the newest 20 messages, refreshed batch by batch."""
     feed = _MessageFeed(spark, data_dir, follow)
     job = LiveDashboard(spark, feed.folder, feed.inputs.lexicon(), FEED_POSTS)
-    feed.through(job, feed.messages)
+    feed.through(job)
     return job.published.feed().drop("polarity_shown")
 
 
@@ -106,7 +106,7 @@ def stream_hourly_trend(
 ) -> DataFrame:
     """Sentiment per hour of writing, waiting up to two hours for late posts."""
     feed = _MessageFeed(spark, data_dir, follow)
-    return feed.through(LiveTrend(spark, feed.folder), feed.scored())
+    return feed.scored_through(LiveTrend(spark, feed.folder))
 
 
 def stream_topic_sliding_trend(
@@ -114,9 +114,13 @@ def stream_topic_sliding_trend(
 ) -> DataFrame:
     """Each tracked topic's sentiment over the past hour, every 15 minutes."""
     feed = _MessageFeed(spark, data_dir, follow)
-    tracked = score(feed.inputs.topic_rules().matching(feed.messages), feed.inputs.lexicon())
+    rules, lexicon = feed.inputs.topic_rules(), feed.inputs.lexicon()
+    step = RowStep(
+        lambda posts: once_per_topic(score(rules.matching(posts), lexicon)),
+        needs_batches=not (rules.is_inline and lexicon.is_inline),
+    )
     job = LiveTrend(spark, feed.folder, slide="15 minutes", keys=["topic"])
-    return feed.through(job, once_per_topic(tracked)).drop("avg_subjectivity")
+    return feed.through(job, step).drop("avg_subjectivity")
 
 
 def stream_hashtag_leaders(
@@ -124,7 +128,7 @@ def stream_hashtag_leaders(
 ) -> DataFrame:
     """Each day's ten most used hashtags with their label counts."""
     feed = _MessageFeed(spark, data_dir, follow)
-    return feed.through(HashtagLeaders(spark, feed.folder), feed.scored())
+    return feed.scored_through(HashtagLeaders(spark, feed.folder))
 
 
 def stream_dedupe_posts(
@@ -132,7 +136,7 @@ def stream_dedupe_posts(
 ) -> DataFrame:
     """The messages that are left when each post is remembered for an hour."""
     feed = _MessageFeed(spark, data_dir, follow)
-    return feed.through(UniqueMessages(spark, feed.folder), feed.messages)
+    return feed.through(UniqueMessages(spark, feed.folder))
 
 
 def stream_negative_alerts(
@@ -141,7 +145,7 @@ def stream_negative_alerts(
     """Every tracked topic hour by hour, with one alert for each hour that is mostly Negative."""
     feed = _MessageFeed(spark, data_dir, follow)
     job = NegativeAlerts(spark, feed.folder, feed.inputs.lexicon(), feed.inputs.topic_rules())
-    return feed.through(job, feed.messages)
+    return feed.through(job)
 
 
 def stream_author_sessions(
@@ -149,7 +153,7 @@ def stream_author_sessions(
 ) -> DataFrame:
     """Each author's bursts of activity, which half an hour of silence ends, and their mood."""
     feed = _MessageFeed(spark, data_dir, follow)
-    return feed.through(AuthorSessions(spark, feed.folder), feed.scored())
+    return feed.scored_through(AuthorSessions(spark, feed.folder))
 
 
 def stream_negative_streaks(
@@ -158,7 +162,7 @@ def stream_negative_streaks(
     """Every run of three or more Negative messages by one author."""
     feed = _MessageFeed(spark, data_dir, follow)
     job = NegativeStreaks(spark, feed.folder, feed.inputs.lexicon())
-    return feed.through(job, feed.messages)
+    return feed.through(job)
 
 
 def stream_score_with_lexicon_edits(
@@ -168,7 +172,7 @@ def stream_score_with_lexicon_edits(
     feed = _MessageFeed(spark, data_dir, follow)
     read_edits = partial(feed.inputs.table, "lexicon_edits")
     job = ScoresUnderEdits(spark, feed.folder, feed.inputs.table("lexicon"), read_edits)
-    return feed.through(job, feed.messages)
+    return feed.through(job)
 
 
 def stream_repost_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from postpulse.operators.scoring import Lexicon, score, with_cleaned_text
 from postpulse.plans.inputs import Inputs
 from postpulse.reports import evaluation, words
 from postpulse.schemas import SCORE_COLUMNS
-from postpulse.sources.starter_lexicon import strongest_word_scorer
-from postpulse.sources.workspace import new_folder, write_and_read
+from postpulse.sources.english import english_lexicon, strongest_word_scorer
+from postpulse.sources.versions import store_and_read
+from postpulse.sources.workspace import new_folder
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,12 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("post_id", "fetched_at", *SCORE_COLUMNS)
 
 
+def score_with_default_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every judged post scored by the built-in English lexicon, next to the label a person gave."""
+    scored = score(Inputs(spark, data_dir).texts("labeled_posts"), english_lexicon(spark))
+    return scored.select("post_id", "lang", "hand_label", *SCORE_COLUMNS)
+
+
 def score_with_outside_scorer(
     spark: SparkSession, data_dir: str, load_scorer: Callable[[], Scorer] | None = None
 ) -> DataFrame:
@@ -41,9 +48,9 @@ def apply_lexicon_edits(spark: SparkSession, data_dir: str, folder: str = "") ->
     """Store a revised lexicon beside the edits that were rejected, and return the lexicon."""
     inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "lexicon")
     edits = inputs.table("lexicon_edits")
-    rejected_edits(edits).write.parquet(f"{folder}/rejected_edits.parquet")
+    store_and_read(rejected_edits(edits), f"{folder}/rejected_edits.parquet")
     revised = revise_lexicon(inputs.table("lexicon"), edits)
-    return write_and_read(revised, f"{folder}/lexicon.parquet")
+    return store_and_read(revised, f"{folder}/lexicon.parquet")
 
 
 def rescore_with_revised_lexicon(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -51,7 +58,7 @@ def rescore_with_revised_lexicon(spark: SparkSession, data_dir: str, folder: str
     inputs = Inputs(spark, data_dir)
     revised = Lexicon(revise_lexicon(inputs.table("lexicon"), inputs.table("lexicon_edits")))
     rescored = evaluation.rescore(inputs.fetched_posts("text"), inputs.lexicon(), revised)
-    return evaluation.label_moves(write_and_read(rescored, folder or new_folder(spark, "rescored")))
+    return evaluation.label_moves(store_and_read(rescored, folder or new_folder(spark, "rescored")))
 
 
 def compare_with_retired_scorer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,10 @@ def signed_words(sign: str) -> str:
     return f"[lower(split_part(chain, '{sign}', 2)) FOR chain IN {chains} IF chain[1] = '{sign}']"
 
 
+HOSTS = rf"""[
+    regexp_replace(lower(regexp_replace(link, '^https?://', '')), '^www\.|[/?#:].*', '', 'g')
+    FOR link IN regexp_extract_all(text, '{LINK}')]"""
+
 EVENT_TIME = rf"""
     CASE WHEN regexp_full_match(created_at,
         '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)')
@@ -110,8 +114,9 @@ MESSAGES = f"""(
         FROM (SELECT *, {json_object(_PAYLOAD_TEXT)} AS body FROM topic_messages)))"""
 
 LINES = f"""(
-    SELECT body ->> 'text' AS text, body ->> 'created_at' AS created_at
-    FROM (SELECT {json_object('json_line')} AS body FROM socket_lines))"""
+    SELECT body ->> 'text' AS text, body ->> 'created_at' AS created_at,
+           epoch_us(received_at) / 1e6 AS timestamp
+    FROM (SELECT received_at, {json_object('json_line')} AS body FROM socket_lines))"""
 
 
 def with_phrases(posts: str, lexicon: str = "lexicon", in_force: str = "true") -> str:

@@ -54,7 +54,7 @@ def route_by_topic(spark: SparkSession, data_dir: str, folder: str = "") -> Data
     """Match all fetched posts against all tracked terms and file them under their topics."""
     inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "topics")
     write_routes(route_posts(inputs.texts("search_results"), inputs.topic_rules()), folder)
-    return read_routes(spark, folder)
+    return read_routes(spark, folder).select("post_id", "topic", "matched_terms", "first_term_id")
 
 
 def topic_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:

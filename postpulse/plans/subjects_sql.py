@@ -5,8 +5,8 @@ from postpulse.plans.shared_sql import (
     COUNTS,
     DATED_POSTS,
     DOMINANT,
+    HOSTS,
     LATEST_FETCHES,
-    LINK,
     MOOD,
     POSTS,
     TOKENS,
@@ -16,16 +16,12 @@ from postpulse.plans.shared_sql import (
     signed_words,
 )
 
-_HOSTS = rf"""[
-    regexp_replace(lower(regexp_replace(link, '^https?://', '')), '^www\.|[/?#:].*', '', 'g')
-    FOR link IN regexp_extract_all(text, '{LINK}')]"""
-
 EXTRACT_ENTITIES = f"""
 WITH texts AS (SELECT DISTINCT post_id, text FROM search_results),
 found AS (
     SELECT *, 'hashtag' AS kind, unnest({signed_words('#')}) AS entity FROM texts
     UNION ALL SELECT *, 'mention', unnest({signed_words('@')}) FROM texts
-    UNION ALL SELECT *, 'host', unnest({_HOSTS}) FROM texts)
+    UNION ALL SELECT *, 'host', unnest({HOSTS}) FROM texts)
 SELECT post_id, kind, entity, max(times) AS occurrences
 FROM (SELECT *, count(*) AS times FROM found WHERE entity <> '' GROUP BY ALL) GROUP BY ALL"""
 
@@ -38,7 +34,7 @@ GROUP BY 1, 2, 3"""
 
 LINK_HOST_SENTIMENT = f"""
 SELECT host, {MOOD}, count(DISTINCT author_id) AS authors, {DOMINANT}
-FROM (SELECT *, unnest(list_distinct({_HOSTS})) AS host FROM {POSTS}) WHERE host <> '' GROUP BY 1"""
+FROM (SELECT *, unnest(list_distinct({HOSTS})) AS host FROM {POSTS}) WHERE host <> '' GROUP BY 1"""
 
 EMOJI_SENTIMENT = f"""
 SELECT emoji, {MOOD}, {DOMINANT}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.operators.frames import dated
 from postpulse.operators.scoring import score
 from postpulse.plans.inputs import Inputs
-from postpulse.reports import collection, daily, spread, trends
+from postpulse.reports import collection, daily, incidents, spread, trends
 
 
 def sentiment_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def negative_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.negative_spikes(Inputs(spark, data_dir).archived_posts())
 
 
+def explain_negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of spike hours, with the hashtags, accounts and sites of its Negative posts."""
+    return incidents.explain_spikes(Inputs(spark, data_dir).archived_posts())
+
+
 def sentiment_by_day_and_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per day and language, with subtotals and a grand total."""
     return daily.day_and_language_cube(Inputs(spark, data_dir).archived_posts())

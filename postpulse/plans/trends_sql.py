@@ -5,6 +5,7 @@ from postpulse.plans.shared_sql import (
     COUNTS,
     DATED_POSTS,
     FETCHES,
+    HOSTS,
     LANGUAGE,
     LATEST_FETCHES,
     MEANS,
@@ -12,6 +13,7 @@ from postpulse.plans.shared_sql import (
     MOOD,
     in_windows,
     scored,
+    signed_words,
 )
 
 SENTIMENT_TREND_HOURLY = f"""
@@ -56,6 +58,30 @@ SELECT hour_start, posts, negative, b AS baseline_share,
        posts >= 10 AND coalesce(z_score > 3, false) AS is_spike
 FROM compared"""
 
+EXPLAIN_NEGATIVE_SPIKES = f"""
+WITH incidents AS (
+    SELECT min(hour_start) AS started_at, max(hour_start) + INTERVAL 1 HOUR AS ended_at,
+           sum(posts)::BIGINT AS incident_posts, sum(negative)::BIGINT AS incident_negative
+    FROM (SELECT *, hour_start - to_hours(row_number() OVER (ORDER BY hour_start)) AS run
+          FROM ({NEGATIVE_SPIKE_HOURS}) WHERE is_spike)
+    GROUP BY run),
+around AS MATERIALIZED (
+    SELECT *, count(*) FILTER (event_time < started_at) OVER (PARTITION BY started_at) AS earlier
+    FROM incidents JOIN {DATED_POSTS}
+         ON event_time >= started_at - INTERVAL 24 HOUR AND event_time < ended_at),
+named AS (
+    SELECT *, list_distinct(['hashtag ' || tag FOR tag IN {signed_words('#')}]
+                            || ['mention ' || name FOR name IN {signed_words('@')}]
+                            || ['host ' || host FOR host IN {HOSTS} IF host <> '']) AS pairs
+    FROM around WHERE sentiment = 'Negative')
+SELECT started_at, ended_at, incident_posts, incident_negative, split_part(pair, ' ', 1) AS kind,
+       split_part(pair, ' ', 2) AS entity, count(*) FILTER (event_time >= started_at) AS negative,
+       (count(*) - negative) / earlier * incident_posts AS expected_negative,
+       negative - expected_negative AS excess_negative
+FROM (SELECT *, unnest(IF(len(pairs) > 0, pairs, ['none '])) AS pair FROM named)
+GROUP BY started_at, ended_at, incident_posts, incident_negative, pair, earlier
+HAVING negative > 0"""
+
 SENTIMENT_BY_DAY_AND_LANGUAGE = f"""
 SELECT ['day_lang', 'day', 'lang', 'total'][grouping(day, lang) + 1] AS grouping_level, day, lang,
        count(*) AS posts, {COUNTS}, count(DISTINCT author_id) AS authors, {MEANS}

@@ -1,6 +1,7 @@
 """Building and updating stored tables."""
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +13,19 @@ from postpulse.maintenance.backfill import ScoredDays
 from postpulse.maintenance.compaction import CompactArchive
 from postpulse.maintenance.current_posts import CurrentPosts
 from postpulse.maintenance.daily_summary import DailySummary
+from postpulse.maintenance.retention import RetainedPosts
 from postpulse.operators.codec import decode_lines
 from postpulse.operators.frames import combine
 from postpulse.operators.scoring import enrich, score
 from postpulse.plans.inputs import Inputs
-from postpulse.sources.workspace import new_folder, write_and_read
+from postpulse.sources.versions import store_and_read
+from postpulse.sources.workspace import new_folder
 
 # Where a stored history is cut, as parts of its length, when it is merged load by load.
 _CUTS = (1 / 3, 2 / 3)
 
+DEFAULT_CUTOFF = datetime(2025, 2, 24, tzinfo=timezone.utc)
+
 
 def combine_scored_sources(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store scored messages, scored lines and the archive as one table, marked by ``origin``."""
@@ -33,7 +38,7 @@ def combine_scored_sources(spark: SparkSession, data_dir: str, folder: str = "")
     }
     marked = (rows.withColumn("origin", F.lit(origin)) for origin, rows in sources.items())
     combined = combine(*marked).select("origin", *schemas.column_names(schemas.SCORED_POST))
-    return write_and_read(combined, folder or new_folder(spark, "combined"))
+    return store_and_read(combined, folder or new_folder(spark, "combined"))
 
 
 def backfill_scored_table(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -81,6 +86,16 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def expire_old_posts(
+    spark: SparkSession, data_dir: str, folder: str = "", cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Replace the posts stored before a cutoff by their figures, and report the whole history."""
+    table = RetainedPosts(spark, folder or new_folder(spark, "retained"))
+    table.fill(Inputs(spark, data_dir).archive())
+    table.expire(cutoff)
+    return table.history()
+
+
 def _cut_into_loads(rows: DataFrame, time: Column, cuts: Sequence[object]) -> list[DataFrame]:
     """The rows before, between and after some rising times. Those without a time come last."""
     if not cuts:

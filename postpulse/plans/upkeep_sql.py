@@ -24,3 +24,10 @@ SELECT event_time::DATE AS day, sentiment, count(*) AS posts,
        count(*) FILTER (timestamp >= epoch(event_time::DATE + 1)) AS late_posts,
        avg(polarity) AS avg_polarity
 FROM {ARCHIVE} WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+EXPIRE_OLD_POSTS = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, sentiment,
+       count(*) FILTER (expires IS NOT TRUE) AS kept_rows,
+       count(*) FILTER (expires) AS expired_rows, {MEANS}
+FROM (SELECT *, timestamp < epoch(TIMESTAMP '2025-02-24') AS expires FROM {ARCHIVE})
+GROUP BY 1, 2"""

@@ -13,9 +13,11 @@ from postpulse.functions.clock import (
     ingest_time,
     period_number,
     period_start,
+    utc_hour,
 )
 from postpulse.functions.expressions import div, or_zero
 from postpulse.functions.labels import LABELS, dominant_sentiment
+from postpulse.operators.frames import dated
 from postpulse.operators.ordering import (
     descending,
     number_rows,
@@ -24,7 +26,7 @@ from postpulse.operators.ordering import (
     with_preceding,
 )
 from postpulse.schemas import SCORE_COLUMNS
-from postpulse.sources.scored import read_recent
+from postpulse.sources.scored import read_recent, read_scored
 from postpulse.sources.workspace import checkpoint
 
 # How many of the newest posts each part of the dashboard covers.
@@ -68,6 +70,15 @@ class StoredDashboard:
         """Their feed; see ``feed_view``."""
         return feed(read_recent(self.spark, self.path, limit), limit)
 
+    def shares(self, limit: int = METRICS_POSTS) -> DataFrame:
+        """The distribution chart of the newest posts; see ``label_chart``."""
+        return label_chart(self.newest(limit))
+
+    def trend(self) -> DataFrame:
+        """The trend graph: a ``label_chart`` for each hour in which stored posts were written."""
+        posts = dated(read_scored(self.spark, self.path))
+        return label_chart(posts.withColumn("hour_start", utc_hour("event_time")), ["hour_start"])
+
 
 def label_statistics(posts: DataFrame) -> DataFrame:
     """The count and mean scores of each label that occurs. Works on streams too."""
@@ -153,6 +164,29 @@ def label_shares(recent_posts: DataFrame, all_posts: DataFrame) -> DataFrame:
     return scoped.agg(per_label.alias("labels")).select(F.inline("labels"))
 
 
+def label_chart(posts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Three rows per group: each label's ``posts``, their mean polarity and their ``percent``."""
+
+    def slice_of(label: str) -> Column:
+        has_label = F.col("sentiment") == label
+        return F.struct(
+            F.lit(label).alias("sentiment"),
+            F.count_if(has_label).alias("posts"),
+            F.avg(F.when(has_label, F.col("polarity"))).alias("avg_polarity"),
+            or_zero(F.try_divide(100.0 * F.count_if(has_label), F.count("*"))).alias("percent"),
+        )
+
+    groups = posts.groupBy(*keys).agg(F.array(*map(slice_of, LABELS)).alias("slices"))
+    return groups.select(*keys, F.inline("slices"))
+
+
+def feed_with_metrics(numbered_posts: DataFrame, limit: int = FEED_POSTS) -> DataFrame:
+    """The first of some numbered posts, each beside the metrics of them all."""
+    post = F.struct("position", "text", "created_at", *SCORE_COLUMNS)
+    shown = F.sort_array(F.collect_list(F.when(F.col("position") <= limit, post))).alias("shown")
+    return metrics(numbered_posts, more=[shown]).select(F.inline("shown"), "*").drop("shown")
+
+
 def paged_history(posts: DataFrame, page_size: int = FEED_POSTS) -> DataFrame:
     """All posts newest first, each with its ``position`` and the ``page`` that it falls on."""
     page = div(F.col("position") - 1, page_size) + 1

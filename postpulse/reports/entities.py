@@ -1,6 +1,6 @@
 """Attributing sentiment to the hashtags, accounts, sites and emoji in posts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import aggregates as agg
@@ -16,15 +16,20 @@ from postpulse.functions.expressions import tally
 from postpulse.functions.labels import dominant_sentiment
 
 
-def post_entities(search_results: DataFrame) -> DataFrame:
-    """Each post's hashtags, mentions and link hosts, and how often one fetch shows each at most."""
+def entities_by_kind(text: str) -> Column:
+    """An array that holds, for each ``kind`` of entity, those ``found`` in a text."""
     finders = {"hashtag": hashtags, "mention": mentions, "host": link_hosts}
     kinds = (
-        F.struct(F.lit(kind).alias("kind"), find("text").alias("found"))
+        F.struct(F.lit(kind).alias("kind"), find(text).alias("found"))
         for kind, find in finders.items()
     )
+    return F.array(*kinds)
+
+
+def post_entities(search_results: DataFrame) -> DataFrame:
+    """Each post's hashtags, mentions and link hosts, and how often one fetch shows each at most."""
     return (
-        search_results.select("post_id", F.inline(F.array(*kinds)))
+        search_results.select("post_id", F.inline(entities_by_kind("text")))
         .where(F.size("found") > 0)
         .select("post_id", "kind", F.inline(tally("found")).alias("entity", "occurrences"))
         .groupBy("post_id", "kind", "entity")

@@ -36,8 +36,8 @@ INLINE_BYTES = Setting("spark.postpulse.inlineBytes", 16 * 2**20)
 ROWS_PER_JOIN_TASK = Setting("spark.postpulse.rowsPerJoinTask", 500_000)
 REPLAY_ROWS_PER_CORE = Setting("spark.postpulse.replayRowsPerCore", 500_000)
 
-# How far a message may trail newer ones, because its partition is read behind others, and still
-# count in the live views.
+# How far the arrival times that brokers give may disagree. A live view with a watermark sets a
+# message aside if it is older by more than this than all that the topic held a moment before.
 ARRIVAL_DISORDER = Setting("spark.postpulse.arrivalDisorderSeconds", 300)
 
 

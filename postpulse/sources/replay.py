@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.expressions import div, or_zero
 from postpulse.session import REPLAY_ROWS_PER_CORE, SHUFFLE_PARTITIONS, session_settings
 from postpulse.sources.files import Folder
 from postpulse.sources.triggers import AT_ONCE, Trigger, running
 from postpulse.sources.workspace import new_folder
 
 _LEAST_ROWS_PER_TASK = 10_000
+_QUANTILES_PER_DELIVERY = 100
 
 
 class Replay:
-    """A log cut into equal spans of its ``arrival`` time, to be delivered to ``stream`` in turn.
+    """A log cut by ``arrival`` into parts of equal size, to be delivered to ``stream`` in turn.
 
     A file stream takes files in no useful order, so watermarks would discard much of a stored log.
     The longer the log, the more deliveries it is cut into, which keeps a job's state in bounds.
@@ -28,13 +28,17 @@ class Replay:
         self._folder = Folder(self._spark, new_folder(self._spark, "replay"))
 
         time = F.unix_micros(arrival)
-        extent = log.agg(F.count("*"), or_zero(F.min(time)), or_zero(F.max(time)))
-        self._rows, first, last = extent.first()
+        self._rows = log.count()
         cores = self._spark.sparkContext.defaultParallelism
         needed = math.ceil(self._rows / cores / REPLAY_ROWS_PER_CORE.of(self._spark))
         self._count = max(least_deliveries, needed)
-        span = (last - first) // self._count + 1
-        numbered = log.withColumn("delivery", or_zero(div(time - first, span)))
+        fractions = [(number + 1) / self._count for number in range(self._count)]
+        accuracy = self._count * _QUANTILES_PER_DELIVERY
+        [ends] = log.agg(F.percentile_approx(time, fractions, accuracy)).first()
+        delivery = F.when(F.isnull(time), 0)
+        for number, end in enumerate(ends or ()):
+            delivery = delivery.when(time <= end, number)
+        numbered = log.withColumn("delivery", delivery.otherwise(self._count - 1))
         # A delivery has only a part of the log, but still needs a file for every core.
         rows_per_file = max(_LEAST_ROWS_PER_TASK, self._rows // self._count // cores)
         writer = numbered.write.option("maxRecordsPerFile", rows_per_file)

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
-from postpulse.functions.clock import parse_created_at
-from postpulse.functions.expressions import nan_to_null
+from postpulse.functions.clock import LAST_SECOND, ingest_time, parse_created_at, utc_day
+from postpulse.functions.expressions import clamp, nan_to_null
 from postpulse.functions.labels import classify
-from postpulse.operators.ordering import top
+from postpulse.operators.ordering import top_of_many
 from postpulse.sources.files import Folder
 from postpulse.sources.tables import no_rows
 from postpulse.sources.triggers import EVERY_MINUTE, Trigger, start
 
+_DATE = "ingest_date"
+
 
 def read_stored(spark: SparkSession, path: str, schema: str = schemas.SCORED_POST) -> DataFrame:
     """A stored table as it is, with its files aligned by column name.
@@ -20,9 +22,14 @@ def read_stored(spark: SparkSession, path: str, schema: str = schemas.SCORED_POS
     A missing or empty folder has no rows, while a corrupt file is an error. In a folder that a
     stream writes to, only committed files are read.
     """
+    return _scan(spark, path, schema).select(schemas.column_names(schema))
+
+
+def _scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not Folder(spark, path).exists():
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(path)
+    reader = spark.read.schema(f"{schema}, {_DATE} DATE").option("ignoreCorruptFiles", False)
+    return reader.parquet(path)
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
@@ -33,13 +40,20 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
 def read_recent(spark: SparkSession, path: str, at_least: int) -> DataFrame:
     """Like ``read_scored``, but only as far back as it takes to include this many newest posts.
 
-    A first look at the ingest times alone tells how far that is. With that bound the scan skips the
-    rest of the history, whose texts are nearly all of the table.
+    A look at the ingest times alone tells how far that is: first at the newest date's, then at
+    ever more dates', so older folders are never opened. In a table without such folders the bound
+    still lets the scan skip the older texts, which are nearly all of it.
     """
-    stored = read_stored(spark, path)
-    times = top(stored.select(nan_to_null("timestamp").alias("time")), [F.desc("time")], at_least)
-    found, oldest = times.agg(F.count("time"), F.min("time")).first()
-    return for_analysis(stored.where(F.col("timestamp") >= oldest) if found == at_least else stored)
+    stored = _scan(spark, path, schemas.SCORED_POST)
+    dates = [name.partition("=")[2] for name in Folder(spark, path).find(f"{_DATE}=[0-9]*")]
+    starts = [dates[-(4**step)] for step in range((len(dates).bit_length() + 1) // 2)]
+    for recent in (*(stored.where(F.col(_DATE) >= date) for date in starts), stored):
+        times = recent.select(nan_to_null("timestamp").alias("time")).dropna()
+        newest = top_of_many(times, [F.desc("time")], at_least)
+        found, oldest = newest.agg(F.count("time"), F.min("time")).first()
+        if found == at_least:
+            return for_analysis(recent.where(F.col("timestamp") >= oldest))
+    return for_analysis(stored)
 
 
 def for_analysis(stored: DataFrame) -> DataFrame:
@@ -63,7 +77,22 @@ def write_scored(posts: DataFrame, path: str) -> None:
     """Append a batch of scored posts to a table that no stream writes to."""
     if Folder(posts.sparkSession, path).exists("_spark_metadata"):
         raise ValueError(f"{path} belongs to a stream; its readers would never see these rows")
-    posts.write.mode("append").parquet(path)
+    with_ingest_date(posts).write.mode("append").parquet(path, partitionBy=_DATE)
+
+
+def append_scored(
+    posts: DataFrame, path: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
+) -> StreamingQuery:
+    """Append a stream of scored posts to a table, each exactly once."""
+    writer = with_ingest_date(posts).writeStream.format("parquet").partitionBy(_DATE)
+    return start(writer.option("path", path), checkpoint, trigger)
+
+
+def with_ingest_date(posts: DataFrame) -> DataFrame:
+    """Add the date that names a post's folder. An impossible time goes to the nearest date."""
+    time = nan_to_null("timestamp" if "timestamp" in posts.columns else F.lit(None))
+    nearest = F.when(F.isnotnull(time), clamp(time, 0, LAST_SECOND))
+    return posts.withColumn(_DATE, utc_day(ingest_time(nearest)))
 
 
 def append_to_table(

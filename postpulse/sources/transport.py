@@ -87,7 +87,7 @@ class Source:
     def shape(self, records: DataFrame) -> DataFrame:
         """What Spark's reader delivers, as a ``json_line`` or as the message columns."""
         if self.kind == LINE_LOG:
-            return records.select("json_line")
+            return records.select("received_at", "json_line")
         if self.carries_lines:
             return records.select(F.col("value").alias("json_line"))
         if self.kind == KAFKA:

@@ -1,10 +1,11 @@
-"""Parquet writes that readers see whole or not at all, and that are safe to repeat."""
+"""Writes that readers see whole or not at all, and that are safe to repeat."""
 
 import logging
-import time
 import uuid
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,97 +14,150 @@ from pyspark.sql.types import StructType
 from postpulse.sources.files import Folder
 from postpulse.sources.tables import no_rows
 
-_MARKER = "_COMMITTED"
+NO_VERSION = -1
+BEFORE_ALL_TIMES = -(2**62)
+
+# Versions are nested so that no folder has more than a hundred entries.
+_LEVELS = (("era", 10_000), ("span", 100), ("version", 1))
+_STAGING = "_staging"
+_CLOCK = "_clock"
+_FULL = "_full"
 
 _log = logging.getLogger(__name__)
 
 
-class VersionedTable:
-    """A folder of numbered writes: ``version=<n>/attempt=<unique>/*.parquet``.
+def _place(version: int) -> str:
+    return "/".join(f"{name}={version // size}" for name, size in _LEVELS)
+
+
+class Versions:
+    """A folder of numbered writes: ``era=<n / 10000>/span=<n / 100>/version=<n>``.
 
-    A version counts once its marker file exists. Nothing is overwritten, so a write that stops
-    halfway leaves the table as it was. Numbering versions by micro-batch or load makes a retry a
-    no-op. A table has one writer, which decides what a version means and reads it accordingly with
-    ``snapshot``, ``appended`` or ``partitions``.
+    A version is written aside and renamed into place, and nothing is overwritten, so a write that
+    stops halfway changes nothing. Numbering versions by micro-batch or load makes a retry a no-op.
+    Finding the newest takes three short listings, however many there are. There is one writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._schema = schema
-        self.columns = StructType.fromDDL(schema).fieldNames()
 
     def has(self, version: int) -> bool:
         """Whether a version has been committed."""
-        return bool(self._committed(version))
+        return self._folder.exists(_place(version))
+
+    def newest_first(self, up_to: int | None = None) -> Iterator[int]:
+        """The committed versions, or those up to one. A folder is listed only once reached."""
+
+        def below(parent: str, depth: int) -> Iterator[int]:
+            name, size = _LEVELS[depth]
+            folders = self._folder.find(f"{parent}{name}=*")
+            numbered = {int(folder.rpartition("=")[2]): folder for folder in folders}
+            for number in sorted(numbered, reverse=True):
+                if up_to is None or number <= up_to // size:
+                    yield from below(f"{numbered[number]}/", depth + 1) if size > 1 else [number]
+
+        return below("", 0)
+
+    def newest(self, up_to: int | None = None) -> int:
+        """The newest version, or the newest up to one; ``NO_VERSION`` if there is none."""
+        if up_to is not None and self.has(up_to):
+            return up_to
+        return next(self.newest_first(up_to), NO_VERSION)
 
     def next_version(self) -> int:
         """The number after the newest committed version."""
-        return max(self._committed(), default=-1) + 1
+        return self.newest() + 1
+
+    def newest_path(self) -> str:
+        """The folder of the newest version, or the path itself if it holds no versions."""
+        version = self.newest()
+        return self._folder.path + (f"/{_place(version)}" if version != NO_VERSION else "")
+
+    def commit(self, version: int, write: Callable[[str], object]) -> bool:
+        """Have ``write`` fill a new folder, unless the version exists. Tell whether it did."""
+        if self.has(version):
+            _log.info("%s already has version %d", self._folder.path, version)
+            return False
+        staged = f"{_STAGING}/{uuid.uuid4().hex}"
+        write(f"{self._folder.path}/{staged}")
+        self._move_in(staged, version)
+        return True
+
+    def add(self, write: Callable[[str], object]) -> str:
+        """Commit the next version, such as a model that is trained anew, and return its folder."""
+        self.commit(self.next_version(), write)
+        return self.newest_path()
+
+    def _move_in(self, name: str, version: int) -> None:
+        self._folder.make_folder(_place(version).rpartition("/")[0])
+        self._folder.move(name, _place(version))
+        _log.info("%s now has version %d", self._folder.path, version)
+
+
+class VersionedTable(Versions):
+    """Versions of Parquet files, read as a ``snapshot``, as ``appended`` or as ``partitions``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path)
+        self._spark = spark
+        self._schema = schema
+        self.columns = StructType.fromDDL(schema).fieldNames()
 
     def write(
         self,
         rows: DataFrame,
         version: int,
-        partition_by: str | None = None,
+        partition_by: str | list[str] | None = None,
         options: Mapping[str, object] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
+        marker: str | None = None,
     ) -> bool:
         """Commit rows as a version unless it exists, and tell whether they were written.
 
         Columns that the table does not have are left out. ``verify`` is given the written files
-        before any reader sees them and may raise.
+        before any reader sees them and may raise. ``marker`` names an empty file to go with them.
         """
-        if self.has(version):
-            _log.info("%s already has version %d", self._folder.path, version)
-            return False
-        attempt = f"version={version}/attempt=t{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = self._content(rows.select(self.columns), version).write.options(**(options or {}))
-        writer.parquet(f"{self._folder.path}/{attempt}", partitionBy=partition_by)
-        if verify:
-            verify(self._read([attempt]))
-        self._commit(attempt)
-        _log.info("%s now has version %d", self._folder.path, version)
-        return True
+
+        def write_files(path: str) -> None:
+            writer = rows.select(self.columns).write.options(**(options or {}))
+            writer.parquet(path, partitionBy=partition_by)
+            if verify:
+                verify(self._spark.read.schema(self._schema).parquet(path).select(self.columns))
+            if marker:
+                Folder(self._spark, path).touch(marker)
+
+        return self.commit(version, write_files)
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the newest one up to ``version``."""
-        if version is not None and (exact := self._committed(version)):
-            return self._read(exact.values())
-        known = self._committed()
-        eligible = sorted(number for number in known if version is None or number <= version)
-        return self._read(known[number] for number in eligible[-1:])
+        return self.rows_of({self.newest(version)} - {NO_VERSION})
 
-    def appended(self) -> DataFrame:
-        """The rows of all versions."""
-        return self._read(self._committed().values())
+    def rows_of(self, versions: Iterable[int], *more_columns: str) -> DataFrame:
+        """The rows of some committed versions, if wanted with their ``version``."""
+        return self._read(map(_place, versions), *more_columns)
+
+    def appended(self, *more_columns: str) -> DataFrame:
+        """The rows of all versions. Spark lists those, on the executors if there are many."""
+        return self._read(self._folder.find("era=*"), *more_columns)
 
     def partitions(self, column: str, values: Iterable[object] | None = None) -> DataFrame:
         """Each partition, or each of those named, from the newest version that wrote it."""
-        versions = {attempt: number for number, attempt in self._committed().items()}
-        found = (name.rsplit("/", 1) for name in self._folder.find(f"version=*/*/{column}=*"))
-        written = sorted((versions[at], at, name) for at, name in found if at in versions)
-        newest = {name: f"{attempt}/{name}" for _, attempt, name in written}
+        newest = {name.rpartition("/")[2]: name for name in self._partition_folders(column)}
         wanted = newest if values is None else [f"{column}={value}" for value in values]
         return self._read(newest[name] for name in wanted if name in newest)
 
-    def _content(self, rows: DataFrame, version: int) -> DataFrame:
-        """What a version holds, given the rows that are written to it."""
-        return rows
-
-    def _commit(self, attempt: str) -> None:
-        self._folder.touch(f"{attempt}/{_MARKER}")
+    def stream(self) -> DataFrame:
+        """All versions as a stream, in which each one arrives whole."""
+        self._folder.make_folder(_STAGING)
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._folder.path)
 
-    def _committed(self, version: int | str = "*") -> dict[int, str]:
-        """The folder of each committed version. Of two attempts that raced, the earlier wins."""
-        attempts: dict[int, str] = {}
-        for marker in self._folder.find(f"version={version}/*/{_MARKER}"):
-            number, attempt, _ = marker.split("/")
-            attempts.setdefault(int(number.removeprefix("version=")), f"{number}/{attempt}")
-        return attempts
+    def _partition_folders(self, column: str) -> list[str]:
+        """From the oldest version to the newest."""
+        return sorted(self._folder.find(f"era=*/*/*/{column}=*"), key=_version_of)
 
     def _read(self, names: Iterable[str], *more_columns: str) -> DataFrame:
-        schema = f"{self._schema}, version BIGINT, attempt STRING"
+        schema = f"{self._schema}, version BIGINT"
         paths = [f"{self._folder.path}/{name}" for name in names]
         if paths:
             reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
@@ -113,6 +167,27 @@ class VersionedTable:
         return rows.select(*self.columns, *more_columns)
 
 
+def _version_of(name: str) -> int:
+    return int(name.split("/")[len(_LEVELS) - 1].removeprefix("version="))
+
+
+def table_for(rows: DataFrame, path: str) -> VersionedTable:
+    """A table with the columns of these rows."""
+    return VersionedTable(rows.sparkSession, path, schema_of(rows))
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The names and types of some rows' columns, as a table declares them."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+
+
+def store_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Store a job's result as the next version at a path, so that the job can be run again."""
+    table = table_for(rows, path)
+    table.write(rows, table.next_version())
+    return table.snapshot()
+
+
 class SnapshotTable(VersionedTable):
     """Each version replaces the one before. Of those that this very object wrote, ``keep`` stay.
 
@@ -122,50 +197,123 @@ class SnapshotTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 10):
         super().__init__(spark, path, schema)
         self._keep = keep
-        self._written_here: deque[str] = deque()
-        self._found_here = set(self._folder.find("version=*"))
+        self._written_here: deque[int] = deque()
 
-    def _commit(self, attempt: str) -> None:
-        super()._commit(attempt)
-        self._written_here.append(attempt)
+    def commit(self, version: int, write: Callable[[str], object]) -> bool:
+        if not super().commit(version, write):
+            return False
+        self._written_here.append(version)
         if len(self._written_here) > self._keep:
-            self._discard(self._written_here.popleft())
+            self._folder.remove(_place(self._written_here.popleft()))
+        return True
+
+
+class ReplacedPartitions(VersionedTable):
+    """Each version replaces the partitions of ``column`` that it writes, and only those.
+
+    A replaced partition is removed at once if this very object wrote it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path, schema)
+        self._column = column
+        self._written_here: set[int] = set()
+
+    def commit(self, version: int, write: Callable[[str], object]) -> bool:
+        if not super().commit(version, write):
+            return False
+        self._written_here.add(version)
+        for name in self._replaced():
+            if _version_of(name) in self._written_here:
+                self._folder.remove(name)
+        return True
+
+    def leftovers(self) -> list[str]:
+        """The replaced partitions of earlier runs. No reader needs them, so they may be deleted."""
+        return [f"{self._folder.path}/{name}" for name in self._replaced()]
 
-    def _discard(self, attempt: str) -> None:
-        self._folder.remove(attempt)
-        parent = attempt.split("/")[0]
-        if parent not in self._found_here and not self._folder.find(f"{parent}/*"):
-            self._folder.remove(parent)
+    def _replaced(self) -> list[str]:
+        folders = self._partition_folders(self._column)
+        newest = {name.rpartition("/")[2]: name for name in folders}
+        return sorted(set(folders) - set(newest.values()))
+
+
+class TimedTable(VersionedTable):
+    """Appended versions, each with a clock: the latest time, in microseconds, of any row so far.
+
+    As the clock never falls, a reader finds the versions of a recent stretch without opening any.
+    """
+
+    def append(self, rows: DataFrame, version: int, latest: int) -> bool:
+        """Commit rows whose times are ``latest`` at most."""
+        return self.write(rows, version, marker=f"{_CLOCK}{max(latest, self.clock(version - 1))}")
+
+    def adopt(self, name: str, latest: int) -> None:
+        """Turn a hidden subfolder with such rows into the next version, in one step."""
+        self._folder.make_folder(f"{name}/{_CLOCK}{max(latest, self.clock())}")
+        self._move_in(name, self.next_version())
+
+    def clock(self, version: int | None = None) -> int:
+        """The clock now, or as of a version."""
+        markers = self._folder.find(f"{_place(self.newest(version))}/{_CLOCK}*")
+        return max((int(name.rpartition(_CLOCK)[2]) for name in markers), default=BEFORE_ALL_TIMES)
+
+    def last_before(self, time: int, up_to: int) -> int:
+        """The last version number, ``up_to`` at most, as of which all rows lie before a time."""
+        return bisect_left(range(up_to + 1), time, key=self.clock) - 1
+
+    def since(self, time: int, up_to: int) -> DataFrame:
+        """The rows of the versions up to one that can hold anything from a time on."""
+        settled = self.last_before(time, up_to)
+        return self.rows_of(takewhile(lambda version: version > settled, self.newest_first(up_to)))
 
 
 class KeyedTable(VersionedTable):
     """One current row per key, written as the keys that changed.
 
-    Every ``full_every`` versions, one holds all keys, so that readers need go no further back.
+    After ``full_every`` versions, one holds all keys, so that readers need go no further back. A
+    row that fails the condition ``is_live`` deletes its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        full_every: int,
+        is_live: str = "true",
     ):
         super().__init__(spark, path, schema)
         self._keys = keys
         self._full_every = full_every
+        self._is_live = is_live
+
+    def update(self, changes: DataFrame, version: int) -> bool:
+        """Commit changed rows as a version unless it exists, and tell whether they were written."""
+        if len(self._since_full(version - 1)) < self._full_every:
+            return self.write(changes, version)
+        numbered = changes.select(*self.columns, F.lit(version).alias("version"))
+        everything = self.resolve(numbered.unionByName(self.history(version - 1)))
+        return self.write(everything, version, marker=_FULL)
 
     def current(self) -> DataFrame:
         """For each key, its row from the newest version that has one."""
-        return self._newest_per_key(self._since_full_version())
-
-    def _content(self, rows: DataFrame, version: int) -> DataFrame:
-        if version == 0 or version % self._full_every:
-            return rows
-        changes = rows.withColumn("version", F.lit(version))
-        return self._newest_per_key(changes.unionByName(self._since_full_version()))
+        return self.resolve(self.history())
 
-    def _since_full_version(self) -> DataFrame:
-        known = self._committed()
-        last_full = max((number for number in known if number % self._full_every == 0), default=0)
-        return self._read((known[number] for number in known if number >= last_full), "version")
+    def history(self, up_to: int | None = None) -> DataFrame:
+        """The rows that make up the table, now or as of a version, each with its ``version``."""
+        return self.rows_of(self._since_full(up_to), "version")
 
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+    def resolve(self, history: DataFrame) -> DataFrame:
+        """Reduce a history, or the part of it that some keys have, to the current rows."""
         newest = F.max_by(F.struct(*self.columns), "version").alias("newest")
-        return rows.groupBy(*self._keys).agg(newest).select("newest.*")
+        return history.groupBy(*self._keys).agg(newest).select("newest.*").where(self._is_live)
+
+    def _since_full(self, up_to: int | None) -> list[int]:
+        versions = []
+        for version in self.newest_first(up_to):
+            versions.append(version)
+            if self._folder.exists(f"{_place(version)}/{_FULL}"):
+                break
+        return versions

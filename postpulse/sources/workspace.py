@@ -50,15 +50,11 @@ def checkpoint_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFr
     return saved, saved.agg(*aggregates).first()
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage with a written table, which has a known size and can be read by column."""
-    return write_and_read(rows, new_folder(rows.sparkSession, "intermediate"))
+    path = new_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

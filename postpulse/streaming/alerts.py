@@ -1,20 +1,21 @@
 """Alerts for hours in which a tracked topic turns mostly negative."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import aggregates as agg
-from postpulse.functions.clock import HOUR, seconds_between, utc_hour
+from postpulse.functions.clock import HOUR, MICROS_PER_SECOND, utc_hour
 from postpulse.functions.labels import NEGATIVE
 from postpulse.operators.frames import combine
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.operators.search import TopicRules, matched_topics
+from postpulse.operators.search import TopicRules, once_per_topic
 from postpulse.session import ARRIVAL_DISORDER
-from postpulse.streaming.live import PublishingJob, commit_stateful
-from postpulse.streaming.repeats import drop_repeats
+from postpulse.sources.workspace import cached
+from postpulse.streaming.live import PublishingJob
+from postpulse.streaming.repeats import RepeatFilter
 
 _COUNTS = "topic STRING, hour_start TIMESTAMP, posts BIGINT, negative BIGINT"
-_HOUR = f"{_COUNTS}, worst_polarity DOUBLE, last_seen TIMESTAMP, is_over BOOLEAN"
+_HOUR = f"{_COUNTS}, worst_polarity DOUBLE, is_over BOOLEAN"
 _ALERT = f"{_COUNTS}, negative_share DOUBLE, worst_polarity DOUBLE"
 
 
@@ -22,10 +23,11 @@ class NegativeAlerts(PublishingJob):
     """Counts decoded messages per topic and hour of arrival, and judges each hour when it is over.
 
     Repeats are dropped first, so one angry post cannot raise an alert by being fetched often. Each
-    batch carries over only the hours that are still open; a judged hour is never looked at again.
+    batch carries over only the hours that are still open. A message for an hour that has been
+    judged still counts in that hour's figures, but raises no alert.
     """
 
-    output_mode = "update"
+    minds_order = True
 
     def __init__(
         self,
@@ -39,55 +41,41 @@ class NegativeAlerts(PublishingJob):
         self._lexicon = lexicon
         self._rules = rules
         self._least_negative = least_negative
+        self._repeats = RepeatFilter(spark, self.folder)
         self._hours = self.table("hours", _HOUR)
         self._alerts = self.table("alerts", _ALERT)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Messages without a topic stay, unscored and under a null one, to show that time moves on.
-        topical_text = F.when(F.size("matches") > 0, F.col("text"))
-        matched = self._rules.with_matches(drop_repeats(stream)).withColumn("text", topical_text)
-        return score(matched, self._lexicon).select(
-            F.explode_outer(matched_topics()).alias("topic"),
-            utc_hour("broker_time").alias("hour_start"),
-            F.lit(1).alias("posts"),
-            (F.col("sentiment") == NEGATIVE).cast("int").alias("negative"),
-            F.col("polarity").alias("worst_polarity"),
-            F.col("broker_time").alias("last_seen"),
-        )
-
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._open_hours(batch_id - 1).withColumn("seen_before", F.col("last_seen"))
-        hours = (
-            combine(batch, carried)
-            .groupBy("topic", "hour_start")
-            .agg(
-                *agg.sums("posts", "negative"),
-                F.min("worst_polarity").alias("worst_polarity"),
-                F.max("last_seen").alias("last_seen"),
-                F.max("seen_before").alias("seen_before"),
+        with cached(batch):
+            topical = self._rules.matching(self._repeats.passing(batch, batch_id))
+            counts = once_per_topic(score(topical, self._lexicon)).select(
+                "topic",
+                utc_hour("broker_time").alias("hour_start"),
+                F.lit(1).alias("posts"),
+                (F.col("sentiment") == NEGATIVE).cast("int").alias("negative"),
+                F.col("polarity").alias("worst_polarity"),
             )
-            .withColumn("is_over", self._is_over("last_seen"))
-            .withColumn("was_over", self._is_over("seen_before"))
-            .where("was_over IS NOT TRUE")
-        )
-        commit_stateful(self._hours, hours, batch_id)
-        judged = self._judge(self._hours.snapshot(batch_id).where("is_over"))
-        self._alerts.write(judged.where("is_alert"), batch_id)
+            hours = _totals(counts, self._open_hours(batch_id - 1))
+            self._hours.write(hours.withColumn("is_over", self._is_over(batch_id)), batch_id)
+        ended = self._hours.snapshot(batch_id).where("is_over").where(~self._is_over(batch_id - 1))
+        self._alerts.write(self._judge(ended).where("is_alert"), batch_id)
 
     def read(self) -> DataFrame:
         """Every topic and hour so far. An open hour is judged on what it has received."""
-        return self._judge(combine(self._hours.appended().where("is_over"), self._open_hours()))
+        newest = self._hours.newest()
+        over = self._hours.appended("version").where(f"is_over AND version <= {newest}")
+        return self._judge(_totals(over, self._open_hours(newest)))
 
     def read_alerts(self) -> DataFrame:
         """The alerts raised so far, one for each complete hour that deserved one."""
         return self._alerts.appended()
 
-    def _open_hours(self, batch_id: int | None = None) -> DataFrame:
+    def _open_hours(self, batch_id: int) -> DataFrame:
         return self._hours.snapshot(batch_id).where("NOT is_over")
 
     def _judge(self, hours: DataFrame) -> DataFrame:
         negative, posts = F.col("negative"), F.col("posts")
-        return hours.where("topic IS NOT NULL").select(
+        return hours.select(
             "topic",
             "hour_start",
             posts,
@@ -97,7 +85,12 @@ class NegativeAlerts(PublishingJob):
             ((negative >= self._least_negative) & (2 * negative > posts)).alias("is_alert"),
         )
 
-    def _is_over(self, seen: str) -> Column:
-        """Whether the latest arrival under any topic lies safely beyond the end of a row's hour."""
-        clock = F.max(seen).over(Window.partitionBy())
-        return seconds_between("hour_start", clock) >= HOUR + ARRIVAL_DISORDER.of(self.spark)
+    def _is_over(self, batch_id: int) -> Column:
+        """Whether, as of a batch, the latest arrival lies safely beyond the end of a row's hour."""
+        wait = (HOUR + ARRIVAL_DISORDER.of(self.spark)) * MICROS_PER_SECOND
+        return F.unix_micros("hour_start") <= self._repeats.seen.clock(batch_id) - wait
+
+
+def _totals(*parts: DataFrame) -> DataFrame:
+    worst = F.min("worst_polarity").alias("worst_polarity")
+    return combine(*parts).groupBy("topic", "hour_start").agg(*agg.sums("posts", "negative"), worst)

@@ -1,44 +1,47 @@
 """The consumer: decodes, cleans, scores and stores the posts of a topic or line feed."""
 
+import math
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
-from postpulse.functions.clock import epoch_seconds
-from postpulse.operators.codec import decode_lines, decode_messages
+from postpulse.functions.payloads import encode_object
 from postpulse.operators.outside_scorer import Scorer, score_with
 from postpulse.operators.scoring import Lexicon, enrich
 from postpulse.reports.dashboard import monitor_view
 from postpulse.sources import triggers
-from postpulse.sources.scored import append_to_table, read_stored
+from postpulse.sources.files import Folder
+from postpulse.sources.scored import append_scored, read_stored
 from postpulse.sources.transport import Source
-from postpulse.sources.triggers import DRAIN, EVERY_MINUTE, Trigger, await_all
+from postpulse.sources.triggers import AT_ONCE, DRAIN, EVERY_MINUTE, Trigger, await_all
+from postpulse.streaming.intake import Relay, RowStep, read_posts
 from postpulse.streaming.statistics import RunningStatistics
 
 CONSOLE = "console"
 
-_ALL_ROWS = 2**31 - 1
+_PRINTED_AT_ONCE = 10_000
 
 _Output = Callable[[Trigger], StreamingQuery]
 
 
 @dataclass(frozen=True)
 class Consumer:
-    """Scores every post once into ``table``. Further outputs follow that table, not the source.
+    """Scores every post once and appends it to ``table``, in one folder per ingest date.
 
-    All outputs therefore see the same posts from the same position, and none decodes or scores
-    again. Each has a checkpoint of its own.
+    With further outputs, posts are scored as they arrive into a journal among the checkpoints, and
+    every output follows that with a checkpoint of its own. All then see the same posts from the
+    same position, and monitor and statistics never wait for the table's next write.
 
     ``scorer`` is a lexicon, or a function that loads an outside scorer as for ``score_with``.
     ``statistics`` is a folder for the running statistics. ``monitor`` is ``CONSOLE``, which prints
     every row and the statistics and so suits a trickle, or a folder that gets the rows as JSON.
-    ``keep_position`` stores each message's partition and offset too.
+    ``live_trigger`` sets the pace of those two. ``keep_position`` stores each message's partition
+    and offset too.
     """
 
     spark: SparkSession
@@ -48,24 +51,26 @@ class Consumer:
     statistics: str | None = None
     monitor: str | None = None
     keep_position: bool = False
+    live_trigger: Trigger = AT_ONCE
 
     def run(self, source: Source, trigger: Trigger = EVERY_MINUTE) -> None:
         """Consume a source until it is drained, if the trigger says so, or until a failure."""
-        decode = _decode_and_stamp if source.carries_lines else decode_messages
-        posts = decode(source.stream(self.spark, self.checkpoints))
+        posts = read_posts(self.spark, source, self.checkpoints)
         if trigger == DRAIN:
             self.drain(posts)
         else:
             await_all(self.start(posts, trigger))
 
     def start(self, posts: DataFrame, trigger: Trigger = EVERY_MINUTE) -> list[StreamingQuery]:
-        """Start or resume all outputs, the table first, on a stream that is decoded already."""
-        return _start_all([partial(self._start_table, posts), *self._followers()], trigger)
+        """Start or resume all queries on a decoded stream. ``trigger`` paces only the table."""
+        journal, (*live, table) = self._queries(posts)
+        starts = [partial(output, self.live_trigger) for output in (*journal, *live)]
+        return _start_all([*starts, partial(table, trigger)])
 
     def drain(self, posts: DataFrame) -> None:
-        """Store what a decoded stream has ready, let the other outputs catch up, and stop."""
-        await_all([self._start_table(posts, DRAIN)])
-        await_all(_start_all(self._followers(), DRAIN))
+        """Bring all outputs up to date with what a decoded stream has ready, and stop."""
+        for queries in self._queries(posts):
+            await_all(_start_all([partial(output, DRAIN) for output in queries]))
 
     def read_table(self) -> DataFrame:
         """The committed rows of the table."""
@@ -83,44 +88,62 @@ class Consumer:
         position = f"{schemas.POSITION}, " if self.keep_position else ""
         return position + schemas.SCORED_POST
 
-    def _start_table(self, posts: DataFrame, trigger: Trigger) -> StreamingQuery:
-        add_scores = enrich if isinstance(self.scorer, Lexicon) else score_with
-        scored = add_scores(posts, self.scorer)
-        stored = [name for name in schemas.column_names(self._schema()) if name in scored.columns]
-        checkpoint = f"{self.checkpoints}/table"
-        return append_to_table(scored.select(stored), self.table, checkpoint, trigger)
-
-    def _followers(self) -> list[_Output]:
+    def _queries(self, posts: DataFrame) -> tuple[list[_Output], list[_Output]]:
+        """The query that fills the journal, if there is to be one, and the outputs."""
+        is_lexicon, stored = isinstance(self.scorer, Lexicon), schemas.column_names(self._schema())
+        add_scores = enrich if is_lexicon else score_with
+        step = RowStep(
+            lambda rows: add_scores(rows, self.scorer).select(stored),
+            needs_batches=is_lexicon and not self.scorer.is_inline,
+        )
         wanted = {self._start_statistics: self.statistics, self._start_monitor: self.monitor}
-        return [follow for follow, setting in wanted.items() if setting]
-
-    def _follow_table(self) -> DataFrame:
-        return self.spark.readStream.schema(self._schema()).parquet(self.table)
-
-    def _start_statistics(self, trigger: Trigger) -> StreamingQuery:
+        outputs = [*filter(wanted.get, wanted), self._start_table]
+        if not self._uses_journal(is_needed=len(outputs) > 1 or step.needs_batches):
+            return [], [partial(self._start_table, step.apply(posts))]
+        journal = Relay(posts, step, f"{self.checkpoints}/journal")
+        return [journal.start], [partial(output, journal.stream()) for output in outputs]
+
+    def _uses_journal(self, is_needed: bool) -> bool:
+        """The table's checkpoint is a position in the journal or in the source, for good."""
+        checkpoints = Folder(self.spark, self.checkpoints)
+        if checkpoints.exists("journal"):
+            return True
+        if is_needed and checkpoints.exists("table"):
+            raise ValueError(
+                f"{self.checkpoints} was begun without a journal, which a monitor, statistics or a "
+                "lexicon of this size need; start with a new table and new checkpoints"
+            )
+        return is_needed
+
+    def _start_table(self, scored: DataFrame, trigger: Trigger) -> StreamingQuery:
+        return append_scored(scored, self.table, f"{self.checkpoints}/table", trigger)
+
+    def _start_statistics(self, scored: DataFrame, trigger: Trigger) -> StreamingQuery:
         job = RunningStatistics(self.spark, self.statistics, echo=self.monitor == CONSOLE)
-        return job.start(self._follow_table(), trigger)
+        return job.start(scored, trigger)
 
-    def _start_monitor(self, trigger: Trigger) -> StreamingQuery:
-        writer = monitor_view(self._follow_table()).writeStream
+    def _start_monitor(self, scored: DataFrame, trigger: Trigger) -> StreamingQuery:
+        writer = monitor_view(scored).writeStream
         if self.monitor == CONSOLE:
-            writer = writer.format("console").options(truncate=False, numRows=_ALL_ROWS)
+            writer = writer.foreachBatch(_print_rows)
         else:
             writer = writer.format("json").option("path", self.monitor)
         return triggers.start(writer, f"{self.checkpoints}/monitor", trigger)
 
 
-def _decode_and_stamp(lines: DataFrame) -> DataFrame:
-    """Lines bring no ingest time, and without one the dashboard could not tell the newest."""
-    return decode_lines(lines).withColumn("timestamp", epoch_seconds(F.current_timestamp()))
+def _print_rows(batch: DataFrame, _batch_id: int) -> None:
+    """Print every row as a line of JSON, fetching only a few thousand at a time."""
+    parts = max(math.ceil(batch.count() / _PRINTED_AT_ONCE), 1)
+    for (line,) in batch.select(encode_object(*batch.columns)).repartition(parts).toLocalIterator():
+        print(line)
 
 
-def _start_all(outputs: Sequence[_Output], trigger: Trigger) -> list[StreamingQuery]:
-    """Start all outputs or none: if one cannot start, those before it are stopped again."""
+def _start_all(starts: Sequence[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start all queries or none: if one cannot start, those before it are stopped again."""
     queries = []
     with ExitStack() as on_failure:
-        for start in outputs:
-            queries.append(start(trigger))
+        for start in starts:
+            queries.append(start())
             on_failure.callback(queries[-1].stop)
         on_failure.pop_all()
     return queries

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse import schemas
 from postpulse.models.classifier import load_classifier, predict_labels
 from postpulse.operators.lexicon_edits import score_as_of
-from postpulse.operators.scoring import Lexicon, score
 from postpulse.sources.scored import append_to_table, read_stored
 from postpulse.sources.triggers import EVERY_MINUTE, Trigger
 from postpulse.streaming.live import LiveJob, PublishingJob
@@ -44,16 +43,15 @@ class ScoresUnderEdits(PublishingJob):
 
 
 class ModelLabels(LiveJob):
-    """Stores a saved classifier's label next to the lexicon's for every message."""
+    """Stores a saved classifier's label next to the lexicon's for every scored message."""
 
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, model_path: str):
+    def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
-        self._lexicon = lexicon
         self._model_path = model_path
         self._labels = f"{self.folder}/labels"
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        labeled = predict_labels(score(stream, self._lexicon), load_classifier(self._model_path))
+        labeled = predict_labels(stream, load_classifier(self._model_path))
         rows = labeled.select(schemas.column_names(_LABELED))
         return append_to_table(rows, self._labels, self.checkpoint, trigger)
 

@@ -1,16 +1,19 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.session import ARRIVAL_DISORDER, session_settings
 from postpulse.sources import triggers
-from postpulse.sources.triggers import DRAIN, EVERY_MINUTE, Trigger
+from postpulse.sources.triggers import AT_ONCE, DRAIN, EVERY_MINUTE, Trigger, await_all, running
 from postpulse.sources.versions import SnapshotTable, VersionedTable
+from postpulse.streaming.intake import AS_THEY_ARE, CatchUp, RowStep
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SHORTEST_PAUSE = 0.5
 
 
 def with_arrival_watermark(messages: DataFrame) -> DataFrame:
@@ -23,8 +26,13 @@ class LiveJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together in one folder.
 
     Starting it again on the same folder resumes it. ``read`` works at any time, from any session.
+    A job that ``minds_order`` needs its batches in the order of arrival, and one that ``forgets``
+    also has a point in time behind which it cannot count a message any more.
     """
 
+    minds_order = False
+    forgets = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -32,15 +40,35 @@ class LiveJob(ABC):
 
     @abstractmethod
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume the job."""
+        """Start or resume the job on a stream that is in order already, such as a replay."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """What the job has published so far."""
 
+    def follow(
+        self, stream: DataFrame, trigger: Trigger = EVERY_MINUTE, step: RowStep = AS_THEY_ARE
+    ) -> None:
+        """Run the job on a stream, after a step, until it is drained, is stopped or fails.
+
+        The stream's partitions may lag behind each other by any amount. Should a message reach a
+        job that forgets too late all the same, it is kept in the job's table ``late``.
+        """
+        if not (self.minds_order or self.forgets or step.needs_batches):
+            await_all([self.start(step.apply(stream), trigger)])
+            return
+        patience = ARRIVAL_DISORDER.of(self.spark) if self.forgets else None
+        intake = CatchUp(stream, step, self.folder, patience)
+        intake.advance()
+        query = self.start(intake.stream(), DRAIN if trigger == DRAIN else AT_ONCE)
+        with running([query]):
+            while not query.awaitTermination(max(trigger.seconds or 0, _SHORTEST_PAUSE)):
+                if trigger != DRAIN:
+                    intake.advance()
+
     def drain(self, stream: DataFrame) -> None:
         """Process what has arrived, then stop."""
-        self.start(stream, DRAIN).awaitTermination()
+        self.follow(stream, DRAIN)
 
 
 class PublishingJob(LiveJob):
@@ -74,7 +102,9 @@ class PublishingJob(LiveJob):
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema)
 
 
-def commit_stateful(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+def commit_stateful(
+    write: Callable[[DataFrame, int], bool], rows: DataFrame, batch_id: int
+) -> None:
     """Commit rows that come out of a stateful operator, which must run even for a replay."""
-    if not table.write(rows, batch_id):
+    if not write(rows, batch_id):
         rows.write.save(format="noop", mode="append")

@@ -4,62 +4,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.clock import HOUR, seconds_between
-from postpulse.streaming.live import PublishingJob, commit_stateful, with_arrival_watermark
+from postpulse.functions.clock import HOUR, MICROS_PER_SECOND, period_number
+from postpulse.operators.frames import combine
+from postpulse.operators.joins import lookup
+from postpulse.operators.ordering import top_per_group
+from postpulse.sources.versions import TimedTable
+from postpulse.sources.workspace import cached
+from postpulse.streaming.live import PublishingJob
 
+_ARRIVAL_ORDER = ("broker_time", *schemas.POSITION_COLUMNS)
 
-def drop_repeats(stream: DataFrame, memory: int = HOUR) -> DataFrame:
-    """Drop each message whose id last came at most ``memory`` seconds earlier. Use update mode.
+
+class RepeatFilter:
+    """Drops each message whose id last came at most ``memory`` seconds earlier.
 
     Every repeat renews the memory, which ``dropDuplicatesWithinWatermark`` does not do. So time is
-    cut into periods as long as the memory. Only an id's first message in a period can pass, and
-    it does unless the id's last message of the period before is too close. A sliding window over
-    two periods sees both as plain aggregates, which Spark reduces before the shuffle however hot an
-    id is, and evicts by watermark. A message is emitted at once, by the batch that brought it.
-    Messages without an id all pass.
+    cut into periods as long as the memory. Only an id's first message in a period can pass, and it
+    is picked before the shuffle however hot the id is. All that a batch leaves behind is each id's
+    first and last time per period, and later batches read that only while it is within reach.
+
+    Messages without an id all pass. A message that turns up after a later one of its id has been
+    judged, and lies within the memory of it, counts as the repeat, so the two never both pass.
     """
-    batch_time = F.current_timestamp()
-    arrival = F.struct(
-        batch_time.alias("batch_time"),
-        "broker_time",
-        *schemas.POSITION_COLUMNS,
-        F.struct("*").alias("message"),
-    )
-    own_group = F.when(F.isnull("id"), F.struct(*schemas.POSITION_COLUMNS)).alias("own_group")
-    arrivals = stream.select("id", own_group, "broker_time", arrival.alias("arrival"))
-
-    two_periods = F.window("broker_time", f"{2 * memory} seconds", f"{memory} seconds")
-    in_later_period = seconds_between("periods.start", "broker_time") >= memory
-    silence = seconds_between("last_before", "first.broker_time")
-    return (
-        with_arrival_watermark(arrivals)
-        .withColumn("periods", two_periods)
-        .groupBy("id", "own_group", "periods")
-        .agg(
-            F.min(F.when(in_later_period, F.col("arrival"))).alias("first"),
-            F.max(F.when(~in_later_period, F.col("broker_time"))).alias("last_before"),
+
+    def __init__(self, spark: SparkSession, folder: str, memory: int = HOUR):
+        self._memory = memory
+        self.seen = TimedTable(spark, f"{folder}/seen", "id STRING, first BIGINT, last BIGINT")
+
+    def passing(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The messages of a batch that pass, the same ones on a retry. Cache the batch first."""
+        arrival, reach = F.unix_micros("broker_time"), self._memory * MICROS_PER_SECOND
+        ends = F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        first, last = batch.agg(*ends).first()
+        if first is None:
+            return batch
+        period = period_number("broker_time", self._memory)
+        named = batch.where("id IS NOT NULL").withColumn("period", period)
+        self.seen.append(named.groupBy("id", "period").agg(*ends), batch_id, last)
+
+        own = self.seen.snapshot(batch_id)
+        shadows = own.withColumn("first", F.col("first") + 1)
+        if self.seen.clock(batch_id - 1) >= first - reach:
+            recent = self.remembered(first, batch_id - 1)
+            earlier = lookup(recent, own.select("id"), ["id"], "left_semi")
+            shadows = combine(shadows, earlier.withColumn("first", F.col("first") - reach))
+        in_shadow = arrival.between(F.col("first"), F.col("last") + reach)
+        unrepeated = top_per_group(named, ["id", "period"], _ARRIVAL_ORDER, 1).join(
+            shadows.withColumnRenamed("id", "seen_id"),
+            (F.col("id") == F.col("seen_id")) & in_shadow,
+            "left_anti",
         )
-        .where(F.col("first.batch_time") == batch_time)
-        .where(silence.isNull() | (silence > memory))
-        .select("first.message.*")
-    )
+        return batch.where("id IS NULL").union(unrepeated.select(batch.columns))
+
+    def remembered(self, time: int, up_to: int) -> DataFrame:
+        """What the batches up to one have seen that can still cause a drop from a time on."""
+        oldest = time - self._memory * MICROS_PER_SECOND
+        return self.seen.since(oldest, up_to).where(F.col("last") >= oldest)
 
 
 class UniqueMessages(PublishingJob):
-    """Appends each message that passes ``drop_repeats`` to a table, exactly once."""
+    """Appends each message that passes the ``RepeatFilter`` to a table, exactly once."""
 
-    output_mode = "update"
+    minds_order = True
 
     def __init__(self, spark: SparkSession, folder: str, memory: int = HOUR):
         super().__init__(spark, folder)
-        self._memory = memory
+        self.repeats = RepeatFilter(spark, self.folder, memory)
         self._messages = self.table("messages", f"{schemas.ARRIVAL}, {schemas.POST}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_repeats(stream, self._memory)
-
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        commit_stateful(self._messages, batch, batch_id)
+        with cached(batch):
+            self._messages.write(self.repeats.passing(batch, batch_id), batch_id)
 
     def read(self) -> DataFrame:
         return self._messages.appended()

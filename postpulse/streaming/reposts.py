@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.clock import HOUR, MICROS_PER_SECOND
 from postpulse.functions.entities import is_repost, repost_form
-from postpulse.functions.expressions import div, or_zero
+from postpulse.functions.expressions import div
 from postpulse.operators.frames import combine
 from postpulse.operators.joins import fits_broadcast, lookup, tiled_join
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.session import ARRIVAL_DISORDER, ROWS_PER_JOIN_TASK
+from postpulse.session import ROWS_PER_JOIN_TASK
+from postpulse.sources.versions import TimedTable
 from postpulse.sources.workspace import cached
 from postpulse.streaming.live import PublishingJob
 
@@ -21,9 +22,10 @@ _SLOTS_PER_HORIZON = 360
 class RepostMatches(PublishingJob):
     """Matches each fetched repost with the originals fetched up to ``horizon`` seconds before it.
 
-    A repost carries no id of its original, only its text. So every post is remembered, for as long
-    as the horizon, under a digest of the text that a repost of it would have. A join of two streams
-    would do that too, but it would pair every fetch of a much-fetched post with every other.
+    A repost carries no id of its original, only its text. So every fetch is noted once, under a
+    digest of the text that a repost of it would have. A batch reads the notes within the horizon
+    of its own fetches, and of those only the digests that it has itself, so batches may come in
+    any order. A join of two streams would pair every fetch of a much-fetched post with every other.
     ``accounts`` are taken as they are when the job starts.
     """
 
@@ -40,20 +42,27 @@ class RepostMatches(PublishingJob):
         self._usernames = accounts.select("author_id", "username")
         self._few_accounts = fits_broadcast(self._usernames)
         self._horizon = horizon * MICROS_PER_SECOND
-        self._recent = self.snapshots("recent", _SIGHTING)
+        self._noted = TimedTable(spark, f"{self.folder}/sightings", _SIGHTING)
         self._matches = self.table("matches", _MATCH)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(combine(self._sightings(batch), self._recent.snapshot(batch_id - 1))) as known:
-            rows, clock = known.agg(F.count("*"), or_zero(F.max("seen"))).first()
-            join = tiled_join if rows > ROWS_PER_JOIN_TASK.of(self.spark) else _plain_join
+        fetched = F.unix_micros("fetched_at")
+        first, last = batch.agg(F.min(fetched), F.max(fetched)).first()
+        if first is None:
+            return
+        self._noted.append(self._sightings(batch), batch_id, last)
+        known = self._noted.snapshot(batch_id)
+        if self._noted.clock(batch_id - 1) >= first - self._horizon:
+            reach = F.when(F.col("is_original"), self._horizon).otherwise(0)
+            earlier = self._noted.since(first - self._horizon, batch_id - 1)
+            near = earlier.where((F.col("seen") + reach).between(first, last + self._horizon))
+            forms = known.select("form").distinct()
+            known = combine(known, lookup(near, forms, ["form"], "left_semi"))
+        with cached(known):
+            join = tiled_join if known.count() > ROWS_PER_JOIN_TASK.of(self.spark) else _plain_join
             pairs = join(self._reposts(known), self._originals(known), ["form", "period"])
             self._matches.write(self._within_horizon(pairs), batch_id)
 
-            useful_until = F.col("seen") + F.when(F.col("is_original"), self._horizon).otherwise(0)
-            settled = clock - ARRIVAL_DISORDER.of(self.spark) * MICROS_PER_SECOND
-            self._recent.write(known.where(useful_until >= settled), batch_id)
-
     def read(self) -> DataFrame:
         """Each pair found so far, with the shortest delay between fetches of the two."""
         return _shortest(self._matches.appended())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from postpulse import schemas
 from postpulse.functions import aggregates as agg
@@ -18,7 +19,7 @@ _SESSION = f"""
     author_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, messages BIGINT,
     {schemas.LABEL_COUNTS}"""
 # Each aggregate of a session keeps exactly its own value as state, in the order of declaration.
-_STATE = f"STRUCT<span STRUCT<start TIMESTAMP, end TIMESTAMP>, {_SESSION}, polarity_sum DOUBLE>"
+_STATE = f"span STRUCT<start TIMESTAMP, end TIMESTAMP>, {_SESSION}, polarity_sum DOUBLE"
 
 
 class AuthorSessions(LiveJob):
@@ -28,6 +29,8 @@ class AuthorSessions(LiveJob):
     each task first, so an author who never pauses sends one row per task through the shuffle.
     """
 
+    forgets = True
+
     def __init__(self, spark: SparkSession, folder: str, gap: str = "30 minutes"):
         super().__init__(spark, folder)
         self._gap = gap
@@ -52,19 +55,31 @@ class AuthorSessions(LiveJob):
     def read(self) -> DataFrame:
         """All sessions so far: the finished ones and, from the job's state, the open ones.
 
-        While a batch is being committed, a session that it finishes can show up as both.
+        The table is committed before the state, so for a moment, or after a crash, the state can
+        still hold a session that has finished. The finished one counts.
         """
         if not Folder(self.spark, self.checkpoint).find("commits/[0-9]*"):
             return self.read_finished()
         state = self.spark.read.format("statestore").load(self.checkpoint)
-        still_open = state.select(F.col("value").cast(_STATE).alias("session")).select("session.*")
-        return self.read_finished().unionByName(_report(still_open))
+        found, expected = state.schema["value"].dataType, StructType.fromDDL(_STATE)
+        if _field_types(found) != _field_types(expected):
+            raise RuntimeError(f"unknown layout of the session state: {found.simpleString()}")
+        sessions = state.select(F.col("value").cast(expected).alias("session")).select("session.*")
+        still_open, finished = _report(sessions), self.read_finished()
+        has_finished = (still_open.author_id == finished.author_id) & (
+            still_open.session_start.between(finished.session_start, finished.session_end)
+        )
+        return finished.unionByName(still_open.join(finished, has_finished, "left_anti"))
 
     def read_finished(self) -> DataFrame:
         """The sessions that can no longer grow."""
         return read_stored(self.spark, self._finished, f"{_SESSION}, avg_polarity DOUBLE")
 
 
+def _field_types(struct: StructType) -> list[str]:
+    return [field.dataType.simpleString() for field in struct]
+
+
 def _report(sessions: DataFrame) -> DataFrame:
     mean = (F.col("polarity_sum") / F.col("messages")).alias("avg_polarity")
     return sessions.select(*schemas.column_names(_SESSION), mean)

@@ -31,7 +31,7 @@ class RunningStatistics(PublishingJob):
         return label_statistics(stream)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        commit_stateful(self._statistics, batch, batch_id)
+        commit_stateful(self._statistics.write, batch, batch_id)
         if self._echo:
             self._statistics.snapshot(batch_id).show(truncate=False)
 

@@ -1,93 +1,128 @@
 """Runs of negative posts by one author."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import aggregates as agg
+from postpulse.functions.clock import MICROS_PER_SECOND
 from postpulse.functions.labels import NEGATIVE
 from postpulse.operators.frames import combine
+from postpulse.operators.joins import lookup
 from postpulse.operators.ordering import descending, in_ranges, with_preceding
 from postpulse.operators.scoring import Lexicon, score
-from postpulse.sources.versions import KeyedTable
-from postpulse.sources.workspace import cached
-from postpulse.streaming.live import PublishingJob, commit_stateful
-from postpulse.streaming.repeats import drop_repeats
+from postpulse.session import ARRIVAL_DISORDER
+from postpulse.sources.versions import NO_VERSION, KeyedTable, TimedTable
+from postpulse.sources.workspace import cached, checkpoint
+from postpulse.streaming.live import PublishingJob
+from postpulse.streaming.repeats import RepeatFilter
 
 _RUN = f"""
-    {schemas.POSITION}, author_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, posts BIGINT"""
-_STREAK = f"{_RUN}, avg_polarity DOUBLE"
+    {schemas.POSITION}, author_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, posts BIGINT,
+    polarity_sum DOUBLE"""
 _ARRIVAL_ORDER = ("started_at", *schemas.POSITION_COLUMNS)
+_BATCHES_PER_FULL_VERSION = 240
 
 
 class NegativeStreaks(PublishingJob):
     """Publishes each run of Negative messages once it is long enough, and again as it grows.
 
-    A run ends only when its author posts something else, so each author's open run is carried from
-    batch to batch as a single row. Runs are found with windows and aggregates rather than per-key
-    state functions, which would feed all messages of a busy author through one task.
+    A run ends only when its author posts something else, so each author's open run is kept as a
+    single row. A batch takes up the open runs of its own authors and writes only what changes.
+    Runs are found with windows and aggregates rather than per-key state functions, which would
+    feed all messages of a busy author through one task.
+
+    The newest minutes, for as long as brokers' clocks may disagree, are not yet folded into the
+    open runs but kept message by message. A message that belongs between them still finds its
+    place, and a streak that turns out to have been interrupted is withdrawn.
     """
 
-    output_mode = "update"
+    forgets = True
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, least_posts: int = 3):
         super().__init__(spark, folder)
         self._lexicon = lexicon
         self._least_posts = least_posts
-        self._runs = self.snapshots(
-            "runs", f"{_RUN}, polarity_sum DOUBLE, has_grown BOOLEAN, is_open BOOLEAN"
-        )
-        self._streaks = KeyedTable(
-            spark, f"{self.folder}/streaks", _STREAK, schemas.POSITION_COLUMNS, full_every=1_440
-        )
+        self._repeats = RepeatFilter(spark, self.folder)
+        self._pieces = TimedTable(spark, f"{self.folder}/pieces", _RUN)
+        self.open_runs = self._runs_by("open", ["author_id"])
+        self._streaks = self._runs_by("streaks", schemas.POSITION_COLUMNS)
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            pieces = self._as_pieces(self._repeats.passing(batch, batch_id))
+            self._pieces.append(pieces, batch_id, self._repeats.seen.clock(batch_id))
+        placed = _with_later_breaks(self._pieces_in_play(batch_id), self._is_settled(batch_id))
+
+        # What was known before is struck out, as a run of no posts, unless it has a successor.
+        struck = placed.where("is_old").withColumn("posts", F.lit(0))
+        streaks = _join_pieces(placed, "later_breaks").where(F.col("posts") >= self._least_posts)
+        self._streaks.update(_longest(schemas.POSITION_COLUMNS, streaks, struck), batch_id)
+        still_open = _join_pieces(placed.where("is_settled AND later_settled_breaks = 0"))
+        self.open_runs.update(_longest(["author_id"], still_open, struck), batch_id)
+
+    def read(self) -> DataFrame:
+        mean = F.col("polarity_sum") / F.col("posts")
+        return self._streaks.current().withColumn("avg_polarity", mean).drop("polarity_sum")
+
+    def _runs_by(self, name: str, keys: list[str]) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, _RUN, keys, _BATCHES_PER_FULL_VERSION, "posts > 0")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def _as_pieces(self, messages: DataFrame) -> DataFrame:
         """Turn each message into a piece of a run or, with 0 posts, into a break between runs."""
-        return score(drop_repeats(stream).where("author_id IS NOT NULL"), self._lexicon).select(
+        return score(messages.where("author_id IS NOT NULL"), self._lexicon).select(
             *schemas.POSITION_COLUMNS,
             "author_id",
             F.col("broker_time").alias("started_at"),
             F.col("broker_time").alias("ended_at"),
             (F.col("sentiment") == NEGATIVE).cast("long").alias("posts"),
             F.col("polarity").alias("polarity_sum"),
-            F.lit(True).alias("is_new"),
         )
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        is_news = F.col("has_grown") & (F.col("posts") >= self._least_posts)
-        carried = self._runs.snapshot(batch_id - 1).where("is_open").drop("is_open", "has_grown")
-        order = ["author_id", *descending(_ARRIVAL_ORDER)]
-        with cached(batch), cached(in_ranges(combine(batch, carried), order)) as pieces:
-            runs = _join_pieces(pieces).where(F.col("is_open") | is_news)
-            commit_stateful(self._runs, runs, batch_id)
-        news = self._runs.snapshot(batch_id).where(is_news)
-        mean = F.col("polarity_sum") / F.col("posts")
-        self._streaks.write(news.withColumn("avg_polarity", mean), batch_id)
+    def _horizon(self, batch_id: int) -> int:
+        return self._pieces.clock(batch_id) - ARRIVAL_DISORDER.of(self.spark) * MICROS_PER_SECOND
 
-    def read(self) -> DataFrame:
-        return self._streaks.current()
+    def _is_settled(self, batch_id: int) -> Column:
+        return F.unix_micros("started_at") < self._horizon(batch_id)
 
+    def _pieces_in_play(self, batch_id: int) -> DataFrame:
+        """A batch's pieces, with what is open for its authors and for those whose pieces settle."""
+        arrived, before = self._pieces.snapshot(batch_id), batch_id - 1
+        recent = self._pieces.since(self._horizon(before), before).where(~self._is_settled(before))
+        known = combine(self.open_runs.history(before), recent)
+        if self._pieces.newest(before) != NO_VERSION:
+            authors = combine(arrived, recent.where(self._is_settled(batch_id))).select("author_id")
+            known = lookup(known, authors.distinct(), ["author_id"], "left_semi")
+        open_runs = self.open_runs.resolve(known.where("version IS NOT NULL"))
+        old = combine(open_runs, known.where("version IS NULL")).withColumn("is_old", F.lit(True))
+        return combine(arrived, old)
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge the pieces that no break separates.
 
-    Those are the ones followed by equally many breaks, and a run that none follows is still open.
-    """
+def _longest(keys: list[str], *runs: DataFrame) -> DataFrame:
+    longest = F.max_by(F.struct(*schemas.column_names(_RUN)), "posts").alias("run")
+    return combine(*runs).groupBy(keys).agg(longest).select("run.*")
+
+
+def _with_later_breaks(pieces: DataFrame, is_settled: Column) -> DataFrame:
+    """The Negative pieces, each with the breaks that follow it: all, and the settled ones."""
+    order, is_break = descending(_ARRIVAL_ORDER), F.col("posts") == 0
+    breaks = {"later_breaks": is_break, "later_settled_breaks": is_break & F.col("is_settled")}
     placed = with_preceding(
-        pieces,
+        checkpoint(in_ranges(pieces.withColumn("is_settled", is_settled), ["author_id", *order])),
         keys=["author_id"],
-        order=descending(_ARRIVAL_ORDER),
+        order=order,
         chunk="range_no",
-        sums={"later_breaks": (F.col("posts") == 0).cast("int")},
+        sums={name: counts.cast("int") for name, counts in breaks.items()},
     )
-    return (
-        placed.where("posts > 0")
-        .groupBy("author_id", "later_breaks")
-        .agg(
-            F.min(F.struct(*_ARRIVAL_ORDER)).alias("first"),
-            F.max("ended_at").alias("ended_at"),
-            *agg.sums("posts", "polarity_sum"),
-            (F.count("is_new") > 0).alias("has_grown"),
-        )
-        .select("*", "first.*", (F.col("later_breaks") == 0).alias("is_open"))
+    return checkpoint(placed.where(~is_break))
+
+
+def _join_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Merge an author's pieces. Those that equally many breaks follow belong to the same run."""
+    runs = pieces.groupBy("author_id", *keys).agg(
+        F.min(F.struct(*_ARRIVAL_ORDER)).alias("first"),
+        F.max("ended_at").alias("ended_at"),
+        *agg.sums("posts", "polarity_sum"),
     )
+    return runs.select("*", "first.*")

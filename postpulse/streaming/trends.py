@@ -32,6 +32,7 @@ class LiveTrend(PublishingJob):
     """
 
     output_mode = "update"
+    forgets = True
 
     def __init__(
         self,
@@ -65,7 +66,7 @@ class LiveTrend(PublishingJob):
         return sentiment_trend(timely, self._duration, self._slide, self._keys)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        commit_stateful(self._trend, batch, batch_id)
+        commit_stateful(self._trend.update, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._trend.current()
@@ -79,6 +80,7 @@ class HashtagLeaders(PublishingJob):
     """
 
     output_mode = "update"
+    forgets = True
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = 10):
         super().__init__(spark, folder)
@@ -102,7 +104,7 @@ class HashtagLeaders(PublishingJob):
             .agg(*(F.max(name).alias(name) for name in ("posts", *COUNT_COLUMNS)))
         )
         board = top_per_group(contenders, ["day"], [F.desc("posts"), "hashtag"], self._limit)
-        commit_stateful(self._board, board, batch_id)
+        commit_stateful(self._board.write, board, batch_id)
 
     def read(self) -> DataFrame:
         return self._board.snapshot()

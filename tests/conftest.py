@@ -63,8 +63,8 @@ def lexicon(spark: SparkSession) -> Lexicon:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the sample data in three sizes."""
-    return os.environ["TEST_DATA_DIR"]
+    """The folder that holds the sample data in three sizes. Without it, such tests are skipped."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

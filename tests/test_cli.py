@@ -1,13 +1,16 @@
 """The command line, from fetched posts to the dashboard's JSON."""
 
 import json
+from statistics import fmean
 
 import pytest
 
 from postpulse import schemas
 from postpulse.cli import build_parser, main
+from postpulse.functions.labels import LABELS
 from postpulse.plans.catalog import JOBS
-from tests.support import WORDS, Inbox, assert_rows, at, message, write_tables
+from postpulse.sources.scored import write_scored
+from tests.support import WORDS, Inbox, assert_rows, at, frame, in_order, message, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +46,43 @@ def test_posts_travel_from_the_search_to_the_dashboard(tmp_path, capsys, kind):
     assert [(post["text"], post["timestamp"]) for post in feed] == [("Excellent #ai", "None")]
 
 
+def test_shares_and_trend_come_from_any_consumed_folder(spark, tmp_path, capsys):
+    posts = [(str(at(5)), 0.5, 1), (str(at(59)), 1, 2), (str(at(60)), -0.5, 3), (None, 0, 4)]
+    schema = "created_at STRING, polarity DOUBLE, timestamp DOUBLE"
+    write_scored(frame(spark, schema, posts), f"{tmp_path}/table")
+    for table in ("table", "missing"):
+        run(f"dashboard shares --table {tmp_path}/{table}")
+        run(f"dashboard trend --table {tmp_path}/{table}")
+
+    answers = map(json.loads, capsys.readouterr().out.splitlines())
+    shares, trend, no_shares, no_trend = ([(*row.values(),) for row in rows] for rows in answers)
+    assert shares == [("Positive", 2, 0.75, 50), ("Neutral", 1, 0, 25), ("Negative", 1, -0.5, 25)]
+    assert [row for row in trend if row[2]] == [
+        ("2025-03-03 00:00:00+00:00", "Positive", 2, 0.75, 100),
+        ("2025-03-03 01:00:00+00:00", "Negative", 1, -0.5, 100),
+    ]
+    assert len(trend) == 6
+    assert ([row[1:] for row in no_shares], no_trend) == (3 * [(0, None, 0)], [])
+
+
+def test_a_learned_lexicon_labels_held_out_posts(spark, large_dir, tmp_path):
+    judged = in_order(spark.read.parquet(f"{large_dir}/labeled_posts.parquet"))
+    held_out = {str(row[0]): row for row in judged[::5] if row[3] in LABELS}
+    taught = [row for row in judged if str(row[0]) not in held_out]
+    inbox = Inbox(tmp_path / "topic", schemas.MESSAGE)
+    inbox.add(*(message(0, at(), id=post_id, text=row[1]) for post_id, row in held_out.items()))
+
+    data_dir = write_tables(tmp_path / "data", labeled_posts=taught)
+    run(f"run learn_word_polarity --data {data_dir} --folder {tmp_path}/learned")
+    run(
+        f"consume --source topic-folder --address {inbox.path} --start oldest --drain --lexicon"
+        f" {tmp_path}/learned --table {tmp_path}/table --checkpoints {tmp_path}/checkpoints"
+    )
+    labels = in_order(spark.read.parquet(f"{tmp_path}/table").select("id", "sentiment"))
+    for label in LABELS:
+        assert fmean(given == label for own, given in labels if held_out[own][3] == label) >= 0.5
+
+
 def test_a_following_producer_publishes_each_file_once(spark, tmp_path):
     inbox = Inbox(tmp_path / "fetched", schemas.SEARCH_RESULT)
     for post in (fetch(1, "tea", "de"), fetch(2, "more tea", None)):
@@ -87,7 +127,7 @@ def test_the_consumer_writes_every_minute_from_the_newest_message_by_default():
 
 
 def test_an_outside_scorer_is_named_by_module_and_function():
-    name = "postpulse.sources.starter_lexicon:strongest_word_scorer"
+    name = "postpulse.sources.english:strongest_word_scorer"
     command = f"consume --table t --checkpoints c --scorer {name}"
     assert build_parser().parse_args(command.split()).scorer()("an awful day") == (-1.0, 0.9)
 
@@ -99,6 +139,8 @@ def test_an_outside_scorer_is_named_by_module_and_function():
         "consume --table t --checkpoints c --source pigeon",
         "run no_such_job --data x",
         "run sentiment_stats --data x --folder y",
+        "run compact_archive --data x --cutoff 2025-01-01",
+        "dashboard trend --live x",
     ],
 )
 def test_unknown_modes_are_rejected(command):

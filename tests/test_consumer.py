@@ -14,7 +14,7 @@ from postpulse.plans import ingest
 from postpulse.reports.dashboard import feed
 from postpulse.sources.scored import write_scored
 from postpulse.sources.transport import LINE_LOG, TOPIC_FOLDER, Source
-from postpulse.sources.triggers import AT_ONCE, DRAIN, running
+from postpulse.sources.triggers import AT_ONCE, DRAIN, Trigger, running
 from postpulse.streaming.consumer import CONSOLE, Consumer
 from postpulse.streaming.statistics import RunningStatistics
 from tests.support import Inbox, assert_rows, at, lose_last_commit, message, values_of
@@ -42,8 +42,8 @@ def test_all_outputs_get_each_message_once_despite_a_crash(inbox, source, new_co
     consumer = new_consumer(statistics=f"{tmp_path}/statistics", monitor=f"{tmp_path}/monitor")
     inbox.add(message(0, at(), text="good"), message(1, at()))
     consumer.run(source, DRAIN)
-    for checkpoint in ("checkpoints/table", "checkpoints/monitor", "statistics/checkpoint"):
-        lose_last_commit(f"{tmp_path}/{checkpoint}")
+    for checkpoint in ("journal/checkpoint", "table", "monitor", "../statistics/checkpoint"):
+        lose_last_commit(f"{tmp_path}/checkpoints/{checkpoint}")
     inbox.add(message(2, at(), text="great"), message(3, at(), text="good"))
     consumer.run(source, DRAIN)
 
@@ -73,8 +73,8 @@ def test_an_outside_scorer_can_take_the_place_of_the_lexicon(inbox, source, new_
 
 def test_later_lines_come_first_in_the_feed(spark, new_consumer, tmp_path):
     consumer, lines = new_consumer(), Inbox(tmp_path / "lines", schemas.RECEIVED_LINE)
-    for text in ("older", "newer"):
-        lines.add((at(), json.dumps({"text": text})))
+    for minute, text in enumerate(["older", "newer"]):
+        lines.add((at(minute), json.dumps({"text": text})))
         consumer.run(Source(LINE_LOG, lines.path, start="oldest"), DRAIN)
     assert values_of(feed(consumer.read_table()), "text") == ["newer", "older"]
 
@@ -83,7 +83,7 @@ def test_only_what_the_stream_committed_belongs_to_the_table(inbox, source, new_
     consumer = new_consumer()
     inbox.add(message(0, at(), text="good"))
     consumer.run(source, DRAIN)
-    shutil.copy(next(Path(consumer.table).glob("*.parquet")), f"{consumer.table}/stray.parquet")
+    shutil.copy(next(Path(consumer.table).rglob("*.parquet")), f"{consumer.table}/stray.parquet")
     assert consumer.read_table().count() == 1
     with pytest.raises(ValueError, match="belongs to a stream"):
         write_scored(consumer.read_table(), consumer.table)
@@ -96,9 +96,30 @@ def test_the_console_gets_posts_and_statistics(spark, inbox, new_consumer, tmp_p
         inbox.add(*(message(n, at(), text="good") for n in range(30)))
         for query in queries:
             query.processAllAvailable()
-    assert "Console" in queries[-1].lastProgress.sink.description
-    assert sum(progress.numInputRows for progress in queries[-1].recentProgress) == 30
-    assert "|Positive |30" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    row = '{"text":"good","polarity":0.5,"subjectivity":0.5,"sentiment":"Positive"}'
+    assert printed.count(row) == 30
+    assert "|Positive |30" in printed
+
+
+def test_monitor_and_statistics_do_not_wait_for_the_table(spark, inbox, new_consumer, tmp_path):
+    consumer = new_consumer(statistics=f"{tmp_path}/statistics", monitor=f"{tmp_path}/monitor")
+    *live, table = consumer.start(decode_messages(inbox.stream(spark)), Trigger(10**9))
+    with running([*live, table]):
+        while table.status["message"] != "Waiting for next trigger":
+            assert not table.awaitTermination(0.1)
+        inbox.add(message(0, at(), text="good"))
+        for query in live:
+            query.processAllAvailable()
+        outputs = consumer.read_monitor(), consumer.read_statistics(), consumer.read_table()
+        assert [rows.count() for rows in outputs] == [1, 1, 0]
+
+
+def test_outputs_cannot_be_added_behind_a_table_that_reads_the_source(inbox, source, new_consumer):
+    inbox.add(message(0, at(), text="good"))
+    new_consumer().run(source, DRAIN)
+    with pytest.raises(ValueError, match="without a journal"):
+        new_consumer(monitor=CONSOLE).run(source, DRAIN)
 
 
 def test_one_failing_output_stops_all(spark, inbox, source, new_consumer, tmp_path, monkeypatch):

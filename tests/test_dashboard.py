@@ -14,7 +14,7 @@ from postpulse.operators.frames import combine
 from postpulse.plans.dashboard import export_newest_first
 from postpulse.reports import dashboard
 from postpulse.sources.scored import for_analysis, read_recent, read_scored, write_scored
-from tests.support import assert_rows, frame, in_order, values_of
+from tests.support import assert_rows, at, frame, in_order, values_of
 
 
 def stored(spark, rows):
@@ -56,10 +56,21 @@ def test_the_recent_part_reaches_just_far_enough(spark, tmp_path, at_least, ids)
     assert sorted(values_of(read_recent(spark, str(tmp_path), at_least), "id")) == list(ids)
 
 
+def test_the_dashboard_never_opens_old_dates(spark, tmp_path):
+    times = [at(days=day).timestamp() for day in range(9)] + [1e18, -1.0, None, math.nan]
+    write_scored(frame(spark, "timestamp DOUBLE", zip(times)), str(tmp_path))
+    assert read_recent(spark, str(tmp_path), 12).count() == len(times)
+    for file in tmp_path.glob("ingest_date=2025-03-0[3-7]/*.parquet"):
+        # Made-up damage.
+        file.write_bytes(b"this is no Parquet file")
+    newest = dashboard.StoredDashboard(spark, str(tmp_path)).newest(3)
+    assert values_of(newest, "timestamp") == [1e18, times[8], times[7]]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_an_export_is_ordered_within_and_across_its_files(spark, odd_dir, tmp_path):
     rows = export_newest_first(spark, odd_dir, f"{tmp_path}/export").count()
-    files = sorted(tmp_path.glob("export/*.parquet"))
+    files = sorted(tmp_path.rglob("*.parquet"))
     positions = [place for file in files for place in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, rows + 1))

@@ -1,14 +1,33 @@
 """Every job with an exact result returns what its plain SQL says."""
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from postpulse.plans.catalog import JOBS
-from postpulse.session import REPLAY_ROWS_PER_CORE, session_settings
-from tests.support import assert_matches_sql, physical_plan, plain_sql
+from postpulse.plans.catalog import JOBS, jobs_taking
+from postpulse.plans.live import Follow
+from postpulse.session import INLINE_BYTES, REPLAY_ROWS_PER_CORE, session_settings
+from postpulse.sources.transport import TOPIC_FOLDER, Source
+from postpulse.sources.triggers import DRAIN
+from tests.support import assert_matches_sql, assert_rows, in_order, physical_plan, plain_sql
 
 EXACT_JOBS = [name for name in JOBS if plain_sql(name)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+STREAMS_WITH_WORD_TABLES = """
+    consume_topic_to_table consume_lines consume_topic_three_outputs resume_consumer_after_stop
+    search_to_dashboard lines_to_dashboard topic_to_dashboard_charts stream_running_stats
+    stream_approx_distinct_posts stream_hourly_trend stream_topic_sliding_trend
+    stream_hashtag_leaders stream_negative_alerts stream_author_sessions stream_negative_streaks
+    stream_model_labels""".split()
+
+
+def cases(names, always):
+    """All names, of which the default run takes only some that between them cover every path."""
+    marks = {name: () if name in always.split() else pytest.mark.exhaustive for name in names}
+    assert set(always.split()) <= set(marks)
+    return pytest.mark.parametrize("name", [pytest.param(own, marks=marks[own]) for own in marks])
+
 
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
@@ -32,15 +51,63 @@ def test_on_medium_tables(spark, medium_dir, name):
     check(spark, name, medium_dir)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", JOBS)
+@cases(
+    JOBS,
+    always="""lines_to_dashboard topic_to_dashboard_charts expire_old_posts explain_negative_spikes
+    hashtag_clusters collection_gaps grow_lexicon author_communities mention_influence_rank
+    negative_repost_reach upsert_latest_posts discover_themes approx_topic_audience_overlap
+    stream_negative_alerts stream_negative_streaks stream_repost_matches""",
+)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
-@pytest.mark.exhaustive
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", JOBS)
+@cases(
+    JOBS,
+    always="""explain_negative_spikes hashtag_clusters collection_gaps grow_lexicon
+    negative_repost_reach stream_dedupe_posts stream_repost_matches""",
+)
 def test_with_the_strategies_for_huge_tables(spark, odd_dir, name):
     with session_settings(spark, {REPLAY_ROWS_PER_CORE.key: 30}):
         check(spark, name, odd_dir)
+
+
+@cases(
+    STREAMS_WITH_WORD_TABLES,
+    always="consume_lines stream_topic_sliding_trend stream_negative_alerts stream_model_labels",
+)
+def test_streams_take_word_tables_too_large_for_the_plan(spark, odd_dir, name):
+    expected = None if name in EXACT_JOBS else in_order(JOBS[name](spark, odd_dir))
+    with session_settings(spark, {INLINE_BYTES.key: 0}):
+        if expected is None:
+            check(spark, name, odd_dir)
+        else:
+            assert_rows(JOBS[name](spark, odd_dir), expected)
+
+
+@cases(
+    [name for name in jobs_taking("follow") if name in EXACT_JOBS],
+    always="stream_dedupe_posts stream_author_sessions",
+)
+def test_a_topic_that_is_read_one_partition_at_a_time_loses_nothing(
+    spark, medium_dir, tmp_path, name
+):
+    log = pq.read_table(f"{medium_dir}/topic_messages.parquet")
+    (tmp_path / "topic").mkdir()
+    for number in pc.unique(log["partition_no"]):
+        own = log.filter(pc.equal(log["partition_no"], number))
+        pq.write_table(own, tmp_path / f"topic/{number}.parquet")
+    slowly = {"maxFilesPerTrigger": "1"}
+    source = Source(TOPIC_FOLDER, f"{tmp_path}/topic", start="oldest", options=slowly)
+    result = JOBS[name](spark, medium_dir, Follow(source, f"{tmp_path}/view", DRAIN))
+    assert_matches_sql(result, plain_sql(name), medium_dir)
+
+
+@cases(
+    [name for name in jobs_taking("folder") if not name.startswith(("publish_", "search_"))],
+    always="route_by_topic apply_lexicon_edits expire_old_posts train_sentiment_classifier",
+)
+def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, odd_dir, tmp_path, name):
+    first = in_order(JOBS[name](spark, odd_dir, str(tmp_path)))
+    assert_rows(JOBS[name](spark, odd_dir, str(tmp_path)), first)

@@ -1,20 +1,22 @@
 """The live views at their boundaries. Each is restarted for every batch, and crashes once."""
 
+import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from itertools import count
 
 import pytest
 
 from postpulse import schemas
-from postpulse.functions.clock import DAY
 from postpulse.operators.codec import decode_messages
 from postpulse.operators.scoring import score
 from postpulse.operators.search import TopicRules
 from postpulse.plans import live, live_sql
-from postpulse.session import ARRIVAL_DISORDER, session_settings
 from postpulse.sources.replay import Replay
-from postpulse.sources.triggers import start
+from postpulse.sources.transport import LINE_LOG, Source
+from postpulse.sources.triggers import DRAIN, Trigger, start
 from postpulse.streaming.alerts import NegativeAlerts
 from postpulse.streaming.dashboard import LiveDashboard
 from postpulse.streaming.labeling import ScoresUnderEdits
@@ -48,7 +50,7 @@ class Topic:
         self._stream = score(decode_messages(self._inbox.stream(spark)), lexicon)
 
     def send(self, job, *posts):
-        self._inbox.add(*(message(next(self._offsets), time, **post) for time, post in posts))
+        self._inbox.add(*(message(next(self._offsets), sent, **post) for sent, post in posts))
         job.drain(self._stream)
 
     def send_after_crash(self, job, *posts):
@@ -71,7 +73,9 @@ def state_keys(job, field):
 
 
 def test_a_replay_delivers_a_shuffled_log_in_order(spark, folder):
-    log = frame(spark, "n INT, time TIMESTAMP", [(n, at(n)) for n in (5, 0, 3, 8, 1, 7, 1)])
+    # One row from long ago must not crowd all others into a single delivery.
+    rows = [(n, at(n or -(10**7))) for n in (5, 0, 3, 8, 1, 7, 1)]
+    log = frame(spark, "n INT, time TIMESTAMP", rows)
     replay, batches = Replay(log, "time", least_deliveries=3), []
     writer = replay.stream.writeStream.foreachBatch(
         lambda batch, _: batches.append(sorted(values_of(batch, "n")))
@@ -112,17 +116,53 @@ def test_every_repeat_renews_the_memory_of_its_id(spark, topic, folder):
     topic.send(job, (at(220, microseconds=1), post), (at(900), {"id": 2}))
     topic.send(job, (at(901), {"id": 2}))
     assert sorted(values_of(job.read(), "msg_offset")) == [0, 2, 3, 7, 8]
-    assert state_keys(job, "id") == {"2"}
+    remembered = job.repeats.remembered(int(at(901).timestamp() * 1e6), up_to=9)
+    assert set(values_of(remembered, "id")) == {"2"}
 
 
-def test_a_lagging_partition_counts_within_the_allowed_disorder(spark, topic, folder):
+def test_a_lagging_partition_counts_and_its_repeats_do_not_pass(spark, topic, folder):
     job = UniqueMessages(spark, folder)
-    with session_settings(spark, {ARRIVAL_DISORDER.key: DAY}):
-        for post_id, minute in enumerate([900, 901, 0]):
-            topic.send(job, (at(minute), {"id": post_id}))
+    for post_id, minute in [(0, 900), (1, 901), (2, 61), (2, 59)]:
+        topic.send(job, (at(minute), {"id": post_id}))
     assert sorted(values_of(job.read(), "id")) == ["0", "1", "2"]
 
 
+def test_a_message_behind_the_watermark_is_kept_and_reported(spark, topic, folder, caplog):
+    job, post = HashtagLeaders(spark, folder), {"text": "#tea"}
+    topic.send(job, (at(days=3), post))
+    topic.send(job, (at(-4, days=3), post), (at(), post))
+    assert sorted(values_of(job.read(), "day")) == [date(2025, 3, 5), date(2025, 3, 6)]
+    assert values_of(spark.read.parquet(f"{folder}/late"), "broker_time") == [at()]
+    assert "1 rows came too late" in caplog.text
+
+
+def test_a_following_job_keeps_taking_what_arrives_until_it_is_stopped(spark, tmp_path, folder):
+    inbox, job = Inbox(tmp_path / "topic", schemas.MESSAGE), UniqueMessages(spark, folder)
+    with ThreadPoolExecutor() as threads:
+        following = threads.submit(job.follow, decode_messages(inbox.stream(spark)), Trigger(1))
+        try:
+            for offset in range(2):
+                inbox.add(message(offset, at(offset)))
+                deadline = time.monotonic() + 120
+                while job.read().count() <= offset and not following.done():
+                    assert time.monotonic() < deadline
+                    time.sleep(0.5)
+        finally:
+            while wait([following], 0.2).not_done:
+                for query in spark.streams.active:
+                    query.stop()
+    following.result()
+    assert job.read().count() == 2
+
+
+def test_a_line_feed_can_be_followed_too(spark, tmp_path, folder):
+    lines = Inbox(tmp_path / "lines", schemas.RECEIVED_LINE)
+    lines.add((at(5), json.dumps({"text": "good", "created_at": str(at(1))})), (at(6), "made up"))
+    follow = live.Follow(Source(LINE_LOG, lines.path, start="oldest"), folder, DRAIN)
+    trend = live.stream_hourly_trend(spark, write_tables(tmp_path / "data", lexicon=WORDS), follow)
+    assert_rows(trend, [(at(), at(60), 1, 1, 0, 0, 0.5, 0.5)])
+
+
 def test_an_alert_is_raised_once_and_only_for_a_complete_hour(spark, lexicon, topic, folder):
     def posts(minute, *opinions):
         return [(at(minute), {"text": f"{opinion} tea"}) for opinion in opinions]
@@ -162,6 +202,39 @@ def test_a_session_survives_a_pause_of_exactly_its_gap(spark, topic, folder):
     assert_rows(job.read(), [finished, ("1", after_pause, at(111), 3, 3, 0, 0, 0.5)])
 
 
+def test_a_session_is_listed_once_after_a_crash_between_table_and_state(spark, topic, folder):
+    job = AuthorSessions(spark, folder)
+    topic.send(job, (at(0), {"author_id": 1}), (at(500), {"author_id": 2}))
+    lose_last_commit(job.checkpoint)
+    assert values_of(job.read_finished(), "author_id") == ["1"]
+    assert sorted(values_of(job.read(), "author_id")) == ["1", "2"]
+
+
+def test_a_streak_is_withdrawn_if_a_message_turns_up_inside_it(spark, lexicon, topic, folder):
+    def posts(opinion, *minutes):
+        return [(at(minute), {"author_id": 1, "text": opinion}) for minute in minutes]
+
+    job = NegativeStreaks(spark, folder, lexicon)
+    topic.send(job, *posts("bad", 10, 12, 13))
+    assert values_of(job.read(), "posts") == [3]
+    topic.send(job, *posts("good", 11))
+    assert job.read().isEmpty()
+    topic.send(job, *posts("bad", 500))
+    assert in_order(job.read()) == [(0, 1, "1", at(12), at(500), 3, -0.5)]
+
+
+def test_a_small_batch_after_a_large_one_writes_little_state(spark, lexicon, topic, folder):
+    def post(minute, author):
+        return at(minute), {"id": minute, "author_id": author, "text": "bad"}
+
+    job = NegativeStreaks(spark, folder, lexicon)
+    topic.send(job, *(post(minute, minute) for minute in range(1_000)))
+    topic.send(job, post(1_000, 0))
+    for table in ("seen", "pieces", "open", "streaks"):
+        assert spark.read.parquet(f"{folder}/{table}").where("version = 1").count() <= 3
+    assert job.open_runs.current().count() > 990
+
+
 def test_a_streak_is_published_at_three_posts_and_grows(spark, lexicon, topic, folder):
     def posts(day, *opinions):
         return [(at(days=day), {"author_id": 1, "text": opinion}) for opinion in opinions]
@@ -203,15 +276,20 @@ def test_a_repost_finds_an_original_of_up_to_six_hours_ago(spark, lexicon, tmp_p
     inbox.add((12, 2, repost, at(460)), (13, 2, repost, at(460.1)), (14, 1, "good", at(900)))
     job.drain(inbox.stream(spark))
     assert_rows(job.read(), [(10, 11, "Negative", 2_400.0), (10, 12, "Negative", 21_600.0)])
-    assert values_of(spark.read.parquet(f"{folder}/recent/version=1"), "post_id") == [14]
+
+    inbox.add((15, 2, repost, at(101)))
+    job.drain(inbox.stream(spark))
+    assert_rows(job.read().where("repost_id = 15"), [(10, 15, "Negative", 60.0)])
+    noted = spark.read.parquet(f"{folder}/sightings").where("version = 2")
+    assert values_of(noted, "post_id") == [15]
 
 
 def test_dense_fetches_of_a_post_and_its_reposts_match_as_the_sql_says(spark, tmp_path):
     draw = random.Random(9)
 
     def fetch(post_id, text):
-        time = at(draw.choice([0, 1, 359, 360, 361, 800]), seconds=draw.randrange(60))
-        return {"post_id": post_id, "author_id": 1, "text": text, "fetched_at": time}
+        moment = at(draw.choice([0, 1, 359, 360, 361, 800]), seconds=draw.randrange(60))
+        return {"post_id": post_id, "author_id": 1, "text": text, "fetched_at": moment}
 
     fetched = [fetch(draw.choice([1, 1, 1, 1, 2, 3]), "bad") for _ in range(60)]
     fetched += [fetch(draw.randrange(3, 300), "RT @Ann: bad") for _ in range(400)]

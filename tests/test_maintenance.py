@@ -11,11 +11,22 @@ from postpulse.maintenance.compaction import CompactArchive, CompactionError
 from postpulse.maintenance.current_posts import CurrentPosts
 from postpulse.maintenance.daily_summary import DailySummary
 from postpulse.maintenance.quarantine import ValidatedMessages
-from postpulse.maintenance.topic_folders import read_routes, write_routes
-from postpulse.plans import upkeep
+from postpulse.maintenance.retention import RetainedPosts
+from postpulse.maintenance.topic_folders import ROUTE, read_routes, write_routes
+from postpulse.plans import estimates, ingest, subjects, upkeep
 from postpulse.plans.inputs import Inputs
+from postpulse.sources.files import Folder
 from postpulse.sources.scored import for_analysis
-from tests.support import assert_rows, at, frame, in_order, message, sql_rows, values_of
+from tests.support import (
+    assert_rows,
+    at,
+    frame,
+    in_order,
+    message,
+    sql_rows,
+    values_of,
+    write_tables,
+)
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
@@ -64,13 +75,13 @@ def test_an_older_fetch_never_overwrites_a_newer_one(spark, tmp_path):
         rows = [{"post_id": n, "text": text, "fetched_at": time} for n, text, time in fetches]
         return frame(spark, schemas.SEARCH_RESULT, rows)
 
-    table = CurrentPosts(spark, str(tmp_path))
-    older = load((1, "old", at(0)), (2**60, "other shard", at(0)))
+    table = CurrentPosts(spark, str(tmp_path), compact_every=3)
+    older = load((1, "old", at(0)), (2**60, "other post", at(0)))
     for rows in (load((1, None, at(9))), older, load(), load((2, "new", at(5))), older):
         table.merge(rows)
     assert_rows(
         table.read().select("post_id", "text", "first_fetched_at", "last_fetched_at"),
-        [(1, None, at(0), at(9)), (2, "new", at(5), at(5)), (2**60, "other shard", at(0), at(0))],
+        [(1, None, at(0), at(9)), (2, "new", at(5), at(5)), (2**60, "other post", at(0), at(0))],
     )
 
 
@@ -102,9 +113,68 @@ def test_quarantine_keeps_a_bad_payload_untouched(spark, tmp_path):
 
 def test_any_topic_can_be_read_alone(spark, tmp_path):
     topics = ["", "007", "a/b=c", "Tea", "tea", "東" * 99, "東" * 100]
-    schema = "post_id LONG, topic STRING, matched_terms LONG, first_term_id LONG"
-    routes = [(n, topic, 1, 1) for n, topic in enumerate(topics)]
+    routes = [(n, topic, 1, 1, f"text {n}", at(n), 7, "en") for n, topic in enumerate(topics)]
     path = str(tmp_path / "routes")
-    write_routes(frame(spark, schema, routes), path)
+    write_routes(frame(spark, ROUTE, routes), path)
     for route in routes:
         assert_rows(read_routes(spark, path, route[1]), [route])
+
+
+def test_a_topic_folder_holds_the_texts_of_its_posts(spark, tmp_path):
+    fetched = [(1, "tea", at(), 7, "en", None, at(1)), (1, "more tea", at(), 7, "en", None, at(2))]
+    fetched += [(2, "rain", None, None, None, None, at())]
+    terms = [(5, "drinks", "tea", None), (6, "weather", "rain", None)]
+    data_dir = write_tables(tmp_path / "data", search_results=fetched, tracked_terms=terms)
+    subjects.route_by_topic(spark, data_dir, f"{tmp_path}/routes")
+    [folder] = tmp_path.rglob("folder=topic-drinks")
+    assert_rows(spark.read.parquet(str(folder)), [(1, "drinks", 1, 5, "more tea", at(), 7, "en")])
+
+
+def test_a_small_load_writes_only_its_own_posts(spark, tmp_path):
+    table = CurrentPosts(spark, str(tmp_path))
+    for ids in (range(1_000), [500]):
+        rows = [{"post_id": post_id, "fetched_at": at(len(ids))} for post_id in ids]
+        table.merge(frame(spark, schemas.SEARCH_RESULT, rows))
+    assert (table.snapshot().count(), table.read().count()) == (1, 1_000)
+
+
+def test_a_second_validation_stores_the_new_messages_and_no_others(spark, tmp_path):
+    for size in (2, 5, 5):
+        log = [message(offset, at()) for offset in range(size)]
+        data_dir = write_tables(tmp_path / "data", topic_messages=log)
+        verdicts = ingest.validate_messages(spark, data_dir, f"{tmp_path}/validated")
+        assert sorted(values_of(verdicts, "msg_offset")) == list(range(size))
+
+
+def test_a_later_run_adds_its_day_to_the_stored_sketches(spark, tmp_path):
+    for day, authors in [(0, "ab"), (1, "bc"), (1, "bcd")]:
+        posts = [(None, "#tea", str(at(days=day)), author) for author in authors]
+        data_dir = write_tables(tmp_path / "data", post_archive=posts)
+        weekly = estimates.approx_weekly_hashtag_authors(spark, data_dir, f"{tmp_path}/sketches")
+    assert_rows(weekly, [("tea", MONDAY, 2, 2, 2), ("tea", TUESDAY, 3, 3, 4)])
+
+
+def test_expired_posts_leave_the_files_but_not_the_figures(spark, tmp_path, monkeypatch):
+    stored_at = [at(0).timestamp(), at(10).timestamp(), at(20).timestamp(), at(days=1).timestamp()]
+    rows = [
+        {"id": str(n), "created_at": str(at()), "timestamp": time, "polarity": (n + 1) / 5}
+        for n, time in enumerate([*stored_at, None])
+    ]
+    posts = for_analysis(frame(spark, schemas.ARCHIVED_POST, rows))
+    table = RetainedPosts(spark, str(tmp_path))
+    table.fill(posts)
+    for cutoff in (at(5), at(20), at(20)):
+        assert table.expire(cutoff) == []
+    assert_rows(table.history(), [(at(), "Positive", 3, 2, 0.6, None)])
+    assert_rows(table.posts(), in_order(posts)[2:])
+    assert set(values_of(spark.read.parquet(str(tmp_path)), "id")) == {None, "2", "3", "4"}
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    later_run = RetainedPosts(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(Folder, "move", fail)
+        later_run.expire(at(days=9))
+    assert len(later_run.expire(at(days=9))) == 2
+    assert_rows(later_run.history(), [(at(), "Positive", 1, 4, 0.6, None)])

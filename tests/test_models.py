@@ -19,6 +19,7 @@ from postpulse.models.themes import find_themes
 from postpulse.plans import authors, learning
 from postpulse.plans.shared_sql import ARCHIVE, TOKENS
 from postpulse.sources.scored import for_analysis
+from postpulse.sources.versions import Versions
 from tests.odd_rows import ODD_TEXTS
 from tests.support import (
     WORDS,
@@ -106,7 +107,8 @@ def test_the_imitator_beats_the_mean_on_held_out_posts(spark, medium_dir, tmp_pa
     error = fmean((row.predicted_polarity - row.polarity) ** 2 for row in held_out)
     assert error <= 0.85 * fmean((mean - row.polarity) ** 2 for row in held_out)
 
-    predicted = predict_polarity(texts(spark, ODD_TEXTS), PipelineModel.load(path))
+    saved = PipelineModel.load(Versions(spark, path).newest_path())
+    predicted = predict_polarity(texts(spark, ODD_TEXTS), saved)
     assert all(-1 <= polarity <= 1 for polarity in values_of(predicted, "predicted_polarity"))
 
 
@@ -169,8 +171,20 @@ def test_planted_themes_are_found_with_their_mood(spark):
     ]
     themes = find_themes(archive(spark, [*posts, {}, {"text": "the 2025"}]), themes=2).collect()
     found = {" ".join(sorted(row.typical_words.split(", "))): row.avg_polarity for row in themes}
-    assert found == subjects
-    assert sorted((row.theme, row.posts) for row in themes) == [(1, 20), (2, 20)]
+    assert found == subjects | {"": None}
+    assert sorted((row.theme, row.posts) for row in themes) == [(0, 2), (1, 20), (2, 20)]
+
+
+def test_themes_cover_every_post_and_word_and_are_not_listed_twice(spark):
+    subjects = [{"robot", "model", "chatbot", "prompt"}, {"goal", "keeper", "match", "referee"}]
+    draw = random.Random(6)
+    common = [" ".join(draw.sample(sorted(own), 3)) for own in subjects for _ in range(300)]
+    rare = [" ".join(f"word{post}x{n}" for n in range(700)) for post in range(32)]
+    themes = find_themes(archive(spark, [{"text": text} for text in common + rare]), 12).collect()
+    assert sum(row.posts for row in themes if row.theme) == len(common + rare)
+    assert sum(row.share for row in themes) == pytest.approx(1)
+    leading = [set(row.typical_words.split(", ")[:4]) for row in themes if row.posts >= 300]
+    assert sorted(leading, key=sorted) == subjects
 
 
 @pytest.fixture

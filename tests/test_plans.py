@@ -36,6 +36,7 @@ def test_the_feed_skips_old_files_and_sorts_only_a_heap(spark, medium_dir):
     assert "GreaterThanOrEqual(timestamp" in pushed_filters(plan)
     assert "TakeOrderedAndProject" in plan
     assert "Exchange" not in plan
+    assert "Coalesce" not in plan
 
 
 def test_statistics_and_trends_never_read_the_texts(spark, odd_dir):

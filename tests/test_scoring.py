@@ -2,21 +2,21 @@
 
 import math
 import random
+from statistics import fmean
 
 import pytest
 from pyspark.errors import PythonException
 
 from postpulse import schemas
-from postpulse.functions.labels import classify
+from postpulse.functions.labels import LABELS, classify
 from postpulse.operators.lexicon_edits import rejected_edits, revise_lexicon, score_as_of
 from postpulse.operators.outside_scorer import score_with
 from postpulse.operators.scoring import Lexicon, enrich, score
 from postpulse.plans import scoring, scoring_sql
 from postpulse.session import INLINE_BYTES, session_settings
-from postpulse.sources.starter_lexicon import starter_lexicon
+from postpulse.sources.english import english_lexicon
 from tests.support import (
     WORDS,
-    Inbox,
     assert_matches_sql,
     assert_rows,
     at,
@@ -80,9 +80,22 @@ def test_a_lexicon_too_large_to_inline_gives_the_same_scores(posts, joined_lexic
     assert_rows(score(posts.union(posts), joined_lexicon), SCORED * 2)
 
 
-def test_a_stream_refuses_a_lexicon_that_has_to_be_joined(spark, joined_lexicon, tmp_path):
-    with pytest.raises(ValueError, match=INLINE_BYTES.key):
-        score(Inbox(tmp_path / "posts", "text STRING").stream(spark), joined_lexicon)
+@pytest.mark.parametrize("inline_bytes", [0, INLINE_BYTES.default])
+@pytest.mark.parametrize(
+    "entry",
+    [
+        ("new", None, 0.5, 1.0),
+        ("new", 1.5, 0.5, 1.0),
+        ("new", 0.5, -0.1, 1.0),
+        ("new", 0.5, 0.5, math.nan),
+        (None, 0.5, 0.5, 1.0),
+        WORDS[0],
+    ],
+)
+def test_a_lexicon_with_a_faulty_entry_is_refused(spark, entry, inline_bytes):
+    with session_settings(spark, {INLINE_BYTES.key: inline_bytes}):
+        with pytest.raises(ValueError, match=repr(entry[0])):
+            Lexicon(frame(spark, schemas.LEXICON, [*WORDS, entry]))
 
 
 def test_random_word_orders_score_as_the_sql_says(spark, tmp_path):
@@ -109,10 +122,23 @@ def test_the_bounds_and_missing_polarities_are_neutral(spark):
     assert values_of(polarities, classify("p")) == ["Positive", *["Neutral"] * 4, "Negative"]
 
 
-def test_the_starter_lexicon_is_valid(spark):
-    rows = starter_lexicon(spark).collect()
-    assert len({row.word.lower() for row in rows}) == len(rows)
-    assert all(abs(row.polarity) <= 1 and 0 <= row.subjectivity <= 1 for row in rows)
+def test_the_english_lexicon_knows_inflections_and_contractions(spark):
+    expected = {
+        "She happily recommends it": "Positive",
+        "The app keeps crashing, two nightmares in a row": "Negative",
+        "I don't enjoy this": "Negative",
+        "It wasn't bad": "Positive",
+        "The latest schedule comes later": "Neutral",
+    }
+    scored = score(texts(spark, expected), english_lexicon(spark))
+    assert values_of(scored, "sentiment") == [*expected.values()]
+
+
+def test_the_english_lexicon_agrees_with_people(spark, large_dir):
+    rows = scoring.score_with_default_scorer(spark, large_dir).where("lang = 'en'").collect()
+    agreed = [[row.sentiment == own for row in rows if row.hand_label == own] for own in LABELS]
+    assert fmean(sum(agreed, [])) >= 0.7
+    assert min(map(fmean, agreed)) >= 0.55
 
 
 def test_invalid_edits_are_set_aside_with_a_reason(spark, words):

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 
 from postpulse.session import session_settings
 from postpulse.sources import workspace
-from postpulse.sources.versions import KeyedTable, SnapshotTable, VersionedTable
+from postpulse.sources.files import Folder
+from postpulse.sources.versions import KeyedTable, SnapshotTable, TimedTable, VersionedTable
 from tests.support import assert_rows, frame
 
 SCHEMA = "key STRING, value INT"
@@ -56,19 +57,42 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, table):
     for version in (1, 2):
         later_run.write(rows, version)
     assert [table.has(version) for version in range(3)] == [True, False, True]
-    assert not (tmp_path / "version=1").exists()
+    assert {folder.name for folder in tmp_path.rglob("version=*")} == {"version=0", "version=2"}
 
 
 def test_a_keyed_table_is_read_from_its_last_full_version_on(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], full_every=2), {}
     for version, key in enumerate("abacdc"):
-        table.write(frame(spark, SCHEMA, [(key, version)]), version)
+        table.update(frame(spark, SCHEMA, [(key, version)]), version)
         expected[key] = version
         assert_rows(table.current(), expected.items())
-    read = {Path(file).parts[-3] for file in table.current().inputFiles()}
+    read = {Path(file).parts[-2] for file in table.current().inputFiles()}
     assert read == {"version=4", "version=5"}
 
 
+def test_the_newest_version_is_found_without_listing_all(spark, table, tmp_path, monkeypatch):
+    for version in range(0, 30_000, 25):
+        place = f"era={version // 10_000}/span={version // 100}/version={version}"
+        (tmp_path / place).mkdir(parents=True)
+    table.write(frame(spark, SCHEMA, [("a", 1)]), 29_999)
+
+    listed, find = [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda *given: listed.extend(find(*given)) or find(*given))
+    assert_rows(table.snapshot(), [("a", 1)])
+    assert len(listed) < 110
+    assert (table.newest(10_024), table.newest(9_999)) == (10_000, 9_975)
+
+
+def test_a_timed_table_opens_only_the_versions_that_reach_a_time(spark, tmp_path):
+    table = TimedTable(spark, str(tmp_path), SCHEMA)
+    for version, latest in [(0, 10), (1, 30), (4, 20), (5, 50)]:
+        table.append(frame(spark, SCHEMA, [("a", latest)]), version, latest)
+    assert [table.clock(version) for version in range(6)] == [10, 30, 30, 30, 30, 50]
+    assert_rows(table.since(30, up_to=4), [("a", 30), ("a", 20)])
+    assert_rows(table.since(31, up_to=9), [("a", 50)])
+    assert_rows(table.since(0, up_to=-1), [])
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = Path(spark.conf.get(workspace.SHARED_FOLDER))
     workspace.checkpoint(spark.range(3))
