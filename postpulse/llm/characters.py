@@ -54,7 +54,7 @@ class Folding:
 
 
 def gram_hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """Hashes of all n-grams in order, for n from 1 up. Their leading bits are the well-mixed ones."""
+    """Hashes of all n-grams in order, for n from 1 up. Only their leading bits are well mixed."""
     codes = codes.astype(np.uint64)
     hashes = np.ones(len(codes) + 1, np.uint64)
     for offset in range(longest):

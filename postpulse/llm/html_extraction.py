@@ -100,7 +100,8 @@ class _Page:
             self._weigh(element, whole.link_chars / max(whole.chars, 1))
 
     def _count(self, element: Element) -> _Measure:
-        own = _Measure(has_title=element.tag in ("h1", "main"), has_article=element.tag == "article")
+        tag = element.tag
+        own = _Measure(has_title=tag in ("h1", "main"), has_article=tag == "article")
         for item in element.content:
             if isinstance(item, str):
                 own.chars += len(item.strip())
@@ -133,7 +134,8 @@ class _Page:
         if self._article_around[element] or element.parent and element.parent.tag == "main":
             hints.discard("header")
         holds_article = own.has_article and not hints & {"aside", "related", *_COMMENT_WORDS}
-        is_wrapper = (own.has_title or holds_article) and not hints & {"banner", "header", "masthead"}
+        is_page_head = hints & {"banner", "header", "masthead"}
+        is_wrapper = (own.has_title or holds_article) and not is_page_head
         return bool(hints) and not is_wrapper
 
     def _weigh(self, element: Element, page_link_share: float) -> None:
@@ -202,7 +204,7 @@ class _Page:
         for parent in seen - parts:
             shown = [child for child in parent.children() if self._of[child].density > 0]
             pairs = zip(shown, shown[1:])
-            headings.update(first for first, then in pairs if then in seen and first.tag in HEADINGS)
+            headings.update(one for one, then in pairs if then in seen and one.tag in HEADINGS)
         return headings
 
     def blocks(self, content: set[Element]) -> Iterator[str]:

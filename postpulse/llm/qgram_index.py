@@ -100,7 +100,7 @@ class QGramIndex:
         return (longest >> (64 - self._slot_bits)).view(np.int64)
 
     def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Windows and bands that pass the filter. Overlapping stretches bound the hits in memory."""
+        """Windows and bands that pass the filter. Overlapping stretches bound the memory."""
         slots = self._slots(codes)
         places = np.flatnonzero(self._slot_is_used.take(slots))
         slots = slots[places]
@@ -109,7 +109,8 @@ class QGramIndex:
         while first < len(places):
             after = totals.searchsorted(totals[first] + _HITS_PER_STEP)
             stretch, first = slice(first, after + self._rule.window + self._overlap), after
-            hits = self._positions.take(_runs(self._slot_starts.take(slots[stretch]), sizes[stretch]))
+            entries = _runs(self._slot_starts.take(slots[stretch]), sizes[stretch])
+            hits = self._positions.take(entries)
             windows, bands = self._filter(np.repeat(places[stretch], sizes[stretch]) - hits, hits)
             for at in range(0, len(windows), _ALIGNMENTS_PER_STEP):
                 yield windows[at : at + _ALIGNMENTS_PER_STEP], bands[at : at + _ALIGNMENTS_PER_STEP]
