@@ -1,6 +1,5 @@
 """Removing repeated and nearly repeated lines across a corpus, by MinHash of character shingles."""
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +13,7 @@ from postpulse.operators.joins import lookup
 
 _BLANKS = " \t\x0b\x0c\r"
 _CHARACTER_BYTES = 4
+_BANDS_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -23,15 +23,14 @@ class FuzzyLines:
     A line's set holds its different shingles of ``width`` characters, after trimming and
     lower-casing; a shorter line is one shingle. Lines that agree in one of the ``bands``, each of
     ``band_rows`` MinHash values, are linked if the exact Jaccard similarity of their sets reaches
-    ``percent``. The defaults find 99.98% of the pairs right at 80%. A distributed union-find merges
-    the links, and of each group the first line of the document with the least id stays.
+    ``percent``. The defaults find at least 99.7% of the pairs right at 80%. A distributed
+    union-find merges the links, and of each group the first line of the least document id stays.
     """
 
     width: int = 8
     percent: int = 80
     bands: int = 16
     band_rows: int = 4
-    seed: int = 0
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """Every row with the surplus lines gone from its ``text``.
@@ -48,13 +47,13 @@ class FuzzyLines:
         ).alias("document")
         lines = (
             docs.select(document, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-            .where(F.btrim("text", F.lit(_BLANKS)) != "")
+            .where(F.ltrim("text", F.lit(_BLANKS)) != "")
             .select("document", "line_no", "text", fingerprint("text"))
         )
         groups = duplicate_groups(self.signed(lines), lines, Jaccard(self.shingles, self.percent))
 
         place = F.struct("document", "line_no").alias("place")
-        repeats = save(lookup(lines, groups, ["fingerprint"]).select("group", place))
+        repeats = save(lookup(lines.drop("text"), groups, ["fingerprint"]).select("group", place))
         firsts = save(repeats.groupBy("group").agg(F.min("place").alias("first")))
         surplus = lookup(repeats, firsts, ["group"]).where("place <> first").select("place.*")
         removed = F.sort_array(F.collect_set("line_no")).alias("removed")
@@ -64,8 +63,12 @@ class FuzzyLines:
     def signed(self, lines: DataFrame) -> DataFrame:
         """The ``bands`` and number of ``copies`` for each ``fingerprint`` of some ``text``.
 
-        Equal lines are merged first. Their shingles are then rows that stream into one aggregate
+        Equal lines are merged first. Their shingles are then rows that stream into aggregates
         inside the same stage, so all hashing runs in generated code and no shingle is shuffled.
+
+        A shingle is hashed once, as in Li et al., "One Permutation Hashing" (2012). Its last bits
+        send it to one part of the signature, and it competes only for that part's minima, each of
+        which sees the hashes with other leading bits flipped. An empty part has null bands.
         """
         distinct = (
             lines.select("fingerprint.*", "text")
@@ -73,27 +76,31 @@ class FuzzyLines:
             .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
             .select("high", "low", "copies", _fixed_width(F.col("text")).alias("line"))
         )
-        line = F.col("line")
+        line, code, part = F.col("line"), F.col("code"), F.col("part")
         starts = distinct.select("*", F.explode(self._starts(line)).alias("start"))
-        code = F.shiftrightunsigned(F.xxhash64(self._shingle(line, F.col("start"))), 33)
 
-        draw = random.Random(self.seed)
-        factors = [draw.getrandbits(32) | 1 for _ in range(self.bands * self.band_rows)]
-        minima = [F.expr(f"min((code * {factor}L) & {2**32 - 1}L)") for factor in factors]
-        bands = [F.xxhash64(F.lit(band), *minima[band :: self.bands]) for band in range(self.bands)]
+        parts, values = -(-self.bands // _BANDS_PER_PART), _BANDS_PER_PART * self.band_rows
+        minima = [F.min(code.bitwiseXOR(2**64 * no // values - 2**63)) for no in range(values)]
+        keys = {
+            f"band_{no}": F.xxhash64(F.lit(no), *minima[no::_BANDS_PER_PART])
+            for no in range(_BANDS_PER_PART)
+        }
+        bands = [F.max(F.when(part == no, F.col(name))) for no in range(parts) for name in keys]
+        copies = F.max("copies").alias("copies")
         return (
-            starts.withColumn("code", code)
+            starts.withColumn("code", self._shingle(line, F.col("start")))
+            .groupBy("high", "low", F.pmod(code, parts).alias("part"))
+            .agg(copies, *(key.alias(name) for name, key in keys.items()))
             .groupBy("high", "low")
-            .agg(F.array(*bands).alias("bands"), F.max("copies").alias("copies"))
+            .agg(copies, F.array(*bands).alias("bands"))
             .select(F.struct("high", "low").alias("fingerprint"), "bands", "copies")
         )
 
     def shingles(self, text: Column) -> Column:
-        """A line's set, spelled out. Links are confirmed on these rather than on hashes."""
+        """A line's full set, each shingle as a 64-bit code."""
 
         def of_line(line: Column) -> Column:
-            starts = self._starts(line)
-            return F.transform(starts, lambda start: self._shingle(line, start).cast("string"))
+            return F.transform(self._starts(line), lambda start: self._shingle(line, start))
 
         return F.array_distinct(bind(_fixed_width(text), of_line))
 
@@ -102,12 +109,16 @@ class FuzzyLines:
         return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
 
     def _shingle(self, line: Column, start: Column) -> Column:
-        return F.substring(line, start, self.width * _CHARACTER_BYTES)
+        return F.xxhash64(F.substring(line, start, self.width * _CHARACTER_BYTES))
 
 
 def _fixed_width(text: Column) -> Column:
     """A line as it is compared. In UTF-8, finding each shingle would mean a scan from the start."""
-    return F.encode(F.lower(F.btrim(readable(text), F.lit(_BLANKS))), "UTF-32")
+    line = F.ltrim(readable(text), F.lit(_BLANKS))
+    # Trimming the end walks through the whole line, so it is left to the lines that need it.
+    ends_blank = F.contains(F.lit(_BLANKS.encode()), F.substring(text.cast("binary"), -1, 1))
+    trimmed = F.when(ends_blank, F.rtrim(line, F.lit(_BLANKS))).otherwise(line)
+    return F.encode(F.lower(trimmed), "UTF-32")
 
 
 def _rebuilt(rows: DataFrame) -> DataFrame:

@@ -126,6 +126,6 @@ class NearDuplicates:
         )
         groups = duplicate_groups(distinct, texts, Jaccard(self.shingles, self.percent))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint"))
-        members = lookup(signed, groups, ["fingerprint"])
+        members = lookup(signed.drop("bands"), groups, ["fingerprint"])
         keepers = save(members.groupBy("group").agg(first.alias("keeper")))
         return signed, save(lookup(groups, keepers, ["group"]).drop("group"))

@@ -82,7 +82,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     The pivot is the member with the most company over all its buckets: the nearest thing to the
     original that a family of near copies has.
     """
-    entries = nodes.select("id", F.explode("bands").alias("bucket"))
+    entries = nodes.select("id", F.explode("bands").alias("bucket")).dropna()
     shared = save(entries.groupBy("bucket").count().where("count > 1"))
     company = F.sum("count").over(Window.partitionBy("id")).alias("company")
     members = save(lookup(entries, shared, ["bucket"]).select("bucket", "id", company))
@@ -97,9 +97,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataF
     for end in ends:
         rows = lookup(rows, texts.toDF(end, f"{end}_text"), [end], small=False)
     sets = F.struct(*(similarity.shingles(F.col(f"{end}_text")).alias(end) for end in ends))
-    sizes = F.size("sets.src").cast("long") + F.size("sets.dst")
-    unshared = sizes - 2 * F.size(F.array_intersect("sets.src", "sets.dst"))
-    similar = compute_once(rows, "sets", sets).where(similarity.allows(sizes, unshared))
+    one, other = F.size("sets.src").cast("long"), F.size("sets.dst").cast("long")
+    unshared = 2 * F.size(F.array_except("sets.src", "sets.dst")) + other - one
+    similar = compute_once(rows, "sets", sets).where(similarity.allows(one + other, unshared))
     return similar.select("src", "dst")
 
 
