@@ -4,7 +4,6 @@ See Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,35 +11,23 @@ from pyspark.sql import DataFrame
 
 from postpulse.llm.columns import with_text_columns
 from postpulse.llm.dom import BLOCKS, HEADINGS, Element, parse
-
-# Elements that show no prose, and tags, roles and class words that announce page furniture.
-_NO_PROSE = frozenset("audio button canvas noscript object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_COMMENT_WORDS = frozenset("comment comments discussion replies reply respond responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie
-    cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from postpulse.llm.furniture import is_furniture
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_PROSE = HEADINGS | frozenset("blockquote dl figure header ol p pre ul".split())
 _LINK_LISTS = frozenset("div dl ol section table ul".split())
+_LINK_LIST_SHARE = 0.75
 _LEAST_SHARE_OF_BEST = 0.3
+_TITLE_BONUS = 3
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add or replace ``text``, each page's ``main_text``, and ``n_chars``, its code points.
 
     Null and empty pages and pages of nothing but furniture give an empty text. Pages of any
-    length and depth, well-formed or not, are read whole. Each row is worked on by itself without
-    a shuffle, so repeated rows come out alike and no rows give no rows.
+    length and depth, well-formed or not, are read whole, and of equally dense subtrees the first
+    wins. Each row is worked on by itself without a shuffle, so repeated rows come out alike and no
+    rows give no rows.
     """
 
     def describe(page: str) -> tuple[str, int]:
@@ -63,14 +50,27 @@ class _Measure:
 
     chars: int = 0
     link_chars: int = 0
+    furniture_chars: int = 0
     tags: int = 0
     links: int = 0
     has_title: bool = False
     has_article: bool = False
+    is_block: bool = False
     is_furniture: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
+    def include(self, child: "_Measure") -> None:
+        """Count a child element and what lies below it."""
+        self.chars += child.chars
+        self.link_chars += child.link_chars
+        self.furniture_chars += child.furniture_chars
+        self.tags += child.tags + 1
+        self.links += child.links
+        self.is_block |= child.is_block
+        self.has_title |= child.has_title and not child.is_furniture
+        self.has_article |= child.has_article and not child.is_furniture
+
     def composite_density(self, page_link_share: float) -> float:
         """Characters per tag, scaled by how rare links are here compared with the whole page."""
         if self.chars == self.link_chars:
@@ -86,69 +86,51 @@ class _Page:
     """A parsed page with the densities of all its elements."""
 
     def __init__(self, elements: list[Element]):
-        self._elements, self._body = elements, elements[0]
-        self._article_around: dict[Element | None, Element | None] = {None: None}
+        self._body = elements[0]
+        self._landmark: dict[Element | None, Element | None] = {None: None}
         for element in elements:
-            around = self._article_around[element.parent]
-            self._article_around[element] = element if element.tag == "article" else around
+            is_landmark = element.tag in ("article", "main")
+            self._landmark[element] = element if is_landmark else self._landmark[element.parent]
         self._of: dict[Element, _Measure] = {}
         for element in reversed(elements):
             self._of[element] = self._count(element)
         self._best_below: dict[Element, Element] = {}
         whole = self._of[self._body]
         for element in reversed(elements):
-            self._weigh(element, whole.link_chars / max(whole.chars, 1))
+            if not self._of[element].is_furniture:
+                self._weigh(element, whole.link_chars / max(whole.chars, 1))
 
     def _count(self, element: Element) -> _Measure:
         tag = element.tag
         own = _Measure(has_title=tag in ("h1", "main"), has_article=tag == "article")
+        own.is_block = tag in BLOCKS and tag != "br"
         for item in element.content:
             if isinstance(item, str):
                 own.chars += len(item.strip())
-                continue
-            child = self._of[item]
-            own.chars += child.chars
-            own.link_chars += child.link_chars
-            own.tags += child.tags + 1
-            own.links += child.links
-            own.has_title |= child.has_title and not child.is_furniture
-            own.has_article |= child.has_article and not child.is_furniture
-        own.is_furniture = self._is_furniture(element, own)
-        if own.is_furniture or (element.tag == "a" and "href" in element.attributes):
+            else:
+                own.include(self._of[item])
+        if is_furniture(element, own.has_title, own.has_article, bool(self._landmark[element])):
+            own.is_furniture, own.furniture_chars = True, own.chars
+        if own.is_furniture or (tag == "a" and "href" in element.attributes):
             own.link_chars, own.links = own.chars, own.links + 1
         return own
 
-    def _is_furniture(self, element: Element, own: _Measure) -> bool:
-        tag, attributes = element.tag, element.attributes
-        if tag in _NO_PROSE or _is_hidden(attributes):
-            return True
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if attributes else ()
-        hints = set(_FURNITURE_WORDS.intersection(map(str.lower, words)))
-        if tag in HEADINGS or element.parent and element.parent.tag in ("code", "pre"):
-            return False
-        if tag in _FURNITURE_TAGS:
-            hints.add(tag)
-        if attributes.get("role") in _FURNITURE_ROLES:
-            hints.add(attributes["role"])
-        if self._article_around[element] or element.parent and element.parent.tag == "main":
-            hints.discard("header")
-        holds_article = own.has_article and not hints & {"aside", "related", *_COMMENT_WORDS}
-        is_page_head = hints & {"banner", "header", "masthead"}
-        is_wrapper = (own.has_title or holds_article) and not is_page_head
-        return bool(hints) and not is_wrapper
-
     def _weigh(self, element: Element, page_link_share: float) -> None:
-        own = self._of[element]
-        if own.is_furniture:
-            return
+        """Sum the children's densities. A container's running text counts as one more child."""
+        own, children = self._of[element], element.children()
         own.density = own.composite_density(page_link_share)
-        children = element.children()
         rivals = [self._best_below[child] for child in children if child in self._best_below]
-        if element.tag in _CONTAINERS:
-            loose = _Measure(chars=own.chars - sum(self._of[child].chars for child in children))
-            own.density_sum = sum(self._of[child].density for child in children)
-            own.density_sum += loose.composite_density(page_link_share)
+        if element.tag in _CONTAINERS or (own.is_block and element.tag not in BLOCKS):
+            measures = [self._of[child] for child in children if self._of[child].chars]
+            running = _Measure(chars=own.chars - sum(child.chars for child in measures))
+            for child in measures:
+                if child.is_block:
+                    own.density_sum += child.density
+                else:
+                    running.include(child)
+            own.density_sum += running.composite_density(page_link_share)
+            if {"h1", "p"} <= {child.tag for child in children}:
+                own.density_sum *= _TITLE_BONUS
             rivals.insert(0, element)
         if rivals:
             self._best_below[element] = max(rivals, key=lambda rival: self._of[rival].density_sum)
@@ -157,33 +139,35 @@ class _Page:
         """The subtree with the greatest density sum, and the others that belong to the article.
 
         The threshold is the least density on the path from that subtree to the body. Below every
-        element that reaches it, the best subtree is taken too, unless it is slight and unlike the
+        element that reaches it, the best subtree is taken too if it is of the same make as the
         first. Where the page marks the article around the first, the search ends there.
         """
         best = self._best_below[self._body]
-        path = [*_upwards(best)]
-        if article := self._article_around[best] or self._only_article_in(best):
+        if article := self._marked_article(best):
             return {article}
+        path = set(_upwards(best))
         threshold = min(self._of[element].density for element in path)
-        chosen, waiting, passed = {best}, [self._body], set(path)
+        parts, waiting = {best}, [self._body]
         while waiting:
             element = waiting.pop()
-            if element in chosen or self._of[element].density < threshold:
+            if element in parts or self._of[element].density < threshold:
                 continue
             if part := self._best_below.get(element):
-                if part not in passed and self._belongs_with(part, best):
-                    chosen.add(part)
+                if part not in path and self._belongs_with(part, best):
+                    parts.add(part)
                 waiting += element.children()
-        return chosen | self._headings_of(chosen)
+        return parts | self._prose_around(parts, best)
 
-    def _only_article_in(self, region: Element) -> Element | None:
-        """The marked article, if the region is merely the frame around one that holds the title."""
-        element = region
+    def _marked_article(self, region: Element) -> Element | None:
+        """The article around a region, or the titled one around which it is merely the frame."""
+        landmark = self._landmark[region]
+        element = landmark if landmark and landmark.tag == "article" else region
         while element.tag != "article":
-            marked = [child for child in element.children() if self._of[child].has_article]
-            if len(marked) != 1 or not self._of[marked[0]].has_title:
+            measured = ((child, self._of[child]) for child in element.children())
+            titled = [child for child, own in measured if own.has_article and own.has_title]
+            if len(titled) != 1:
                 return None
-            element = marked[0]
+            element = titled[0]
         return element
 
     def _belongs_with(self, part: Element, best: Element) -> bool:
@@ -191,21 +175,18 @@ class _Page:
         alike = (part.tag, kind) == (best.tag, best.attributes.get("class"))
         weighty = self._of[part].density_sum >= _LEAST_SHARE_OF_BEST * self._of[best].density_sum
         is_neighbor = part.parent is best.parent and best.parent is not self._body
-        return alike and (bool(kind) or part.tag == "section" or weighty and is_neighbor)
-
-    def _headings_of(self, parts: set[Element]) -> set[Element]:
-        """The headings that stand right before a part, or before an element around one."""
-        headings, seen = set(), set()
-        for part in parts:
-            for element in _upwards(part):
-                if element in seen:
-                    break
-                seen.add(element)
-        for parent in seen - parts:
-            shown = [child for child in parent.children() if self._of[child].density > 0]
-            pairs = zip(shown, shown[1:])
-            headings.update(one for one, then in pairs if then in seen and one.tag in HEADINGS)
-        return headings
+        return alike and (bool(kind) or part.tag == "section" or (weighty and is_neighbor))
+
+    def _prose_around(self, parts: set[Element], best: Element) -> set[Element]:
+        """Parts without the title lie inside the article, along with the prose beside them."""
+        if any(self._of[part].has_title for part in parts):
+            return set()
+        prose = set()
+        for parent in {part.parent for part in parts} - {None}:
+            kinds = HEADINGS if parent is self._body else _PROSE
+            prose.update(child for child in parent.children() if child.tag in kinds)
+        titles = (own for around in _upwards(best) for own in around.children() if own.tag == "h1")
+        return prose | {next(titles, best)}
 
     def blocks(self, content: set[Element]) -> Iterator[str]:
         """The text of the content, block by block in page order, without furniture inside it."""
@@ -219,7 +200,7 @@ class _Page:
             if item is None or item.tag in BLOCKS:
                 yield "".join(pieces)
                 pieces.clear()
-            if item is None or self._of[item].is_furniture or self._is_link_list(item):
+            if item is None or self._of[item].is_furniture or (wanted and self._is_link_list(item)):
                 continue
             if item.tag in BLOCKS:
                 waiting.append((None, False))
@@ -227,16 +208,12 @@ class _Page:
             waiting += ((inner, wanted) for inner in reversed(item.content))
 
     def _is_link_list(self, element: Element) -> bool:
-        """Whether an element is an unmarked menu: several links with only separators between."""
+        """Whether an element is an unmarked menu: several links and little else."""
         own = self._of[element]
-        is_all_links = own.links > 1 and own.chars - own.link_chars <= own.links
-        return is_all_links and element.tag in _LINK_LISTS and not own.has_title
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style")
-    is_styled_away = bool(style and _HIDDEN_STYLE.search(style))
-    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        if own.links < 2 or own.has_title or element.tag not in _LINK_LISTS:
+            return False
+        shown = own.chars - own.furniture_chars
+        return own.link_chars - own.furniture_chars >= _LINK_LIST_SHARE * shown
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:

@@ -54,6 +54,23 @@ def test_the_parts_of_a_split_article_are_all_kept():
     assert main_text(page.format(*blocks, menu=MENU)) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<h1>{}</h1><p>{}<section><p>{}<p>{}</section><section><p>{}</section>",
+        "<h2>{}</h2><div>{}</div><div><i></i><b>{}</b></div><div>{}</div><div>{}</div>",
+        "<b>{}</b><br>{}<br><br>{}<br><br><span class=related></span>{}<br>{}",
+        "<div class=post-header><h1>{}</h1></div><p>{}<p><a class=share>{}</a><p>{}<p>{}",
+        "<made-up><h1>{}</h1><p>{}<p>{}<p>{}<p>{}</made-up>",
+    ],
+)
+def test_unmarked_articles_of_many_shapes_are_found(article):
+    writer = Writer(5)
+    blocks = [writer.prose(size) for size in (3, 12, 90, 70, 60)]
+    page = f"<div>{MENU}</div><div>{article.format(*blocks)}</div><div>{PLAIN_COMMENTS}</div>"
+    assert main_text(page) == "\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
