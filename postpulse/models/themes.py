@@ -14,7 +14,7 @@ from postpulse.functions.text import distinct_words
 from postpulse.models.features import UNTIL_CONVERGED
 from postpulse.operators.frames import combine, in_few_tasks
 from postpulse.operators.ordering import top_per_group
-from postpulse.sources.workspace import cached, materialize
+from postpulse.sources.workspace import cached, checkpoint, materialize
 
 _FEATURE_COUNT = 2**15
 _SETTLED_DISTANCE = 0.002
@@ -35,7 +35,7 @@ def find_themes(
     ``themes``. They are numbered from the largest, and theme 0 holds the posts without such words.
     """
     worded = materialize(posts.select(_content_words().alias("words"), "polarity", "sentiment"))
-    assigned = worded.where("size(words) = 0").withColumn("cluster", F.lit(_NO_CLUSTER))
+    assigned = checkpoint(worded.where("size(words) = 0").withColumn("cluster", F.lit(_NO_CLUSTER)))
     if not (telling := worded.where("size(words) > 0")).isEmpty():
         assigned = combine(assigned, _clustered(telling, themes, seed))
 
