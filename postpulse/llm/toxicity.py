@@ -109,8 +109,9 @@ def _telling_terms(sample: DataFrame, most: int) -> list[str]:
     if not all_toxic or not all_clean:
         return []
     toxic, clean = F.col("toxic"), F.col("clean")
-    split = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
-    g_statistic = F.round(2 * (split - _log_likelihood(F.lit(all_toxic), F.lit(all_clean))), 6)
+    rate = (toxic + clean) / (all_toxic + all_clean)
+    surprise = _surprise(toxic, all_toxic * rate) + _surprise(clean, all_clean * rate)
+    g_statistic = F.round(2 * surprise, 6)
     counted = (
         with_text_columns(sample, "text", "terms ARRAY<STRING>", prepare)
         .select(F.explode("terms").alias("term"), belief, weight)
@@ -122,9 +123,8 @@ def _telling_terms(sample: DataFrame, most: int) -> list[str]:
     return [row.term for row in counted.orderBy(-g_statistic, "term").limit(most).collect()]
 
 
-def _log_likelihood(ones: Column, zeros: Column) -> Column:
-    """That of some outcomes under their own rate."""
-    return sum(or_zero(own * F.log(F.try_divide(own, ones + zeros))) for own in (ones, zeros))
+def _surprise(found: Column, expected: Column) -> Column:
+    return or_zero(found * F.log(found / expected))
 
 
 def _weak_labels(voted: DataFrame) -> tuple[LabelModel, DataFrame]:

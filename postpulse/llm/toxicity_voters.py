@@ -40,9 +40,9 @@ VOTERS = (
 
 
 def terms_of(folded: str) -> list[str]:
-    """The different words of a text, and the stems of those that go on beyond them."""
+    """The different words of a text, and each stem once for every word that goes on beyond it."""
     words = set(folded.split())
-    stems = {f"{word[:size]}*" for size in STEM_LENGTHS for word in words if len(word) > size}
+    stems = (f"{word[:size]}*" for size in STEM_LENGTHS for word in words if len(word) > size)
     return [*words, *stems]
 
 
