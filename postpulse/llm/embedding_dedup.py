@@ -1,5 +1,6 @@
 """Near-duplicate embeddings, found with one small-world graph per shard."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import or_zero
 from postpulse.llm.columns import fingerprint
-from postpulse.llm.hnsw import NO_NODE, SmallWorld
+from postpulse.llm.hnsw import SmallWorld
 from postpulse.llm.tables import save
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.joins import lookup
+from postpulse.sources.versions import schema_of
 
+# A vector is filed under a node that is within this many times the threshold's angle.
+_CELL = 2
 _ROUNDING_SLACK = 1e-4
 _QUERIES_PER_STEP = 512
-_NEIGHBORS = ("neighbors", "ARRAY<ARRAY<INT>>")
 _LINKS = "id BIGINT, links BIGINT, root BIGINT, beam INT, audited_recall DOUBLE"
 
 
@@ -27,22 +30,28 @@ class GraphSearch:
 
     Before a shard answers a set of queries it is audited against brute force, on ``audit_size`` of
     them and on as many probes placed right at the threshold. The beam doubles until the audit
-    reaches ``recall``; if not even a beam as wide as the shard does, the shard is scanned.
+    reaches ``recall``; if not even the ``widest_beam`` does, the shard is scanned exactly.
     """
 
     threshold: float = 0.98
     degree: int = 16
     beam: int = 32
+    widest_beam: int = 256
     recall: float = 0.99
     audit_size: int = 256
     seed: int = 0
 
     def build(self, shard: pa.Table) -> pa.Table:
-        """Add each vector's ``neighbors`` per layer, as places in the order of the ``draw``."""
+        """Add each vector's ``neighbors`` per layer and ``leader``, as places by ``draw``."""
         shard = shard.sort_by([("draw", "ascending"), ("id", "ascending")])
-        layers = SmallWorld.build(_unit_vectors(shard), self.degree, self.beam).layers
-        neighbors = [[own[at] for own in layers if at < len(own)] for at in range(len(shard))]
-        return shard.append_column("neighbors", pa.array(neighbors, pa.list_(pa.list_(pa.int32()))))
+        graph = SmallWorld.build(_unit_vectors(shard), self.degree, self.beam, self.within(_CELL))
+        lists = [[own[at] for own in graph.layers if at < len(own)] for at in range(len(shard))]
+        neighbors = pa.array(lists, pa.list_(pa.list_(pa.int32())))
+        return shard.append_column("neighbors", neighbors).append_column("leader", [graph.leaders])
+
+    def within(self, angles: float) -> float:
+        """The cosine of a multiple of the threshold's angle."""
+        return math.cos(min(angles * math.acos(self.threshold), math.pi)) - _ROUNDING_SLACK
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Query one shard's graph with the vectors of a shard, and sum up the links found.
@@ -58,7 +67,8 @@ class GraphSearch:
         layers = [
             _matrix(pc.list_element(lists.filter(depths > at), at)) for at in range(depths[0])
         ]
-        shard, queries = _Shard(vectors, layers, self.threshold), _unit_vectors(asking)
+        graph = SmallWorld(vectors, layers, indexed["leader"].to_numpy())
+        shard, queries = _Shard(vectors, graph, self), _unit_vectors(asking)
         beam, recall = self._audit(shard, queries)
         linked = shard.links(queries, beam)
 
@@ -86,11 +96,11 @@ class GraphSearch:
         probes = cosine * anchors + np.sqrt(1 - cosine**2) * aside
         trials = np.vstack([probes, random.choice(queries, self.audit_size)])
 
-        expected = shard.links(trials, len(shard.vectors)).sum(axis=1)
+        expected = shard.links(trials, self.widest_beam + 1).sum(axis=1)
         trials, expected, beam = trials[expected > 0], expected[expected > 0], self.beam
         while len(trials):
             recall = float(np.mean(shard.links(trials, beam).sum(axis=1) / expected))
-            if recall >= min(self.recall, 1.0):
+            if recall >= self.recall or beam > self.widest_beam:
                 return beam, recall
             beam *= 2
         return beam, 1.0
@@ -160,7 +170,7 @@ def _search_all_shards(nodes: DataFrame, search: GraphSearch, shard_size: int) -
     dealt = lookup(nodes, counts, ["space"]).select(
         "space", "shards", F.pmod(draw, "shards").alias("shard"), draw, "id", "copies", "vector"
     )
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*dealt.dtypes, _NEIGHBORS])
+    schema = f"{schema_of(dealt)}, neighbors ARRAY<ARRAY<INT>>, leader INT"
     graphs = dealt.groupBy("space", "shard").applyInArrow(lambda own: search.build(own), schema)
     return (
         save(graphs)
@@ -171,18 +181,17 @@ def _search_all_shards(nodes: DataFrame, search: GraphSearch, shard_size: int) -
     )
 
 
+@dataclass(frozen=True)
 class _Shard:
-    """A graph that answers range queries.
+    """A graph that answers range queries, whose answers may far outnumber the beam.
 
-    A cluster of near copies can outnumber any beam. So nodes that are joined by edges within the
-    threshold form a clump, and a query that reaches a clump is verified against all of it.
+    By the triangle inequality, the leader of a linked vector is within a known angle of the query.
+    Everything that is filed under such a leader is verified.
     """
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], threshold: float):
-        self.vectors, self._graph, self._threshold = vectors, SmallWorld(vectors, layers), threshold
-        cosines = np.array([np.sum(vectors * vectors[column], axis=1) for column in layers[0].T]).T
-        nodes, places = np.nonzero((cosines >= threshold) & (layers[0] != NO_NODE))
-        self._clumps = _roots(len(vectors), nodes, layers[0][nodes, places])
+    vectors: np.ndarray
+    graph: SmallWorld
+    search: GraphSearch
 
     def links(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """Whether each query is found to be linked with each vector."""
@@ -190,15 +199,15 @@ class _Shard:
         for at in range(0, len(queries), _QUERIES_PER_STEP):
             rows, columns = self._candidates(queries[at : at + _QUERIES_PER_STEP], beam)
             cosines = queries[at + rows] @ self.vectors[columns].T
-            linked[np.ix_(at + rows, columns)] = cosines >= self._threshold
+            linked[np.ix_(at + rows, columns)] = cosines >= self.search.threshold
         return linked
 
     def _candidates(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        if beam >= len(self.vectors):
+        if beam > self.search.widest_beam:
             return np.arange(len(queries)), np.arange(len(self.vectors))
-        nodes, cosines = self._graph.search(queries, beam)
-        near = cosines >= self._threshold - _ROUNDING_SLACK
-        reached = np.isin(self._clumps, self._clumps[nodes[near]])
+        nodes, cosines = self.graph.search(queries, beam)
+        near = cosines >= self.search.within(_CELL + 1) - 2 * _ROUNDING_SLACK
+        reached = np.isin(self.graph.leaders, nodes[near])
         return np.flatnonzero(near.any(axis=1)), np.flatnonzero(reached)
 
 
@@ -226,14 +235,3 @@ def _tally(
         if len(merged) > 1:
             roots[np.isin(roots, merged)] = merged[0]
     return links, roots
-
-
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node of each node's component, by hooking roots and halving paths."""
-    roots = np.arange(size)
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

@@ -14,25 +14,33 @@ _NODES_PER_PRUNING = 1024
 
 
 class SmallWorld:
-    """``layers[l]`` lists the neighbors of the first nodes, fewer of them on each higher layer."""
+    """``layers[l]`` lists the neighbors of the first nodes, fewer of them on each higher layer.
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
+    A crowd of near copies would fill any beam and trap the walk. So a vector that lies close to a
+    node is not linked into the graph but filed under that node, which ``leaders`` names.
+    """
+
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], leaders: np.ndarray):
         self.vectors = vectors.astype(np.float32)
         self.layers = layers
+        self.leaders = leaders
 
     @classmethod
-    def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "SmallWorld":
-        """Insert vectors in the given order, which must be random: it also decides their layers."""
+    def build(cls, vectors: np.ndarray, degree: int, beam: int, close: float) -> "SmallWorld":
+        """Insert vectors in the given order, which must be random: it also decides their layers.
+
+        ``close`` is the cosine from which a vector is filed under a node.
+        """
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
         widths = [2 * degree] + [degree] * (len(sizes) - 1)
-        graph = cls(vectors, [np.full(shape, NO_NODE, np.int32) for shape in zip(sizes, widths)])
-        done = 0
+        layers = [np.full(shape, NO_NODE, np.int32) for shape in zip(sizes, widths)]
+        graph, done = cls(vectors, layers, np.arange(len(vectors), dtype=np.int32)), 0
         while done < len(vectors):
-            batch = np.arange(done, min(done + min(max(done, degree), _LARGEST_BATCH), len(vectors)))
-            graph._insert(batch, degree, beam)
-            done += len(batch)
+            size = min(max(done, degree), _LARGEST_BATCH, len(vectors) - done)
+            graph._insert(np.arange(done, done + size), degree, beam, close)
+            done += size
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,21 +82,29 @@ class SmallWorld:
             )
         return nodes, cosines
 
-    def _insert(self, batch: np.ndarray, degree: int, beam: int) -> None:
-        queries, entries = self.vectors[batch], np.zeros((len(batch), 1), np.int32)
+    def _insert(self, batch: np.ndarray, degree: int, beam: int, close: float) -> None:
+        """Nodes of one batch cannot find each other in the graph, so they are compared directly."""
+        queries, nodes, beams = self.vectors[batch], np.zeros((len(batch), 1), np.int32), []
         for layer in self.layers[::-1]:
-            new = batch[batch < len(layer)]
-            entries, cosines = self._walk(layer, queries, entries, beam if len(new) else 1)
-            if not len(new):
-                continue
-            # Nodes of one batch cannot find each other in the graph yet.
-            among = self.vectors[new] @ self.vectors[new].T
-            np.fill_diagonal(among, -np.inf)
-            older = np.where(entries < batch[0], cosines, -np.inf)[: len(new)]
-            candidates = np.hstack([entries[: len(new)], np.broadcast_to(new, among.shape)])
-            chosen = self._diverse(*_best_first(beam, np.hstack([older, among]), candidates), degree)
-            layer[new, : chosen.shape[1]] = chosen
-            self._link_back(layer, new, chosen)
+            nodes, cosines = self._walk(layer, queries, nodes, beam if batch[0] < len(layer) else 1)
+            beams.insert(0, (np.where(nodes < batch[0], cosines, -np.inf), nodes))
+        among = queries @ queries.T
+        np.fill_diagonal(among, -np.inf)
+
+        leads = beams[0][0][:, 0] < close
+        self.leaders[batch[~leads]] = nodes[~leads, 0]
+        for at in np.flatnonzero(leads & (among >= close).any(axis=1)):
+            if len(earlier := np.flatnonzero(leads[:at] & (among[at, :at] >= close))):
+                leads[at], self.leaders[batch[at]] = False, batch[earlier[0]]
+
+        for layer, (cosines, nodes) in zip(self.layers, beams):
+            rows = np.flatnonzero(leads & (batch < len(layer)))
+            if len(new := batch[rows]):
+                cosines = np.hstack([cosines[rows], among[np.ix_(rows, rows)]])
+                nodes = np.hstack([nodes[rows], np.tile(new, (len(new), 1))])
+                chosen = self._diverse(*_best_first(beam, cosines, nodes), degree)
+                layer[new, : chosen.shape[1]] = chosen
+                self._link_back(layer, new, chosen)
 
     def _diverse(self, cosines: np.ndarray, nodes: np.ndarray, most: int) -> np.ndarray:
         """Of candidates, best first, those nearer to the node than to any that is chosen before."""
