@@ -1,6 +1,8 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartiti
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without it and gets a temporary folder instead.
+    Only a session on a single machine may do without it. It gets a folder that ends with it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="postpulse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -53,7 +53,7 @@ class RowStep:
     """Work on each row by itself, such as scoring.
 
     A word table that is too large for the plan has to be joined, which Spark can do only on a
-    batch. A step that ``needs_batches`` is therefore applied by a ``Relay``, with the same result.
+    batch. A step that ``needs_batches`` is applied while rows are staged, with the same result.
     """
 
     apply: Callable[[DataFrame], DataFrame]

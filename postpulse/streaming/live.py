@@ -54,8 +54,8 @@ class LiveJob(ABC):
         The stream's partitions may lag behind each other by any amount. Should a message reach a
         job that forgets too late all the same, it is kept in the job's table ``late``.
         """
-        if not (self.minds_order or self.forgets or step.needs_batches):
-            await_all([self.start(step.apply(stream), trigger)])
+        if step is AS_THEY_ARE and not (self.minds_order or self.forgets):
+            await_all([self.start(stream, trigger)])
             return
         patience = ARRIVAL_DISORDER.of(self.spark) if self.forgets else None
         intake = CatchUp(stream, step, self.folder, patience)
