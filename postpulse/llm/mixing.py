@@ -40,7 +40,8 @@ class Mixture:
     Each source is a queue that holds its shuffled documents ``max_epochs`` times over. An entry's
     virtual finish time is the words of its queue up to and including it, divided by the source's
     target. All entries are range-sorted by that time and served until the next one would overdraw
-    the budget. Documents are never cut, so a source can miss its target by less than one of them.
+    the budget. Documents are never cut, so a source can fall short of its target by less than
+    one of them, and the others share what it leaves.
 
     A null source is a source of its own. A source without a positive weight and a text without
     words, null included, are never taken; several weights of one source add up. Repeated rows and

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,8 +135,9 @@ def _weak_labels(voted: DataFrame) -> tuple[LabelModel, DataFrame]:
     votes = patterns[:, None] >> np.arange(len(VOTERS)) & 1
     model = LabelModel.fit(votes, counts, np.where(known < 0, np.nan, known))
 
-    of_pattern = dict(zip(patterns.tolist(), model.posterior(votes).round(6).tolist()))
-    table = voted.sparkSession.createDataFrame([*of_pattern.items()], "votes BIGINT, belief DOUBLE")
+    patterns, firsts = np.unique(patterns, return_index=True)
+    posteriors = pa.table({"votes": patterns, "belief": model.posterior(votes[firsts]).round(6)})
+    table = voted.sparkSession.createDataFrame(posteriors)
     belief = F.coalesce("label", "belief")
     label = (belief >= 0.5).cast("int").alias("label")
     beliefs = voted.join(F.broadcast(table), "votes").select("key", label, belief.alias("belief"))

@@ -7,6 +7,7 @@ import zlib
 import pandas as pd
 
 from postpulse.llm import queries
+from postpulse.llm.__main__ import main
 
 
 def table(data_dir, name):
@@ -77,3 +78,9 @@ def test_verbatim_quotes_are_flagged_and_little_else(spark, medium_dir):
     verbatim = rows.text.map(lambda text: any(item in text for item in items))
     assert verbatim.any() and rows.contaminated[verbatim].all()
     assert rows.contaminated[~verbatim].mean() <= 0.005
+
+
+def test_a_job_runs_from_the_command_line(spark, medium_dir, tmp_path):
+    main(["embedding_duplicates", "--data", medium_dir, "--output", f"{tmp_path}/groups.parquet"])
+    groups, vectors = table(tmp_path, "groups"), table(medium_dir, "embeddings")
+    assert sorted(groups.vec_id) == sorted(vectors.vec_id)
