@@ -9,11 +9,16 @@ from postpulse.functions.expressions import bind, or_zero
 from postpulse.llm.columns import fingerprint, packed, readable, unpacked
 from postpulse.llm.similar_sets import Jaccard, duplicate_groups
 from postpulse.llm.tables import save
+from postpulse.operators.frames import compute_once
 from postpulse.operators.joins import lookup
+from postpulse.session import session_settings
 
 _BLANKS = " \t\x0b\x0c\r"
 _CHARACTER_BYTES = 4
-_BANDS_PER_PART = 4
+_BANDS_PER_PART = 2
+
+# Signing keeps a group for each part of each line, far more than Spark's fast table usually holds.
+_ROOMY_AGGREGATES = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19}
 
 
 @dataclass(frozen=True)
@@ -23,7 +28,7 @@ class FuzzyLines:
     A line's set holds its different shingles of ``width`` characters, after trimming and
     lower-casing; a shorter line is one shingle. Lines that agree in one of the ``bands``, each of
     ``band_rows`` MinHash values, are linked if the exact Jaccard similarity of their sets reaches
-    ``percent``. The defaults find at least 99.7% of the pairs right at 80%. A distributed
+    ``percent``. The defaults find at least 99.9% of the pairs right at 80%. A distributed
     union-find merges the links, and of each group the first line of the least document id stays.
     """
 
@@ -50,7 +55,9 @@ class FuzzyLines:
             .where(F.ltrim("text", F.lit(_BLANKS)) != "")
             .select("document", "line_no", "text", fingerprint("text"))
         )
-        groups = duplicate_groups(self.signed(lines), lines, Jaccard(self.shingles, self.percent))
+        similarity = Jaccard(self.shingles, self.percent, has_rare_shingles=False)
+        with session_settings(docs.sparkSession, _ROOMY_AGGREGATES):
+            groups = duplicate_groups(self.signed(lines), lines, similarity)
 
         place = F.struct("document", "line_no").alias("place")
         repeats = save(lookup(lines.drop("text"), groups, ["fingerprint"]).select("group", place))
@@ -86,13 +93,12 @@ class FuzzyLines:
             for no in range(_BANDS_PER_PART)
         }
         bands = [F.max(F.when(part == no, F.col(name))) for no in range(parts) for name in keys]
-        copies = F.max("copies").alias("copies")
         return (
             starts.withColumn("code", self._shingle(line, F.col("start")))
-            .groupBy("high", "low", F.pmod(code, parts).alias("part"))
-            .agg(copies, *(key.alias(name) for name, key in keys.items()))
-            .groupBy("high", "low")
-            .agg(copies, F.array(*bands).alias("bands"))
+            .groupBy("high", "low", "copies", F.pmod(code, parts).alias("part"))
+            .agg(*(key.alias(name) for name, key in keys.items()))
+            .groupBy("high", "low", "copies")
+            .agg(F.array(*bands).alias("bands"))
             .select(F.struct("high", "low").alias("fingerprint"), "bands", "copies")
         )
 
@@ -122,18 +128,13 @@ def _fixed_width(text: Column) -> Column:
 
 
 def _rebuilt(rows: DataFrame) -> DataFrame:
-    text, removed = F.col("row.text"), F.col("removed")
-
-    def without_removed(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
-
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    shortened = bind(F.split(text, "\n"), without_removed)
+    text, lines, removed = F.col("row.text"), F.col("lines"), F.col("removed")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    shortened = F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
     return unpacked(
-        rows,
+        compute_once(rows, "lines", F.split(text, "\n")),
         text=F.when(F.isnull(removed), text).otherwise(shortened),
-        n_lines=or_zero(breaks + 1).cast("long"),
+        n_lines=or_zero(F.array_size(lines)).cast("long"),
         n_removed=or_zero(F.array_size(removed)).cast("long"),
         removed_lines=F.coalesce(removed, F.array()),
     )

@@ -31,11 +31,13 @@ _PARITY_WORDS = 16
 class Jaccard:
     """Texts are similar if ``percent`` of the union of their ``shingles`` is common to both.
 
-    ``shingles`` turns a text column into an array without repeats.
+    ``shingles`` turns a text column into an array without repeats. Without ``has_rare_shingles``,
+    as for a few characters that recur all over a corpus, a text's own shingles are not counted.
     """
 
     shingles: Callable[[Column], Column]
     percent: int
+    has_rare_shingles: bool = True
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:
@@ -52,7 +54,7 @@ def duplicate_groups(
     """A ``group`` number for each ``fingerprint`` that has exact or near duplicates.
 
     ``signed`` has one row per ``fingerprint``, with its ``bands`` and its number of ``copies``.
-    ``texts`` has the ``text`` of each fingerprint at least once. Both are read a single time.
+    ``texts`` has the ``text`` of each fingerprint at least once.
     """
     # The numbers are written down first, so that a retried task cannot assign them anew.
     nodes = save(signed.withColumn("id", F.monotonically_increasing_id()))
@@ -131,7 +133,7 @@ def _outlines(texts: DataFrame, similarity: Jaccard) -> DataFrame:
         F.count("own").alias("own"),
         F.array(*parities).alias("bitmap"),
     )
-    listed = combine(shingles, owners.where("own = 1"))
+    listed = combine(shingles, owners.where("own = 1").where(F.lit(similarity.has_rare_shingles)))
     outlines = listed.groupBy("id").agg(outline.alias("outline"))
     size, own = F.col("outline.size"), F.col("outline.own")
     return outlines.where(100 * (size - own) >= similarity.percent * size)
