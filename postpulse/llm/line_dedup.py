@@ -47,25 +47,17 @@ class FuzzyLines:
         alike; different texts under one id are ordered by hash, and null ids come last. No
         documents give no rows.
         """
-        document = F.struct(
-            F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-        ).alias("document")
-        lines = (
-            docs.select(document, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-            .where(F.ltrim("text", F.lit(_BLANKS)) != "")
-            .select("document", "line_no", "text", fingerprint("text"))
-        )
+        lines = lines_of(docs)
         similarity = Jaccard(self.shingles, self.percent, has_rare_shingles=False)
         with session_settings(docs.sparkSession, _ROOMY_AGGREGATES):
             groups = duplicate_groups(self.signed(lines), lines, similarity)
 
-        place = F.struct("document", "line_no").alias("place")
-        repeats = save(lookup(lines.drop("text"), groups, ["fingerprint"]).select("group", place))
+        repeats = save(lookup(lines.drop("text"), groups, ["fingerprint"]).select("group", "place"))
         firsts = save(repeats.groupBy("group").agg(F.min("place").alias("first")))
         surplus = lookup(repeats, firsts, ["group"]).where("place <> first").select("place.*")
         removed = F.sort_array(F.collect_set("line_no")).alias("removed")
         removals = save(surplus.groupBy("document").agg(removed))
-        return _rebuilt(lookup(packed(docs, document), removals, ["document"], "left"))
+        return _rebuilt(lookup(packed(docs, _document()), removals, ["document"], "left"))
 
     def signed(self, lines: DataFrame) -> DataFrame:
         """The ``bands`` and number of ``copies`` for each ``fingerprint`` of some ``text``.
@@ -118,6 +110,22 @@ class FuzzyLines:
         return F.xxhash64(F.substring(line, start, self.width * _CHARACTER_BYTES))
 
 
+def lines_of(docs: DataFrame) -> DataFrame:
+    """The ``place``, ``text`` and ``fingerprint`` of every line that is not blank."""
+    # Selected next to the generator, a document's hash would be taken again for each of its lines.
+    named = docs.select(_document(), "text")
+    return (
+        named.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .where(F.ltrim("text", F.lit(_BLANKS)) != "")
+        .select(F.struct("document", "line_no").alias("place"), "text", fingerprint("text"))
+    )
+
+
+def _document() -> Column:
+    unnamed, text_hash = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("text_hash")
+    return F.struct(unnamed, "doc_id", text_hash).alias("document")
+
+
 def _fixed_width(text: Column) -> Column:
     """A line as it is compared. In UTF-8, finding each shingle would mean a scan from the start."""
     line = F.ltrim(readable(text), F.lit(_BLANKS))

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from postpulse.llm.columns import fingerprint
-from postpulse.llm.line_dedup import FuzzyLines
+from postpulse.llm.line_dedup import FuzzyLines, lines_of
 from tests.llm.corpus import Writer, assert_extras_survive, documents, groups_of, odd_documents
 from tests.support import physical_plan, texts
 
@@ -64,6 +64,12 @@ def test_no_documents_give_no_rows(spark):
     assert FuzzyLines().drop(documents(spark, [])).collect() == []
 
 
+def test_a_document_is_hashed_once_rather_than_for_each_of_its_lines(spark):
+    plan = physical_plan(lines_of(documents(spark, planted_rows()).repartition(2)).select("place"))
+    per_line, _ = plan.split("Generate")
+    assert "xxhash64" not in per_line
+
+
 def test_signing_takes_one_shuffle_and_finds_pairs_right_at_the_threshold(spark):
     draw = random.Random(0)
     sizes = 300 * [10, 50, 200]
