@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import bind, or_zero
 from postpulse.llm.columns import fingerprint, packed, readable, unpacked
-from postpulse.llm.similar_sets import Jaccard, duplicate_groups
+from postpulse.llm.similar_sets import Jaccard, bucketed, confirmed_groups
 from postpulse.llm.tables import save
 from postpulse.operators.frames import compute_once
 from postpulse.operators.joins import lookup
@@ -48,11 +48,15 @@ class FuzzyLines:
         documents give no rows.
         """
         lines = lines_of(docs)
-        similarity = Jaccard(self.shingles, self.percent, has_rare_shingles=False)
         with session_settings(docs.sparkSession, _ROOMY_AGGREGATES):
-            groups = duplicate_groups(self.signed(lines), lines, similarity)
+            nodes, members = bucketed(self.signed(lines))
+        suspects = _suspects(nodes, members)
+        found = _occurrences(lines, suspects)
+        similarity = Jaccard(self.shingles, self.percent, has_rare_shingles=False)
+        groups = confirmed_groups(suspects, members, found.where("id IS NOT NULL"), similarity)
 
-        repeats = save(lookup(lines.drop("text"), groups, ["fingerprint"]).select("group", "place"))
+        places = found.select("fingerprint", "place")
+        repeats = save(lookup(places, groups, ["fingerprint"]).select("group", "place"))
         firsts = save(repeats.groupBy("group").agg(F.min("place").alias("first")))
         surplus = lookup(repeats, firsts, ["group"]).where("place <> first").select("place.*")
         removed = F.sort_array(F.collect_set("line_no")).alias("removed")
@@ -126,6 +130,22 @@ def _document() -> Column:
     return F.struct(unnamed, "doc_id", text_hash).alias("document")
 
 
+def _suspects(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that have exact copies or share a bucket. No other line can be in a group."""
+    candidates = members.select("id").distinct().withColumn("shares_bucket", F.lit(True))
+    marked = nodes.drop("bands").join(candidates, "id", "left")
+    return save(marked.where("copies > 1 OR shares_bucket"))
+
+
+def _occurrences(lines: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Every ``place`` of the suspects, with the ``id`` and ``text`` of those to be compared."""
+    to_compare = F.when(F.col("shares_bucket"), F.col("id")).alias("id")
+    wanted = suspects.select("fingerprint.*", to_compare)
+    found = lookup(lines.select("fingerprint.*", "place", "text"), wanted, ["high", "low"])
+    text = F.when(F.isnotnull("id"), F.col("text")).alias("text")
+    return save(found.select(F.struct("high", "low").alias("fingerprint"), "place", "id", text))
+
+
 def _fixed_width(text: Column) -> Column:
     """A line as it is compared. In UTF-8, finding each shingle would mean a scan from the start."""
     line = F.ltrim(readable(text), F.lit(_BLANKS))

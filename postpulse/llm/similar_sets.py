@@ -56,12 +56,28 @@ def duplicate_groups(
     ``signed`` has one row per ``fingerprint``, with its ``bands`` and its number of ``copies``.
     ``texts`` has the ``text`` of each fingerprint at least once.
     """
+    nodes, members = bucketed(signed)
+    wanted = save(nodes.select("id", "fingerprint").join(members, "id", "left_semi"))
+    texts = lookup(texts, wanted, ["fingerprint"])
+    return confirmed_groups(nodes, members, texts, similarity, tile_side)
+
+
+def bucketed(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The signed rows as nodes with an ``id``, and the members of the buckets that they share."""
     # The numbers are written down first, so that a retried task cannot assign them anew.
     nodes = save(signed.withColumn("id", F.monotonically_increasing_id()))
-    members = _shared_buckets(nodes)
-    wanted = save(nodes.select("id", "fingerprint").join(members, "id", "left_semi"))
-    texts = save(lookup(texts, wanted, ["fingerprint"]).select("id", "text").dropDuplicates(["id"]))
+    return nodes, _shared_buckets(nodes)
+
 
+def confirmed_groups(
+    nodes: DataFrame,
+    members: DataFrame,
+    texts: DataFrame,
+    similarity: Jaccard,
+    tile_side: int = _TILE_SIDE,
+) -> DataFrame:
+    """The ``duplicate_groups`` of ``bucketed`` rows, given the ``text`` of each member's ``id``."""
+    texts = save(texts.select("id", "text").dropDuplicates(["id"]))
     others = members.where("id <> pivot")
     spokes = others.selectExpr("pivot AS src", "id AS dst")
     parents = connected_components(_confirmed(spokes, texts, similarity))
