@@ -18,7 +18,11 @@ _CHARACTER_BYTES = 4
 _BANDS_PER_PART = 2
 
 # Signing keeps a group for each part of each line, far more than Spark's fast table usually holds.
-_ROOMY_AGGREGATES = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19}
+# All of its keys and values are longs, which are cheapest to update in the table's columnar form.
+_ROOMY_AGGREGATES = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19,
+    "spark.sql.codegen.aggregate.map.vectorized.enable": True,
+}
 
 
 @dataclass(frozen=True)
@@ -89,9 +93,11 @@ class FuzzyLines:
             for no in range(_BANDS_PER_PART)
         }
         bands = [F.max(F.when(part == no, F.col(name))) for no in range(parts) for name in keys]
+        # Unlike pmod, dropping the sign does not branch on a bit that is random for every shingle.
+        own_part = code.bitwiseAND(2**63 - 1) % parts
         return (
             starts.withColumn("code", self._shingle(line, F.col("start")))
-            .groupBy("high", "low", "copies", F.pmod(code, parts).alias("part"))
+            .groupBy("high", "low", "copies", own_part.alias("part"))
             .agg(*(key.alias(name) for name, key in keys.items()))
             .groupBy("high", "low", "copies")
             .agg(F.array(*bands).alias("bands"))
