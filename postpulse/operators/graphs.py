@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from postpulse.functions import aggregates as agg
 from postpulse.functions.expressions import or_zero
 from postpulse.operators.frames import combine
-from postpulse.operators.joins import fits_broadcast, lookup, repeated_lookup
+from postpulse.operators.joins import (
+    fits_broadcast,
+    fits_repeated_broadcast,
+    lookup,
+    repeated_lookup,
+)
 from postpulse.sources.workspace import checkpoint, checkpoint_and_measure, materialize
 
 _EXTRAPOLATION_STEP = 10
@@ -43,7 +48,8 @@ def page_rank(
     node_count = max(figures["nodes"], 1)
     error = _error_bound(node_count, damping).alias("error")
 
-    with repeated_lookup(edges, ["src"], fits_broadcast(ranks.select("id", "rank"))) as follow:
+    small = fits_repeated_broadcast(ranks.select("id", "rank"))
+    with repeated_lookup(edges, ["src"], small) as follow:
         for step in itertools.count(1):
             base = 1 - damping + damping * figures["dangling"] / node_count
             shares = ranks.selectExpr("id AS src", "try_divide(rank, out_degree) AS share")

@@ -15,6 +15,7 @@ from postpulse.sources.workspace import cached, checkpoint, materialize
 # Hot keys are looked up by a slot that their hash picks, which bounds that broadcast at 16 MiB.
 _HOT_KEY_SLOTS = 2**20
 _LANE = "_lane"
+_BROADCASTS_PER_LOOP = 64
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 _MAY_VARY_ON_RETRY = re.compile(r"\b(?:double|float|array|map)\b")
@@ -31,13 +32,21 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(or_zero(F.sum(size))).first()[0]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table is small enough to be sent to every executor."""
-    size, limit = measure_bytes(table), BROADCAST_BYTES.of(table.sparkSession)
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Measure whether a table is small enough to be sent to every executor so many ``times``."""
+    size, limit = measure_bytes(table), BROADCAST_BYTES.of(table.sparkSession) // times
     _log.info("a table of %s takes %d bytes; up to %d are broadcast", table.columns, size, limit)
     return size <= limit
 
 
+def fits_repeated_broadcast(table: DataFrame) -> bool:
+    """Measure whether a loop may broadcast a table of this size anew in each of its steps.
+
+    Every broadcast is first collected in one process, so the steps share the limit of a single one.
+    """
+    return fits_broadcast(table, times=_BROADCASTS_PER_LOOP)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -77,14 +86,20 @@ def repeated_lookup(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins the same rows to one table after another, as ``lookup`` would.
 
-    The rows are salted, shuffled and sorted only once; after that only the tables move.
+    The rows are salted, shuffled and sorted only once; after that only the tables move, from
+    executor to executor. ``small`` tables are broadcast instead, so all of them together must fit.
     """
     if small:
         yield lambda table: lookup(rows, table, keys, small=True)
         return
     hot_keys, lane = _hot_keys(rows, keys), [*keys, _LANE]
     with cached(_deal(rows, keys, hot_keys).repartition(*lane).sortWithinPartitions(lane)) as dealt:
-        yield lambda table: dealt.join(_copy(table, keys, hot_keys), lane).drop(_LANE)
+        yield lambda table: _merge_join(dealt, _copy(table, keys, hot_keys), lane).drop(_LANE)
+
+
+def _merge_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of which Spark does not broadcast either side on its own accord."""
+    return rows.join(table.hint("merge"), list(keys))
 
 
 def _slot(keys: Sequence[str]) -> Column:

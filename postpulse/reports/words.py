@@ -99,7 +99,8 @@ def suggest_polarities(
     sum_in_post = F.sum("value").over(Window.partitionBy("post_id"))
     with cached(_unknown_uses(posts, lexicon), merge_small=True) as uses:
         values = word_values(uses, F.lit(0.0))
-        with repeated_lookup(uses, ["word"], fits_broadcast(values)) as with_values:
+        small = fits_broadcast(values, times=max(passes - 1, 1))
+        with repeated_lookup(uses, ["word"], small) as with_values:
             for _ in range(passes - 1):
                 values = word_values(with_values(values.drop("posts")), sum_in_post)
     return values.where(F.col("posts") >= least_posts).toDF("word", "posts", "suggested_polarity")

@@ -3,7 +3,9 @@
 import importlib.util
 import json
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -190,3 +192,29 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def broadcast_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the row count of each broadcast made within it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    counts, before = [], last_query()
+    yield counts
+    for query in range(before + 1, last_query()):
+        if history.execution(query).isDefined():
+            listed = history.executionMetrics(query).mkString(";")
+            values = dict(re.findall(r"(\d+) -> ([\d,]+)", listed))
+            counts += [
+                int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+                for node in as_java(history.planGraph(query).allNodes())
+                if node.name() == "BroadcastExchange"
+                for metric in as_java(node.metrics())
+                if metric.name() == "number of output rows"
+            ]

@@ -11,7 +11,8 @@ from postpulse.operators.communities import detect_communities
 from postpulse.operators.graphs import connected_components, page_rank, shortest_paths
 from postpulse.plans import authors
 from postpulse.plans.shared_sql import ACCOUNT_NAMES, signed_words
-from tests.support import assert_rows, at, frame, in_order, sql_rows, write_tables
+from postpulse.session import BROADCAST_BYTES, session_settings
+from tests.support import assert_rows, at, broadcast_rows, frame, in_order, sql_rows, write_tables
 
 EDGES = "src LONG, dst LONG"
 
@@ -38,6 +39,14 @@ def test_ranks_settle_around_a_hub_a_trap_and_loners(spark):
     assert_exact_ranks(ranks, range(70), edges, damping=0.5)
 
 
+def test_ranks_that_fit_only_one_broadcast_are_not_broadcast_in_every_step(spark):
+    edges = [(node, node // 3) for node in range(1, 200)]
+    with session_settings(spark, {BROADCAST_BYTES.key: 10_000}), broadcast_rows(spark) as sent:
+        ranks = page_rank(spark.range(200), frame(spark, EDGES, edges), damping=0.3)
+    assert sum(sent) == 0
+    assert_exact_ranks(ranks, range(200), edges, damping=0.3)
+
+
 def test_influence_is_the_rank_in_the_mention_network(spark, odd_dir):
     mentioned = f"SELECT author_id, unnest({signed_words('@')}) AS name FROM search_results"
     edges = f"""
