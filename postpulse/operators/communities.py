@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import aggregates as agg
 from postpulse.operators.frames import combine
 from postpulse.operators.graphs import both_directions
-from postpulse.operators.joins import fits_broadcast, lookup, repeated_lookup
+from postpulse.operators.joins import fits_repeated_broadcast, planned_lookup, repeated_lookup
 from postpulse.sources.workspace import checkpoint, materialize
 
 _log = logging.getLogger(__name__)
@@ -36,29 +36,36 @@ def detect_communities(
     """
     graph = _merge_parallel(both_directions(edges))
     total = graph.agg(F.sum("weight")).first()[0] or 1
-    small = fits_broadcast(graph.dropDuplicates(["src"]))
+    small = _has_few_nodes(graph)
     least_gain = tolerance * total
-    move = partial(_move_nodes, chance=resolution / total, least_gain=least_gain, small=small)
+    move = partial(_move_nodes, chance=resolution / total, least_gain=least_gain)
 
     awake = (F.pmod(F.hash("id", F.lit(sweep)), F.lit(3)) > 0 for sweep in itertools.count())
-    groups, gain = move(graph, awake)
+    groups, gain = move(graph, awake, small=small)
     members = groups
     while gain >= least_gain:
         _log.info("a level raised the modularity by %.4f", gain / total)
         for end in ("src", "dst"):
             graph = _relabel(graph, end, groups, small)
         graph = _merge_parallel(graph)
-        groups, gain = move(graph, itertools.repeat(F.expr("(volume, community) > own")))
+        small = small or _has_few_nodes(graph)
+        upward = itertools.repeat(F.expr("(volume, community) > own"))
+        groups, gain = move(graph, upward, small=small)
         members = checkpoint(_relabel(members, "community", groups, small))
     return members
 
 
+def _has_few_nodes(graph: DataFrame) -> bool:
+    """Whether tables with a row per node may be broadcast in every sweep."""
+    return fits_repeated_broadcast(graph.dropDuplicates(["src"]))
+
+
 def _merge_parallel(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("src", "dst").agg(*agg.sums("weight")))
 
 
 def _relabel(rows: DataFrame, column: str, groups: DataFrame, small: bool) -> DataFrame:
-    relabeled = lookup(rows, groups.toDF(column, "_group"), [column], small=small)
+    relabeled = planned_lookup(rows, [column], small)(rows, groups.toDF(column, "_group"))
     return relabeled.withColumn(column, F.col("_group")).select(rows.columns)
 
 
@@ -83,10 +90,14 @@ def _move_nodes(
     best = F.max_by("community", F.struct(gain, stays, "community")).alias("community")
     rating = agg.sum_if(stays, gain).alias("rating")
 
+    links = combine(graph.where("src <> dst"), loops)
+    # A node never has ties to more communities than it has links.
+    with_own = planned_lookup(links.selectExpr("src AS id"), ["id"], small)
+
     rated = []
-    with repeated_lookup(combine(graph.where("src <> dst"), loops), ["dst"], small) as tied_to:
+    with repeated_lookup(links, ["dst"], small) as tied_to:
         for is_allowed in sweeps:
-            options = _options(nodes, tied_to, small).where(stays | is_allowed)
+            options = with_own(*_ties_and_own(nodes, tied_to, small)).where(stays | is_allowed)
             moved = materialize(options.groupBy("id", "degree").agg(best, rating))
             rated.append((moved.agg(F.sum("rating")).first()[0] or 0, nodes))
             if len(rated) > 1 and rated[-1][0] - rated[-2][0] < least_gain:
@@ -96,14 +107,16 @@ def _move_nodes(
     return nodes.select("id", "community"), highest - rated[0][0]
 
 
-def _options(nodes: DataFrame, tied_to: Callable[[DataFrame], DataFrame], small: bool) -> DataFrame:
+def _ties_and_own(
+    nodes: DataFrame, tied_to: Callable[[DataFrame], DataFrame], small: bool
+) -> tuple[DataFrame, DataFrame]:
     """Each node with every community that it has ties to, and with its ``own`` for comparison."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = lookup(nodes, volumes, ["community"], small=small)
+    placed = planned_lookup(nodes, ["community"], small)(nodes, volumes)
     ties = (
         tied_to(placed.selectExpr("id AS dst", "community", "volume"))
         .groupBy(F.col("src").alias("id"), "community", "volume")
         .agg(*agg.sums("weight"))
     )
     own = placed.select("id", "degree", F.struct("volume", "community").alias("own"))
-    return lookup(ties if small else checkpoint(ties), own, ["id"], small=small)
+    return ties, own

@@ -97,6 +97,24 @@ def repeated_lookup(
         yield lambda table: _merge_join(dealt, _copy(table, keys, hot_keys), lane).drop(_LANE)
 
 
+def planned_lookup(
+    like: DataFrame, keys: Sequence[str], small: bool
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A function that joins rows to a table, for a loop in which both change from step to step.
+
+    Hot keys are found only once, in ``like``, so no key should have many more rows than it has
+    there. Only ``small`` tables are broadcast.
+    """
+    if small:
+        return lambda rows, table: lookup(rows, table, keys, small=True)
+    hot_keys, lane = _hot_keys(like, keys), [*keys, _LANE]
+    if hot_keys.isEmpty():
+        return lambda rows, table: _merge_join(rows, table, keys)
+    return lambda rows, table: _merge_join(
+        _deal(rows, keys, hot_keys), _copy(table, keys, hot_keys), lane
+    ).drop(_LANE)
+
+
 def _merge_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of which Spark does not broadcast either side on its own accord."""
     return rows.join(table.hint("merge"), list(keys))

@@ -11,7 +11,7 @@ from postpulse.operators.communities import detect_communities
 from postpulse.operators.graphs import connected_components, page_rank, shortest_paths
 from postpulse.plans import authors
 from postpulse.plans.shared_sql import ACCOUNT_NAMES, signed_words
-from postpulse.session import BROADCAST_BYTES, session_settings
+from postpulse.session import BROADCAST_BYTES, ROWS_PER_JOIN_TASK, session_settings
 from tests.support import assert_rows, at, broadcast_rows, frame, in_order, sql_rows, write_tables
 
 EDGES = "src LONG, dst LONG"
@@ -81,6 +81,18 @@ def test_cliques_stay_apart_although_a_hub_touches_everyone(spark):
     assert sorted(found.values(), key=min) == [set(clique) for clique in cliques]
 
 
+def test_communities_are_the_same_without_a_broadcast_in_every_sweep(spark):
+    pairs = [pair for first in (0, 4) for pair in combinations(range(first, first + 4), 2)]
+    pairs += [(node, 99) for node in range(8)]
+    edges = frame(spark, f"{EDGES}, weight LONG", [(*pair, 1) for pair in pairs])
+    limits = {BROADCAST_BYTES.key: 1_000, ROWS_PER_JOIN_TASK.key: 7}
+    with session_settings(spark, limits), broadcast_rows(spark) as sent:
+        found = detect_communities(edges, tolerance=0.3)
+    # Only the hub's key is sent around, so that its links can be split.
+    assert max(sent) == 1
+    assert_rows(found, in_order(detect_communities(edges, tolerance=0.3)))
+
+
 def test_camps_have_their_size_and_mood(spark, tmp_path):
     mentions = [(a, b, "good") for a, b in combinations((1, 2, 3, 4), 2)]
     mentions += [(a, b, "bad") for a, b in (*combinations((5, 6, 7, 8), 2), (8, 1), (8, 8))]
