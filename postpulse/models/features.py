@@ -1,10 +1,17 @@
 """The text preparation that the learned scorers share."""
 
+import math
+
 from pyspark.ml import Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postpulse.functions.phrases import NEGATORS
 from postpulse.functions.text import HASH_MARK, LINK, MENTION, REPOST_MARK, SPACE, WORD
+from postpulse.operators.frames import in_few_tasks
+from postpulse.operators.joins import row_bytes
+from postpulse.session import EXAMPLE_BYTES_PER_TASK
 
 TERMS = "_terms"
 FEATURES = "_features"
@@ -39,3 +46,21 @@ def text_stages(feature_count: int = 2**17) -> list[Transformer]:
         SQLTransformer(statement=_terms_statement()),
         HashingTF(inputCol=TERMS, outputCol=FEATURES, numFeatures=feature_count, binary=True),
     ]
+
+
+def in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """Like ``in_few_tasks``, with enough tasks to keep each one's share small enough to cache.
+
+    Vectors take many times the space of the files that they come from, so the splits of a scan say
+    little about them. The examples are read once more to measure the shares.
+    """
+    spark, few = examples.sparkSession, in_few_tasks(examples)
+    sizes = few.select(F.spark_partition_id().alias("task"), row_bytes(few).alias("size"))
+    shares = sizes.groupBy("task").agg(F.sum("size").alias("size"))
+    total, largest = shares.agg(F.sum("size"), F.max("size")).first()
+    limit = EXAMPLE_BYTES_PER_TASK.of(spark)
+    if not total or largest <= limit:
+        return few
+    tasks = max(math.ceil(total / limit), spark.sparkContext.defaultParallelism)
+    # Shuffled rows arrive in any order, and a seeded draw repeats only in a fixed one.
+    return examples.repartition(tasks).sortWithinPartitions(F.xxhash64(*examples.columns))

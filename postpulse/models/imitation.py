@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import clamp
-from postpulse.models.features import FEATURES, UNTIL_CONVERGED, text_stages
-from postpulse.operators.frames import in_few_tasks
+from postpulse.models.features import FEATURES, UNTIL_CONVERGED, in_bounded_tasks, text_stages
 from postpulse.sources.workspace import cached
 
 # The penalty pulls a term's weight toward 0 about as hard as this many posts would.
@@ -22,7 +21,7 @@ def train_imitator(scored_posts: DataFrame, tolerance: float = 0.01) -> Pipeline
     stages = text_stages()
     # An empty text scores 0 under any scorer, so there is always at least this example.
     prior = scored_posts.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0.0))
-    examples = in_few_tasks(scored_posts.select("text", "polarity").union(prior))
+    examples = in_bounded_tasks(scored_posts.select("text", "polarity").union(prior))
     with cached(PipelineModel(stages).transform(examples).select(FEATURES, "polarity")) as vectors:
         learner = LinearRegression(
             featuresCol=FEATURES,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from postpulse.functions import aggregates as agg
 from postpulse.functions.labels import dominant_sentiment
 from postpulse.functions.text import distinct_words
-from postpulse.models.features import UNTIL_CONVERGED
-from postpulse.operators.frames import combine, in_few_tasks
+from postpulse.models.features import UNTIL_CONVERGED, in_bounded_tasks
+from postpulse.operators.frames import combine
 from postpulse.operators.ordering import top_per_group
 from postpulse.sources.workspace import cached, checkpoint, materialize
 
@@ -68,7 +68,8 @@ def _clustered(worded: DataFrame, themes: int, seed: int) -> DataFrame:
     weigher = IDF(inputCol="terms", outputCol="features").fit(with_blank)
     learner = KMeans(k=themes, seed=seed, distanceMeasure="cosine")
     learner.setMaxIter(UNTIL_CONVERGED).setTol(_SETTLED_DISTANCE)
-    with cached(weigher.transform(hasher.transform(in_few_tasks(worded))).drop("terms")) as vectors:
+    hashed = hasher.transform(in_bounded_tasks(worded))
+    with cached(weigher.transform(hashed).drop("terms")) as vectors:
         model = learner.fit(vectors)
         _log.info("the themes settled after %d iterations", model.summary.numIter)
         cluster = F.get(F.lit(_merged(np.array(model.clusterCenters()))), "prediction")

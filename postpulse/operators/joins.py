@@ -23,13 +23,18 @@ _MAY_VARY_ON_RETRY = re.compile(r"\b(?:double|float|array|map)\b")
 _log = logging.getLogger(__name__)
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """About how much memory a table's rows take, found by reading them all."""
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each of a table's rows takes."""
     size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
     for name, data_type in table.dtypes:
         if data_type.startswith(_VARIABLE_WIDTH):
             size += or_zero(F.octet_length(F.col(name).cast("string")))
-    return table.agg(or_zero(F.sum(size))).first()[0]
+    return size
+
+
+def measure_bytes(table: DataFrame) -> int:
+    """About how much memory a table's rows take, found by reading them all."""
+    return table.agg(or_zero(F.sum(row_bytes(table)))).first()[0]
 
 
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:

@@ -36,6 +36,10 @@ INLINE_BYTES = Setting("spark.postpulse.inlineBytes", 16 * 2**20)
 ROWS_PER_JOIN_TASK = Setting("spark.postpulse.rowsPerJoinTask", 500_000)
 REPLAY_ROWS_PER_CORE = Setting("spark.postpulse.replayRowsPerCore", 500_000)
 
+# How much of a learner's examples one task caches. A learner that starts from a random draw makes
+# it task by task, so this moves its start just as another number of cores does.
+EXAMPLE_BYTES_PER_TASK = Setting("spark.postpulse.exampleBytesPerTask", 16 * 2**20)
+
 # How far the arrival times that brokers give may disagree. A live view with a watermark sets a
 # message aside if it is older by more than this than all that the topic held a moment before.
 ARRIVAL_DISORDER = Setting("spark.postpulse.arrivalDisorderSeconds", 300)

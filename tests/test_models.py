@@ -7,6 +7,7 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
 
 from postpulse import schemas
 from postpulse.functions.text import tokenize
@@ -18,6 +19,7 @@ from postpulse.models.segments import author_segments
 from postpulse.models.themes import find_themes
 from postpulse.plans import authors, learning
 from postpulse.plans.shared_sql import ARCHIVE, TOKENS
+from postpulse.session import session_settings
 from postpulse.sources.scored import for_analysis
 from postpulse.sources.versions import Versions
 from tests.odd_rows import ODD_TEXTS
@@ -27,6 +29,7 @@ from tests.support import (
     at,
     frame,
     in_order,
+    partition_sizes,
     sql_rows,
     texts,
     values_of,
@@ -187,6 +190,21 @@ def test_themes_cover_every_post_and_word_and_are_not_listed_twice(spark):
     assert sorted(leading, key=sorted) == subjects
 
 
+def test_more_posts_are_clustered_in_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    shares, fit = [], KMeans.fit
+
+    def watched_fit(learner, vectors):
+        shares.extend(partition_sizes(vectors))
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", watched_fit)
+    posts = archive(spark, 900 * [{"text": "robot model"}] + 100 * [{"text": "goal keeper"}])
+    with session_settings(spark, {"spark.postpulse.exampleBytesPerTask": 6_000}):
+        themes = find_themes(posts, themes=2).select("theme", "typical_words", "posts")
+    assert sum(shares) == 1_000 and max(shares) < 120
+    assert_rows(themes, [(1, "model, robot", 900), (2, "goal, keeper", 100)])
+
+
 @pytest.fixture
 def robot_dir(spark, tmp_path):
     """Made-up accounts: a robot, a prolific person, a sharer of links and some quiet people."""
