@@ -23,6 +23,8 @@ _ROOMY_AGGREGATES = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19,
     "spark.sql.codegen.aggregate.map.vectorized.enable": True,
 }
+# Hashes hardly ever repeat, so a dictionary of them would be built only to be thrown away.
+_PLAIN_FILES = {"parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,13 @@ class FuzzyLines:
         documents give no rows.
         """
         lines = lines_of(docs)
-        with session_settings(docs.sparkSession, _ROOMY_AGGREGATES):
+        with session_settings(docs.sparkSession, _ROOMY_AGGREGATES | _PLAIN_FILES):
             nodes, members = bucketed(self.signed(lines))
         suspects = _suspects(nodes, members)
         found = _occurrences(lines, suspects)
-        similarity = Jaccard(self.shingles, self.percent, has_rare_shingles=False)
+        similarity = Jaccard(
+            self.shingles, self.percent, has_rare_shingles=False, with_repeats=self._codes
+        )
         groups = confirmed_groups(suspects, members, found.where("id IS NOT NULL"), similarity)
 
         places = found.select("fingerprint", "place")
@@ -97,7 +101,8 @@ class FuzzyLines:
         own_part = code.bitwiseAND(2**63 - 1) % parts
         return (
             starts.withColumn("code", self._shingle(line, F.col("start")))
-            .groupBy("high", "low", "copies", own_part.alias("part"))
+            # As the last key, the parts would fill runs of slots and crowd out of the fast table.
+            .groupBy(own_part.alias("part"), "high", "low", "copies")
             .agg(*(key.alias(name) for name, key in keys.items()))
             .groupBy("high", "low", "copies")
             .agg(F.array(*bands).alias("bands"))
@@ -106,11 +111,13 @@ class FuzzyLines:
 
     def shingles(self, text: Column) -> Column:
         """A line's full set, each shingle as a 64-bit code."""
+        return F.array_distinct(self._codes(text))
 
+    def _codes(self, text: Column) -> Column:
         def of_line(line: Column) -> Column:
             return F.transform(self._starts(line), lambda start: self._shingle(line, start))
 
-        return F.array_distinct(bind(_fixed_width(text), of_line))
+        return bind(_fixed_width(text), of_line)
 
     def _starts(self, line: Column) -> Column:
         last = F.greatest(F.length(line) - self.width * _CHARACTER_BYTES + 1, F.lit(1))

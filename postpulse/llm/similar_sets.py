@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import ColumnOrName
 from postpulse.llm.tables import save
 from postpulse.operators.frames import combine, compute_once
 from postpulse.operators.graphs import connected_components
@@ -33,11 +34,13 @@ class Jaccard:
 
     ``shingles`` turns a text column into an array without repeats. Without ``has_rare_shingles``,
     as for a few characters that recur all over a corpus, a text's own shingles are not counted.
+    ``with_repeats`` is an optional, cheaper way to the same shingles, which may list some twice.
     """
 
     shingles: Callable[[Column], Column]
     percent: int
     has_rare_shingles: bool = True
+    with_repeats: Callable[[Column], Column] | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:
@@ -114,11 +117,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Jaccard) -> DataF
     ends = ("src", "dst")
     for end in ends:
         rows = lookup(rows, texts.toDF(end, f"{end}_text"), [end], small=False)
-    sets = F.struct(*(similarity.shingles(F.col(f"{end}_text")).alias(end) for end in ends))
-    one, other = F.size("sets.src").cast("long"), F.size("sets.dst").cast("long")
-    unshared = 2 * F.size(F.array_except("sets.src", "sets.dst")) + other - one
-    similar = compute_once(rows, "sets", sets).where(similarity.allows(one + other, unshared))
-    return similar.select("src", "dst")
+    listed = similarity.with_repeats or similarity.shingles
+    # As plain columns the arrays are compared by generated code, which does not box their numbers.
+    sets = {f"{end}_shingles": listed(F.col(f"{end}_text")) for end in ends}
+    rows = rows.withColumns(sets).withColumn("either", F.size(F.array_union(*sets)).cast("long"))
+
+    def overlap_enough(one: ColumnOrName, other: ColumnOrName) -> Column:
+        common = F.size(one).cast("long") + F.size(other) - F.col("either")
+        return 100 * common >= similarity.percent * F.col("either")
+
+    is_similar = overlap_enough(*sets)
+    if similarity.with_repeats:
+        # Repeats only make the overlap seem larger, so a pair that fails with them fails for good.
+        is_similar &= overlap_enough(*map(F.array_distinct, sets))
+    return compute_once(rows, "is_similar", is_similar).where("is_similar").select("src", "dst")
 
 
 def _in_mixed_buckets(members: DataFrame, parents: DataFrame) -> DataFrame:

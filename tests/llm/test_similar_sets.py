@@ -35,6 +35,15 @@ def test_one_bucket_of_everything_gives_the_groups_of_all_pairs(spark):
     assert sorted(found.values(), key=min) == sorted(expected, key=min)
 
 
+def test_shingles_listed_with_repeats_are_compared_as_sets(spark):
+    lists = [[*range(8), 0, 0, 0], [*range(3, 10), *10 * [9]], [20, 21], [*range(10)]]
+    rows = frame(spark, "fingerprint INT, text ARRAY<INT>", enumerate(lists))
+    signed = rows.select("fingerprint", F.array(F.lit(7)).alias("bands"), F.lit(1).alias("copies"))
+    similarity = Jaccard(F.array_distinct, 80, with_repeats=lambda text: text)
+    groups = dict(duplicate_groups(signed, rows, similarity).collect())
+    assert groups.keys() == {0, 3} and groups[0] == groups[3]
+
+
 def test_a_similarity_of_nothing_is_refused():
     with pytest.raises(ValueError, match="percentage"):
         Jaccard(F.array_distinct, 0)
