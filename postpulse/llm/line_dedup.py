@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import bind, or_zero
 from postpulse.llm.columns import fingerprint, packed, readable, unpacked
-from postpulse.llm.similar_sets import Jaccard, bucketed, confirmed_groups
+from postpulse.llm.similar_sets import Jaccard, confirmed_groups, numbered, shared_buckets
 from postpulse.llm.tables import save
 from postpulse.operators.frames import compute_once
 from postpulse.operators.joins import lookup
-from postpulse.session import session_settings
+from postpulse.session import SHUFFLE_PARTITIONS, session_settings
 
 _BLANKS = " \t\x0b\x0c\r"
 _CHARACTER_BYTES = 4
 _BANDS_PER_PART = 2
 
-# Signing keeps a group for each part of each line, far more than Spark's fast table usually holds.
-# All of its keys and values are longs, which are cheapest to update in the table's columnar form.
-_ROOMY_AGGREGATES = {
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19,
-    "spark.sql.codegen.aggregate.map.vectorized.enable": True,
-}
+_FAST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_PARTITION_COUNTS = SHUFFLE_PARTITIONS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Signing updates all minima of a group for each shingle, which is cheapest if they lie in one row.
+# Spark's fast table of rows has a single page of memory, of which a line takes a kilobyte, so the
+# lines are signed in small portions that each get a fresh table.
+_PORTIONS_PER_TASK = 4
+_SIGNING = {_FAST_TABLE_BITS: 18, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+# Counting buckets adds a group for nearly every row. The table's columnar form holds more of them.
+_BUCKETING = {_FAST_TABLE_BITS: 19, "spark.sql.codegen.aggregate.map.vectorized.enable": True}
 # Hashes hardly ever repeat, so a dictionary of them would be built only to be thrown away.
 _PLAIN_FILES = {"parquet.enable.dictionary": False}
 
@@ -54,8 +58,9 @@ class FuzzyLines:
         documents give no rows.
         """
         lines = lines_of(docs)
-        with session_settings(docs.sparkSession, _ROOMY_AGGREGATES | _PLAIN_FILES):
-            nodes, members = bucketed(self.signed(lines))
+        nodes = _numbered_in_portions(self.signed(lines))
+        with session_settings(docs.sparkSession, _BUCKETING | _PLAIN_FILES):
+            members = shared_buckets(nodes)
         suspects = _suspects(nodes, members)
         found = _occurrences(lines, suspects)
         similarity = Jaccard(
@@ -143,6 +148,15 @@ def _document() -> Column:
     return F.struct(unnamed, "doc_id", text_hash).alias("document")
 
 
+def _numbered_in_portions(signed: DataFrame) -> DataFrame:
+    """The ``numbered`` lines, signed in smaller partitions but in no more tasks than usual."""
+    spark = signed.sparkSession
+    tasks = max(int(spark.conf.get(key) or 1) for key in _PARTITION_COUNTS)
+    portions = dict.fromkeys(_PARTITION_COUNTS, tasks * _PORTIONS_PER_TASK)
+    with session_settings(spark, _SIGNING | _PLAIN_FILES | portions):
+        return numbered(signed.coalesce(tasks))
+
+
 def _suspects(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The nodes that have exact copies or share a bucket. No other line can be in a group."""
     candidates = members.select("id").distinct().withColumn("shares_bucket", F.lit(True))

@@ -59,17 +59,17 @@ def duplicate_groups(
     ``signed`` has one row per ``fingerprint``, with its ``bands`` and its number of ``copies``.
     ``texts`` has the ``text`` of each fingerprint at least once.
     """
-    nodes, members = bucketed(signed)
+    nodes = numbered(signed)
+    members = shared_buckets(nodes)
     wanted = save(nodes.select("id", "fingerprint").join(members, "id", "left_semi"))
     texts = lookup(texts, wanted, ["fingerprint"])
     return confirmed_groups(nodes, members, texts, similarity, tile_side)
 
 
-def bucketed(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The signed rows as nodes with an ``id``, and the members of the buckets that they share."""
+def numbered(signed: DataFrame) -> DataFrame:
+    """The signed rows as nodes with an ``id``."""
     # The numbers are written down first, so that a retried task cannot assign them anew.
-    nodes = save(signed.withColumn("id", F.monotonically_increasing_id()))
-    return nodes, _shared_buckets(nodes)
+    return save(signed.withColumn("id", F.monotonically_increasing_id()))
 
 
 def confirmed_groups(
@@ -79,7 +79,7 @@ def confirmed_groups(
     similarity: Jaccard,
     tile_side: int = _TILE_SIDE,
 ) -> DataFrame:
-    """The ``duplicate_groups`` of ``bucketed`` rows, given the ``text`` of each member's ``id``."""
+    """The ``duplicate_groups`` of ``numbered`` rows, given the ``text`` of each member's ``id``."""
     texts = save(texts.select("id", "text").dropDuplicates(["id"]))
     others = members.where("id <> pivot")
     spokes = others.selectExpr("pivot AS src", "id AS dst")
@@ -97,7 +97,7 @@ def confirmed_groups(
     return save(duplicated.select("fingerprint", F.coalesce("component", "id").alias("group")))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``id`` in a ``bucket`` of two or more, and the bucket's ``pivot``.
 
     The pivot is the member with the most company over all its buckets: the nearest thing to the

@@ -2,12 +2,16 @@
 
 import random
 import string
+from collections import Counter
 from itertools import combinations
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from postpulse.llm.columns import fingerprint
 from postpulse.llm.line_dedup import FuzzyLines, lines_of
+from postpulse.session import session_settings
 from tests.llm.corpus import Writer, assert_extras_survive, documents, groups_of, odd_documents
 from tests.support import physical_plan, texts
 
@@ -82,3 +86,32 @@ def test_signing_takes_one_shuffle_and_finds_pairs_right_at_the_threshold(spark)
     assert found >= 0.99 * len(pairs)
     assert physical_plan(signed).count("Exchange") == 1
     assert "Python" not in physical_plan(signed)
+
+
+@pytest.mark.parametrize(
+    ("merging", "tasks"),
+    [
+        ({"enabled": False}, 4),
+        ({"initialPartitionNum": 6, "minPartitionNum": 1_000, "minPartitionSize": 1}, 6),
+    ],
+)
+def test_a_task_signs_its_lines_in_small_portions(spark, merging, tasks):
+    seen = Observation()
+
+    class Watched(FuzzyLines):
+        def signed(self, lines):
+            signed = super().signed(lines).withColumn("portion", F.spark_partition_id())
+            return signed.observe(seen, F.collect_list("portion").alias("portions")).drop("portion")
+
+    draw = random.Random(1)
+    lines = ["".join(draw.choices(string.ascii_lowercase, k=30)) for _ in range(1_200)]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, lines[0].upper())])
+    settings = {f"spark.sql.adaptive.coalescePartitions.{key}": merging[key] for key in merging}
+    with session_settings(spark, settings):
+        before = spark.conf.getAll
+        removed = dict(Watched().drop(docs).select("doc_id", "removed_lines").collect())
+        assert spark.conf.getAll == before
+    portions = Counter(seen.get["portions"])
+    assert removed == {1: [], 2: [0]}
+    assert portions.total() == len(lines) + 1
+    assert max(portions.values()) < len(lines) / tasks / 2
