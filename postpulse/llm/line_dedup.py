@@ -20,7 +20,7 @@ _BANDS_PER_PART = 2
 _FAST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _PARTITION_COUNTS = SHUFFLE_PARTITIONS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
-# Signing updates all minima of a group for each shingle, which is cheapest if they lie in one row.
+# Signing updates a group's minima for each shingle, which is cheapest if they lie in one row.
 # Spark's fast table of rows has a single page of memory, of which a line takes a kilobyte, so the
 # lines are signed in small portions that each get a fresh table.
 _PORTIONS_PER_TASK = 4
@@ -92,16 +92,20 @@ class FuzzyLines:
             .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
             .select("high", "low", "copies", _fixed_width(F.col("text")).alias("line"))
         )
-        line, code, part = F.col("line"), F.col("code"), F.col("part")
+        line, code = F.col("line"), F.col("code")
         starts = distinct.select("*", F.explode(self._starts(line)).alias("start"))
 
-        parts, values = -(-self.bands // _BANDS_PER_PART), _BANDS_PER_PART * self.band_rows
-        minima = [F.min(code.bitwiseXOR(2**64 * no // values - 2**63)) for no in range(values)]
+        parts = -(-self.bands // _BANDS_PER_PART)
+        minima = _minima(_BANDS_PER_PART * self.band_rows)
         keys = {
             f"band_{no}": F.xxhash64(F.lit(no), *minima[no::_BANDS_PER_PART])
             for no in range(_BANDS_PER_PART)
         }
-        bands = [F.max(F.when(part == no, F.col(name))) for no in range(parts) for name in keys]
+        bands = [
+            F.expr(f"max({name}) FILTER (WHERE part = {no})")
+            for no in range(parts)
+            for name in keys
+        ]
         # Unlike pmod, dropping the sign does not branch on a bit that is random for every shingle.
         own_part = code.bitwiseAND(2**63 - 1) % parts
         return (
@@ -148,6 +152,24 @@ def _document() -> Column:
     return F.struct(unnamed, "doc_id", text_hash).alias("document")
 
 
+def _minima(count: int) -> list[Column]:
+    """Aggregates for the least ``code`` under each of ``count`` evenly spaced masks of bit flips.
+
+    For a power of two, the masks flip leading bits only, which sort the codes into as many bins.
+    Each minimum then lies in the first filled bin in its mask's order, so a code need only be
+    compared with the least of its own bin.
+    """
+    masks = [2**64 * no // count - 2**63 for no in range(count)]
+    if count.bit_count() > 1:
+        return [F.min(F.col("code").bitwiseXOR(mask)) for mask in masks]
+    own_bin = f"shiftrightunsigned(code, {65 - count.bit_length()})"
+    least = [F.expr(f"min(code) FILTER (WHERE {own_bin} = {no})") for no in range(count)]
+    return [
+        F.coalesce(*(least[no ^ step] for step in range(count))).bitwiseXOR(mask)
+        for no, mask in enumerate(masks)
+    ]
+
+
 def _numbered_in_portions(signed: DataFrame) -> DataFrame:
     """The ``numbered`` lines, signed in smaller partitions but in no more tasks than usual."""
     spark = signed.sparkSession

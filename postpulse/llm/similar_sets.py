@@ -18,14 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import ColumnOrName
+from postpulse.functions.expressions import ColumnOrName, or_zero
 from postpulse.llm.tables import save
 from postpulse.operators.frames import combine, compute_once
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.joins import lookup
 
 _TILE_SIDE = 512
-_PARITY_WORDS = 16
+_PARITY_WORDS = [f"parity_{at}" for at in range(16)]
 
 
 @dataclass(frozen=True)
@@ -143,27 +143,32 @@ def _in_mixed_buckets(members: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _outlines(texts: DataFrame, similarity: Jaccard) -> DataFrame:
-    """An ``outline`` of each text that shares enough with the others to be similar to any.
+    """An outline of each text that shares enough with the others to be similar to any.
 
     It holds the set's ``size``, the number of shingles that are its ``own``, and a bitmap in which
     each of the other shingles has flipped one bit. Two bitmaps differ in no more bits than their
     sets have unshared elements (Sandes et al., "Bitmap Filter", Information Systems, 2020).
     """
-    exploded = texts.select("id", F.explode(similarity.shingles(F.col("text"))).alias("shingle"))
-    shingles = exploded.withColumn("shingle", F.xxhash64("shingle"))
+    # A plain column is exploded by generated code. Unless that is an outer explode, Spark builds
+    # each set once more to see whether it is empty.
+    sets = texts.select("id", similarity.shingles(F.col("text")).alias("shingles"))
+    exploded = sets.select("id", F.posexplode_outer("shingles").alias("no", "shingle"))
+    shingles = exploded.dropna(subset="no").select("id", F.xxhash64("shingle").alias("shingle"))
     owners = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("own"))
-    word = F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS)
+    word = F.shiftrightunsigned("shingle", 6) % len(_PARITY_WORDS)
     bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    parities = [F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS)]
+    parities = [
+        or_zero(F.expr(f"bit_xor(bit) FILTER (WHERE word = {at})")).alias(name)
+        for at, name in enumerate(_PARITY_WORDS)
+    ]
     # An own shingle is listed twice, which flips its bit back.
-    outline = F.struct(
-        F.count_if(F.isnull("own")).alias("size"),
-        F.count("own").alias("own"),
-        F.array(*parities).alias("bitmap"),
-    )
     listed = combine(shingles, owners.where("own = 1").where(F.lit(similarity.has_rare_shingles)))
-    outlines = listed.groupBy("id").agg(outline.alias("outline"))
-    size, own = F.col("outline.size"), F.col("outline.own")
+    outlines = (
+        listed.withColumns({"word": word, "bit": bit})
+        .groupBy("id")
+        .agg(F.count_if(F.isnull("own")).alias("size"), F.count("own").alias("own"), *parities)
+    )
+    size, own = F.col("size"), F.col("own")
     return outlines.where(100 * (size - own) >= similarity.percent * size)
 
 
@@ -188,11 +193,12 @@ def _possible_pairs(members: DataFrame, similarity: Jaccard, tile_side: int) ->
 
     left = in_tiles(placed.where("component <> largest"), "rows", "columns").alias("a")
     right = in_tiles(placed, "columns", "rows").alias("b")
-    a, b = F.col("a.outline"), F.col("b.outline")
-    flips = (F.bit_count(a.bitmap[at].bitwiseXOR(b.bitmap[at])) for at in range(_PARITY_WORDS))
+    sizes = F.expr("a.size + b.size")
+    flips = (F.expr(f"bit_count(a.{name} ^ b.{name})") for name in _PARITY_WORDS)
     return (
         left.join(right, ["bucket", "rows", "columns"])
         .where("a.component < b.component OR b.component = b.largest")
-        .where(similarity.allows(a.size + b.size, sum(flips, a.own + b.own)))
+        .where(similarity.allows(sizes, F.expr("abs(a.size - b.size)")))
+        .where(similarity.allows(sizes, sum(flips, F.expr("a.own + b.own"))))
         .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
     )

@@ -1,6 +1,7 @@
 """Fuzzy line removal, against comparing every pair of lines."""
 
 import random
+import re
 import string
 from collections import Counter
 from itertools import combinations
@@ -88,6 +89,32 @@ def test_signing_takes_one_shuffle_and_finds_pairs_right_at_the_threshold(spark)
     assert "Python" not in physical_plan(signed)
 
 
+def test_a_shingle_is_compared_with_the_least_of_its_own_bin_only(spark):
+    keyed = texts(spark, ["a line to sign"]).select("text", fingerprint("text"))
+    with session_settings(spark, {"spark.sql.debug.maxToStringFields": 100}):
+        plan = physical_plan(FuzzyLines().signed(keyed))
+    bins = re.findall(r"partial_min\(code#\w+\) FILTER \(WHERE .*? = (\d)\)", plan)
+    assert sorted(map(int, bins)) == [*range(8)]
+    assert plan.count("partial_min") == 8
+
+
+@pytest.mark.parametrize(("parts", "band_rows"), [(8, 4), (3, 1), (2, 3), (1, 8)])
+def test_bands_hold_the_least_codes_under_every_mask(spark, parts, band_rows):
+    draw, fuzzy = random.Random(3), FuzzyLines(bands=2 * parts, band_rows=band_rows)
+    lines = ["".join(draw.choices("abcé東😀", k=size)) for size in (1, 8, 9, 20, 60, 150, 2_000)]
+    keyed = texts(spark, lines).select("text", fingerprint("text"))
+
+    def band(part, no):
+        codes = f"filter(codes, code -> (code & {2**63 - 1}) % {parts} = {part})"
+        masks = [2**63 * at // band_rows - 2**63 for at in range(no, 2 * band_rows, 2)]
+        minima = (f"array_min(transform({codes}, code -> code ^ {mask}L))" for mask in masks)
+        return F.expr(f"IF(size({codes}) > 0, xxhash64({no}, {', '.join(minima)}), NULL)")
+
+    bands = F.array(*(band(part, no) for part in range(parts) for no in range(2)))
+    expected = keyed.withColumn("codes", fuzzy.shingles(F.col("text"))).select("fingerprint", bands)
+    assert dict(fuzzy.signed(keyed).drop("copies").collect()) == dict(expected.collect())
+
+
 @pytest.mark.parametrize(
     ("merging", "tasks"),
     [

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.llm.similar_sets import Jaccard, duplicate_groups
+from postpulse.llm.similar_sets import Jaccard, _outlines, _possible_pairs, duplicate_groups
 from tests.llm.corpus import groups_of
 from tests.support import frame
 
@@ -44,6 +44,16 @@ def test_shingles_listed_with_repeats_are_compared_as_sets(spark):
     assert groups.keys() == {0, 3} and groups[0] == groups[3]
 
 
+def test_sets_too_large_for_their_bitmaps_are_ruled_out_by_size(spark):
+    sizes, similarity = [0, 7_999, 8_000, 10_000, 20_000], Jaccard(F.array_distinct, 80, False)
+    rows = frame(spark, "id INT, text ARRAY<INT>", [(size, [*range(size)]) for size in sizes])
+    outlines = _outlines(rows, similarity)
+    assert dict(outlines.select("id", "size").collect()) == {size: size for size in sizes[1:]}
+    members = outlines.withColumns({"bucket": F.lit(7), "component": F.col("id")})
+    pairs = _possible_pairs(members, similarity, tile_side=16).collect()
+    assert sorted(pairs) == [(7_999, 8_000), (8_000, 10_000)]
+
+
 def test_a_similarity_of_nothing_is_refused():
     with pytest.raises(ValueError, match="percentage"):
         Jaccard(F.array_distinct, 0)
